@@ -55,15 +55,28 @@ FROM (
     FROM ({KEPT})
 ) GROUP BY device_id, rpm, speed, coolant_temp, engine_load, run HAVING count(*) >= 5"""
 
-POSITION_JUMPS = f"""
-SELECT id, device_id, date_time, lag(id) OVER w AS previous_id,
+_MOVE = """
     2 * 6371 * asin(least(1, sqrt(sin(radians(latitude - lag(latitude) OVER w) / 2) ** 2
         + cos(radians(latitude)) * cos(radians(lag(latitude) OVER w))
         * sin(radians(longitude - lag(longitude) OVER w) / 2) ** 2))) AS distance_km,
-    (epoch_us(date_time) - epoch_us(lag(date_time) OVER w)) / 1e6 AS gap_seconds
+    (epoch_us(date_time) - epoch_us(lag(date_time) OVER w)) / 1e6 AS gap_seconds"""
+
+POSITION_JUMPS = f"""
+SELECT id, device_id, date_time, lag(id) OVER w AS previous_id, {_MOVE}
 FROM ({KEPT}) WHERE NOT (latitude = 0 AND longitude = 0) WINDOW w AS ({_SERIES})
 QUALIFY distance_km > 1 AND distance_km > 250 * gap_seconds / 3600"""
 
+SHARED_DEVICES = f"""
+SELECT device_id, count(DISTINCT date_time) AS clashes
+FROM (
+    SELECT device_id, date_time, {_MOVE}
+    FROM ({READINGS})
+    WHERE device_id IS NOT NULL AND abs(latitude) <= 90 AND abs(longitude) <= 180
+        AND NOT (latitude = 0 AND longitude = 0)
+    WINDOW w AS ({_SERIES})
+) WHERE gap_seconds < 55 AND distance_km > 1 AND distance_km > 250 * gap_seconds / 3600
+GROUP BY device_id HAVING clashes >= 3"""
+
 UPLOAD_DELAYS = """
 WITH timed AS (
     SELECT *, (epoch_us(received_at) - epoch_us(date_time)) / 1e6 AS delay FROM vehicle_telemetry

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadpulse import schemas
 from roadpulse.models.bundle import load_bundle, save_bundle
 from roadpulse.models.fitting import SMALL_FOREST, ForestSize
-from roadpulse.queries.cleaning import verdicts
+from roadpulse.operators.cleaning import verdicts
 from roadpulse.schemas import READING_VALUES, UPLOAD
 from roadpulse.sources.fleet import read_table
 from roadpulse.sources.replay import Replay
