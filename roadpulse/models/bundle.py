@@ -8,11 +8,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadpulse.functions.sql import double, listed, quote
 from roadpulse.models.forest import Forest
 from roadpulse.operators.alerts import flag_anomalies
 from roadpulse.operators.features import FEATURES, READING_KEY, latest_per_device, scoring_features
-from roadpulse.schemas import SENSORS
+from roadpulse.operators.frames import small_frame
+from roadpulse.schemas import SENSORS, THRESHOLDS
 from roadpulse.sources.fleet import read_table, table_path
 from roadpulse.sources.folders import Folder
 
@@ -51,8 +51,7 @@ def save_bundle(bundle: Bundle, path: str) -> None:
     """Publish the bundle as the folder's newest version. A stopped save changes nothing."""
     forest = bundle.forest
     spark = forest.trees.sparkSession
-    limits = listed(f"({quote(s)}, {double(t)})" for s, t in bundle.thresholds.items())
-    thresholds = spark.sql(f"VALUES {limits} AS limits(sensor, threshold)")
+    thresholds = small_frame(spark, list(bundle.thresholds.items()), THRESHOLDS)
     manifest = {
         "features": list(forest.features),
         "sensors": list(bundle.thresholds),

@@ -14,7 +14,7 @@ from roadpulse.models.fitting import FULL_FOREST, ForestSize, fit_forest
 from roadpulse.models.forest import Forest
 from roadpulse.operators.alerts import by_sensor
 from roadpulse.operators.features import FEATURES, ordered_split, training_features
-from roadpulse.operators.frames import derive, per_sensor, summarize
+from roadpulse.operators.frames import derive, per_sensor, small_frame, summarize
 from roadpulse.schemas import SENSORS
 from roadpulse.sources.workspace import materialize
 
@@ -31,7 +31,7 @@ def backtest_weekly_retraining(
     features = materialize(derive(training_features(readings), week=week_start("date_time")))
     counts = dict(sorted(features.groupBy("week").count().collect()))
     rows_before = dict(zip(counts, accumulate(counts.values(), initial=0)))
-    report = readings.sparkSession.createDataFrame([], _BACKTEST)
+    report = small_frame(readings.sparkSession, [], _BACKTEST)
 
     trials = []
     for monday in list(counts)[1:][-weeks:]:

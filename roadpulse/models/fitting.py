@@ -34,7 +34,7 @@ from roadpulse.models.trees import (
 )
 from roadpulse.operators.features import FEATURES
 from roadpulse.operators.frames import cached, derive, summarize
-from roadpulse.schemas import SENSORS
+from roadpulse.schemas import POSITION, SENSORS
 from roadpulse.sources.workspace import materialize, new_folder
 
 _MIN_CROWN_DEPTH = 5
@@ -104,7 +104,9 @@ def assemble_features(train: DataFrame, row_count: int) -> DataFrame:
     """The sensors and a ``features`` vector, laid out so that a seed repeats its result."""
     most = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     partitions = max(2, min(most, row_count // _ROWS_PER_PARTITION))
-    ordered = train.repartition(partitions, "id").sortWithinPartitions("id")
+    # MLlib refuses infinity. Trees only compare, so a huge finite coordinate serves as well.
+    finite = derive(train, **{f: f"greatest(least({f}, 1e300D), -1e300D)" for f in POSITION})
+    ordered = finite.repartition(partitions, "id").sortWithinPartitions("id")
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     return assembler.transform(ordered).select("features", *SENSORS)
 

@@ -3,8 +3,11 @@
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from roadpulse.functions.sql import listed, struct
 from roadpulse.schemas import POSITION, SENSORS
@@ -47,6 +50,13 @@ def without_nan(readings: DataFrame) -> DataFrame:
     return derive(readings, **{field: f"nanvl({field}, NULL)" for field in POSITION})
 
 
+def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few rows of settings or results as a DataFrame, without starting Python workers."""
+    declared = StructType.fromDDL(schema)
+    records = [dict(zip(declared.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Materialize the narrow side of a join, and broadcast it if it turns out to be short."""
     rows = materialize(rows)

@@ -13,14 +13,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from roadpulse.operators.frames import derive, summarize
-from roadpulse.operators.snapshots import SAVE_INTERVAL_MS, encode_records, held_state
+from roadpulse.operators.snapshots import SAVE_INTERVAL_MS, encode_records, held_state_at
 from roadpulse.schemas import BOOT
 
-_FIRINGS = "device_id string, boot_id bigint, save_no bigint, seq bigint"
+_FIRINGS = "device_id string, boot_id bigint, save_no bigint, seq bigint, uptime_ms bigint"
 
 
 def timer_firings(log: DataFrame, interval_ms: int = SAVE_INTERVAL_MS) -> DataFrame:
-    """The ``seq`` of each event that comes more than the interval after the last firing."""
+    """Each event that comes more than the interval after the last firing."""
     moments = summarize(log, [*BOOT, "uptime_ms"], seq="min(seq)")
     periods = summarize(
         derive(moments, period=f"uptime_ms div {interval_ms}"),
@@ -37,7 +37,7 @@ def timer_firings(log: DataFrame, interval_ms: int = SAVE_INTERVAL_MS) -> DataFr
 
 def drifting_timer_records(log: DataFrame, interval_ms: int = SAVE_INTERVAL_MS) -> DataFrame:
     """One row per firing, with the record saved then; null if power was low."""
-    saved = held_state(log).join(timer_firings(log, interval_ms), [*BOOT, "seq"])
+    saved = held_state_at(log, timer_firings(log, interval_ms), interval_ms)
     return encode_records(saved, uptime="uptime_ms").selectExpr(
         *BOOT, "save_no", "seq", "uptime_ms", "IF(power_fail, NULL, record) AS record"
     )
@@ -46,17 +46,15 @@ def drifting_timer_records(log: DataFrame, interval_ms: int = SAVE_INTERVAL_MS)
 def _follow_timers(interval_ms: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     current, mark, saves = None, 0, 0
     for batch in batches:
-        rows, numbers, seqs = [], [], []
-        for row, boot in enumerate(zip(*(batch[key].to_pylist() for key in BOOT))):
+        firings = []
+        for row, boot in enumerate(batch.select(BOOT).to_pylist()):
             if boot != current:
                 current, mark, saves = boot, 0, 0
             uptimes = batch["uptime_ms"][row].values.to_numpy()
             due = int(np.searchsorted(uptimes, mark + interval_ms, side="right"))
             if due < len(uptimes):
-                mark, saves = uptimes[due], saves + 1
-                rows.append(row)
-                numbers.append(saves)
-                seqs.append(batch["seq"][row].values[due].as_py())
-        if rows:
-            fired = batch.select(BOOT).take(rows)
-            yield fired.append_column("save_no", numbers).append_column("seq", seqs)
+                mark, saves = int(uptimes[due]), saves + 1
+                seq = batch["seq"][row].values[due].as_py()
+                firings.append({**boot, "save_no": saves, "seq": seq, "uptime_ms": mark})
+        if firings:
+            yield pa.RecordBatch.from_pylist(firings)

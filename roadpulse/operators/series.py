@@ -15,7 +15,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -24,14 +24,13 @@ from roadpulse.operators.frames import derive, last_rows, summarize
 
 # The session setting for the smallest slice worth a task of its own, and its default.
 MIN_SLICE_ROWS = "spark.roadpulse.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 50_000
+DEFAULT_MIN_SLICE_ROWS = 20_000
 
 # Bounds all that this module collects or broadcasts, which is one row per slice.
 MAX_SLICES = 20_000
 
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 32
-_ROW_BYTES = 128
 _SLICE = "_slice"
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -72,13 +71,14 @@ class Series:
         The result is right for any frame with these columns, so pass the cheapest one that is
         distributed alike, such as the stored table that the frame derives from.
         """
-        slices, total = _slice_count(rows)
+        total = rows.count()
+        slices = _slice_count(rows.sparkSession, total)
         if slices < 2:
             return cls(keys, order)
         key = f"xxhash64({listed(keys)})"
         point = struct([f"{key} AS _key", *order])
         step = min(_SAMPLES_PER_SLICE, total // slices)
-        sample = rows.selectExpr(f"{point} AS point").sample(slices * step / total, seed=0)
+        sample = rows.sample(slices * step / total, seed=0).selectExpr(f"{point} AS point")
         cuts = (
             derive(sample, place="row_number() OVER (PARTITION BY point._key ORDER BY point)")
             .where(f"place % {step} = 0")
@@ -201,17 +201,11 @@ class Series:
         return derive(joined, **merged).drop("_group", *totals)
 
 
-def _slice_count(rows: DataFrame) -> tuple[int, int]:
-    """Into how many slices the whole table would go, and its row count if that was needed."""
-    settings = rows.sparkSession.conf
-    min_rows = int(settings.get(MIN_SLICE_ROWS, str(DEFAULT_MIN_SLICE_ROWS)))
-    # The estimate that Spark itself uses to pick broadcast joins. It saves small inputs a scan.
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if int(str(size)) <= min_rows * _ROW_BYTES:
-        return 1, 0
-    total = rows.count()
-    wanted = _SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
-    return min(wanted, MAX_SLICES, total // min_rows), total
+def _slice_count(spark: SparkSession, total: int) -> int:
+    """Into how many slices a table of ``total`` rows would go if it had only one key."""
+    min_rows = int(spark.conf.get(MIN_SLICE_ROWS, str(DEFAULT_MIN_SLICE_ROWS)))
+    wanted = _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(wanted, MAX_SLICES, total // min_rows)
 
 
 def _count_at_most(ascending: Column, length: int, value: Column) -> Column:

@@ -5,9 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from roadpulse.functions.parsing import parse_satellite_time
-from roadpulse.functions.sql import listed, present
+from roadpulse.functions.sql import listed, present, struct
 from roadpulse.operators.decoding import PLACE, parse_gnss, state_changes
-from roadpulse.operators.frames import derive, summarize
+from roadpulse.operators.frames import broadcast_if_small, derive, summarize
 from roadpulse.operators.series import Series
 from roadpulse.schemas import BOOT, EVENT, EVENT_ORDER, POSITION, SENSORS
 
@@ -28,6 +28,10 @@ MIN_STAMP_LENGTH = 14
 
 _STATE_PARTS = (*SENSORS, "fix", "place", "power_fail")
 _TICK = (*BOOT, "tick_ms")
+_LAST_CHANGES = {
+    part: f"max(struct(uptime_ms, seq, {part} AS value)) FILTER (WHERE {part} IS NOT NULL)"
+    for part in _STATE_PARTS
+}
 
 # Uptime is a 32-bit count of milliseconds, so a boot has at most 71,583 minutes however many
 # events it logged. That makes a plain window over a boot's ticks safe.
@@ -37,11 +41,32 @@ _BOOT_TICKS = f"PARTITION BY {listed(BOOT)} ORDER BY tick_ms"
 def held_state(log: DataFrame) -> DataFrame:
     """The box's whole state just after each distinct event. Held values never expire."""
     boots = Series.of(log, BOOT, EVENT_ORDER)
-    changes = state_changes(boots.distinct(log))
+    changes = boots.distinct(state_changes(log))
     held = boots.running(changes, **{part: ("last", part) for part in _STATE_PARTS})
     return held.selectExpr(*EVENT, *_state_columns(lambda part: part))
 
 
+def held_state_at(log: DataFrame, events: DataFrame, interval_ms: int) -> DataFrame:
+    """``events`` with the held state just after each. They must lie more than an interval apart.
+
+    This is far cheaper than ``held_state``: the log is digested into the stretches before and
+    after each interval's chosen event, and only those are put in order.
+    """
+    period = f"uptime_ms div {interval_ms} AS period"
+    chosen = events.selectExpr(*BOOT, period, f"{struct(events.columns)} AS event")
+    changes = state_changes(log).selectExpr("*", period)
+    placed = derive(
+        changes.join(broadcast_if_small(chosen), [*BOOT, "period"], "left"),
+        is_after="struct(uptime_ms, seq) > struct(event.uptime_ms, event.seq)",
+    )
+    stretches = summarize(placed, [*BOOT, "period", "is_after"], event="first(event)", **_LAST_CHANGES)
+    in_order = f"PARTITION BY {listed(BOOT)} ORDER BY period, is_after"
+    held = derive(stretches, **{p: f"last({p}, true) OVER ({in_order})" for p in _STATE_PARTS})
+    return held.where("NOT is_after").selectExpr(
+        "event.*", *_state_columns(lambda part: f"{part}.value")
+    )
+
+
 def sampling_tick(interval_ms: int = SAVE_INTERVAL_MS) -> str:
     """The first tick that sees an event: the lowest positive multiple at or after its uptime."""
     if interval_ms < 1:
@@ -55,12 +80,8 @@ def tick_digests(log: DataFrame, interval_ms: int = SAVE_INTERVAL_MS) -> DataFra
     Digests are maxima: they shrink the log before its only shuffle, and neither repeated events
     nor their order of arrival change them.
     """
-    latest = {
-        part: f"max(IF({part} IS NULL, NULL, struct(uptime_ms, seq, {part} AS value)))"
-        for part in _STATE_PARTS
-    }
     changes = derive(state_changes(log), tick_ms=sampling_tick(interval_ms))
-    return summarize(changes, _TICK, last_uptime_ms="max(uptime_ms)", **latest)
+    return summarize(changes, _TICK, last_uptime_ms="max(uptime_ms)", **_LAST_CHANGES)
 
 
 def merge_digests(digests: DataFrame) -> DataFrame:

@@ -31,6 +31,7 @@ def collect_payloads(
     payloads: str,
     interval_ms: int = SAVE_INTERVAL_MS,
     batch_size: int = RECORDS_PER_PAYLOAD,
+    folder_per_device: bool = False,
 ) -> None:
     """Turn raw device logs into record lines and upload payloads.
 
@@ -40,7 +41,7 @@ def collect_payloads(
     queued = materialize(
         queue_records(events, interval_ms).select("device_id", *_QUEUE_ORDER, "record")
     )
-    write_record_lines(queued, _QUEUE_ORDER, records)
+    write_record_lines(queued, _QUEUE_ORDER, records, folder_per_device)
     Table(spark, payloads, schemas.PAYLOADS).replace(batch_payloads(queued, _QUEUE_ORDER, batch_size))
 
 

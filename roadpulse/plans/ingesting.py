@@ -46,7 +46,7 @@ def merge_messages(
     uploaded reading with its outcome.
     """
     stored = Table(spark, readings, schemas.READINGS)
-    uploads = _unpack(spark, messages, quarantine)
+    uploads = materialize(_unpack(spark, messages, quarantine))
     outcomes = materialize(classify_uploads(uploads, read_readings(spark, readings), limits))
 
     invalid = derive(outcomes.where("outcome = 'invalid'"), id="bigint(NULL)")

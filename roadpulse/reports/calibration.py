@@ -12,7 +12,7 @@ from roadpulse.models.forest import Forest
 from roadpulse.operators import recent
 from roadpulse.operators.alerts import by_sensor
 from roadpulse.operators.features import IN_SERIES, ROLLING_MEAN, ROLLING_ROWS, Split
-from roadpulse.operators.frames import cached, derive, per_sensor, summarize, without_nan
+from roadpulse.operators.frames import cached, derive, per_sensor, small_frame, summarize, without_nan
 from roadpulse.operators.quantiles import exact_quantiles
 from roadpulse.schemas import SENSORS
 from roadpulse.sources.workspace import materialize
@@ -135,7 +135,7 @@ def clipped_residual_limits(
     ]
     columns = "sensor string, readings long, kept long, rounds int, mean_error double, deviation double"
     return derive(
-        predicted.sparkSession.createDataFrame(bounds, columns),
+        small_frame(predicted.sparkSession, bounds, columns),
         low_limit=f"mean_error - {deviations} * deviation",
         high_limit=f"mean_error + {deviations} * deviation",
     )

@@ -12,7 +12,7 @@ from roadpulse.functions.rules import DEFAULT_LIMITS, Limits
 from roadpulse.functions.sql import all_of, any_of, listed, present, quote, struct
 from roadpulse.operators.cleaning import CLEANING_COUNTS, judge_readings, kept_readings
 from roadpulse.operators.features import READING_KEY, device_series
-from roadpulse.operators.frames import derive, summarize, without_nan
+from roadpulse.operators.frames import derive, small_frame, summarize, without_nan
 from roadpulse.operators.quantiles import exact_quantiles
 from roadpulse.operators.series import Series
 from roadpulse.schemas import POSITION, READING_FIELDS, SENSORS
@@ -55,8 +55,8 @@ def rule_violations(readings: DataFrame, limits: Limits = DEFAULT_LIMITS) -> Dat
         "sole_rows": "count_if(sole)",
     }
     found = summarize(failures, ["rule"], lowest="min(value)", highest="max(value)", **counts)
-    names = listed(f"({rule}, '{c[0]}', '{c[1]}')" for rule, c in enumerate(checks))
-    every_rule = readings.sparkSession.sql(f"VALUES {names} AS rules(rule, field, failure)")
+    names = [(rule, field, failure) for rule, (field, failure, _, _) in enumerate(checks)]
+    every_rule = small_frame(readings.sparkSession, names, "rule int, field string, failure string")
     return every_rule.join(found, "rule", "left").selectExpr(
         "field",
         "failure",

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse import schemas
+from roadpulse.functions.sql import listed
 from roadpulse.operators.numbering import with_rising_ids
 from roadpulse.sources.folders import Folder
 from roadpulse.sources.tables import Table
@@ -24,19 +25,38 @@ def read_dump_lines(spark: SparkSession, path: str, layout: str) -> DataFrame:
 
 def write_listing(lines: DataFrame, path: str) -> None:
     """Write export lines as text, each after its id and file name, so that both survive."""
+    lines.selectExpr(_tab_separated(["string(line_id)", "file_name", "line"])).write.text(path)
 
-    def escaped(text: str) -> str:
-        return rf"replace(replace(replace({text}, '%', '%25'), '\n', '%0A'), '\t', '%09')"
 
-    entry = rf"concat_ws('\t', string(line_id), {escaped('file_name')}, {escaped('line')})"
-    lines.selectExpr(entry).write.text(path)
+def write_record_lines(
+    records: DataFrame, order: Sequence[str], path: str, folder_per_device: bool = False
+) -> None:
+    """Publish text files that, read in name order, list each device's records in order.
 
-
-def write_record_lines(records: DataFrame, order: Sequence[str], path: str) -> None:
-    """Publish a folder per device whose files, read in name order, list its records in order."""
-    ordered = records.repartitionByRange("device_id", *order).sortWithinPartitions("device_id", *order)
+    Each line starts with its device id and a tab. With ``folder_per_device``, the lines are bare
+    records as on the box's card; that makes at least one file per device, so it suits few devices.
+    """
+    columns = ["device_id", *order]
+    ordered = records.repartitionByRange(*columns).sortWithinPartitions(*columns)
+    if folder_per_device:
+        writer = ordered.select("device_id", "record").write.partitionBy("device_id")
+    else:
+        writer = ordered.selectExpr(_tab_separated(["device_id", "record"])).write
     with Folder(records.sparkSession, path).replacing() as staged:
-        ordered.select("device_id", "record").write.partitionBy("device_id").text(staged.path)
+        writer.text(staged.path)
+
+
+def _tab_separated(fields: Sequence[str]) -> str:
+    """One line of text. Tabs, line feeds and percent signs in the fields are percent-encoded."""
+    escaped = (
+        rf"replace(replace(replace({field}, '%', '%25'), '\n', '%0A'), '\t', '%09')"
+        for field in fields
+    )
+    return rf"concat_ws('\t', {listed(escaped)})"
+
+
+def _unescaped(field: str) -> str:
+    return rf"replace(replace(replace({field}, '%09', '\t'), '%0A', '\n'), '%25', '%')"
 
 
 def _read_text(spark: SparkSession, path: str) -> DataFrame:
@@ -57,16 +77,13 @@ def _read_exports(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _read_listing(spark: SparkSession, path: str) -> DataFrame:
-    def unescaped(text: str) -> str:
-        return rf"replace(replace(replace({text}, '%09', '\t'), '%0A', '\n'), '%25', '%')"
-
     return (
         _read_text(spark, path)
         .selectExpr(r"split(value, '\t') AS entry")
         .selectExpr(
             "bigint(entry[0]) AS line_id",
-            f"{unescaped('entry[1]')} AS file_name",
-            f"{unescaped('entry[2]')} AS line",
+            f"{_unescaped('entry[1]')} AS file_name",
+            f"{_unescaped('entry[2]')} AS line",
         )
     )
 

@@ -16,6 +16,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from roadpulse import schemas
 from roadpulse.functions.clock import from_micros, to_micros
+from roadpulse.functions.sql import listed
 from roadpulse.models.bundle import Bundle, load_bundle
 from roadpulse.models.fitting import FULL_FOREST, ForestSize, NothingToTrainOn
 from roadpulse.operators import recent
@@ -158,11 +159,12 @@ def _with_remembered(stream: DataFrame, count: int) -> DataFrame:
         .groupBy("device_id")
         .applyInPandasWithState(
             lambda key, frames, tail: _recall_and_remember(count, key, frames, tail),
-            plain.schema,
+            f"device_id string, {state}",
             state,
             "update",
             GroupStateTimeout.NoTimeout,
         )
+        .selectExpr("device_id", f"inline(arrays_zip({listed(recent.TAIL_COLUMNS)}))")
     )
     remembered = derive(
         recalled,
@@ -184,7 +186,7 @@ def _recall_and_remember(
 ) -> Iterator[pd.DataFrame]:
     tail = dict(zip(recent.TAIL_COLUMNS, state.getOption or ()))
     if tail:
-        yield pd.DataFrame({"device_id": key[0], **tail})
+        yield pd.DataFrame([{"device_id": key[0], **tail}])
     for frame in frames:
         new = {name: frame[name].to_numpy() for name in recent.TAIL_COLUMNS}
         both = {name: np.concatenate([tail[name], new[name]]) for name in tail} or new
