@@ -19,14 +19,16 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """The same columns, types and rows."""
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
+    """The same columns, types and rows. Returns the number of rows."""
     with connect(data_dir) as connection:
         expected = connection.sql(sql)
         assert result.columns == expected.columns
         types = [_DUCKDB_TYPES.get(kind, kind.upper()) for _, kind in result.dtypes]
         assert types == [str(kind) for kind in expected.types]
-        assert_same_rows(result.collect(), expected.fetchall())
+        rows = expected.fetchall()
+    assert_same_rows(result.collect(), rows)
+    return len(rows)
 
 
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
