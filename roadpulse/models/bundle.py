@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.models.forest import Forest
 from roadpulse.operators.alerts import flag_anomalies
-from roadpulse.operators.features import FEATURES, READING_KEY, latest_per_device, scoring_features
+from roadpulse.operators.features import FEATURES, READING_KEY, scoring_features
 from roadpulse.operators.frames import small_frame
+from roadpulse.operators.recent import latest_per_device
 from roadpulse.schemas import SENSORS, THRESHOLDS
 from roadpulse.sources.fleet import read_table, table_path
 from roadpulse.sources.folders import Folder
@@ -44,7 +45,7 @@ class Bundle:
 
     def score_latest(self, readings: DataFrame) -> DataFrame:
         """Judge each device by its latest complete reading."""
-        return self.score(latest_per_device(self.features(readings)))
+        return self.score(latest_per_device(readings, self.include_current))
 
 
 def save_bundle(bundle: Bundle, path: str) -> None:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from roadpulse.models.bundle import Bundle
 from roadpulse.models.fitting import FULL_FOREST, ForestSize, fit_forest
 from roadpulse.operators.features import ROLLING_MEAN, Split, ordered_split, training_features
-from roadpulse.operators.frames import broadcast_if_small, per_sensor, summarize
+from roadpulse.operators.frames import per_sensor, summarize
+from roadpulse.operators.joins import look_up
 from roadpulse.operators.quantiles import exact_quantiles
 from roadpulse.schemas import SENSORS
 from roadpulse.sources.workspace import materialize
@@ -51,7 +52,7 @@ def assess(predicted: DataFrame, keys: Sequence[str] = (), /, **rivals: str) ->
     learned = residual_thresholds(predicted.where("NOT is_test"), keys).join(means, group)
     predictions = {"baseline_mae": "train_mean", **{name: name for name in rivals}}
     return summarize(
-        errors.join(broadcast_if_small(learned), group),
+        look_up(errors, materialize(learned), group),
         [*group, "threshold"],
         train_rows="count_if(NOT is_test)",
         test_rows="count_if(is_test)",

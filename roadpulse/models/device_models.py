@@ -30,7 +30,8 @@ from roadpulse.operators.features import (
     device_series,
     training_features,
 )
-from roadpulse.operators.frames import derive, per_sensor, summarize
+from roadpulse.operators.frames import derive, per_sensor, spread, summarize
+from roadpulse.operators.joins import look_up
 from roadpulse.schemas import SENSORS
 from roadpulse.sources.folders import Folder
 from roadpulse.sources.workspace import materialize
@@ -71,7 +72,7 @@ class DeviceModels:
         errors = per_sensor(
             predicted, READING_KEY, reading="{s}", predicted="{s}_pred", residual="{s}_residual"
         )
-        limited = errors.join(self.thresholds, ["device_id", "sensor"])
+        limited = look_up(materialize(errors), self.thresholds, ["device_id", "sensor"])
         return derive(limited, flagged="residual > threshold")
 
 
@@ -87,11 +88,9 @@ def train_device_models(
     """
     features = materialize(training_features(readings))
     counts = summarize(features, ["device_id"], total="count(*)").where(f"total >= {min_history}")
-    sizes = counts.selectExpr(
-        "device_id", f"total * {HELD_OUT_ONE_IN - 1} div {HELD_OUT_ONE_IN} AS train_rows"
-    )
-    devices = device_series(readings)
-    numbered = devices.look_up(devices.numbered(features, "row_no"), sizes).where("train_rows > 0")
+    train_rows = f"total * {HELD_OUT_ONE_IN - 1} div {HELD_OUT_ONE_IN} AS train_rows"
+    sizes = materialize(counts.selectExpr("device_id", train_rows))
+    numbered = device_series(readings).numbered(look_up(features, sizes, ["device_id"]), "row_no")
     rows = materialize(derive(numbered, is_test="row_no > train_rows"))
 
     trees = materialize(_fit_by_device(rows.where("NOT is_test"), sizes, size, task_rows))
@@ -150,8 +149,9 @@ def _fit_by_device(
         shares=f"least(ceil(train_rows * {tree_count} / {_SAMPLES_PER_TASK}), {tree_count})",
     )
     share = "explode(sequence(0, shares - 1)) AS share"
+    copies = small.selectExpr("device_id", "row_no", *SENSORS, *FEATURES, "shares", share)
     fitted = (
-        small.selectExpr("device_id", "row_no", *SENSORS, *FEATURES, "shares", share)
+        spread(copies, ["device_id", "share"])
         .groupBy("device_id", "share")
         .applyInArrow(lambda rows: _fit_share(rows, size), _TREES)
     )

@@ -33,7 +33,7 @@ from roadpulse.models.trees import (
     trees_to_arrow,
 )
 from roadpulse.operators.features import FEATURES
-from roadpulse.operators.frames import cached, derive, summarize
+from roadpulse.operators.frames import cached, derive, spread, summarize
 from roadpulse.schemas import POSITION, SENSORS
 from roadpulse.sources.workspace import materialize, new_folder
 
@@ -171,7 +171,7 @@ def _grow_branches(crowns: Forest, depth: int, train: DataFrame, size: ForestSiz
     ]
     levels = size.max_depth - depth
     branches = (
-        reduce(DataFrame.unionByName, blocks)
+        spread(reduce(DataFrame.unionByName, blocks), ["tree_id", "leaf"])
         .groupBy("tree_id", "leaf")
         .applyInArrow(lambda group: _grow_branch(levels, group), f"leaf int, {schemas.TREES}")
     )

@@ -11,9 +11,6 @@ from pyspark.sql.types import StructType
 
 from roadpulse.functions.sql import listed, struct
 from roadpulse.schemas import POSITION, SENSORS
-from roadpulse.sources.workspace import materialize
-
-BROADCAST_ROWS = 500_000
 
 
 def derive(rows: DataFrame, /, **columns: str) -> DataFrame:
@@ -45,6 +42,11 @@ def last_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count:
     return derive(rows, _age=f"row_number() OVER ({window})").where(f"_age <= {count}").drop("_age")
 
 
+def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle into all partitions, for work so heavy that Spark should not merge small ones."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def without_nan(readings: DataFrame) -> DataFrame:
     """Turn NaN coordinates into nulls."""
     return derive(readings, **{field: f"nanvl({field}, NULL)" for field in POSITION})
@@ -57,12 +59,6 @@ def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Materialize the narrow side of a join, and broadcast it if it turns out to be short."""
-    rows = materialize(rows)
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the block. Lost parts are computed again."""

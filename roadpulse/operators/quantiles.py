@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from roadpulse.functions.sql import any_of, listed
-from roadpulse.operators.frames import broadcast_if_small, derive, summarize
+from roadpulse.operators.frames import derive, summarize
+from roadpulse.operators.joins import look_up
 from roadpulse.operators.series import Series
 from roadpulse.sources.workspace import materialize
 
@@ -44,7 +45,7 @@ def exact_quantiles(
         )
     )
 
-    near = values.join(broadcast_if_small(wanted), cell)
+    near = look_up(values, materialize(wanted), cell)
     counted = materialize(summarize(near, [*cell, "size", "below", "value"], copies="count(*)"))
     ranked = Series.of(counted, cell, ["value"]).running(counted, through=("sum", "copies"))
     placed = derive(

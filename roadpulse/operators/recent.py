@@ -1,8 +1,8 @@
 """Scoring from a short array of a device's newest readings instead of its whole history.
 
 Such a tail is cheap to keep up to date as rows arrive, in any order, and nearly always contains
-the device's latest complete reading. Where it cannot show that reading, it says so, and the
-caller falls back on the history.
+the device's latest complete reading. Where it cannot show that reading, the whole history
+decides.
 """
 
 from collections.abc import Sequence
@@ -12,14 +12,17 @@ from pyspark.sql import DataFrame
 from roadpulse.functions.sql import present, struct
 from roadpulse.operators.features import (
     CALENDAR_FEATURES,
+    IN_SERIES,
     LAGS,
     ROLLING_MEAN,
     ROLLING_ROWS,
     TIME_ORDER,
 )
-from roadpulse.operators.frames import derive, last_rows, summarize
+from roadpulse.operators.frames import derive, last_rows, summarize, without_nan
+from roadpulse.operators.joins import look_up
 from roadpulse.operators.series import Series
 from roadpulse.schemas import POSITION, SENSORS
+from roadpulse.sources.workspace import materialize
 
 TAIL_ROWS = 16
 
@@ -33,6 +36,32 @@ def newest_first(readings: str, count: int) -> str:
     return f"slice(sort_array({readings}, false), 1, {count})"
 
 
+def series_rows(readings: DataFrame) -> DataFrame:
+    """The readings that have a place in a device's series, ready for the functions below."""
+    return without_nan(readings.where(IN_SERIES))
+
+
+def latest_per_device(readings: DataFrame, include_current: bool = True) -> DataFrame:
+    """The scoring features of each device's latest complete reading, which may not be its newest."""
+    rows = series_rows(readings)
+    return features_from_history(latest_readings(rows, rows), ["device_id"], include_current)
+
+
+def latest_readings(newest: DataFrame, everything: DataFrame) -> DataFrame:
+    """Per device of ``newest``, its latest complete ``reading``, or null, and its ``history``.
+
+    ``newest`` must hold at least each device's tail. ``everything`` is read only for the devices
+    that their tail leaves undecided.
+    """
+    devices = materialize(latest_in_tail(tails(newest, ["device_id"])))
+    decided = devices.where("decided").drop("decided")
+    undecided = devices.where("NOT decided").select("device_id")
+    if undecided.isEmpty():
+        return decided
+    found = latest_in_history(look_up(everything, undecided, ["device_id"]), ["device_id"])
+    return decided.unionByName(undecided.join(found, "device_id", "left"))
+
+
 def tails(rows: DataFrame, keys: Sequence[str], count: int = TAIL_ROWS) -> DataFrame:
     """Per key, the ``tail`` of its newest rows."""
     newest = last_rows(rows, keys, TIME_ORDER, count)

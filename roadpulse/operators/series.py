@@ -138,14 +138,6 @@ class Series:
         """Drop repeated rows, sharing the next window's shuffle unless a key is hot."""
         return (rows if self.is_hot else rows.repartition(*self.keys)).distinct()
 
-    def look_up(self, rows: DataFrame, per_key: DataFrame) -> DataFrame:
-        """Left-join a frame with one row per key. The few rows of hot keys are broadcast."""
-        keys = list(self.keys)
-        if not self.is_hot:
-            return rows.join(per_key, keys, "left")
-        hot = rows.where(self.is_hot).join(F.broadcast(per_key.where(self.is_hot)), keys, "left")
-        return rows.where(f"NOT {self.is_hot}").join(per_key, keys, "left").unionByName(hot)
-
     @property
     def _groups(self) -> list[str]:
         return [*self.keys, _SLICE] if self.is_hot else list(self.keys)

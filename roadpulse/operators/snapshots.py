@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 from roadpulse.functions.parsing import parse_satellite_time
 from roadpulse.functions.sql import listed, present, struct
 from roadpulse.operators.decoding import PLACE, parse_gnss, state_changes
-from roadpulse.operators.frames import broadcast_if_small, derive, summarize
+from roadpulse.operators.frames import derive, summarize
+from roadpulse.operators.joins import look_up
 from roadpulse.operators.series import Series
 from roadpulse.schemas import BOOT, EVENT, EVENT_ORDER, POSITION, SENSORS
+from roadpulse.sources.workspace import materialize
 
 SAVE_INTERVAL_MS = 60_000
 
@@ -56,7 +58,7 @@ def held_state_at(log: DataFrame, events: DataFrame, interval_ms: int) -> DataFr
     chosen = events.selectExpr(*BOOT, period, f"{struct(events.columns)} AS event")
     changes = state_changes(log).selectExpr("*", period)
     placed = derive(
-        changes.join(broadcast_if_small(chosen), [*BOOT, "period"], "left"),
+        look_up(changes, materialize(chosen), [*BOOT, "period"], "left"),
         is_after="struct(uptime_ms, seq) > struct(event.uptime_ms, event.seq)",
     )
     stretches = summarize(placed, [*BOOT, "period", "is_after"], event="first(event)", **_LAST_CHANGES)

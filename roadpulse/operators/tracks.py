@@ -15,7 +15,8 @@ from roadpulse.functions.geo import EARTH_RADIUS_KM, HAS_POSITION, distance_km
 from roadpulse.functions.rules import DEFAULT_LIMITS
 from roadpulse.functions.sql import struct
 from roadpulse.operators.features import IN_SERIES, device_series
-from roadpulse.operators.frames import broadcast_if_small, derive, summarize
+from roadpulse.operators.frames import derive, summarize
+from roadpulse.operators.joins import look_up
 from roadpulse.schemas import POSITION
 from roadpulse.sources.workspace import materialize
 
@@ -67,7 +68,7 @@ def separate_tracks(readings: DataFrame) -> DataFrame:
     or null if the reading lacks the time or position to place it.
     """
     shared = derive(shared_devices(readings).select("device_id"), shared="true")
-    marked = readings.join(broadcast_if_small(shared), "device_id", "left")
+    marked = look_up(readings, materialize(shared), ["device_id"], "left")
     located = derive(
         marked.where(f"shared AND {_IS_PLACED}"),
         second=f"{to_micros('date_time')} div 1000000",
@@ -97,7 +98,7 @@ def separate_tracks(readings: DataFrame) -> DataFrame:
             "spot", "coalesce(earlier, id) AS origin"
         )
     )
-    placed = members.join(origins, "spot").select("id", "origin")
+    placed = look_up(members, origins, ["spot"]).select("id", "origin")
     return marked.join(placed, "id", "left").selectExpr(
         *readings.columns,
         "shared IS NOT NULL AS shared",

@@ -8,13 +8,13 @@ from roadpulse import schemas
 from roadpulse.functions.rules import DEFAULT_LIMITS, IS_KEPT, IS_REJECTED, Limits
 from roadpulse.operators.cleaning import judge_readings
 from roadpulse.operators.frames import derive, summarize
+from roadpulse.operators.joins import look_up
 from roadpulse.operators.payloads import (
     RECORDS_PER_PAYLOAD,
     batch_payloads,
     decode_records,
     queued_records,
 )
-from roadpulse.operators.series import Series
 from roadpulse.operators.snapshots import SAVE_INTERVAL_MS, queue_records
 from roadpulse.sources.tables import BatchTable, Table
 from roadpulse.sources.text import write_record_lines
@@ -68,8 +68,8 @@ def drain_queue(
 
     payloads = batch_payloads(pending, ["line_id"], batch_size)
     if earlier:
-        counts = summarize(delivered.read(), ["device_id"], sent="count(*)")
-        following = Series.of(pending, ["device_id"], ["line_id"]).look_up(payloads, counts)
+        counts = materialize(summarize(delivered.read(), ["device_id"], sent="count(*)"))
+        following = look_up(payloads, counts, ["device_id"], "left")
         payloads = derive(following, batch_no="batch_no + coalesce(sent, 0)").drop("sent")
     if send:
         payloads = materialize(payloads)

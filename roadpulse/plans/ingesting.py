@@ -9,7 +9,7 @@ from roadpulse.operators.dumps import parse_dump
 from roadpulse.operators.frames import derive
 from roadpulse.operators.merging import classify_uploads, upsert_readings
 from roadpulse.operators.numbering import with_rising_ids
-from roadpulse.operators.payloads import unpack_messages, unreadable_uploads, uploaded_readings
+from roadpulse.operators.payloads import unpack_payloads, unreadable_uploads, uploaded_readings
 from roadpulse.schemas import UPLOAD
 from roadpulse.sources.tables import Table, read_readings
 from roadpulse.sources.text import read_dump_lines
@@ -24,12 +24,15 @@ def ingest_messages(spark: SparkSession, messages: str, readings: str, quarantin
     """Unpack uploaded payloads and append their readings, setting aside what cannot be read.
 
     New ids rise with the message and the record's place in it. Every reading is stored;
-    is_valid tells whether it is complete and within the default limits.
+    is_valid tells whether it is complete and within the default limits. A ledger of finished
+    messages keeps readings that cleaning has removed since from coming back.
     """
-    uploads = derive(
-        _unpack(spark, messages, quarantine), is_valid=passes_rules(DEFAULT_LIMITS)
-    )
+    ledger = Table(spark, f"{readings}/_ledger/messages", "message_id bigint")
+    new = ledger.without_stored(_distinct_messages(spark, messages), ["message_id"])
+    unpacked = _unpack(new, quarantine)
+    uploads = derive(uploaded_readings(unpacked), is_valid=passes_rules(DEFAULT_LIMITS))
     _append_uploads(Table(spark, readings, schemas.INGESTED_READINGS), uploads)
+    ledger.append(unpacked.select("message_id").distinct())
 
 
 def merge_messages(
@@ -46,7 +49,8 @@ def merge_messages(
     uploaded reading with its outcome.
     """
     stored = Table(spark, readings, schemas.READINGS)
-    uploads = materialize(_unpack(spark, messages, quarantine))
+    unpacked = _unpack(_distinct_messages(spark, messages), quarantine)
+    uploads = materialize(uploaded_readings(unpacked))
     outcomes = materialize(classify_uploads(uploads, read_readings(spark, readings), limits))
 
     invalid = derive(outcomes.where("outcome = 'invalid'"), id="bigint(NULL)")
@@ -92,12 +96,16 @@ def upsert_dump(
     return merged
 
 
-def _unpack(spark: SparkSession, messages: str, quarantine: str) -> DataFrame:
-    """The messages' readings, after the unreadable rest has been quarantined."""
-    unpacked = materialize(unpack_messages(Table(spark, messages, schemas.MESSAGES).read()))
-    set_aside = Table(spark, quarantine, schemas.UNREADABLE_UPLOADS)
+def _distinct_messages(spark: SparkSession, path: str) -> DataFrame:
+    return Table(spark, path, schemas.MESSAGES).read().distinct()
+
+
+def _unpack(messages: DataFrame, quarantine: str) -> DataFrame:
+    """The messages' records, of which the unreadable ones have been quarantined."""
+    unpacked = materialize(unpack_payloads(messages))
+    set_aside = Table(messages.sparkSession, quarantine, schemas.UNREADABLE_UPLOADS)
     set_aside.append_new(unreadable_uploads(unpacked), UPLOAD)
-    return uploaded_readings(unpacked)
+    return unpacked
 
 
 def _append_uploads(table: Table, rows: DataFrame) -> None:

@@ -6,7 +6,7 @@ from roadpulse import schemas
 from roadpulse.models.bundle import load_bundle
 from roadpulse.models.device_models import DeviceModels
 from roadpulse.operators.alerts import ALERT_KEY, alert_rows
-from roadpulse.operators.features import latest_per_device, scoring_features
+from roadpulse.operators.recent import latest_per_device
 from roadpulse.sources.tables import Table, read_readings
 from roadpulse.sources.workspace import materialize
 
@@ -30,5 +30,5 @@ def backfill_alerts(spark: SparkSession, readings: str, bundle: str, alerts: str
 
 def score_by_device(spark: SparkSession, readings: str, models: str) -> DataFrame:
     """Score the latest complete reading of each vehicle that has a detector of its own."""
-    latest = latest_per_device(scoring_features(read_readings(spark, readings)))
+    latest = latest_per_device(read_readings(spark, readings))
     return DeviceModels.load(spark, models).score(latest)

@@ -7,7 +7,8 @@ from roadpulse.models.bundle import load_bundle
 from roadpulse.models.forest import Forest
 from roadpulse.operators import features
 from roadpulse.operators.alerts import ALERT_KEY
-from roadpulse.operators.frames import broadcast_if_small, derive
+from roadpulse.operators.frames import derive
+from roadpulse.operators.joins import look_up
 from roadpulse.plans import scoring, training
 from roadpulse.reports import anomalies, calibration
 from roadpulse.schemas import SENSORS
@@ -59,7 +60,7 @@ def append_new_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     after = Table(spark, copy, schemas.ALERTS).read()
     before = Table(spark, table_path(data_dir, "vehicle_alerts"), schemas.ALERTS)
     added = before.without_stored(after.select(*ALERT_KEY).distinct(), ALERT_KEY)
-    marked = after.join(broadcast_if_small(derive(added, is_new="true")), list(ALERT_KEY), "left")
+    marked = look_up(after, derive(added, is_new="true"), ALERT_KEY, "left")
     return marked.selectExpr(*after.columns, "is_new IS NOT NULL AS is_new")
 
 

@@ -30,7 +30,7 @@ def stream_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minute records, collected from a stream of raw events."""
     replay, out = _replay(spark, data_dir, "device_log")
     records = f"{out}/records"
-    replay.feed(boxes.stream_snapshots(spark, replay.inbox, records, out, every=NO_PAUSE))
+    replay.feed(boxes.stream_snapshots(spark, replay.inbox, records, out, pace=NO_PAUSE))
     return boxes.current_records(spark, records)
 
 
@@ -38,7 +38,7 @@ def stream_power_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """The power losses found in a stream of raw events."""
     replay, out = _replay(spark, data_dir, "device_log")
     losses = f"{out}/losses"
-    replay.feed(boxes.stream_power_loss(spark, replay.inbox, losses, out, every=NO_PAUSE))
+    replay.feed(boxes.stream_power_loss(spark, replay.inbox, losses, out, pace=NO_PAUSE))
     return boxes.current_power_losses(spark, losses)
 
 
@@ -46,7 +46,7 @@ def stream_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each queued record, with the delivery and the payload that carried it."""
     replay, out = _replay(spark, data_dir, "queue_lines")
     outbox = BatchTable(spark, f"{out}/outbox", schemas.OUTBOX)
-    replay.feed(boxes.stream_payloads(spark, replay.inbox, outbox.path, out, every=NO_PAUSE))
+    replay.feed(boxes.stream_payloads(spark, replay.inbox, outbox.path, out, pace=NO_PAUSE))
     records = outbox.read().selectExpr("*", "posexplode(contents) AS (record_no, entry)")
     return records.selectExpr(
         "entry.line_id",
@@ -64,7 +64,7 @@ def stream_ingest_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = BatchTable(spark, f"{out}/readings", schemas.INGESTED_READINGS)
     audit = BatchTable(spark, f"{out}/audit", schemas.INGESTED_AUDIT)
     outputs = (valid.path, audit.path, f"{out}/quarantine")
-    replay.feed(readings.stream_ingest(spark, replay.inbox, *outputs, out, every=NO_PAUSE))
+    replay.feed(readings.stream_ingest(spark, replay.inbox, *outputs, out, pace=NO_PAUSE))
     return verdicts(valid.read(), audit.read()).select(*UPLOAD, *READING_VALUES, "invalid_reason")
 
 
@@ -74,7 +74,7 @@ def stream_clean_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = BatchTable(spark, f"{out}/clean", schemas.READINGS)
     audit = BatchTable(spark, f"{out}/audit", schemas.LINKED_AUDIT)
     outputs = (clean.path, audit.path)
-    replay.feed(readings.stream_clean(spark, replay.inbox, *outputs, out, every=NO_PAUSE))
+    replay.feed(readings.stream_clean(spark, replay.inbox, *outputs, out, pace=NO_PAUSE))
     judged = verdicts(clean.read(), audit.read())
     return judged.select("id", "device_id", "invalid_reason", "duplicate_of")
 
@@ -82,14 +82,14 @@ def stream_clean_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly sensor summaries per vehicle, kept over a stream of readings."""
     replay, out = _replay(spark, data_dir, "vehicle_telemetry")
-    replay.feed(readings.stream_hourly(spark, replay.inbox, f"{out}/hours", out, every=NO_PAUSE))
+    replay.feed(readings.stream_hourly(spark, replay.inbox, f"{out}/hours", out, pace=NO_PAUSE))
     return readings.current_hours(spark, f"{out}/hours")
 
 
 def stream_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes left in each vehicle's series once all backlogs have arrived."""
     replay, out = _replay(spark, data_dir, "vehicle_telemetry")
-    replay.feed(gaps.stream_gaps(spark, replay.inbox, f"{out}/gaps", out, every=NO_PAUSE))
+    replay.feed(gaps.stream_gaps(spark, replay.inbox, f"{out}/gaps", out, pace=NO_PAUSE))
     return gaps.current_gaps(spark, f"{out}/gaps")
 
 

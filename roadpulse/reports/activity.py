@@ -1,5 +1,7 @@
 """How the vehicles are used."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from roadpulse.functions.clock import hour_start
@@ -14,8 +16,6 @@ TRIP_GAP_SECONDS = 300
 
 # 2^16 registers give distinct counts a standard error of 0.4%.
 _SKETCH_BITS = 16
-# A rank error of one in this many rows.
-_QUANTILE_ACCURACY = 1000
 
 
 def trip_summaries(
@@ -69,20 +69,23 @@ def approx_active_devices(readings: DataFrame) -> DataFrame:
     return weeks.where("readings IS NOT NULL")
 
 
-def approx_sensor_quantiles(readings: DataFrame) -> DataFrame:
-    """The usual range of each sensor among kept readings. A null device is the whole fleet."""
-    kept = kept_readings(readings)
-    measures = {
-        sensor: f"percentile_approx({sensor}, array(0.01, 0.5, 0.99), {_QUANTILE_ACCURACY})"
-        for sensor in SENSORS
-    }
-    devices = summarize(kept, ["device_id"], readings="count(*)", **measures)
-    fleet = summarize(kept, [], readings="count(*)", **measures).where("readings > 0")
-    return per_sensor(
+def sensor_quantiles(readings: DataFrame, percents: Sequence[int] = (1, 50, 99)) -> DataFrame:
+    """The usual range of each sensor among kept readings. A null device is the whole fleet.
+
+    Kept values are integers within the limits, so a group's histogram has a few thousand entries
+    at most. It merges like a sketch, costs less than one, and has no rank error.
+    """
+    values = per_sensor(kept_readings(readings), ["device_id"], value="{s}")
+    devices = summarize(values, ["device_id", "sensor", "value"], copies="count(*)")
+    fleet = summarize(devices, ["sensor", "value"], copies="sum(copies)")
+    group = "PARTITION BY device_id, sensor"
+    ranked = derive(
         devices.unionByName(fleet, allowMissingColumns=True),
-        ["device_id"],
-        readings="readings",
-        p01="{s}[0]",
-        p50="{s}[1]",
-        p99="{s}[2]",
+        readings=f"sum(copies) OVER ({group})",
+        through=f"sum(copies) OVER ({group} ORDER BY value)",
     )
+    quantiles = {
+        f"p{percent:02d}": f"min(value) FILTER (WHERE 100 * through >= {percent} * readings)"
+        for percent in percents
+    }
+    return summarize(ranked, ["device_id", "sensor", "readings"], **quantiles)

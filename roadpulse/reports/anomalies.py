@@ -6,20 +6,9 @@ from roadpulse.functions.clock import seconds_between, week_start
 from roadpulse.functions.sql import listed, present
 from roadpulse.models.bundle import Bundle
 from roadpulse.operators import recent
-from roadpulse.operators.features import (
-    READING_KEY,
-    TIME_ORDER,
-    device_series,
-    latest_per_device,
-    scoring_features,
-)
-from roadpulse.operators.frames import (
-    broadcast_if_small,
-    derive,
-    per_sensor,
-    summarize,
-    without_nan,
-)
+from roadpulse.operators.features import READING_KEY, TIME_ORDER, device_series, scoring_features
+from roadpulse.operators.frames import derive, per_sensor, summarize, without_nan
+from roadpulse.operators.joins import look_up
 from roadpulse.operators.series import Series
 from roadpulse.schemas import SENSORS
 from roadpulse.sources.workspace import materialize
@@ -109,7 +98,7 @@ def weekly_worst_devices(readings: DataFrame, bundle: Bundle, places: int = 10)
 
 def explain_alerts(readings: DataFrame, bundle: Bundle) -> DataFrame:
     """For each flagged sensor of a current alert, how far each feature moved its prediction."""
-    latest = latest_per_device(bundle.features(readings))
+    latest = recent.latest_per_device(readings, bundle.include_current)
     scored = bundle.score(latest, [*READING_KEY, *bundle.forest.features])
     alerted = derive(
         scored.where("is_anomalous"),
@@ -137,7 +126,7 @@ def replay_daily_scoring(
     undecided = nights.where("NOT decided").select(*_RUN)
     if not undecided.isEmpty():
         timed = arrived.where("date_time IS NOT NULL").withColumnRenamed("run_date", "arrival")
-        known = timed.join(broadcast_if_small(undecided), "device_id").where("arrival <= run_date")
+        known = look_up(timed, undecided, ["device_id"]).where("arrival <= run_date")
         picked = picked.unionByName(recent.latest_in_history(materialize(known), _RUN))
 
     features = recent.features_from_history(picked, _RUN, bundle.include_current)

@@ -11,8 +11,8 @@ from roadpulse.models.detector import THRESHOLD_LEVEL, residual_thresholds
 from roadpulse.models.forest import Forest
 from roadpulse.operators import recent
 from roadpulse.operators.alerts import by_sensor
-from roadpulse.operators.features import IN_SERIES, ROLLING_MEAN, ROLLING_ROWS, Split
-from roadpulse.operators.frames import cached, derive, per_sensor, small_frame, summarize, without_nan
+from roadpulse.operators.features import ROLLING_MEAN, ROLLING_ROWS, Split
+from roadpulse.operators.frames import cached, derive, per_sensor, small_frame, summarize
 from roadpulse.operators.quantiles import exact_quantiles
 from roadpulse.schemas import SENSORS
 from roadpulse.sources.workspace import materialize
@@ -149,7 +149,8 @@ def planted_spike_recall(
     A rolling mean that includes the reading carries the spike into its own prediction.
     ``mean_shift`` shows how far the prediction follows.
     """
-    latest = recent.latest_in_history(without_nan(readings.where(IN_SERIES)), ["device_id"])
+    rows = recent.series_rows(readings)
+    latest = recent.latest_readings(rows, rows)
     earlier = f"slice(history, 1, {ROLLING_ROWS - 1})"
     weights = {
         f"{s}_weight": f"{int(bundle.include_current)} / (1 + size(array_compact({earlier}.{s})))"

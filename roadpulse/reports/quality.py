@@ -86,15 +86,17 @@ def frozen_sensor_runs(readings: DataFrame, min_readings: int = 5) -> DataFrame:
         SENSORS,
         any_of(f"{sensor} <> previous.{sensor}" for sensor in SENSORS),
         first_id="id",
+        opening=struct(["date_time", *POSITION]),
     )
+    # Nearly every run is a single row. Leaving out first rows keeps those out of the shuffle.
     summary = summarize(
-        runs,
+        runs.where("id <> first_id"),
         ["device_id", "first_id"],
-        start_time="min(date_time)",
+        start_time="min(opening.date_time)",
         end_time="max(date_time)",
-        readings="count(*)",
+        readings="count(*) + 1",
         all_zero=f"bool_and({all_of(f'{sensor} = 0' for sensor in SENSORS)})",
-        moved=any_of(f"min({field}) <> max({field})" for field in POSITION),
+        moved=f"bool_or({any_of(f'{field} <> opening.{field}' for field in POSITION)})",
     )
     return summary.where(f"readings >= {min_readings}")
 

@@ -1,6 +1,7 @@
 """Parquet tables, written so that a stopped or repeated run loses and doubles nothing."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,6 +60,22 @@ class Table:
         with self.folder.replacing() as staged:
             _conformed(rows, self.schema).write.parquet(staged.path)
 
+    @contextmanager
+    def sifting(self, rows: DataFrame, reason: str) -> Iterator[DataFrame]:
+        """Replace the table by the rows whose text column ``reason`` is null.
+
+        The block gets the other rows, and the table is published when it ends. Both parts are
+        written in one pass, and the kept part is then renamed into place, not copied.
+        """
+        schema = f"{self.schema}, {reason} string, kept boolean"
+        marked = _conformed(rows.selectExpr("*", f"{reason} IS NULL AS kept"), schema)
+        with self.folder.staging() as parts, self.folder.replacing() as version:
+            marked.write.partitionBy("kept").parquet(parts.path)
+            yield self.spark.read.schema(schema).parquet(parts.path).where("NOT kept")
+            kept = parts / "kept=true"
+            kept.create()
+            kept.move_to(version)
+
 
 class BatchTable:
     """A Parquet table partitioned by ``batch``, where each batch is written whole and once."""
@@ -82,16 +99,17 @@ class BatchTable:
             with self.folder.publishing(f"batch={batch}") as staged:
                 _conformed(rows, self.schema).write.partitionBy(*partition_by).parquet(staged.path)
 
-    def read(self) -> DataFrame:
-        """All rows, with the number of their ``batch``."""
-        return self.spark.read.schema(f"{self.schema}, batch bigint").parquet(self.path)
+    def read(self, since: int = 0) -> DataFrame:
+        """The rows from batch ``since`` on, with the number of their ``batch``."""
+        rows = self.spark.read.schema(f"{self.schema}, batch bigint").parquet(self.path)
+        return rows.where(f"batch >= {since}")
 
     def read_batch(self, batch: int) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/batch={batch}")
 
-    def latest(self, key: Sequence[str]) -> DataFrame:
+    def latest(self, key: Sequence[str], since: int = 0) -> DataFrame:
         """Read the batches as upserts: each key's row from the last batch that has one."""
-        rows = self.read()
+        rows = self.read(since)
         values = struct(c for c in rows.columns if c not in (*key, "batch"))
         newest = F.expr(f"max_by({values}, batch) AS newest")
         return rows.groupBy(*key).agg(newest).select(*key, "newest.*")

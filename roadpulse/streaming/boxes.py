@@ -6,6 +6,7 @@ touches out again with the batch operators, and publish what changed.
 """
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -13,13 +14,14 @@ from pyspark.sql.streaming import StreamingQuery
 from roadpulse import schemas
 from roadpulse.operators import snapshots
 from roadpulse.operators.decoding import supply_voltage
-from roadpulse.operators.frames import broadcast_if_small, derive, summarize
+from roadpulse.operators.frames import derive, summarize
+from roadpulse.operators.joins import look_up
 from roadpulse.operators.payloads import RECORDS_PER_PAYLOAD, batch_payloads, queued_records
 from roadpulse.operators.power import SHUTDOWN_DELAY_MS, power_episodes
 from roadpulse.schemas import BOOT
 from roadpulse.sources.tables import BatchTable
 from roadpulse.sources.workspace import materialize
-from roadpulse.streaming.runner import DEFAULT_INTERVAL, read_stream, run_batches
+from roadpulse.streaming.runner import DEFAULT_PACE, Pace, read_stream, run_batches
 
 _BOOT = "device_id string, boot_id bigint"
 _RECORDS = f"{_BOOT}, tick_ms bigint, record string"
@@ -28,6 +30,14 @@ _POWER_LOSSES = (
 )
 
 
+class _Touched(NamedTuple):
+    """The boots of one batch, all their ``facts``, and the batch in which the oldest began."""
+
+    boots: DataFrame
+    facts: DataFrame
+    since: int
+
+
 class _BootHistory:
     """What each batch contributed to each boot, with an index of the batch a boot began in."""
 
@@ -35,19 +45,16 @@ class _BootHistory:
         self._spark, self._path = spark, f"{checkpoint}/history"
         self._index = BatchTable(spark, f"{checkpoint}/boots", _BOOT)
 
-    def extend(self, facts: DataFrame, batch: int) -> DataFrame:
-        """Store a batch's facts, and return all facts of its boots with their ``batch``.
-
-        Batches from before the oldest of these boots began are not read.
-        """
+    def extend(self, facts: DataFrame, batch: int) -> _Touched:
+        """Store a batch's facts. Batches from before its oldest boot began are not read."""
         history = BatchTable(self._spark, self._path, facts.schema.toNullable().toDDL())
         history.add(facts, batch)
         known = self._index.read().where(f"batch < {batch}").withColumnRenamed("batch", "began")
         boots = history.read_batch(batch).select(*BOOT).distinct()
-        touched = broadcast_if_small(boots.join(known, list(BOOT), "left"))
+        touched = materialize(boots.join(known, list(BOOT), "left"))
         self._index.add(touched.where("began IS NULL"), batch)
-        oldest = touched.selectExpr(f"coalesce(min(began), {batch})").first()[0]
-        return history.read().where(f"batch >= {oldest}").join(touched, list(BOOT), "left_semi")
+        since = touched.selectExpr(f"coalesce(min(began), {batch})").first()[0]
+        return _Touched(touched, look_up(history.read(since), touched, BOOT, "left_semi"), since)
 
 
 def stream_snapshots(
@@ -56,13 +63,13 @@ def stream_snapshots(
     records: str,
     checkpoint: str,
     interval_ms: int = snapshots.SAVE_INTERVAL_MS,
-    every: str = DEFAULT_INTERVAL,
+    pace: Pace = DEFAULT_PACE,
 ) -> StreamingQuery:
     """Keep one record per boot and interval as raw events arrive. See ``current_records``."""
     history, published = _BootHistory(spark, checkpoint), BatchTable(spark, records, _RECORDS)
 
     def revise(events: DataFrame, batch: int) -> None:
-        digests = history.extend(snapshots.tick_digests(events, interval_ms), batch)
+        digests = history.extend(snapshots.tick_digests(events, interval_ms), batch).facts
         reach = summarize(
             digests,
             BOOT,
@@ -77,7 +84,8 @@ def stream_snapshots(
         encoded = derive(snapshots.encode_records(due), record="IF(power_fail, NULL, record)")
         published.add(encoded, batch)
 
-    return run_batches(read_stream(spark, log, schemas.DEVICE_LOG), revise, checkpoint, every)
+    arriving = read_stream(spark, log, schemas.DEVICE_LOG, pace)
+    return run_batches(arriving, revise, checkpoint, pace)
 
 
 def current_records(spark: SparkSession, records: str) -> DataFrame:
@@ -92,25 +100,25 @@ def stream_power_loss(
     losses: str,
     checkpoint: str,
     sustain_ms: int = SHUTDOWN_DELAY_MS,
-    every: str = DEFAULT_INTERVAL,
+    pace: Pace = DEFAULT_PACE,
 ) -> StreamingQuery:
     """Raise one event per sustained spell of low voltage. See ``current_power_losses``."""
     history, published = _BootHistory(spark, checkpoint), BatchTable(spark, losses, _POWER_LOSSES)
     key = [*BOOT, "start_seq"]
 
     def revise(samples: DataFrame, batch: int) -> None:
-        episodes = power_episodes(history.extend(samples, batch), sustain_ms)
+        touched = history.extend(samples, batch)
+        episodes = power_episodes(touched.facts, sustain_ms)
         found = episodes.where("sustained").selectExpr(
             *key, "struct(start_ms, detected_ms, voltage) AS loss"
         )
-        touched = samples.select(*BOOT).distinct()
-        raised = published.latest(key).join(touched, list(BOOT), "left_semi")
+        raised = published.latest(key, touched.since).join(touched.boots, list(BOOT), "left_semi")
         # A late sample can move or disprove a loss, which a null then withdraws.
         compared = found.join(raised.withColumnRenamed("loss", "raised"), key, "full")
         published.add(compared.where("NOT loss <=> raised"), batch)
 
-    arriving = supply_voltage(read_stream(spark, log, schemas.DEVICE_LOG))
-    return run_batches(arriving, revise, checkpoint, every)
+    arriving = supply_voltage(read_stream(spark, log, schemas.DEVICE_LOG, pace))
+    return run_batches(arriving, revise, checkpoint, pace)
 
 
 def current_power_losses(spark: SparkSession, losses: str) -> DataFrame:
@@ -125,7 +133,7 @@ def stream_payloads(
     outbox: str,
     checkpoint: str,
     batch_size: int = RECORDS_PER_PAYLOAD,
-    every: str = DEFAULT_INTERVAL,
+    pace: Pace = DEFAULT_PACE,
     send: Callable[[DataFrame], None] | None = None,
 ) -> StreamingQuery:
     """Deliver newly queued records to the outbox as payloads.
@@ -144,5 +152,5 @@ def stream_payloads(
             send(payloads)
         delivered.add(payloads, batch)
 
-    pending = queued_records(read_stream(spark, queue, schemas.QUEUE_LINES))
-    return run_batches(pending, deliver, checkpoint, every)
+    pending = queued_records(read_stream(spark, queue, schemas.QUEUE_LINES, pace))
+    return run_batches(pending, deliver, checkpoint, pace)

@@ -18,7 +18,7 @@ from roadpulse import schemas
 from roadpulse.functions.clock import from_micros, to_micros
 from roadpulse.operators.features import IN_SERIES
 from roadpulse.sources.tables import BatchTable
-from roadpulse.streaming.runner import DEFAULT_INTERVAL, read_stream, run_batches
+from roadpulse.streaming.runner import DEFAULT_PACE, Pace, read_stream, run_stateful_batches
 
 MIN_GAP_SECONDS = 120
 
@@ -36,14 +36,14 @@ def stream_gaps(
     gaps: str,
     checkpoint: str,
     min_gap_seconds: int = MIN_GAP_SECONDS,
-    every: str = DEFAULT_INTERVAL,
+    pace: Pace = DEFAULT_PACE,
 ) -> StreamingQuery:
     """Keep the gaps between each device's readings, closing them as backlogs arrive.
 
     See ``current_gaps``.
     """
     min_gap = min_gap_seconds * _MICROS_PER_SECOND
-    times = read_stream(spark, readings, schemas.READINGS).where(IN_SERIES)
+    times = read_stream(spark, readings, schemas.READINGS, pace).where(IN_SERIES)
     moments = times.selectExpr("device_id", f"{to_micros('date_time')} AS moment")
     changes = (
         moments.mapInPandas(partial(_local_spans, min_gap), _SPANS)
@@ -63,7 +63,7 @@ def stream_gaps(
             "is_open",
         )
     )
-    return run_batches(changes, BatchTable(spark, gaps, _GAPS).add, checkpoint, every)
+    return run_stateful_batches(changes, BatchTable(spark, gaps, _GAPS).add, checkpoint, pace)
 
 
 def current_gaps(spark: SparkSession, gaps: str) -> DataFrame:

@@ -12,7 +12,13 @@ from roadpulse.operators.payloads import unpack_payloads, unreadable_uploads, up
 from roadpulse.reports.activity import hourly_sensors
 from roadpulse.schemas import POSITION, READING_FIELDS, SENSORS, UPLOAD
 from roadpulse.sources.tables import BatchTable
-from roadpulse.streaming.runner import DEFAULT_INTERVAL, first_copies, read_stream, run_batches
+from roadpulse.streaming.runner import (
+    DEFAULT_PACE,
+    Pace,
+    first_copies,
+    read_stream,
+    run_stateful_batches,
+)
 
 _HOURS = "device_id string, hour_start timestamp_ntz, readings bigint, " + ", ".join(
     f"mean_{sensor} double, max_{sensor} int" for sensor in SENSORS
@@ -30,7 +36,7 @@ def stream_ingest(
     quarantine: str,
     checkpoint: str,
     limits: Limits = DEFAULT_LIMITS,
-    every: str = DEFAULT_INTERVAL,
+    pace: Pace = DEFAULT_PACE,
 ) -> StreamingQuery:
     """Unpack and validate uploads as they arrive, each message once."""
     valid = BatchTable(spark, readings, schemas.INGESTED_READINGS)
@@ -48,8 +54,8 @@ def stream_ingest(
         invalid.add(cleaning.rejected_rows(judged), batch)
         valid.add(judged.where(IS_KEPT), batch)
 
-    arriving = first_copies(read_stream(spark, messages, schemas.MESSAGES), ["message_id"])
-    return run_batches(unpack_payloads(arriving), route, checkpoint, every)
+    arriving = first_copies(read_stream(spark, messages, schemas.MESSAGES, pace), ["message_id"])
+    return run_stateful_batches(unpack_payloads(arriving), route, checkpoint, pace)
 
 
 def stream_clean(
@@ -59,7 +65,7 @@ def stream_clean(
     audit: str,
     checkpoint: str,
     limits: Limits = DEFAULT_LIMITS,
-    every: str = DEFAULT_INTERVAL,
+    pace: Pace = DEFAULT_PACE,
 ) -> StreamingQuery:
     """Judge each reading once, as it is inserted in id order.
 
@@ -74,11 +80,11 @@ def stream_clean(
             rejected.add(cleaning.rejected_rows(cleaning.with_duplicate_links(judged)), batch)
             kept.add(judged.where(IS_KEPT), batch)
 
-    arriving = read_stream(spark, readings, schemas.READINGS)
+    arriving = read_stream(spark, readings, schemas.READINGS, pace)
     with_firsts = derive(arriving, arrived="true").unionByName(
         cleaning.kept_readings(arriving, limits), allowMissingColumns=True
     )
-    return run_batches(with_firsts, judge, checkpoint, every)
+    return run_stateful_batches(with_firsts, judge, checkpoint, pace)
 
 
 def stream_hourly(
@@ -87,14 +93,14 @@ def stream_hourly(
     hours: str,
     checkpoint: str,
     limits: Limits = DEFAULT_LIMITS,
-    every: str = DEFAULT_INTERVAL,
+    pace: Pace = DEFAULT_PACE,
 ) -> StreamingQuery:
     """Keep hourly sensor summaries of the valid, distinct readings. See ``current_hours``."""
-    valid = read_stream(spark, readings, schemas.READINGS).where(passes_rules(limits))
+    valid = read_stream(spark, readings, schemas.READINGS, pace).where(passes_rules(limits))
     # The state store compares keys by their bytes. Adding zero turns -0.0 into 0.0.
     fields = derive(valid.select(*READING_FIELDS), **{f: f"{f} + 0D" for f in POSITION})
     summaries = hourly_sensors(first_copies(fields, fields.columns))
-    return run_batches(summaries, BatchTable(spark, hours, _HOURS).add, checkpoint, every)
+    return run_stateful_batches(summaries, BatchTable(spark, hours, _HOURS).add, checkpoint, pace)
 
 
 def current_hours(spark: SparkSession, hours: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Reading a folder as a stream, and handing each micro-batch to a function."""
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -8,35 +9,61 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse.operators.frames import cached
 
-# Besides an interval such as this one, ``every`` may be ``UNTIL_CAUGHT_UP``.
-DEFAULT_INTERVAL = "15 seconds"
-UNTIL_CAUGHT_UP = "once"
-NO_PAUSE = "0 seconds"
+BatchHandler = Callable[[DataFrame, int], None]
 
 
-def read_stream(spark: SparkSession, path: str, schema: str) -> DataFrame:
+@dataclass(frozen=True)
+class Pace:
+    """How often a stream takes a batch, and of how many files at most; 0 takes all that wait.
+
+    ``every`` is an interval, or ``once`` to work off what is waiting and then stop. Files are
+    taken oldest first.
+    """
+
+    every: str = "15 seconds"
+    max_files: int = 0
+
+
+DEFAULT_PACE = Pace()
+UNTIL_CAUGHT_UP = Pace("once")
+NO_PAUSE = Pace("0 seconds")
+
+
+def read_stream(spark: SparkSession, path: str, schema: str, pace: Pace) -> DataFrame:
     """The Parquet files that appear anywhere under a folder."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(path)
+    limit = {"maxFilesPerTrigger": pace.max_files} if pace.max_files else {}
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **limit).parquet(path)
 
 
 def run_batches(
-    stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str, every: str
+    stream: DataFrame, handle: BatchHandler, checkpoint: str, pace: Pace
 ) -> StreamingQuery:
-    """Start calling ``process`` with the new or updated rows of each batch, and its number.
+    """Start calling ``handle`` with the new or updated rows of each batch, and its number.
 
-    After a failure the same batch comes again under the same number, so ``process`` must write
+    After a failure the same batch comes again under the same number, so ``handle`` must write
     through ``BatchTable``.
     """
+    once = pace.every == UNTIL_CAUGHT_UP.every
+    trigger = {"availableNow": True} if once else {"processingTime": pace.every}
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
+    return writer.option("checkpointLocation", f"{checkpoint}/query").start()
+
+
+def run_stateful_batches(
+    stream: DataFrame, handle: BatchHandler, checkpoint: str, pace: Pace
+) -> StreamingQuery:
+    """``run_batches`` for a stream that uses the state store.
+
+    State is committed by reading a batch to its end. That must happen once, whether ``handle``
+    reads the rows several times or skips every write.
+    """
 
-    def handle(rows: DataFrame, batch: int) -> None:
+    def read_once(rows: DataFrame, batch: int) -> None:
         with cached(rows):
-            # Stateful operators commit only when read to the end, even if every write is skipped.
             if rows.count():
-                process(rows, batch)
+                handle(rows, batch)
 
-    trigger = {"availableNow": True} if every == UNTIL_CAUGHT_UP else {"processingTime": every}
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{checkpoint}/query").start()
+    return run_batches(stream, read_once, checkpoint, pace)
 
 
 def first_copies(stream: DataFrame, key: list[str]) -> DataFrame:
@@ -48,7 +75,7 @@ def first_copies(stream: DataFrame, key: list[str]) -> DataFrame:
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = pa.Table.from_batches([batch])
-            yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
+            groups = pa.Table.from_batches([batch]).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
 
     return stream.mapInArrow(thin, stream.schema).dropDuplicates(key)

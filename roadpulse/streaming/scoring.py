@@ -21,17 +21,24 @@ from roadpulse.models.bundle import Bundle, load_bundle
 from roadpulse.models.fitting import FULL_FOREST, ForestSize, NothingToTrainOn
 from roadpulse.operators import recent
 from roadpulse.operators.alerts import alert_rows
-from roadpulse.operators.features import IN_SERIES, ROLLING_ROWS, TIME_ORDER
-from roadpulse.operators.frames import broadcast_if_small, cached, derive, without_nan
+from roadpulse.operators.features import ROLLING_ROWS, TIME_ORDER
+from roadpulse.operators.frames import derive
 from roadpulse.plans.training import train_detector
 from roadpulse.schemas import POSITION, SENSORS
 from roadpulse.sources.folders import Folder
 from roadpulse.sources.tables import BatchTable
-from roadpulse.streaming.runner import DEFAULT_INTERVAL, read_stream, run_batches
+from roadpulse.streaming.runner import (
+    DEFAULT_PACE,
+    Pace,
+    read_stream,
+    run_batches,
+    run_stateful_batches,
+)
 
 logger = logging.getLogger(__name__)
 
 LIVE_ALERTS = f"{schemas.TIMED_ALERTS}, bundle_version int"
+WEEKLY = Pace("7 days")
 
 _STATUS = (
     "device_id string, telemetry_id bigint, date_time timestamp_ntz, is_anomalous boolean, "
@@ -57,7 +64,7 @@ def stream_alerts(
     bundle: str,
     alerts: str,
     checkpoint: str,
-    every: str = DEFAULT_INTERVAL,
+    pace: Pace = DEFAULT_PACE,
 ) -> StreamingQuery:
     """Score each reading on arrival, in id order, and alert on the anomalous ones.
 
@@ -74,8 +81,8 @@ def stream_alerts(
         new = alert_rows(model.score(features)).join(remembered, "id", "left_anti")
         raised.add(derive(new, bundle_version=str(version)), batch)
 
-    stream = _with_remembered(read_stream(spark, readings, schemas.READINGS), ROLLING_ROWS)
-    return run_batches(stream, score, checkpoint, every)
+    arriving = read_stream(spark, readings, schemas.READINGS, pace)
+    return run_stateful_batches(_with_remembered(arriving, ROLLING_ROWS), score, checkpoint, pace)
 
 
 def stream_status(
@@ -84,7 +91,7 @@ def stream_status(
     bundle: str,
     status: str,
     checkpoint: str,
-    every: str = DEFAULT_INTERVAL,
+    pace: Pace = DEFAULT_PACE,
 ) -> StreamingQuery:
     """Keep each vehicle's health by its latest complete reading. See ``current_status``.
 
@@ -97,19 +104,16 @@ def stream_status(
     def update(rows: DataFrame, batch: int) -> None:
         model, _ = models.get()
         history.add(rows.where("arrived"), batch)
-        with cached(recent.latest_in_tail(recent.tails(rows, ["device_id"]))) as devices:
-            picked = devices.where("decided").drop("decided")
-            undecided = devices.where("NOT decided").select("device_id")
-            if not undecided.isEmpty():
-                past = history.read().join(broadcast_if_small(undecided), "device_id", "left_semi")
-                picked = picked.unionByName(recent.latest_in_history(past, ["device_id"]))
-            features = recent.features_from_history(picked, ["device_id"], model.include_current)
-            scored = derive(model.score(features), telemetry_id="id")
-            # A device left without a complete reading gets nulls, which withdraw its status.
-            published.add(devices.select("device_id").join(scored, "device_id", "left"), batch)
+        devices = recent.latest_readings(rows, history.read())
+        features = recent.features_from_history(devices, ["device_id"], model.include_current)
+        scored = derive(model.score(features), telemetry_id="id")
+        # A device left without a complete reading gets nulls, which withdraw its status.
+        touched = rows.select("device_id").distinct()
+        published.add(touched.join(scored, "device_id", "left"), batch)
 
-    stream = _with_remembered(read_stream(spark, readings, schemas.READINGS), recent.TAIL_ROWS)
-    return run_batches(stream, update, checkpoint, every)
+    arriving = read_stream(spark, readings, schemas.READINGS, pace)
+    with_tails = _with_remembered(arriving, recent.TAIL_ROWS)
+    return run_stateful_batches(with_tails, update, checkpoint, pace)
 
 
 def current_status(spark: SparkSession, status: str) -> DataFrame:
@@ -123,7 +127,7 @@ def stream_retraining(
     bundle: str,
     checkpoint: str,
     size: ForestSize = FULL_FOREST,
-    every: str = "7 days",
+    pace: Pace = WEEKLY,
 ) -> StreamingQuery:
     """Retrain at each interval in which readings arrived, on all readings so far.
 
@@ -138,7 +142,8 @@ def stream_retraining(
         except NothingToTrainOn as reason:
             logger.warning("The bundle in %s stays as it is. %s", bundle, reason)
 
-    return run_batches(read_stream(spark, readings, schemas.READINGS), retrain, checkpoint, every)
+    arriving = read_stream(spark, readings, schemas.READINGS, pace)
+    return run_batches(arriving, retrain, checkpoint, pace)
 
 
 def _with_remembered(stream: DataFrame, count: int) -> DataFrame:
@@ -146,7 +151,7 @@ def _with_remembered(stream: DataFrame, count: int) -> DataFrame:
 
     Times cross into pandas as integers and sensors as doubles, which it holds without loss.
     """
-    arriving = without_nan(stream.where(IN_SERIES))
+    arriving = recent.series_rows(stream)
     plain = arriving.selectExpr(
         "device_id",
         f"{to_micros('date_time')} AS date_time",

@@ -4,6 +4,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from roadpulse.operators.joins import MAX_BROADCAST_ROWS
 from roadpulse.operators.series import MIN_SLICE_ROWS
 from tests import odd_fleet
 
@@ -26,9 +27,10 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def slicing_spark(spark: SparkSession) -> SparkSession:
-    """A session that slices even tiny hot keys, in a time zone with daylight saving."""
+    """A session that treats tiny tables as huge ones, in a time zone with daylight saving."""
     session = spark.newSession()
     session.conf.set(MIN_SLICE_ROWS, "3")
+    session.conf.set(MAX_BROADCAST_ROWS, "0")
     session.conf.set("spark.sql.session.timeZone", "America/New_York")
     return session
 

@@ -68,8 +68,9 @@ def test_the_lowest_id_survives_and_invalid_copies_are_not_duplicates(spark):
 
 
 def test_cleaning_in_place_survives_a_stop_after_auditing(spark, readings, audit):
-    with stopping_at(Table, "replace"):
+    with stopping_at(cleaning, "_counts"):
         cleaning.clean_readings(spark, readings, readings, audit.path)
+    assert audit.read().count() == 3
     assert read_readings(spark, readings).count() == len(MIXED)
 
     assert cleaning.clean_readings(spark, readings, readings, audit.path) == MIXED_COUNTS

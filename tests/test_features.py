@@ -6,7 +6,7 @@ import pytest
 
 from roadpulse import schemas
 from roadpulse.operators import features, recent
-from roadpulse.operators.frames import without_nan
+from roadpulse.operators.frames import last_rows
 from roadpulse.sources.fleet import read_table
 from tests.compare import assert_same_rows
 from tests.rows import frame, reading, values
@@ -41,8 +41,8 @@ def test_scoring_keeps_a_missing_value_in_the_history_and_training_skips_it(spar
 
 
 def test_the_latest_complete_reading_need_not_be_the_newest(spark):
-    rows = features.scoring_features(series(spark, 1000, 1100, 1200, None, 2000))
-    assert values(features.latest_per_device(rows), "id") == [3]
+    rows = series(spark, 1000, 1100, 1200, None, 2000)
+    assert values(recent.latest_per_device(rows), "id") == [3]
 
 
 def test_weeks_run_from_monday_0_to_sunday_6(spark):
@@ -63,13 +63,14 @@ def test_tails_and_histories_give_the_same_features_as_windows(
     slicing_spark, awkward_fleet, include_current
 ):
     readings = read_table(slicing_spark, awkward_fleet, "vehicle_telemetry")
-    expected = features.latest_per_device(features.scoring_features(readings, include_current))
+    complete = features.scoring_features(readings, include_current)
+    expected = last_rows(complete, ["device_id"], features.TIME_ORDER, 1)
 
     def features_of(picked):
         found = recent.features_from_history(picked, ["device_id"], include_current)
         return found.select(*expected.columns).collect()
 
-    rows = without_nan(readings.where(features.IN_SERIES))
+    rows = recent.series_rows(readings)
     assert_same_rows(features_of(recent.latest_in_history(rows, ["device_id"])), expected.collect())
     from_tails = recent.latest_in_tail(recent.tails(rows, ["device_id"]))
     assert values(from_tails.where("NOT decided"), "device_id") == ["lost"]

@@ -6,6 +6,7 @@ import pytest
 
 from roadpulse import schemas
 from roadpulse.plans import ingesting
+from roadpulse.plans.cleaning import clean_readings
 from roadpulse.sources.tables import Table, read_readings
 from tests.rows import minute, reading, stopping_at, store, values
 
@@ -57,6 +58,14 @@ def test_ingestion_adds_each_record_once_under_a_rising_id(spark, tmp_path, mess
     ]
 
 
+def test_cleaned_readings_are_not_ingested_again(spark, tmp_path, messages):
+    readings, quarantine = str(tmp_path / "readings"), str(tmp_path / "quarantine")
+    ingesting.ingest_messages(spark, messages, readings, quarantine)
+    assert clean_readings(spark, readings, readings, str(tmp_path / "audit"))["removed"] == 2
+    ingesting.ingest_messages(spark, messages, readings, quarantine)
+    assert values(read_readings(spark, readings), "date_time") == [minute(1), minute(2)]
+
+
 def test_merging_again_inserts_nothing(spark, tmp_path, messages):
     readings = store(tmp_path / "readings", [reading(1)], schemas.READINGS)
     audit = Table(spark, str(tmp_path / "audit"), schemas.INGESTED_AUDIT)

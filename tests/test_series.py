@@ -7,6 +7,7 @@ from itertools import groupby
 import numpy as np
 import pytest
 
+from roadpulse.operators.joins import look_up
 from roadpulse.operators.numbering import with_rising_ids, with_row_numbers
 from roadpulse.operators.quantiles import exact_quantiles
 from roadpulse.operators.series import Series
@@ -95,9 +96,9 @@ def test_a_run_spans_many_slices(series, table, points):
     assert_same_rows(found.select("id", "run_no", "first").collect(), expected)
 
 
-def test_look_up_serves_hot_and_cold_keys(series, table, points):
+def test_look_up_serves_hot_and_cold_keys(table, points):
     sizes = Counter(p["key"] for p in points if p["key"])
-    found = series.look_up(table, table.groupBy("key").count())
+    found = look_up(table, table.groupBy("key").count(), ["key"], "left")
     assert values(found, "id", "count") == [(p["id"], sizes.get(p["key"])) for p in points]
 
 

@@ -34,7 +34,7 @@ def deliver(spark, tmp_path, awkward_fleet):
             failures = [stopping_at(BatchTable, "add", failing_write)] if part == 1 else []
             for attempt in (*failures, nullcontext()):
                 with attempt:
-                    query = job(spark, inbox, *paths, f"{tmp_path}/state", every=UNTIL_CAUGHT_UP)
+                    query = job(spark, inbox, *paths, f"{tmp_path}/state", pace=UNTIL_CAUGHT_UP)
                     query.awaitTermination()
 
     return run
