@@ -74,7 +74,7 @@ def check_ranges(limits: Limits) -> str:
     """One message per value outside its range, joined; empty if all are inside."""
     return _joined(
         [
-            f"IF({f} < {low} OR {f} > {high}, {quote(RANGE_LABELS[f])} || ': ' || string({f}), NULL)"
+            f"IF({f} NOT BETWEEN {low} AND {high}, '{RANGE_LABELS[f]}: ' || string({f}), NULL)"
             for f, (low, high) in limits.ranges().items()
         ]
     )

@@ -36,7 +36,8 @@ def backtest_weekly_retraining(
     trials = []
     for monday in list(counts)[1:][-weeks:]:
         start = f"DATE '{monday}'"
-        known = derive(features.where(f"week <= {start}"), week_start=start, is_test=f"week = {start}")
+        until_then = features.where(f"week <= {start}")
+        known = derive(until_then, week_start=start, is_test=f"week = {start}")
         forest = fit_forest(known.where("NOT is_test"), rows_before[monday], size)
         trials.append(forest.predict(known, ["week_start", "is_test"]))
     if not trials:
@@ -72,7 +73,8 @@ def tune_forest_depth(
         baseline_mae=f"avg(abs(reading - {by_sensor(means)}))",
         mae="avg(residual)",
     )
-    return derive(measured, best="row_number() OVER (PARTITION BY sensor ORDER BY mae, max_depth) = 1")
+    place = "row_number() OVER (PARTITION BY sensor ORDER BY mae, max_depth)"
+    return derive(measured, best=f"{place} = 1")
 
 
 def feature_importance(forest: Forest, train: DataFrame) -> DataFrame:
@@ -99,4 +101,5 @@ def _correlations(train: DataFrame) -> DataFrame:
         s: f"try_divide(covar_pop(value, {s}), stddev_pop(value) * stddev_pop({s}))"
         for s in SENSORS
     }
-    return per_sensor(summarize(values, ["feature"], **coefficients), ["feature"], correlation="{s}")
+    by_feature = summarize(values, ["feature"], **coefficients)
+    return per_sensor(by_feature, ["feature"], correlation="{s}")

@@ -187,7 +187,8 @@ def _route_samples(
     A block holds features, label and weight in single precision, which halves the shuffle.
     """
     for batch in large_batches(batches):
-        x, labels, first_id = matrix(batch, FEATURES), matrix(batch, SENSORS), batch["id"][0].as_py()
+        x, labels = matrix(batch, FEATURES), matrix(batch, SENSORS)
+        first_id = batch["id"][0].as_py()
         samples = np.zeros((len(batch), len(FEATURES) + 2), np.float32)
         samples[:, :-2] = x.T
         for tree_id, tree in open_shard(shard).items():

@@ -11,7 +11,7 @@ import numpy as np
 
 from roadpulse.models.trees import LEAF, Tree
 
-# The most rows that a task grows a tree on. It needs about 1 kB of memory for each.
+# The most rows that a task grows a tree on. It needs about 1.5 kB of memory for each.
 TASK_ROWS = 250_000
 
 _MIN_GAIN = 1e-9
@@ -27,31 +27,28 @@ def grow_trees(
 ) -> list[Tree]:
     """Grow one tree per entry of ``targets``, all of them together and a level at a time.
 
-    Sample ``i`` has features ``x[:, i]``, label ``y[i]`` and a positive weight, and belongs to
+    Sample ``i`` has features ``x[:, i]``, label ``y[i]`` and a weight of at least 1, and belongs to
     tree ``owner[i]``. Every tree must have a sample.
     """
     order = np.argsort(x, axis=1)
-    node, owners = owner.astype(np.int32), np.arange(len(targets))
+    active, node, owners = np.arange(len(y)), owner, np.arange(len(targets))
     levels = []
     for level in range(depth + 1):
-        active = order[0]
-        mass = np.bincount(node[active], weight[active])
-        mean = np.bincount(node[active], (weight * y)[active]) / mass
+        mass = np.bincount(node, weight[active])
+        mean = np.bincount(node, (weight * y)[active]) / mass
         feature, cut, gain = np.full(len(mass), LEAF), np.zeros(len(mass)), np.zeros(len(mass))
         if level < depth:
-            # Row f of ``order`` lists the samples node by node, and by feature f within a node.
-            grouping = node.astype(np.min_scalar_type(len(mass))).take(order)
-            order = np.take_along_axis(order, np.argsort(grouping, axis=1, kind="stable"), axis=1)
-            error = weight * (y - mean.take(node, mode="clip"))
-            feature, cut, gain = _best_splits(x, order, node[order[0]], weight, error, mass)
+            order = _regrouped(order, active, node, len(y))
+            # Weight and weighted error as one complex number, so that one pass adds up both.
+            moments = np.zeros(len(y), complex)
+            moments[active] = weight[active] * (1 + 1j * (y[active] - mean[node]))
+            feature, cut, gain = _best_splits(x, order, np.bincount(node), moments, mass)
         levels.append((owners, feature, cut, mean, gain))
         splits = feature != LEAF
         if not splits.any():
             break
-        order = order[:, splits[node[order[0]]]]
-        active, parent = order[0], node[order[0]]
-        goes_high = x[feature[parent], active] > cut[parent]
-        node[active] = 2 * (np.cumsum(splits) - 1)[parent] + goes_high
+        active, parent = active[splits[node]], node[splits[node]]
+        node = 2 * (np.cumsum(splits) - 1)[parent] + (x[feature[parent], active] > cut[parent])
         owners = np.repeat(owners[splits], 2)
 
     owners, *fields = map(np.concatenate, zip(*levels))
@@ -75,37 +72,48 @@ def graft(crown: Tree, branches: Mapping[int, Tree]) -> Tree:
     return Tree(*whole, targets)
 
 
+def _regrouped(order: np.ndarray, active: np.ndarray, node: np.ndarray, count: int) -> np.ndarray:
+    """Per feature, the active samples node by node, keeping their order within each node."""
+    finished = node.max() + 1
+    group = np.full(count, finished, np.min_scalar_type(finished))
+    group[active] = node
+    moves = np.argsort(group.take(order), axis=1, kind="stable")[:, : len(active)]
+    return _take_by_row(order, moves)
+
+
 def _best_splits(
-    x: np.ndarray,
-    order: np.ndarray,
-    at: np.ndarray,
-    weight: np.ndarray,
-    error: np.ndarray,
-    mass: np.ndarray,
+    x: np.ndarray, order: np.ndarray, sizes: np.ndarray, moments: np.ndarray, mass: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each node's best feature, cut and gain. ``at`` is the node of each column of ``order``."""
-    starts = np.flatnonzero(np.diff(at, prepend=-1))
-    total, before = mass[at], (np.cumsum(mass) - mass)[at]
-    best, feature = np.zeros(len(at)), np.zeros(len(at), np.intp)
-    for candidate, (values, samples) in enumerate(zip(x, order)):
-        left = np.cumsum(weight.take(samples)) - before
-        balance = left * (total - left)
-        ascending = values.take(samples)
-        balance[:-1] *= ascending[:-1] < ascending[1:]
-        # Errors sum to zero within a node, so one running sum serves all the nodes.
-        gain = np.cumsum(error.take(samples)) ** 2 * (balance > 0) / np.maximum(balance, 1)
-        feature[gain > best] = candidate
-        np.maximum(best, gain, out=best)
-
+    """Each node's best feature, cut and gain. Its samples are ``sizes`` columns of ``order``."""
+    # Errors add up to zero within a node, so one running sum serves all the nodes.
+    running = moments.take(order)
+    np.cumsum(running, axis=1, out=running)
+    ends = np.cumsum(mass)
+    balance = running.real - np.repeat(ends - mass, sizes)
+    balance *= np.repeat(ends, sizes) - running.real
+    score = np.square(running.imag)
+    score /= np.maximum(balance, 1, out=balance)
+
+    # A cut must lie between two different values of the same node.
+    ascending, lasts = _take_by_row(x, order), np.cumsum(sizes) - 1
+    score[:, :-1] *= ascending[:, :-1] < ascending[:, 1:]
+    score[:, lasts] = 0
+
+    best, starts = score.max(axis=0), lasts + 1 - sizes
     peak = np.maximum.reduceat(best, starts)
-    winners = np.flatnonzero(best == peak[at])
+    winners = np.flatnonzero(best == np.repeat(peak, sizes))
     place = winners[np.searchsorted(winners, starts)]
-    feature, gain = feature[place], peak * mass
-    below, above = (x[feature, order[feature, p]] for p in (place, (place + 1) % len(at)))
-    middle = below / 2 + above / 2
+    feature, gain = score[:, place].argmax(axis=0), peak * mass
+    below, above = ascending[feature, place], ascending[feature, np.minimum(place + 1, lasts)]
+    middle = np.nan_to_num(below) / 2 + above / 2
     return np.where(gain > _MIN_GAIN, feature, LEAF), np.where(middle < above, middle, below), gain
 
 
+def _take_by_row(values: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """``take_along_axis`` on the second axis, as one flat lookup, which is faster."""
+    return values.take(columns + np.arange(0, values.size, values.shape[1])[:, None])
+
+
 def _breadth_first_tree(
     feature: np.ndarray, cut: np.ndarray, mean: np.ndarray, gain: np.ndarray, target: int
 ) -> Tree:

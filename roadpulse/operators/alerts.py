@@ -15,9 +15,6 @@ CLAUSE_SEPARATOR = " | "
 ALERTED_STATUS = "ALERTA GERADO PARA {device}: {message}"
 HEALTHY_STATUS = "Nenhuma anomalia detectada para {device}."
 
-# A reading is alerted once per type.
-ALERT_KEY = ("telemetry_id", "alert_type")
-
 
 def flag_anomalies(predicted: DataFrame, thresholds: Mapping[str, float]) -> DataFrame:
     """Judge rows that have each sensor's prediction and residual.

@@ -42,7 +42,7 @@ def series_rows(readings: DataFrame) -> DataFrame:
 
 
 def latest_per_device(readings: DataFrame, include_current: bool = True) -> DataFrame:
-    """The scoring features of each device's latest complete reading, which may not be its newest."""
+    """The features of each device's latest complete reading, which may not be its newest."""
     rows = series_rows(readings)
     return features_from_history(latest_readings(rows, rows), ["device_id"], include_current)
 
@@ -107,7 +107,8 @@ def features_from_history(rows: DataFrame, keep: Sequence[str], include_current:
     columns = {column: f"reading.{column}" for column in TAIL_COLUMNS}
     skip = 0 if include_current else 1
     for sensor in SENSORS:
-        values = [f"reading.{sensor}", *(f"get(history, {n}).{sensor}" for n in range(ROLLING_ROWS))]
+        earlier = (f"get(history, {age}).{sensor}" for age in range(ROLLING_ROWS))
+        values = [f"reading.{sensor}", *earlier]
         averaged = values[skip : skip + ROLLING_ROWS]
         total = " + ".join(f"coalesce({value}, 0L)" for value in averaged)
         count = " + ".join(f"int({value} IS NOT NULL)" for value in averaged)

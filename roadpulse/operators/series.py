@@ -161,9 +161,10 @@ class Series:
             return derive(sliced, **columns(self._window))
         # A slice may be shorter than the reach, so a row can be lent to several later ones.
         whole_key = f"PARTITION BY {listed(self.keys)} ORDER BY {listed(self.order)}"
+        readers = f"ROWS BETWEEN CURRENT ROW AND {reach} FOLLOWING"
         tails = derive(
             last_rows(sliced.where(self.is_hot), self._groups, self.order, reach),
-            _until=f"max({_SLICE}) OVER ({whole_key} ROWS BETWEEN CURRENT ROW AND {reach} FOLLOWING)",
+            _until=f"max({_SLICE}) OVER ({whole_key} {readers})",
         ).where(f"_until > {_SLICE}")
         lent = derive(tails, **{_SLICE: f"explode(sequence({_SLICE} + 1, _until))"})
         padded = sliced.unionByName(lent, allowMissingColumns=True)

@@ -61,7 +61,8 @@ def held_state_at(log: DataFrame, events: DataFrame, interval_ms: int) -> DataFr
         look_up(changes, materialize(chosen), [*BOOT, "period"], "left"),
         is_after="struct(uptime_ms, seq) > struct(event.uptime_ms, event.seq)",
     )
-    stretches = summarize(placed, [*BOOT, "period", "is_after"], event="first(event)", **_LAST_CHANGES)
+    stretch = [*BOOT, "period", "is_after"]
+    stretches = summarize(placed, stretch, event="first(event)", **_LAST_CHANGES)
     in_order = f"PARTITION BY {listed(BOOT)} ORDER BY period, is_after"
     held = derive(stretches, **{p: f"last({p}, true) OVER ({in_order})" for p in _STATE_PARTS})
     return held.where("NOT is_after").selectExpr(

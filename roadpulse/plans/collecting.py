@@ -42,7 +42,8 @@ def collect_payloads(
         queue_records(events, interval_ms).select("device_id", *_QUEUE_ORDER, "record")
     )
     write_record_lines(queued, _QUEUE_ORDER, records, folder_per_device)
-    Table(spark, payloads, schemas.PAYLOADS).replace(batch_payloads(queued, _QUEUE_ORDER, batch_size))
+    packed = batch_payloads(queued, _QUEUE_ORDER, batch_size)
+    Table(spark, payloads, schemas.PAYLOADS).replace(packed)
 
 
 def drain_queue(

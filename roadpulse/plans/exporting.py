@@ -7,7 +7,8 @@ from roadpulse.operators.features import TIME_ORDER
 from roadpulse.operators.frames import derive
 from roadpulse.operators.numbering import with_row_numbers
 from roadpulse.operators.series import Series
-from roadpulse.sources.tables import Table, read_readings
+from roadpulse.sources.locations import read_readings
+from roadpulse.sources.tables import Table
 
 EXPORT = f"{schemas.READINGS}, row_no bigint, series_no bigint"
 

@@ -11,7 +11,8 @@ from roadpulse.operators.merging import classify_uploads, upsert_readings
 from roadpulse.operators.numbering import with_rising_ids
 from roadpulse.operators.payloads import unpack_payloads, unreadable_uploads, uploaded_readings
 from roadpulse.schemas import UPLOAD
-from roadpulse.sources.tables import Table, read_readings
+from roadpulse.sources.locations import read_readings
+from roadpulse.sources.tables import Table
 from roadpulse.sources.text import read_dump_lines
 from roadpulse.sources.workspace import materialize
 

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from roadpulse import schemas
 from roadpulse.models.bundle import load_bundle
 from roadpulse.models.device_models import DeviceModels
-from roadpulse.operators.alerts import ALERT_KEY, alert_rows
+from roadpulse.operators.alerts import alert_rows
 from roadpulse.operators.recent import latest_per_device
-from roadpulse.sources.tables import Table, read_readings
+from roadpulse.sources.locations import append_alerts, read_readings
 from roadpulse.sources.workspace import materialize
 
 
@@ -17,7 +17,7 @@ def score_latest(spark: SparkSession, readings: str, bundle: str, alerts: str) -
     Returns every scored vehicle, healthy or not, with its predictions and status line.
     """
     scored = materialize(load_bundle(spark, bundle).score_latest(read_readings(spark, readings)))
-    Table(spark, alerts, schemas.ALERTS).append_new(alert_rows(scored), ALERT_KEY)
+    append_alerts(alert_rows(scored), alerts)
     return scored
 
 
@@ -25,7 +25,7 @@ def backfill_alerts(spark: SparkSession, readings: str, bundle: str, alerts: str
     """Score the whole history, and alert on every anomalous reading not alerted before."""
     model = load_bundle(spark, bundle)
     scored = model.score(model.features(read_readings(spark, readings)))
-    Table(spark, alerts, schemas.TIMED_ALERTS).append_new(alert_rows(scored), ALERT_KEY)
+    append_alerts(alert_rows(scored), alerts, schemas.TIMED_ALERTS)
 
 
 def score_by_device(spark: SparkSession, readings: str, models: str) -> DataFrame:

@@ -10,7 +10,7 @@ from roadpulse.models.fitting import FULL_FOREST, ForestSize
 from roadpulse.operators.alerts import by_sensor
 from roadpulse.operators.features import ordered_split, training_features
 from roadpulse.reports.calibration import holdout_error
-from roadpulse.sources.tables import read_readings
+from roadpulse.sources.locations import read_readings
 from roadpulse.sources.workspace import materialize
 
 

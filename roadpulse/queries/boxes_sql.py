@@ -137,7 +137,8 @@ SELECT device_id, boot_id, tick_ms, seq AS anchor_seq, tick_ms - uptime_ms AS of
     clock + to_milliseconds(tick_ms - uptime_ms) AS date_time
 FROM ({QUEUE_RECORDS}) LEFT JOIN anchors USING (device_id, boot_id) WHERE from_uptime
 QUALIFY row_number() OVER (
-    PARTITION BY device_id, boot_id, tick_ms ORDER BY abs(tick_ms - uptime_ms), uptime_ms, seq) = 1"""
+    PARTITION BY device_id, boot_id, tick_ms ORDER BY abs(tick_ms - uptime_ms), uptime_ms, seq
+) = 1"""
 
 # Each voltage sample, with the number of good samples before it in its boot.
 POWER_SPELLS = f"""

@@ -68,7 +68,8 @@ FROM ({JUDGED}) j"""
 
 RESTORE_AUDITED_ROWS = f"""
 WITH latest AS (
-    SELECT * FROM ({AUDIT}) QUALIFY row_number() OVER (PARTITION BY original_id ORDER BY id DESC) = 1
+    SELECT * FROM ({AUDIT})
+    QUALIFY row_number() OVER (PARTITION BY original_id ORDER BY id DESC) = 1
 )
 SELECT original_id AS id, {FIELDS}, received_at
 FROM latest ANTI JOIN vehicle_telemetry USING ({FIELDS})

@@ -6,12 +6,11 @@ from roadpulse import schemas
 from roadpulse.models.bundle import load_bundle
 from roadpulse.models.forest import Forest
 from roadpulse.operators import features
-from roadpulse.operators.alerts import ALERT_KEY
 from roadpulse.operators.frames import derive
 from roadpulse.operators.joins import look_up
 from roadpulse.plans import scoring, training
 from roadpulse.reports import anomalies, calibration
-from roadpulse.schemas import SENSORS
+from roadpulse.schemas import ALERT_KEY, SENSORS
 from roadpulse.sources.fleet import copy_table, read_table, table_path
 from roadpulse.sources.tables import Table
 from roadpulse.sources.workspace import new_folder
@@ -49,7 +48,12 @@ def score_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = table_path(data_dir, _READINGS)
     scored = scoring.score_latest(spark, readings, data_dir, new_folder(spark, "alerts"))
     return scored.selectExpr(
-        "device_id", "id AS telemetry_id", "is_anomalous", "anomaly_score", "alert_message", "status"
+        "device_id",
+        "id AS telemetry_id",
+        "is_anomalous",
+        "anomaly_score",
+        "alert_message",
+        "status",
     )
 
 

@@ -236,7 +236,9 @@ FROM (
     FROM ({scored(SCORING_FEATURES)}) GROUP BY ALL
 ) WHERE anomalous > 0 QUALIFY place <= 10"""
 
-EXPLAIN_ALERTS = f"""{_paths(f"SELECT * FROM ({_by_sensor(latest(SCORING_FEATURES))}) WHERE flagged")},
+_FLAGGED_SENSORS = f"SELECT * FROM ({_by_sensor(latest(SCORING_FEATURES))}) WHERE flagged"
+
+EXPLAIN_ALERTS = f"""{_paths(_FLAGGED_SENSORS)},
 steps AS (
     SELECT input, above.feature,
         [{_each("below.{s} - coalesce(above.{s}, 0)")}][sensor_no] AS credit

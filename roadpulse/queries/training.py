@@ -41,7 +41,8 @@ def clean_train_score(
 ) -> DataFrame:
     """Clean, train and score, and return the verdict on each sensor of each vehicle."""
     out = new_folder(spark, "clean-train-score")
-    scored = chains.clean_train_score(spark, table_path(data_dir, _READINGS), out, "first", size=size)
+    readings = table_path(data_dir, _READINGS)
+    scored = chains.clean_train_score(spark, readings, out, run_id="first", size=size)
     sensors = per_sensor(
         scored,
         ["device_id"],

@@ -87,9 +87,10 @@ def weekly_worst_devices(readings: DataFrame, bundle: Bundle, places: int = 10)
         anomalous="count_if(is_anomalous)",
         worst_score="max(anomaly_score)",
     )
+    worst_first = "anomalous DESC, readings, device_id"
     ranked = derive(
         weeks.where("anomalous > 0"),
-        place="row_number() OVER (PARTITION BY week_start ORDER BY anomalous DESC, readings, device_id)",
+        place=f"row_number() OVER (PARTITION BY week_start ORDER BY {worst_first})",
     )
     return ranked.where(f"place <= {places}").select(
         "week_start", "place", "device_id", "readings", "anomalous", "worst_score"
@@ -149,10 +150,12 @@ def _nightly_tails(arrived: DataFrame, count: int) -> DataFrame:
     days = derive(
         recent.tails(arrived, _RUN, count), tail="filter(tail, r -> r.date_time IS NOT NULL)"
     )
-    devices = summarize(days, ["device_id"], days="sort_array(collect_list(struct(run_date, tail)))")
+    in_order = "sort_array(collect_list(struct(run_date, tail)))"
+    devices = summarize(days, ["device_id"], days=in_order)
     merged = recent.newest_first("concat(element_at(nights, -1).tail, day.tail)", count)
     return devices.selectExpr(
         "device_id",
         "inline(aggregate(slice(days, 2, size(days)), slice(days, 1, 1),"
-        f" (nights, day) -> array_append(nights, struct(day.run_date AS run_date, {merged} AS tail))))",
+        " (nights, day) -> array_append(nights,"
+        f" struct(day.run_date AS run_date, {merged} AS tail))))",
     )

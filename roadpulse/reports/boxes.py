@@ -75,7 +75,9 @@ def boot_health(log: DataFrame) -> DataFrame:
             "decoded_frames",
             f"IF({present(firsts)}, greatest({listed(firsts)}), NULL) AS sensors_ready_ms",
             "first_fix_ms",
-            *(f"coalesce({n}, 0) AS {n}" for n in ("ticks", "low_power_ticks", "sustained_episodes")),
+            "coalesce(ticks, 0) AS ticks",
+            "coalesce(low_power_ticks, 0) AS low_power_ticks",
+            "coalesce(sustained_episodes, 0) AS sustained_episodes",
         )
     )
 

@@ -133,7 +133,10 @@ def clipped_residual_limits(
         for sensor, (kept, mean, deviation) in moments.items()
         if kept
     ]
-    columns = "sensor string, readings long, kept long, rounds int, mean_error double, deviation double"
+    columns = (
+        "sensor string, readings bigint, kept bigint, rounds int, mean_error double, "
+        "deviation double"
+    )
     return derive(
         small_frame(predicted.sparkSession, bounds, columns),
         low_limit=f"mean_error - {deviations} * deviation",

@@ -13,6 +13,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from roadpulse.functions.sql import all_of, listed
+
 # How many connections a read or write opens at once, and how many rows go in one exchange.
 CONNECTIONS = 8
 ROWS_PER_EXCHANGE = 10_000
@@ -34,21 +36,26 @@ class Database:
     url: str = field(repr=False)
     credentials: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    @staticmethod
+    def is_configured() -> bool:
+        return "DB_URL" in os.environ or "DB_HOST" in os.environ
+
     @classmethod
-    def from_environment(cls, spark: SparkSession) -> Database | None:
-        """The database that the environment names, or ``None``.
+    def from_environment(cls, spark: SparkSession) -> Database:
+        """The database that the environment names.
 
         ``DB_URL`` is a whole JDBC URL. Otherwise ``DB_HOST``, ``DB_PORT`` and ``DB_NAME`` name a
         PostgreSQL database. ``DB_USER`` and ``DB_PASS`` apply to both.
         """
+        if not cls.is_configured():
+            raise RuntimeError("Set DB_URL, or DB_HOST and DB_NAME, to name the database")
         settings = os.environ
         url = settings.get("DB_URL")
-        if not url and "DB_HOST" in settings:
+        if not url:
             server = f"{settings['DB_HOST']}:{settings.get('DB_PORT', '5432')}"
             url = f"jdbc:postgresql://{server}/{settings['DB_NAME']}"
         names = {"user": "DB_USER", "password": "DB_PASS"}
-        credentials = {key: settings[name] for key, name in names.items() if name in settings}
-        return cls(spark, url, credentials) if url else None
+        return cls(spark, url, {key: settings[n] for key, n in names.items() if n in settings})
 
     @classmethod
     @contextmanager
@@ -69,20 +76,20 @@ class Database:
             with suppress(Py4JJavaError):
                 cls(spark, f"{url};drop=true").execute()
 
-    def read(self, table: str, columns: Sequence[str], split_on: str) -> DataFrame:
-        """Read columns in parallel, by ranges of the integer column ``split_on``."""
+    def read(self, table: str, split_on: str) -> DataFrame:
+        """Read a table in parallel, by ranges of the integer column ``split_on``."""
         reader = self.spark.read.format("jdbc").options(
             url=self.url, fetchsize=ROWS_PER_EXCHANGE, preferTimestampNTZ=True, **self.credentials
         )
         lowest, highest = self._bounds(table, split_on)
-        ranges = reader.options(
+        rows = reader.options(
             dbtable=_identifier(table),
             partitionColumn=split_on,
             lowerBound=lowest,
             upperBound=highest,
             numPartitions=CONNECTIONS,
-        )
-        return ranges.load().select(*columns).toDF(*columns)
+        ).load()
+        return rows.toDF(*(name.lower() for name in rows.columns))
 
     def append(self, rows: DataFrame, table: str) -> None:
         rows.write.format("jdbc").mode("append").options(
@@ -105,25 +112,38 @@ class Database:
         )
         self.execute(f"CREATE TABLE {_identifier(table)} ({columns})")
 
-    def move(self, rows: DataFrame, source: str, target: str) -> None:
-        """Insert ``rows`` into ``target`` and delete their ``original_id`` from ``source``.
+    def insert_new(
+        self, rows: DataFrame, table: str, key: Sequence[str], moved_from: str | None = None
+    ) -> None:
+        """Insert the rows whose key the table lacks.
 
-        The executors fill a work table, where a retried task may leave rows twice. The database
-        then inserts those that ``target`` lacks, once each, and deletes, in one transaction.
+        The executors fill a work table, where a retried task may leave rows twice, and the
+        database takes each from there once. With ``moved_from``, the same transaction deletes
+        from that table the rows whose ``id`` is among the keys.
         """
-        source, target, work = _identifier(source), _identifier(target), f"move_{uuid.uuid4().hex}"
-        fields = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
-        columns = ", ".join(rows.columns)
+        table, work = _identifier(table), f"work_{uuid.uuid4().hex}"
+        kinds, columns = dict(rows.dtypes), listed(rows.columns)
+
+        def key_of(alias: str) -> list[str]:
+            # Derby cannot compare long text without a cast.
+            text = "CAST({}.{} AS VARCHAR(255))"
+            return [text.format(alias, c) if kinds[c] == "string" else f"{alias}.{c}" for c in key]
+
+        same_key = all_of(f"{old} = {new}" for old, new in zip(key_of("t"), key_of("n")))
+        statements = [
+            f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {work} w JOIN ("
+            f" SELECT min(n.id) AS first_id FROM {work} n LEFT JOIN {table} t ON {same_key}"
+            f" WHERE t.{key[0]} IS NULL GROUP BY {listed(key_of('n'))}) f ON w.id = f.first_id"
+        ]
+        if moved_from:
+            ids = f"SELECT {listed(key)} FROM {work}"
+            statements.append(f"DELETE FROM {_identifier(moved_from)} WHERE id IN ({ids})")
+
+        fields = listed(f"{name} {kind}" for name, kind in kinds.items())
         self.create(work, f"id bigint, {fields}", generate_ids=True)
         try:
             self.append(rows, work)
-            self.execute(
-                f"INSERT INTO {target} ({columns}) SELECT {columns} FROM {work} w"
-                f" JOIN (SELECT min(n.id) AS first_id FROM {work} n"
-                f" LEFT JOIN {target} t ON t.original_id = n.original_id"
-                " WHERE t.original_id IS NULL GROUP BY n.original_id) f ON w.id = f.first_id",
-                f"DELETE FROM {source} WHERE id IN (SELECT original_id FROM {work})",
-            )
+            self.execute(*statements)
         finally:
             self.execute(f"DROP TABLE {work}")
 

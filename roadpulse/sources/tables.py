@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roadpulse import schemas
 from roadpulse.functions.sql import struct
 from roadpulse.sources.folders import Folder
 
@@ -115,15 +114,6 @@ class BatchTable:
         return rows.groupBy(*key).agg(newest).select(*key, "newest.*")
 
 
-def read_readings(spark: SparkSession, path: str) -> DataFrame:
-    """A readings table, whether it calls its key ``device_id`` or ``vehicle_id``."""
-    stored = Table(spark, path, f"{schemas.READINGS}, vehicle_id string").read()
-    _, *values = schemas.READING_VALUES
-    return stored.selectExpr(
-        "id", "coalesce(device_id, vehicle_id) AS device_id", *values, "is_valid"
-    )
-
-
 def _conformed(rows: DataFrame, schema: str) -> DataFrame:
     """The schema's columns in its order and types. A missing column is an error."""
     declared = StructType.fromDDL(schema)

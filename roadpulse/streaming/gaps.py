@@ -78,7 +78,8 @@ def _local_spans(min_gap: int, frames: Iterator[pd.DataFrame]) -> Iterator[pd.Da
         device, moment = ordered["device_id"].to_numpy(), ordered["moment"].to_numpy()
         breaks = (device[1:] != device[:-1]) | (np.diff(moment) >= min_gap)
         first, last = np.r_[True, breaks], np.r_[breaks, True]
-        yield pd.DataFrame({"device_id": device[first], "since": moment[first], "until": moment[last]})
+        spans = {"device_id": device[first], "since": moment[first], "until": moment[last]}
+        yield pd.DataFrame(spans)
 
 
 def _track_gaps(

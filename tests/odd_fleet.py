@@ -12,6 +12,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
+from roadpulse.operators.alerts import ALERT_TYPE
 from roadpulse.operators.features import FEATURES
 from roadpulse.schemas import POSITION, READING_FIELDS, READING_VALUES, SENSORS
 from roadpulse.sources.fleet import TABLE_SCHEMAS, table_path
@@ -185,7 +186,7 @@ def _audit(chance: random.Random, readings: list[dict]) -> list[dict]:
         | chance.choice([{}, {"speed": 255}, {"rpm": 16384}])
         | {
             "id": n,
-            "original_id": FIRST_ID + chance.choice([4, chance.randrange(90), chance.randrange(90)]),
+            "original_id": FIRST_ID + chance.choice([4, *(chance.randrange(90) for _ in range(2))]),
             "invalid_reason": chance.choice(reasons),
             "removed_at": START + timedelta(days=chance.randrange(3)),
         }
@@ -207,7 +208,7 @@ def _alerts(chance: random.Random, readings: list[dict]) -> list[dict]:
         {
             "telemetry_id": FIRST_ID + chance.choice([41, chance.randrange(2 * len(readings)), n]),
             "device_id": chance.choice(DEVICES),
-            "alert_type": chance.choice(["ANOMALIA_RANDOM_FOREST"] * 3 + ["anomalia_random_forest"]),
+            "alert_type": chance.choice([ALERT_TYPE] * 3 + [ALERT_TYPE.lower()]),
             "alert_message": " | ".join(chance.choices(clauses, k=2)),
             "anomaly_score": chance.choice([1.5, 2.5, float("inf"), float("nan")]),
         }
@@ -271,9 +272,10 @@ def _log(chance: random.Random) -> list[dict]:
         clock = START + timedelta(minutes=59, milliseconds=uptime // 150_000 * 150_000)
         frame = bytes([4, chance.choice([0x41, 0x7F]), chance.choice([0x0C, 0x0D, 5, 4, 0x11])])
         frame += chance.choice([b"\x00\x00", b"\xff\xff", b"\x30\x10", b"\x30\x10"])
+        senders = [2024, 2025, None]
         choices = [
             event(0, uptime, frame),
-            event(0, uptime, frame[: chance.randrange(6)], can_id=chance.choice([2024, 2025, None])),
+            event(0, uptime, frame[: chance.randrange(6)], can_id=chance.choice(senders)),
             event(0, uptime, chance.choice(_MODEM_LINES)),
             event(0, uptime, f"+CGNSINF: 1,1,{clock:%Y%m%d%H%M%S}.25,-23.5,-46.6,760.0\r"),
             event(0, uptime, chance.choice([0, 300, 324, 325, 400, 1023])),

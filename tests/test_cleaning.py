@@ -12,7 +12,8 @@ from roadpulse.plans import cleaning
 from roadpulse.plans.exporting import export_series
 from roadpulse.sources.database import Database
 from roadpulse.sources.folders import Folder
-from roadpulse.sources.tables import BatchTable, Table, read_readings
+from roadpulse.sources.locations import read_readings
+from roadpulse.sources.tables import BatchTable, Table
 from tests.rows import frame, minute, reading, stopping_at, store, values
 
 MIXED = [
@@ -170,9 +171,9 @@ def test_database_cleaning_repeats_no_audit_row(spark, monkeypatch):
         monkeypatch.setattr(Database, "append", lambda d, rows, to: append(d, rows.union(rows), to))
         assert cleaning.clean_database(spark)["removed"] == 2
 
-        kept = database.read("vehicle_telemetry", ["id", "device_id"], "id")
+        kept = database.read("vehicle_telemetry", split_on="id")
         assert values(kept, "id", "device_id") == [(1, "van"), (5, "van"), (6, "Ônibus ")]
-        audited = database.read("vehicle_telemetry_invalid", ["original_id"], "id")
+        audited = database.read("vehicle_telemetry_invalid", split_on="id")
         assert values(audited, "original_id") == [2, 3, 4, 7]
 
 

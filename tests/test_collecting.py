@@ -64,7 +64,8 @@ def test_state_starts_afresh_in_each_boot_and_lasts_to_the_highest_uptime(spark)
 
 def test_the_nearest_satellite_time_dates_a_record_and_ties_go_back(spark):
     later = event(9, 480_000, FIX.replace("123000", "133000"))
-    recovered = dict(values(recover_record_times(log(spark, [*DRIVE, later])), "tick_ms", "date_time"))
+    dated = recover_record_times(log(spark, [*DRIVE, later]))
+    recovered = dict(values(dated, "tick_ms", "date_time"))
     assert recovered[60_000] == datetime(2024, 1, 1, 12, 29)
     assert recovered[300_000] == datetime(2024, 1, 1, 12, 33)
     assert recovered[360_000] == datetime(2024, 1, 1, 13, 28)
@@ -155,5 +156,6 @@ def test_a_failed_send_stays_pending_and_a_restart_sends_only_that(spark, tmp_pa
         collecting.drain_queue(spark, source, outbox.path, send=refuse)
     for _ in range(2):
         collecting.drain_queue(spark, source, outbox.path, send=sent.append)
-    assert [values(payloads, "batch_no", "payload") for payloads in sent] == [[(3, '["r24","r25"]')]]
+    (resent,) = sent
+    assert values(resent, "batch_no", "payload") == [(3, '["r24","r25"]')]
     assert outbox.read().count() == 4

@@ -7,7 +7,8 @@ import pytest
 from roadpulse import schemas
 from roadpulse.plans import ingesting
 from roadpulse.plans.cleaning import clean_readings
-from roadpulse.sources.tables import Table, read_readings
+from roadpulse.sources.locations import read_readings
+from roadpulse.sources.tables import Table
 from tests.rows import minute, reading, stopping_at, store, values
 
 STORED, NEW = (f"2025030300{n:02d}00,2000,60,90,40,-23.5,-46.6" for n in (1, 2))
@@ -71,7 +72,8 @@ def test_merging_again_inserts_nothing(spark, tmp_path, messages):
     audit = Table(spark, str(tmp_path / "audit"), schemas.INGESTED_AUDIT)
 
     def outcomes():
-        merged = ingesting.merge_messages(spark, messages, readings, audit.path, f"{tmp_path}/aside")
+        quarantine = str(tmp_path / "quarantine")
+        merged = ingesting.merge_messages(spark, messages, readings, audit.path, quarantine)
         return [row[2:] for row in values(merged, *schemas.UPLOAD, "outcome", "stored_id")]
 
     assert outcomes() == [("stored", 1), ("invalid", None), ("inserted", None), ("repeat", None)]

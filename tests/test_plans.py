@@ -46,7 +46,7 @@ def test_filters_and_projections_reach_the_scan(spark, small_fleet, plan):
     "query",
     [boxes.held_state, boxes.power_episodes, readings.alert_lead_up, scoring.scoring_features],
 )
-def test_hot_keys_are_sliced_in_the_jvm_without_pairing_rows(slicing_spark, awkward_fleet, plan, query):
+def test_hot_keys_are_sliced_without_python_or_pairs(slicing_spark, awkward_fleet, plan, query):
     found = plan(query(slicing_spark, awkward_fleet))
     assert re.search(r"hashpartitioning\(device_id#\d+, (boot_id#\d+L, )?_slice", found)
     assert not re.search("Cartesian|NestedLoop|SinglePartition|Python|from_json", found)

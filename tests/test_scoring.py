@@ -11,8 +11,10 @@ from roadpulse.models.bundle import IncompleteBundle, load_bundle, save_bundle
 from roadpulse.models.forest import with_residuals
 from roadpulse.operators.alerts import flag_anomalies
 from roadpulse.operators.features import FEATURES
+from roadpulse.operators.frames import without_nan
 from roadpulse.plans import chains, scoring, training
 from roadpulse.schemas import SENSORS
+from roadpulse.sources.database import Database
 from roadpulse.sources.fleet import read_table, table_path
 from roadpulse.sources.folders import Folder
 from roadpulse.sources.tables import Table
@@ -39,7 +41,8 @@ def test_only_residuals_strictly_above_their_threshold_are_flagged(spark):
 
 def test_a_zero_threshold_passes_no_error_and_scores_any_other_infinite(spark):
     healthy = judge(spark, (1, 1, 1, 1), (1, 1, 1, 1), (0, 0, 0, 0))
-    assert (healthy.is_anomalous, healthy.anomaly_score, healthy.alert_message) == (False, None, None)
+    assert healthy.is_anomalous is False
+    assert healthy.anomaly_score is None and healthy.alert_message is None
     assert healthy.status == "Nenhuma anomalia detectada para van."
     assert judge(spark, (1, 2, 1, 1), (1, 1, 1, 1), (0, 0, 0, 0)).anomaly_score == math.inf
 
@@ -66,7 +69,7 @@ def test_a_bundle_keeps_its_orders_and_its_rolling_mean(spark, tmp_path, awkward
     assert not loaded.include_current
 
     inputs = loaded.features(read_table(spark, awkward_fleet, "vehicle_telemetry"))
-    assert_same_rows(loaded.forest.predict(inputs).collect(), stored.forest.predict(inputs).collect())
+    assert_same_rows(*(bundle.forest.predict(inputs).collect() for bundle in (loaded, stored)))
 
 
 def test_a_stopped_save_leaves_the_last_bundle_usable(spark, tmp_path, awkward_fleet):
@@ -99,6 +102,22 @@ def test_reruns_and_backfills_repeat_no_alert(spark, tmp_path, awkward_fleet):
     assert len(ids) == len(set(ids)) > scored.count()
 
 
+def test_scoring_reads_from_and_writes_to_a_database(spark, tmp_path, small_fleet, monkeypatch):
+    parquet = table_path(small_fleet, "vehicle_telemetry")
+    scoring.backfill_alerts(spark, parquet, small_fleet, str(tmp_path))
+    expected = Table(spark, str(tmp_path), schemas.ALERTS).read().collect()
+
+    readings = without_nan(spark.read.parquet(parquet)).withColumnRenamed("device_id", "vehicle_id")
+    with Database.embedded(spark) as database:
+        monkeypatch.setenv("DB_URL", database.url)
+        database.create("readings", schemas.READINGS.replace("device_id", "vehicle_id"))
+        database.append(readings, "readings")
+        for job in (scoring.score_latest, scoring.backfill_alerts, scoring.backfill_alerts):
+            job(spark, "db:readings", small_fleet, "db:alerts")
+        assert_same_rows(database.read("alerts", split_on="telemetry_id").collect(), expected)
+    assert expected
+
+
 def test_messages_to_alerts_adds_nothing_twice_after_a_stop(spark, tmp_path, awkward_fleet):
     messages = table_path(awkward_fleet, "uplink_messages")
 

@@ -90,7 +90,11 @@ def test_running_aggregates_carry_across_slices(series, table, points, one_in):
 def test_a_run_spans_many_slices(series, table, points):
     found = series.runs(table, ["time"], "time <> previous.time", first="id")
     expected = [
-        (p["id"], len({q["time"] for q in upto}), next(q["id"] for q in upto if q["time"] == p["time"]))
+        (
+            p["id"],
+            len({q["time"] for q in upto}),
+            next(q["id"] for q in upto if q["time"] == p["time"]),
+        )
         for p, upto in prefixes(points)
     ]
     assert_same_rows(found.select("id", "run_no", "first").collect(), expected)
@@ -128,7 +132,8 @@ def test_exact_quantiles_agree_with_numpy(slicing_spark):
     }
     levels = [0, 0.5, 0.9, 0.995, 1]
     rows = [{"key": key, "x": x} for key, group in groups.items() for x in group]
-    found = exact_quantiles(frame(slicing_spark, rows, "key string, x double"), ["key"], "x", levels)
+    table = frame(slicing_spark, rows, "key string, x double")
+    found = exact_quantiles(table, ["key"], "x", levels)
     expected = [
         (key, float(level), len(group), float(np.quantile(group, level)))
         for key, group in groups.items()

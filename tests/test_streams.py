@@ -50,11 +50,17 @@ def output(tmp_path) -> str:
     [
         ("device_log", boxes.stream_snapshots, boxes.current_records, "STREAM_SNAPSHOTS", 3),
         ("device_log", boxes.stream_power_loss, boxes.current_power_losses, "STREAM_POWER_LOSS", 3),
-        ("vehicle_telemetry", readings.stream_hourly, readings.current_hours, "STREAM_HOURLY_SENSORS", 1),
+        (
+            "vehicle_telemetry",
+            readings.stream_hourly,
+            readings.current_hours,
+            "STREAM_HOURLY_SENSORS",
+            1,
+        ),
         ("vehicle_telemetry", gaps.stream_gaps, gaps.current_gaps, "STREAM_REPORTING_GAPS", 1),
     ],
 )
-def test_kept_tables(spark, awkward_fleet, deliver, output, table, job, current, sql, failing_write):
+def test_tables(spark, awkward_fleet, deliver, output, table, job, current, sql, failing_write):
     deliver(table, job, output, failing_write=failing_write)
     assert_matches_sql(current(spark, output), getattr(streams_sql, sql), awkward_fleet)
 
@@ -83,7 +89,8 @@ def test_cleaning(spark, awkward_fleet, deliver, output):
 def test_live_alerts(spark, awkward_fleet, deliver, output):
     deliver("vehicle_telemetry", scoring.stream_alerts, awkward_fleet, output, order_by="id")
     alerts = BatchTable(spark, output, scoring.LIVE_ALERTS).read()
-    found = alerts.select("telemetry_id", "device_id", "date_time", "anomaly_score", "alert_message")
+    shown = ["telemetry_id", "device_id", "date_time", "anomaly_score", "alert_message"]
+    found = alerts.select(shown)
     assert_matches_sql(found, streams_sql.STREAM_LIVE_ALERTS, awkward_fleet)
 
 
@@ -107,7 +114,8 @@ def test_late_rows_move_a_status_back_and_then_withdraw_it(spark, tmp_path, awkw
 
 def test_payloads_keep_their_order_and_size(slicing_spark, awkward_fleet):
     found = streams.stream_payloads(slicing_spark, awkward_fleet)
-    assert_matches_sql(found.select("line_id", "device_id", "record"), QUEUED_RECORDS, awkward_fleet)
+    records = found.select("line_id", "device_id", "record")
+    assert_matches_sql(records, QUEUED_RECORDS, awkward_fleet)
     rows = found.orderBy("line_id").toPandas()
     assert rows.round_no.nunique() == 3 and rows.round_no.is_monotonic_increasing
     place = rows.groupby(["device_id", "round_no"]).cumcount()
@@ -117,7 +125,8 @@ def test_payloads_keep_their_order_and_size(slicing_spark, awkward_fleet):
 def test_a_failed_delivery_is_made_later(spark, awkward_fleet, deliver, output):
     deliver("queue_lines", boxes.stream_payloads, output, order_by="line_id")
     records = BatchTable(spark, output, schemas.OUTBOX).read().selectExpr("*", "inline(contents)")
-    assert_matches_sql(records.select("line_id", "device_id", "record"), QUEUED_RECORDS, awkward_fleet)
+    found = records.select("line_id", "device_id", "record")
+    assert_matches_sql(found, QUEUED_RECORDS, awkward_fleet)
 
 
 def test_each_batch_is_scored_by_one_whole_bundle(spark, tmp_path, small_fleet, monkeypatch):
@@ -130,7 +139,8 @@ def test_each_batch_is_scored_by_one_whole_bundle(spark, tmp_path, small_fleet,
         fixed, output = f"{tmp_path}/bundle/v00000{version}", f"{tmp_path}/only-{version}"
         paths = (f"{tmp_path}/inbox", fixed, f"{output}/alerts", output)
         scoring.stream_alerts(spark, *paths, UNTIL_CAUGHT_UP).awaitTermination()
-        arrived = spark.read.parquet(f"{tmp_path}/inbox/part{part}").selectExpr("id AS telemetry_id")
+        arrived = spark.read.parquet(f"{tmp_path}/inbox/part{part}")
+        arrived = arrived.selectExpr("id AS telemetry_id")
         expected = spark.read.parquet(f"{output}/alerts").join(arrived, "telemetry_id")
         columns = ("telemetry_id", "alert_message", "anomaly_score")
         swapped = alerts.where(f"bundle_version = {version}")

@@ -7,7 +7,8 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from roadpulse import schemas
-from roadpulse.sources.tables import BatchTable, Table, read_readings
+from roadpulse.sources.locations import read_readings
+from roadpulse.sources.tables import BatchTable, Table
 from roadpulse.sources.workspace import materialize, new_folder, shared_folder
 from tests.rows import arrow, reading, store, values
 

@@ -37,7 +37,8 @@ def test_two_vehicles_that_pass_each_other_stay_apart(slicing_spark):
 
 
 def test_known_vehicles_are_recovered_after_their_ids_are_merged(spark, medium_fleet):
-    known = read_table(spark, medium_fleet, "vehicle_telemetry").where("device_id <> 'obd-00000000'")
+    stored = read_table(spark, medium_fleet, "vehicle_telemetry")
+    known = stored.where("device_id <> 'obd-00000000'")
     merged = derive(known, vehicle="device_id", device_id="'merged'")
     rows = separate_tracks(merged).where("track IS NOT NULL").orderBy("date_time", "id").toPandas()
 

@@ -33,7 +33,8 @@ def drive(device, count, first_id=0, offset=0):
     noise = random.Random(first_id)
     waves = (50 + 40 * np.sin(n / 9 + np.arange(4)) + offset for n in range(count))
     return [
-        reading(n, device_id=device, **{s: int(v + noise.random() * 4) for s, v in zip(SENSORS, wave)})
+        reading(n, device_id=device)
+        | {sensor: int(value + noise.random() * 4) for sensor, value in zip(SENSORS, wave)}
         for n, wave in enumerate(waves, first_id)
     ]
 
@@ -109,7 +110,8 @@ def test_training_without_the_leak(spark, medium_fleet, halves):
     means = connect(medium_fleet).sql(
         f"""SELECT id, {earlier} FROM vehicle_telemetry
         WHERE is_valid AND {" + ".join(SENSORS)} IS NOT NULL WINDOW w AS (
-            PARTITION BY device_id ORDER BY date_time, id ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)"""
+            PARTITION BY device_id ORDER BY date_time, id ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING
+        )"""
     )
     errors = (halves[1].set_index("id")[list(SENSORS)] - means.df().set_index("id")).abs().mean()
     report = training.train_without_leak(spark, medium_fleet).toPandas().set_index("sensor")
@@ -147,7 +149,8 @@ def test_a_better_forest_replaces_trees_and_thresholds_together(spark, tmp_path,
 def test_clean_train_score_judges_each_last_kept_reading(spark, medium_fleet, halves):
     rows = training.clean_train_score(spark, medium_fleet).toPandas()
     last = connect(medium_fleet).sql(
-        f"SELECT last(id ORDER BY date_time, id) FROM ({KEPT}) GROUP BY device_id HAVING count(*) > 2"
+        f"SELECT last(id ORDER BY date_time, id) FROM ({KEPT})"
+        " GROUP BY device_id HAVING count(*) > 2"
     )
     assert sorted(rows.telemetry_id) == sorted([key for (key,) in last.fetchall()] * 4)
     for sensor, group in rows.groupby("sensor"):
