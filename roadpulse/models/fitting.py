@@ -8,7 +8,7 @@ large table it grows the whole trees.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -41,11 +41,12 @@ _MIN_CROWN_DEPTH = 5
 _CROWN_STEP = 3
 _ROWS_PER_PARTITION = 50_000
 _CROWN = -1
+_LEAF = ("tree_id", "leaf")
 
 # The part of a saved MLlib forest that is read back. Node ids are positions within the tree.
 _SAVED_NODES = (
-    "treeID int, nodeData struct<id int, prediction double, impurity double, rawCount bigint, "
-    "gain double, leftChild int, rightChild int, impurityStats array<double>, "
+    "treeID int, nodeData struct<id int, prediction double, gain double, leftChild int, "
+    "rightChild int, impurityStats array<double>, "
     "split struct<featureIndex int, leftCategoriesOrThreshold array<double>>>"
 )
 
@@ -89,15 +90,14 @@ def fit_forest(
             "Nothing to train on: no device has enough complete readings flagged is_valid"
         )
     depth = _MIN_CROWN_DEPTH + max(0, math.ceil(math.log2(row_count / task_rows)))
+    samples = _distinct_samples(train) if depth < size.max_depth else None
     with cached(assemble_features(train, row_count)) as vectors:
-        while True:
-            nodes = _fit_crowns(vectors, size, min(depth, size.max_depth))
-            if depth >= size.max_depth:
-                return Forest(_tree_table(nodes))
-            crowded = nodes.where(f"leftChild < 0 AND impurity > 0 AND rawCount > {task_rows}")
-            if row_count <= task_rows or crowded.isEmpty():
-                return Forest(_grow_branches(Forest(_tree_table(nodes)), depth, train, size))
+        while depth < size.max_depth:
+            crowns = _fit_crowns(vectors, size, depth)
+            if row_count <= task_rows or _fullest_leaf(crowns, depth, samples) <= task_rows:
+                return _grow_branches(crowns, depth, samples, size)
             depth += _CROWN_STEP
+        return _fit_crowns(vectors, size, size.max_depth)
 
 
 def assemble_features(train: DataFrame, row_count: int) -> DataFrame:
@@ -111,8 +111,8 @@ def assemble_features(train: DataFrame, row_count: int) -> DataFrame:
     return assembler.transform(ordered).select("features", *SENSORS)
 
 
-def _fit_crowns(vectors: DataFrame, size: ForestSize, depth: int) -> DataFrame:
-    """The nodes of all trees down to ``depth``, as MLlib saves them."""
+def _fit_crowns(vectors: DataFrame, size: ForestSize, depth: int) -> Forest:
+    """All trees down to ``depth``, fitted by MLlib and read back from the files it saves."""
     spark = vectors.sparkSession
     folder = new_folder(spark, "crowns")
     # MLlib holds the trees of a fit in one process, so deep ones are fitted a few at a time.
@@ -139,7 +139,8 @@ def _fit_crowns(vectors: DataFrame, size: ForestSize, depth: int) -> DataFrame:
             for trees in groups
             for sensor in SENSORS
         ]
-        return reduce(DataFrame.unionByName, (pending.result() for pending in fits))
+        nodes = reduce(DataFrame.unionByName, (pending.result() for pending in fits))
+    return Forest(_tree_table(nodes))
 
 
 def _tree_table(nodes: DataFrame) -> DataFrame:
@@ -159,28 +160,54 @@ def _tree_table(nodes: DataFrame) -> DataFrame:
     return materialize(summarize(nodes, ["tree_id"], nodes=in_order))
 
 
-def _grow_branches(crowns: Forest, depth: int, train: DataFrame, size: ForestSize) -> DataFrame:
-    """The whole trees: each leaf at ``depth`` is grown on in the task that gets its rows."""
-    rows = train.select("id", *SENSORS, *FEATURES)
-    blocks = [
-        rows.mapInArrow(
-            partial(_route_samples, shard, depth, size.seed),
-            "tree_id bigint, leaf int, target int, first_id bigint, samples binary",
-        )
-        for shard in crowns.shards
-    ]
+def _distinct_samples(train: DataFrame) -> DataFrame:
+    """Equal rows as one, with their ``copies``, since no split could ever part them."""
+    counted = summarize(train, [*SENSORS, *FEATURES], id="min(id)", copies="count(*)")
+    return materialize(spread(counted, ["id"]).sortWithinPartitions("id"))
+
+
+def _fullest_leaf(crowns: Forest, depth: int, samples: DataFrame) -> int:
+    """The most samples that reach one leaf at ``depth``."""
+    counts = _over_shards(crowns, samples, partial(_count_samples, depth), "reached bigint")
+    leaves = summarize(counts, _LEAF, reached="sum(reached)")
+    return leaves.selectExpr("coalesce(max(reached), 0)").first()[0]
+
+
+def _grow_branches(crowns: Forest, depth: int, samples: DataFrame, size: ForestSize) -> Forest:
+    """The whole trees: each leaf at ``depth`` is grown on in the task that gets its samples."""
+    route = partial(_route_samples, depth, size.seed)
+    blocks = _over_shards(crowns, samples, route, "target int, first_id bigint, samples binary")
     levels = size.max_depth - depth
     branches = (
-        spread(reduce(DataFrame.unionByName, blocks), ["tree_id", "leaf"])
-        .groupBy("tree_id", "leaf")
+        spread(blocks, _LEAF)
+        .groupBy(*_LEAF)
         .applyInArrow(lambda group: _grow_branch(levels, group), f"leaf int, {schemas.TREES}")
     )
     parts = derive(crowns.trees, leaf=str(_CROWN)).unionByName(branches)
-    return materialize(parts.groupBy("tree_id").applyInArrow(_join_branches, schemas.TREES))
+    return Forest(materialize(parts.groupBy("tree_id").applyInArrow(_join_branches, schemas.TREES)))
+
+
+def _over_shards(crowns: Forest, samples: DataFrame, task: Callable, columns: str) -> DataFrame:
+    """What ``task`` finds per tree and leaf, from one pass over the samples for each shard."""
+    schema = f"tree_id bigint, leaf int, {columns}"
+    passes = (samples.mapInArrow(partial(task, shard), schema) for shard in crowns.shards)
+    return reduce(DataFrame.unionByName, passes)
+
+
+def _count_samples(
+    depth: int, shard: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in large_batches(batches):
+        x = matrix(batch, FEATURES)
+        for tree_id, tree in open_shard(shard).items():
+            leaves = nodes_at_depth(tree, depth)
+            reached = np.bincount(find_leaves(tree, x), minlength=len(tree.feature))[leaves]
+            tree_ids = np.full(len(leaves), tree_id)
+            yield pa.record_batch({"tree_id": tree_ids, "leaf": leaves, "reached": reached})
 
 
 def _route_samples(
-    shard: Broadcast, depth: int, seed: int, batches: Iterator[pa.RecordBatch]
+    depth: int, seed: int, shard: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Draw each tree's bootstrap sample, and pack it into one block per open leaf.
 
@@ -188,12 +215,12 @@ def _route_samples(
     """
     for batch in large_batches(batches):
         x, labels = matrix(batch, FEATURES), matrix(batch, SENSORS)
-        first_id = batch["id"][0].as_py()
+        first_id, copies = batch["id"][0].as_py(), batch["copies"].to_numpy()
         samples = np.zeros((len(batch), len(FEATURES) + 2), np.float32)
         samples[:, :-2] = x.T
         for tree_id, tree in open_shard(shard).items():
             (target,) = tree.targets
-            weight = np.random.default_rng([seed, tree_id, abs(first_id)]).poisson(size=len(batch))
+            weight = np.random.default_rng([seed, tree_id, abs(first_id)]).poisson(copies)
             samples[:, -2], samples[:, -1] = labels[target], weight
             leaves = find_leaves(tree, x)
             drawn = np.flatnonzero((weight > 0) & np.isin(leaves, nodes_at_depth(tree, depth)))

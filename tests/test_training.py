@@ -2,13 +2,13 @@
 
 import random
 from dataclasses import replace
-from datetime import date
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
 from roadpulse import schemas
-from roadpulse.models import detector
+from roadpulse.models import detector, fitting
 from roadpulse.models.bundle import load_bundle, save_bundle
 from roadpulse.models.device_models import DeviceModels, train_device_models
 from roadpulse.models.fitting import SMALL_FOREST, ForestSize, NothingToTrainOn, fit_forest
@@ -23,7 +23,7 @@ from roadpulse.sources.fleet import read_table
 from roadpulse.sources.folders import Folder
 from roadpulse.sources.workspace import materialize
 from tests.compare import connect
-from tests.rows import frame, reading, stopping_at, store, values
+from tests.rows import MONDAY, frame, reading, stopping_at, store, values
 
 TINY = ForestSize(num_trees=3, max_depth=4)
 
@@ -105,6 +105,16 @@ def test_deep_trees_fit_better_than_their_own_tops(spark, task_rows):
     assert error(None) == error(14) < 0.75 * error(5) < 0.75 * error(2)
 
 
+def test_a_flood_of_copies_needs_no_deeper_crowns(spark, monkeypatch):
+    copies = [reading(n, date_time=MONDAY) for n in range(1000, 1300)]
+    train = materialize(training_features(frame(spark, drive("a", 102) + copies, schemas.READINGS)))
+    crowns = Mock(wraps=fitting._fit_crowns)
+    monkeypatch.setattr(fitting, "_fit_crowns", crowns)
+    forest = fit_forest(train, train.count(), ForestSize(2, 15), task_rows=200)
+    assert crowns.call_count == 1
+    assert max(values(forest.predict(train.where("id >= 1000")), "rpm_residual")) == 0
+
+
 def test_training_without_the_leak(spark, medium_fleet, halves):
     earlier = ", ".join(f"avg({s}) OVER w AS {s}" for s in SENSORS)
     means = connect(medium_fleet).sql(
@@ -172,7 +182,7 @@ def test_clean_train_score_resumes_at_the_unfinished_stage(spark, tmp_path):
 def test_the_backtest_trains_only_on_earlier_weeks(spark, medium_fleet, table):
     report = training.backtest_weekly_retraining(spark, medium_fleet).collect()
     week = table.date_time.dt.to_period("W").dt.start_time.dt.date
-    latest: list[date] = sorted(set(week))[-3:]
+    latest = sorted(set(week))[-3:]
     assert sorted(row.week_start for row in report) == sorted(latest * 4)
     for row in report:
         train, test = table[week < row.week_start], table[week == row.week_start]
