@@ -94,11 +94,12 @@ def feature_importance(forest: Forest, train: DataFrame) -> DataFrame:
 
 
 def _correlations(train: DataFrame) -> DataFrame:
-    """Pearson's coefficient per sensor and feature. ``corr`` would fail on a constant column."""
+    """Pearson's coefficient per sensor and feature; null for a constant, where ``corr`` fails."""
     entries = listed(struct([f"{quote(f)} AS feature", f"double({f}) AS value"]) for f in FEATURES)
     values = train.selectExpr(*SENSORS, f"inline(array({entries}))")
     coefficients = {
-        s: f"try_divide(covar_pop(value, {s}), stddev_pop(value) * stddev_pop({s}))"
+        s: f"IF(min(value) < max(value) AND min({s}) < max({s}),"
+        f" try_divide(covar_pop(value, {s}), stddev_pop(value) * stddev_pop({s})), NULL)"
         for s in SENSORS
     }
     by_feature = summarize(values, ["feature"], **coefficients)

@@ -140,7 +140,8 @@ def _fit_crowns(vectors: DataFrame, size: ForestSize, depth: int) -> Forest:
             for sensor in SENSORS
         ]
         nodes = reduce(DataFrame.unionByName, (pending.result() for pending in fits))
-    return Forest(_tree_table(nodes))
+    # Of very few rows a tree may have drawn none. It would predict zero.
+    return Forest(_tree_table(nodes.where("impurityStats[0] > 0")))
 
 
 def _tree_table(nodes: DataFrame) -> DataFrame:

@@ -128,7 +128,7 @@ def replay_daily_scoring(
     if not undecided.isEmpty():
         timed = arrived.where("date_time IS NOT NULL").withColumnRenamed("run_date", "arrival")
         known = look_up(timed, undecided, ["device_id"]).where("arrival <= run_date")
-        picked = picked.unionByName(recent.latest_in_history(materialize(known), _RUN))
+        picked = picked.unionByName(recent.latest_in_history(known, _RUN))
 
     features = recent.features_from_history(picked, _RUN, bundle.include_current)
     first_found = "min(IF(is_anomalous, run_date, NULL)) OVER (PARTITION BY id)"

@@ -195,5 +195,9 @@ def _moments_within(errors: DataFrame, bands: dict[str, tuple[float, float]]) ->
         sensor: f"IF({sensor} BETWEEN {double(low)} AND {double(high)}, {sensor}, NULL)"
         for sensor, (low, high) in bands.items()
     }
-    moments = {s: f"struct(count({s}) AS kept, avg({s}), stddev_pop({s}))" for s in bands}
+    # Rounding can give equal values a tiny deviation, and a band that just misses them all.
+    moments = {
+        s: f"struct(count({s}) AS kept, avg({s}), IF(min({s}) < max({s}), stddev_pop({s}), 0))"
+        for s in bands
+    }
     return summarize(derive(errors, **inside), [], **moments).first().asDict()

@@ -8,6 +8,8 @@ import pytest
 from roadpulse.queries import readings, scoring
 from roadpulse.queries.cleaning_sql import KEPT
 from roadpulse.queries.scoring_sql import SENSOR_ERRORS
+from roadpulse.reports.calibration import clipped_residual_limits
+from roadpulse.schemas import SENSORS
 from tests.compare import assert_same_rows, connect
 
 
@@ -70,3 +72,12 @@ def test_clipped_limits(spark, fleet, errors):
         limits = (mean - 3 * deviation, mean + 3 * deviation)
         expected.append((sensor, len(everything), len(left), passes, mean, deviation, *limits))
     assert_same_rows(scoring.clipped_residual_limits(spark, fleet).collect(), expected)
+
+
+def test_clipping_stops_at_equal_errors(spark):
+    predicted = spark.range(0, 1000, 1, 7).selectExpr(
+        *(f"IF(id = 0, 500, 0) AS {sensor}" for sensor in SENSORS),
+        *(f"{value}D AS {sensor}_pred" for sensor, value in zip(SENSORS, (0.1, 0.7, 46.6, 1 / 3))),
+    )
+    limits = clipped_residual_limits(predicted).select("kept", "rounds", "deviation")
+    assert set(map(tuple, limits.collect())) == {(999, 1, 0)}

@@ -11,6 +11,7 @@ from roadpulse import schemas
 from roadpulse.models import detector, fitting
 from roadpulse.models.bundle import load_bundle, save_bundle
 from roadpulse.models.device_models import DeviceModels, train_device_models
+from roadpulse.models.experiments import feature_importance
 from roadpulse.models.fitting import SMALL_FOREST, ForestSize, NothingToTrainOn, fit_forest
 from roadpulse.operators.features import FEATURES, training_features
 from roadpulse.plans import chains
@@ -84,6 +85,20 @@ def test_training_needs_rows(spark, empty_fleet):
     assert training.score_with_device_models(spark, empty_fleet).isEmpty()
 
 
+def test_one_train_row_is_enough(spark):
+    readings = frame(spark, map(reading, range(4)), schemas.READINGS)
+    trained = detector.train_detector(readings, ForestSize(10, 15))
+    assert set(values(trained.report, "train_rows", "mae", "threshold")) == {(1, 0, 0)}
+
+
+def test_a_constant_has_neither_importance_nor_correlation(spark):
+    rows = [reading(n, rpm=n, latitude=0.1) for n in range(500)]
+    train = materialize(training_features(frame(spark, rows, schemas.READINGS)).repartition(7))
+    report = feature_importance(fit_forest(train, 498, TINY), train)
+    constant = report.where("sensor = 'speed' OR feature IN ('latitude', 'longitude')")
+    assert set(values(constant, "importance", "correlation")) == {(0, None)}
+
+
 def test_awkward_rows_can_be_trained_on(slicing_spark, awkward_fleet):
     stored = read_table(slicing_spark, awkward_fleet, "vehicle_telemetry")
     beyond = [row | {"latitude": float("inf") * (-1) ** row["id"]} for row in drive("0", 30)]
