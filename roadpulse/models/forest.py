@@ -135,7 +135,7 @@ def open_shard(shard: Broadcast) -> dict[int, Tree]:
 def _add_leaves(
     shard: Broadcast, features: Sequence[str], output: list[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    trees = open_shard(shard).values()
+    trees = list(open_shard(shard).values())
     for batch in large_batches(batches):
         names = [f"{sensor}_pred" for sensor in SENSORS]
         sums = dict(zip(names, matrix(batch, names) + sum_leaves(trees, matrix(batch, features))))

@@ -15,10 +15,13 @@ from roadpulse.schemas import SENSORS
 LEAF = -1
 
 # NumPy needs batches of about this many readings to outweigh its cost per call.
-_BATCH_ROWS = 30_000
+_BATCH_ROWS = 60_000
 _SWEEP_MIN_ROWS = 2_000
 _SWEEP_MAX_NODES = 256
 
+# Leaf values are added up in tiles that stay in the processor's cache.
+_TILE_ROWS, _TILE_TREES = 4096, 32
+
 
 class Tree(NamedTuple):
     """Arrays with one entry per node, the root first. A leaf is both of its own children.
@@ -125,27 +128,53 @@ def find_leaves(tree: Tree, x: np.ndarray) -> np.ndarray:
     # about three times as fast as following each reading's own path through scattered memory.
     feature, cut, children = tree.feature.tolist(), tree.cut.tolist(), tree.children.tolist()
 
-    def sweep(node: int) -> np.ndarray:
+    def sweep(node: int) -> np.ndarray | int:
         if feature[node] == LEAF:
-            return np.uint8(node)
+            return node
         low, high = map(sweep, children[node])
-        return low + (x[feature[node]] > cut[node]).view(np.uint8) * np.subtract(high, low)
+        step = high - low
+        reached = (x[feature[node]] > cut[node]).view(np.uint8)
+        reached *= step % 256 if isinstance(step, int) else step
+        reached += low
+        return reached
 
     return sweep(0)
 
 
-def sum_leaves(trees: Iterable[Tree], x: np.ndarray) -> np.ndarray:
-    """Per sensor and reading, the sum of the values in the leaves reached."""
-    totals = np.zeros((x.shape[1], len(SENSORS)))
-    for tree in trees:
-        reached = tree.values.take(find_leaves(tree, x), axis=0)
-        if len(tree.targets) == len(SENSORS):
-            totals += reached
-        else:
-            totals[:, tree.targets] += reached
+def sum_leaves(trees: Sequence[Tree], x: np.ndarray) -> np.ndarray:
+    """Per sensor and reading, the sum of the values in the leaves reached, in the trees' order."""
+    count = x.shape[1]
+    if count >= _SWEEP_MIN_ROWS:
+        trees, x = _as_ranks(trees, x)
+    totals = np.zeros((count, len(SENSORS)))
+    for first in range(0, len(trees), _TILE_TREES):
+        found = [(tree, find_leaves(tree, x)) for tree in trees[first : first + _TILE_TREES]]
+        for start in range(0, count, _TILE_ROWS):
+            rows = slice(start, start + _TILE_ROWS)
+            for tree, leaves in found:
+                sensors = slice(None) if len(tree.targets) == len(SENSORS) else tree.targets
+                totals[rows, sensors] += tree.values.take(leaves[rows], axis=0)
     return totals.T
 
 
+def _as_ranks(trees: Sequence[Tree], x: np.ndarray) -> tuple[Sequence[Tree], np.ndarray]:
+    """Cuts and values as their ranks among each feature's cuts, if 16 bits can hold those.
+
+    Every comparison comes out the same, on a quarter of the bytes.
+    """
+    ends = np.cumsum([len(tree.feature) for tree in trees])
+    if ends[-1] // 2 > np.iinfo(np.int16).max:
+        return trees, x
+    feature = np.concatenate([tree.feature for tree in trees])
+    cut = np.concatenate([tree.cut for tree in trees])
+    ranks, cut_ranks = np.empty(x.shape, np.int16), np.zeros(len(cut), np.int16)
+    for index, values in enumerate(x):
+        used = feature == index
+        cuts, cut_ranks[used] = np.unique(cut[used], return_inverse=True)
+        ranks[index] = np.searchsorted(cuts, values)
+    return [tree._replace(cut=own) for tree, own in zip(trees, np.split(cut_ranks, ends))], ranks
+
+
 def count_votes(trees: Iterable[Tree]) -> np.ndarray:
     """Per sensor, how many of the trees predict it."""
     return np.bincount([t for tree in trees for t in tree.targets], minlength=len(SENSORS))

@@ -73,12 +73,14 @@ def test_predictions_are_means_over_the_leaves_reached(spark, inputs, options):
 
 
 def test_large_batches_reach_the_same_leaves(inputs):
-    rows = inputs.collect() * 6
-    assert len(rows) > 2000
+    rows = inputs.collect() * 12
+    assert len(rows) > 4096
     x = np.array([[row[feature] for row in rows] for feature in FEATURES], float)
     loaded = trees.trees_from_arrow(arrow(TREES, schemas.TREES)["nodes"], FEATURES)
     for stored, tree in zip(TREES, loaded):
         assert fitted_values(tree, x).tolist() == [walk(stored["nodes"], r)["rpm"] for r in rows]
+    sums = [7 * sum(walk(tree["nodes"], row)["speed"] for tree in TREES) for row in rows]
+    assert trees.sum_leaves(loaded * 7, x)[1].tolist() == sums
 
 
 def test_contributions_add_up_to_the_prediction_across_shards(spark, inputs):
