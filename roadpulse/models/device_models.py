@@ -44,6 +44,9 @@ _THRESHOLDS = f"device_id string, {schemas.THRESHOLDS}"
 # A vehicle's trees are shared out over tasks so that each grows about this many rows times trees.
 _SAMPLES_PER_TASK = 100_000
 
+# An id with this share of all rows, and this many, would hold the job up even if it fits in a task.
+_HOT_SHARE, _MIN_HOT_ROWS = 0.1, 20_000
+
 
 @dataclass(frozen=True)
 class DeviceModels:
@@ -93,6 +96,8 @@ def train_device_models(
     numbered = device_series(readings).numbered(look_up(features, sizes, ["device_id"]), "row_no")
     rows = materialize(derive(numbered, is_test="row_no > train_rows"))
 
+    total = sizes.selectExpr("coalesce(sum(train_rows), 0)").first()[0]
+    task_rows = min(task_rows, max(_MIN_HOT_ROWS, int(total * _HOT_SHARE)))
     trees = materialize(_fit_by_device(rows.where("NOT is_test"), sizes, size, task_rows))
     predicted = materialize(predict_by_device(trees, rows, ["device_id", "is_test"], task_rows))
     report = materialize(

@@ -33,9 +33,10 @@ from roadpulse.models.trees import (
     trees_to_arrow,
 )
 from roadpulse.operators.features import FEATURES
-from roadpulse.operators.frames import cached, derive, spread, summarize
+from roadpulse.operators.frames import cached, derive, shuffle_partitions, spread, summarize
 from roadpulse.schemas import POSITION, SENSORS
-from roadpulse.sources.workspace import materialize, new_folder
+from roadpulse.sources.folders import Folder
+from roadpulse.sources.workspace import materialize, shared_folder
 
 _MIN_CROWN_DEPTH = 5
 _CROWN_STEP = 3
@@ -102,7 +103,7 @@ def fit_forest(
 
 def assemble_features(train: DataFrame, row_count: int) -> DataFrame:
     """The sensors and a ``features`` vector, laid out so that a seed repeats its result."""
-    most = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = shuffle_partitions(train.sparkSession)
     partitions = max(2, min(most, row_count // _ROWS_PER_PARTITION))
     # MLlib refuses infinity. Trees only compare, so a huge finite coordinate serves as well.
     finite = derive(train, **{f: f"greatest(least({f}, 1e300D), -1e300D)" for f in POSITION})
@@ -114,12 +115,11 @@ def assemble_features(train: DataFrame, row_count: int) -> DataFrame:
 def _fit_crowns(vectors: DataFrame, size: ForestSize, depth: int) -> Forest:
     """All trees down to ``depth``, fitted by MLlib and read back from the files it saves."""
     spark = vectors.sparkSession
-    folder = new_folder(spark, "crowns")
     # MLlib holds the trees of a fit in one process, so deep ones are fitted a few at a time.
-    per_fit = max(2, SHARD_NODES // len(SENSORS) >> (depth + 1))
+    per_fit = max(2, SHARD_NODES // (len(SENSORS) * 2 ** (depth + 1)))
     groups = np.array_split(np.arange(size.num_trees), max(1, size.num_trees // per_fit))
 
-    def fit(sensor: str, trees: np.ndarray) -> DataFrame:
+    def fit(sensor: str, trees: np.ndarray, folder: str) -> DataFrame:
         first_id = SENSORS.index(sensor) * size.num_trees + int(trees[0])
         RandomForestRegressor(
             labelCol=sensor,
@@ -133,15 +133,16 @@ def _fit_crowns(vectors: DataFrame, size: ForestSize, depth: int) -> Forest:
             f"treeID + {first_id}L AS tree_id", f"'{sensor}' AS sensor", "nodeData.*"
         )
 
-    with ThreadPoolExecutor(len(SENSORS)) as pool:
+    scratch = Folder(spark, shared_folder(spark)).staging()
+    with scratch as staged, ThreadPoolExecutor(len(SENSORS)) as pool:
         fits = [
-            pool.submit(inheritable_thread_target(spark)(fit), sensor, trees)
+            pool.submit(inheritable_thread_target(spark)(fit), sensor, trees, staged.path)
             for trees in groups
             for sensor in SENSORS
         ]
         nodes = reduce(DataFrame.unionByName, (pending.result() for pending in fits))
-    # Of very few rows a tree may have drawn none. It would predict zero.
-    return Forest(_tree_table(nodes.where("impurityStats[0] > 0")))
+        # Of very few rows a tree may have drawn none. It would predict zero.
+        return Forest(_tree_table(nodes.where("impurityStats[0] > 0")))
 
 
 def _tree_table(nodes: DataFrame) -> DataFrame:

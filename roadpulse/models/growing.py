@@ -52,9 +52,10 @@ def grow_trees(
         owners = np.repeat(owners[splits], 2)
 
     owners, *fields = map(np.concatenate, zip(*levels))
+    by_tree = np.split(np.argsort(owners, kind="stable"), np.cumsum(np.bincount(owners)))
     return [
-        _breadth_first_tree(*(field[owners == tree] for field in fields), target)
-        for tree, target in enumerate(targets)
+        _breadth_first_tree(*(field[nodes] for field in fields), target)
+        for nodes, target in zip(by_tree, targets)
     ]
 
 

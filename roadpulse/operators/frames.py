@@ -42,9 +42,13 @@ def last_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count:
     return derive(rows, _age=f"row_number() OVER ({window})").where(f"_age <= {count}").drop("_age")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Shuffle into all partitions, for work so heavy that Spark should not merge small ones."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def without_nan(readings: DataFrame) -> DataFrame:

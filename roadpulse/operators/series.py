@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from roadpulse.functions.sql import listed, struct
-from roadpulse.operators.frames import derive, last_rows, summarize
+from roadpulse.operators.frames import derive, last_rows, shuffle_partitions, summarize
 
 # The session setting for the smallest slice worth a task of its own, and its default.
 MIN_SLICE_ROWS = "spark.roadpulse.minSliceRows"
@@ -197,7 +197,7 @@ class Series:
 def _slice_count(spark: SparkSession, total: int) -> int:
     """Into how many slices a table of ``total`` rows would go if it had only one key."""
     min_rows = int(spark.conf.get(MIN_SLICE_ROWS, str(DEFAULT_MIN_SLICE_ROWS)))
-    wanted = _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    wanted = _SLICES_PER_PARTITION * shuffle_partitions(spark)
     return min(wanted, MAX_SLICES, total // min_rows)
 
 
