@@ -48,8 +48,10 @@ def assess(predicted: DataFrame, keys: Sequence[str] = (), /, **rivals: str) ->
     errors = per_sensor(
         predicted, [*keys, "is_test"], reading="{s}", residual="{s}_residual", **rivals
     )
-    means = summarize(errors.where("NOT is_test"), group, train_mean="avg(reading)")
-    learned = residual_thresholds(predicted.where("NOT is_test"), keys).join(means, group)
+    train = predicted.where("NOT is_test")
+    averages = summarize(train, keys, **{sensor: f"avg({sensor})" for sensor in SENSORS})
+    means = per_sensor(averages, keys, train_mean="{s}")
+    learned = residual_thresholds(train, keys).join(means, group)
     predictions = {"baseline_mae": "train_mean", **{name: name for name in rivals}}
     return summarize(
         look_up(errors, materialize(learned), group),

@@ -8,7 +8,7 @@ from roadpulse.functions import parsing
 from roadpulse.functions.sql import struct
 from roadpulse.operators.frames import derive, summarize
 from roadpulse.operators.series import Series
-from roadpulse.schemas import POSITION, READING_VALUES, SENSORS, UPLOAD
+from roadpulse.schemas import POSITION, SENSORS, UPLOAD
 
 RECORDS_PER_PAYLOAD = 10
 
@@ -95,7 +95,7 @@ def decode_records(records: DataFrame) -> DataFrame:
 
 def uploaded_readings(unpacked: DataFrame) -> DataFrame:
     """The unpacked records that have seven fields, as typed but unvalidated readings."""
-    return decode_records(unpacked.where(_IS_READABLE)).select(*UPLOAD, *READING_VALUES)
+    return decode_records(unpacked.where(_IS_READABLE)).drop("record")
 
 
 def unreadable_uploads(unpacked: DataFrame) -> DataFrame:

@@ -31,8 +31,10 @@ def ingest_messages(spark: SparkSession, messages: str, readings: str, quarantin
     ledger = Table(spark, f"{readings}/_ledger/messages", "message_id bigint")
     new = ledger.without_stored(_distinct_messages(spark, messages), ["message_id"])
     unpacked = _unpack(new, quarantine)
-    uploads = derive(uploaded_readings(unpacked), is_valid=passes_rules(DEFAULT_LIMITS))
-    _append_uploads(Table(spark, readings, schemas.INGESTED_READINGS), uploads)
+    stored = Table(spark, readings, schemas.INGESTED_READINGS)
+    # Numbering reads its input twice, so the costly decoding comes after it.
+    uploads = uploaded_readings(_numbered_for(stored, unpacked))
+    stored.append(derive(uploads, is_valid=passes_rules(DEFAULT_LIMITS)))
     ledger.append(unpacked.select("message_id").distinct())
 
 
@@ -55,7 +57,8 @@ def merge_messages(
     outcomes = materialize(classify_uploads(uploads, read_readings(spark, readings), limits))
 
     invalid = derive(outcomes.where("outcome = 'invalid'"), id="bigint(NULL)")
-    _append_uploads(Table(spark, audit, schemas.INGESTED_AUDIT), rejected_rows(invalid))
+    audited = Table(spark, audit, schemas.INGESTED_AUDIT)
+    audited.append(_numbered_for(audited, rejected_rows(invalid)))
     inserted = derive(outcomes.where(IS_KEPT), is_valid="true")
     stored.append(with_rising_ids(inserted, "id", UPLOAD, stored.highest("id")))
     return outcomes
@@ -109,6 +112,7 @@ def _unpack(messages: DataFrame, quarantine: str) -> DataFrame:
     return unpacked
 
 
-def _append_uploads(table: Table, rows: DataFrame) -> None:
-    new = table.without_stored(rows, UPLOAD)
-    table.append(with_rising_ids(new, "id", UPLOAD, table.highest("id")))
+def _numbered_for(table: Table, records: DataFrame) -> DataFrame:
+    """The uploaded records that the table lacks, with ids that it has not used."""
+    new = table.without_stored(records, UPLOAD)
+    return with_rising_ids(new, "id", UPLOAD, table.highest("id"))

@@ -1,9 +1,9 @@
 """What cleaning removes, and the faults that pass it unnoticed."""
 
 import re
-from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roadpulse.functions import rules
 from roadpulse.functions.clock import seconds_between
@@ -21,13 +21,17 @@ from roadpulse.schemas import POSITION, READING_FIELDS, SENSORS
 def cleaning_summary(readings: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """The counts of a cleaning run, by ``scope``: in total, per arrival day and per device."""
     judged = derive(judge_readings(readings, limits), received_date="date(received_at)")
-    cells = summarize(judged, ["received_date", "device_id"], **CLEANING_COUNTS)
-    sums = {name: f"coalesce(sum({name}), 0)" for name in CLEANING_COUNTS}
-    # Grouping sets would give an empty table no total. The three branches share one shuffle.
-    scopes = {"total": [], "day": ["received_date"], "device": ["device_id"]}
-    parts = (summarize(cells, keys, scope=quote(scope), **sums) for scope, keys in scopes.items())
-    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    return together.select("scope", "received_date", "device_id", *CLEANING_COUNTS)
+    keys = ["received_date", "device_id"]
+    # A cell of zeros gives an empty table its total, too.
+    zeros = readings.sparkSession.range(1).selectExpr(*(f"0L AS {n}" for n in CLEANING_COUNTS))
+    cells = summarize(judged, keys, **CLEANING_COUNTS).unionByName(zeros, allowMissingColumns=True)
+    scope = "CASE grouping_id() WHEN 1 THEN 'day' WHEN 2 THEN 'device' ELSE 'total' END AS scope"
+    return (
+        cells.groupingSets([[], ["received_date"], ["device_id"]], *keys)
+        .agg(F.expr(scope), *(F.sum(name).alias(name) for name in CLEANING_COUNTS))
+        .where("loaded > 0 OR scope = 'total'")
+        .select("scope", *keys, *CLEANING_COUNTS)
+    )
 
 
 def rule_violations(readings: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:

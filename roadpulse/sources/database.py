@@ -6,7 +6,7 @@ import os
 import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import closing, contextmanager, suppress
+from contextlib import AbstractContextManager, closing, contextmanager, nullcontext, suppress
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
@@ -76,6 +76,13 @@ class Database:
             with suppress(Py4JJavaError):
                 cls(spark, f"{url};drop=true").execute()
 
+    @classmethod
+    def configured_or_embedded(cls, spark: SparkSession) -> AbstractContextManager[Database]:
+        """The database that the environment names, or else an embedded one for the block."""
+        if cls.is_configured():
+            return nullcontext(cls.from_environment(spark))
+        return cls.embedded(spark)
+
     def read(self, table: str, split_on: str) -> DataFrame:
         """Read a table in parallel, by ranges of the integer column ``split_on``."""
         reader = self.spark.read.format("jdbc").options(
