@@ -4,25 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roadpulse import schemas
+from roadpulse.functions.sql import listed
 from roadpulse.models.detector import assess
-from roadpulse.models.fitting import FULL_FOREST, ForestSize, fit_forest
-from roadpulse.models.forest import SHARD_NODES, Forest, with_residuals
-from roadpulse.models.growing import TASK_ROWS, grow_trees
-from roadpulse.models.trees import (
-    count_votes,
-    matrix,
-    sum_leaves,
-    trees_from_arrow,
-    trees_to_arrow,
-)
+from roadpulse.models.fitting import FULL_FOREST, TASK_ROWS, ForestSize, fit_forests
+from roadpulse.models.forest import SHARD_NODES, with_residuals
+from roadpulse.models.trees import count_votes, matrix, sum_leaves, trees_from_arrow
 from roadpulse.operators.features import (
     FEATURES,
     HELD_OUT_ONE_IN,
@@ -30,7 +21,7 @@ from roadpulse.operators.features import (
     device_series,
     training_features,
 )
-from roadpulse.operators.frames import derive, per_sensor, spread, summarize
+from roadpulse.operators.frames import derive, per_sensor, summarize
 from roadpulse.operators.joins import look_up
 from roadpulse.schemas import SENSORS
 from roadpulse.sources.folders import Folder
@@ -41,12 +32,6 @@ MIN_HISTORY = 100
 _TREES = f"device_id string, {schemas.TREES}"
 _THRESHOLDS = f"device_id string, {schemas.THRESHOLDS}"
 
-# A vehicle's trees are shared out over tasks so that each grows about this many rows times trees.
-_SAMPLES_PER_TASK = 100_000
-
-# An id with this share of all rows, and this many, would hold the job up even if it fits in a task.
-_HOT_SHARE, _MIN_HOT_ROWS = 0.1, 20_000
-
 
 @dataclass(frozen=True)
 class DeviceModels:
@@ -96,9 +81,10 @@ def train_device_models(
     numbered = device_series(readings).numbered(look_up(features, sizes, ["device_id"]), "row_no")
     rows = materialize(derive(numbered, is_test="row_no > train_rows"))
 
-    total = sizes.selectExpr("coalesce(sum(train_rows), 0)").first()[0]
-    task_rows = min(task_rows, max(_MIN_HOT_ROWS, int(total * _HOT_SHARE)))
-    trees = materialize(_fit_by_device(rows.where("NOT is_test"), sizes, size, task_rows))
+    most_rows = sizes.selectExpr("coalesce(max(train_rows), 0)").first()[0]
+    train = derive(rows.where("NOT is_test"), model="device_id", row_count="train_rows")
+    fitted = fit_forests(train, most_rows, size, task_rows)
+    trees = materialize(fitted.withColumnRenamed("model", "device_id"))
     predicted = materialize(predict_by_device(trees, rows, ["device_id", "is_test"], task_rows))
     report = materialize(
         assess(predicted, ["device_id"]).selectExpr(
@@ -116,89 +102,51 @@ def train_device_models(
 
 
 def predict_by_device(
-    trees: DataFrame, features: DataFrame, keep: Sequence[str], task_rows: int = TASK_ROWS
+    trees: DataFrame,
+    features: DataFrame,
+    keep: Sequence[str],
+    task_rows: int = TASK_ROWS,
+    shard_nodes: int = SHARD_NODES,
 ) -> DataFrame:
     """``Forest.predict`` with each vehicle's own trees. Vehicles without trees give no rows.
 
-    A vehicle's rows and trees normally meet in one task. If it has too many of either, its
-    forest is broadcast instead and its rows stay spread out.
+    A vehicle's rows are cut into blocks and its trees into shards, usually one of each. Every block
+    meets every shard in a task, and the sums are then added up by the readings' ``id``.
     """
-    many_rows = summarize(features, ["device_id"], size="count(*)").where(f"size > {task_rows}")
-    many_nodes = summarize(trees, ["device_id"], size="sum(size(nodes))").where(
-        f"size > {SHARD_NODES}"
+    blocks = summarize(features, ["device_id"], blocks=f"count(*) div {task_rows} + 1")
+    shards = summarize(trees, ["device_id"], shards=f"sum(size(nodes)) div {shard_nodes} + 1")
+    layout = materialize(blocks.join(shards, "device_id"))
+    columns = list(dict.fromkeys(["id", "device_id", *keep, *SENSORS]))
+    rows = look_up(features, layout, ["device_id"]).selectExpr(
+        *dict.fromkeys([*columns, *FEATURES]),
+        "pmod(xxhash64(id), blocks) AS block",
+        "explode(sequence(0, shards - 1)) AS shard",
     )
-    large = _device_ids(many_rows.union(many_nodes).join(trees, "device_id", "left_semi"))
-
-    device, columns = F.col("device_id"), [*keep, *SENSORS]
-    small = features.where(~device.isin(large)).select(*dict.fromkeys([*columns, *FEATURES]))
-    result = small.selectExpr(*columns, *(f"double(NULL) AS {s}_pred" for s in SENSORS)).schema
-    together = (
-        small.groupBy("device_id")
-        .cogroup(trees.where(~device.isin(large)).groupBy("device_id"))
-        .applyInArrow(lambda rows, own: _predict_group(rows, own, columns), result)
+    dealt = look_up(trees, layout, ["device_id"]).selectExpr(
+        *trees.columns,
+        "pmod(tree_id, shards) AS shard",
+        "explode(sequence(0, blocks - 1)) AS block",
     )
-    apart = [
-        Forest(trees.where(device == name)).predict(features.where(device == name), keep)
-        for name in large
-    ]
-    return reduce(DataFrame.unionByName, apart, with_residuals(together))
-
-
-def _fit_by_device(
-    train: DataFrame, sizes: DataFrame, size: ForestSize, task_rows: int
-) -> DataFrame:
-    """Ordinary vehicles are fitted side by side in tasks, and oversized ids like a fleet."""
-    tree_count = size.num_trees * len(SENSORS)
-    small = derive(
-        train.where(f"train_rows <= {task_rows}"),
-        shares=f"least(ceil(train_rows * {tree_count} / {_SAMPLES_PER_TASK}), {tree_count})",
-    )
-    share = "explode(sequence(0, shares - 1)) AS share"
-    copies = small.selectExpr("device_id", "row_no", *SENSORS, *FEATURES, "shares", share)
-    fitted = (
-        spread(copies, ["device_id", "share"])
-        .groupBy("device_id", "share")
-        .applyInArrow(lambda rows: _fit_share(rows, size), _TREES)
-    )
-    for name, row_count in sizes.where(f"train_rows > {task_rows}").toLocalIterator():
-        forest = fit_forest(train.where(F.col("device_id") == name), row_count, size, task_rows)
-        fitted = fitted.unionByName(forest.trees.withColumn("device_id", F.lit(name)))
-    return fitted
-
-
-def _device_ids(rows: DataFrame) -> list[str]:
-    return [name for (name,) in rows.select("device_id").distinct().collect()]
-
-
-def _fit_share(rows: pa.Table, size: ForestSize) -> pa.Table:
-    rows = rows.sort_by("row_no")
-    share, shares, count = rows["share"][0].as_py(), rows["shares"][0].as_py(), len(rows)
-    tree_ids = np.arange(share, size.num_trees * len(SENSORS), shares)
-    targets = tree_ids // size.num_trees
-    draws = (np.random.default_rng([size.seed, t]).integers(count, size=count) for t in tree_ids)
-    weights = np.array([np.bincount(drawn, minlength=count) for drawn in draws], np.float64)
-    owner, sample = np.nonzero(weights)
-    trees = grow_trees(
-        matrix(rows, FEATURES).take(sample, axis=1),
-        matrix(rows, SENSORS)[targets[owner], sample],
-        weights[owner, sample],
-        owner,
-        targets.tolist(),
-        size.max_depth,
-    )
-    return pa.table(
-        {
-            "device_id": pa.repeat(rows["device_id"][0], len(trees)),
-            "tree_id": tree_ids,
-            "nodes": trees_to_arrow(trees, FEATURES),
-        }
+    tile = ("device_id", "block", "shard")
+    added = listed(f"{sensor}_sum double, {sensor}_votes bigint" for sensor in SENSORS)
+    sums = (
+        rows.groupBy(*tile)
+        .cogroup(dealt.groupBy(*tile))
+        .applyInArrow(
+            lambda block, shard: _sum_tile(block, shard, columns),
+            f"{rows.select(*columns).schema.toDDL()}, {added}",
+        )
     )
+    means = {f"{s}_pred": f"sum({s}_sum) / sum({s}_votes)" for s in SENSORS}
+    return with_residuals(summarize(sums, columns, **means).select(*keep, *SENSORS, *means))
 
 
-def _predict_group(rows: pa.Table, stored: pa.Table, columns: Sequence[str]) -> pa.Table:
+def _sum_tile(rows: pa.Table, stored: pa.Table, columns: Sequence[str]) -> pa.Table:
     if not len(rows) or not len(stored):
         return pa.table({})
     trees = trees_from_arrow(stored.sort_by("tree_id")["nodes"], FEATURES)
-    means = sum_leaves(trees, matrix(rows, FEATURES)) / count_votes(trees)[:, None]
-    predictions = {f"{sensor}_pred": mean for sensor, mean in zip(SENSORS, means)}
-    return pa.table({**{name: rows[name] for name in columns}, **predictions})
+    result = {name: rows[name] for name in columns}
+    totals = sum_leaves(trees, matrix(rows, FEATURES))
+    for sensor, sums, votes in zip(SENSORS, totals, count_votes(trees)):
+        result |= {f"{sensor}_sum": sums, f"{sensor}_votes": pa.repeat(int(votes), len(rows))}
+    return pa.table(result)

@@ -1,55 +1,63 @@
-"""Fitting one random forest per sensor on a training table of any size.
+"""Fitting one random forest per sensor, for one model or for many, on tables of any size.
 
-MLlib grows the crowns of the trees from histograms, without moving a row. Its cost per node is
-high, though, and a deep tree is nearly all small nodes. So once every open leaf is small enough,
-its rows are shuffled to one task that grows the rest (Panda et al., "PLANET: Massively Parallel
-Learning of Tree Ensembles with MapReduce", 2009). The more rows, the deeper MLlib goes; on a very
-large table it grows the whole trees.
+A model's features are binned once, and each tree's bootstrap sample follows from the seed, the tree
+and the row's id. A forest therefore depends on its own rows alone, never on where they are.
+
+A model that fits in a task is grown there. A larger one is grown a level at a time from
+histograms, without moving a row, and each node is finished in one task once its rows fit there
+(Panda et al., "PLANET: Massively Parallel Learning of Tree Ensembles with MapReduce", 2009). All
+models advance in the same Spark jobs.
 """
 
-import math
-from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, inheritable_thread_target
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 
 from roadpulse import schemas
-from roadpulse.functions.sql import listed, quote, struct
-from roadpulse.models.forest import SHARD_NODES, Forest, open_shard
-from roadpulse.models.growing import TASK_ROWS, graft, grow_trees
-from roadpulse.models.trees import (
-    find_leaves,
-    large_batches,
-    matrix,
-    nodes_at_depth,
-    trees_from_arrow,
-    trees_to_arrow,
+from roadpulse.models.forest import Forest
+from roadpulse.models.growing import (
+    NODE,
+    Grid,
+    Samples,
+    add_up,
+    as_tree,
+    bootstrap_weights,
+    grow,
+    histogram,
+    leaves,
+    quantile_cuts,
+    split,
+    step_down,
 )
+from roadpulse.models.trees import matrix, trees_to_arrow
 from roadpulse.operators.features import FEATURES
-from roadpulse.operators.frames import cached, derive, shuffle_partitions, spread, summarize
-from roadpulse.schemas import POSITION, SENSORS
-from roadpulse.sources.folders import Folder
-from roadpulse.sources.workspace import materialize, shared_folder
-
-_MIN_CROWN_DEPTH = 5
-_CROWN_STEP = 3
-_ROWS_PER_PARTITION = 50_000
-_CROWN = -1
-_LEAF = ("tree_id", "leaf")
-
-# The part of a saved MLlib forest that is read back. Node ids are positions within the tree.
-_SAVED_NODES = (
-    "treeID int, nodeData struct<id int, prediction double, gain double, leftChild int, "
-    "rightChild int, impurityStats array<double>, "
-    "split struct<featureIndex int, leftCategoriesOrThreshold array<double>>>"
+from roadpulse.operators.frames import derive, spread, summarize
+from roadpulse.schemas import SENSORS
+from roadpulse.sources.workspace import materialize
+
+# About the most rows that a task grows trees on. It needs up to 1.5 kB of memory for each.
+TASK_ROWS = 250_000
+
+# Bins are cut at the quantiles of about this many of a model's rows, picked by their draw.
+_BINNING_ROWS = 20_000
+# A small model's trees are shared out so that each task grows about this many rows times trees.
+_SAMPLES_PER_SHARE = 100_000
+
+_BLOCK = ["model", "block"]
+_BLOCKS = (
+    "model string, row_count bigint, block bigint, cuts binary, least_draw bigint, rows binary"
 )
+_TREES = f"model string, {schemas.TREES}"
+_PARTS = "model string, tree_id bigint, number bigint, is_counted boolean, part binary"
+_BRANCHES = "model string, tree_id bigint, is_open boolean, nodes binary, children binary"
+
+_BINS = ("bins", np.uint8, len(FEATURES))
+_ROW = np.dtype([("draw", np.int64), _BINS, ("labels", np.int32, len(SENSORS))])
+_SAMPLE = np.dtype([_BINS, ("weight", np.uint8), ("label", np.int32)])
 
 
 class NothingToTrainOn(ValueError):
@@ -58,21 +66,30 @@ class NothingToTrainOn(ValueError):
 
 @dataclass(frozen=True)
 class ForestSize:
-    """How many trees each sensor gets, how deep they may grow, and the seed of their samples."""
+    """Trees per sensor, their depth, the seed of their samples, and bins per feature."""
 
     num_trees: int = 200
     max_depth: int = 15
     seed: int = 42
+    max_bins: int = 64
 
     def __post_init__(self) -> None:
-        if self.num_trees < 1 or not 0 < self.max_depth <= 30:
-            raise ValueError("A forest needs at least one tree, and a depth from 1 to 30")
+        if self.num_trees < 1 or not 0 < self.max_depth <= 30 or not 2 <= self.max_bins <= 256:
+            raise ValueError("A forest needs a tree, a depth from 1 to 30, and 2 to 256 bins")
 
     @property
     def columns(self) -> list[str]:
         """The size as columns of a report."""
         return [f"{self.num_trees} AS num_trees", f"{self.max_depth} AS max_depth"]
 
+    @property
+    def tree_count(self) -> int:
+        return self.num_trees * len(SENSORS)
+
+    @property
+    def grid(self) -> Grid:
+        return Grid(len(FEATURES), self.max_bins)
+
 
 FULL_FOREST = ForestSize()
 # Enough for trial runs and for comparing features or schedules.
@@ -82,175 +99,198 @@ SMALL_FOREST = ForestSize(num_trees=10, max_depth=5)
 def fit_forest(
     train: DataFrame, row_count: int, size: ForestSize = FULL_FOREST, task_rows: int = TASK_ROWS
 ) -> Forest:
-    """Fit the forests on the ``row_count`` materialized feature rows of ``train``.
-
-    Each tree sees a bootstrap sample of all rows and tries every feature at every split.
-    """
+    """Fit the forests on the ``row_count`` feature rows of ``train``."""
     if not row_count:
         raise NothingToTrainOn(
             "Nothing to train on: no device has enough complete readings flagged is_valid"
         )
-    depth = _MIN_CROWN_DEPTH + max(0, math.ceil(math.log2(row_count / task_rows)))
-    samples = _distinct_samples(train) if depth < size.max_depth else None
-    with cached(assemble_features(train, row_count)) as vectors:
-        while depth < size.max_depth:
-            crowns = _fit_crowns(vectors, size, depth)
-            if row_count <= task_rows or _fullest_leaf(crowns, depth, samples) <= task_rows:
-                return _grow_branches(crowns, depth, samples, size)
-            depth += _CROWN_STEP
-        return _fit_crowns(vectors, size, size.max_depth)
-
-
-def assemble_features(train: DataFrame, row_count: int) -> DataFrame:
-    """The sensors and a ``features`` vector, laid out so that a seed repeats its result."""
-    most = shuffle_partitions(train.sparkSession)
-    partitions = max(2, min(most, row_count // _ROWS_PER_PARTITION))
-    # MLlib refuses infinity. Trees only compare, so a huge finite coordinate serves as well.
-    finite = derive(train, **{f: f"greatest(least({f}, 1e300D), -1e300D)" for f in POSITION})
-    ordered = finite.repartition(partitions, "id").sortWithinPartitions("id")
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    return assembler.transform(ordered).select("features", *SENSORS)
-
-
-def _fit_crowns(vectors: DataFrame, size: ForestSize, depth: int) -> Forest:
-    """All trees down to ``depth``, fitted by MLlib and read back from the files it saves."""
-    spark = vectors.sparkSession
-    # MLlib holds the trees of a fit in one process, so deep ones are fitted a few at a time.
-    per_fit = max(2, SHARD_NODES // (len(SENSORS) * 2 ** (depth + 1)))
-    groups = np.array_split(np.arange(size.num_trees), max(1, size.num_trees // per_fit))
-
-    def fit(sensor: str, trees: np.ndarray, folder: str) -> DataFrame:
-        first_id = SENSORS.index(sensor) * size.num_trees + int(trees[0])
-        RandomForestRegressor(
-            labelCol=sensor,
-            numTrees=len(trees),
-            maxDepth=depth,
-            featureSubsetStrategy="all",
-            seed=size.seed + first_id,
-        ).fit(vectors).save(f"{folder}/{first_id}")
-        saved = spark.read.schema(_SAVED_NODES).parquet(f"{folder}/{first_id}/data")
-        return saved.selectExpr(
-            f"treeID + {first_id}L AS tree_id", f"'{sensor}' AS sensor", "nodeData.*"
-        )
+    fleet = derive(train, model="'fleet'", row_count=f"{row_count}L")
+    return Forest(materialize(fit_forests(fleet, row_count, size, task_rows).drop("model")))
+
+
+def fit_forests(train: DataFrame, most_rows: int, size: ForestSize, task_rows: int) -> DataFrame:
+    """The tree table of each ``model``, from feature rows that carry their model's ``row_count``.
+
+    Each tree sees a bootstrap sample of all its model's rows and tries every feature at every
+    split. ``most_rows`` is the largest count. ``task_rows`` changes the plan, not the trees.
+    """
+    blocks = materialize(_binned_blocks(train, size, task_rows))
+    shares = f"least(ceil(row_count * {size.tree_count} / {_SAMPLES_PER_SHARE}), {size.tree_count})"
+    small = derive(blocks.where(f"row_count <= {task_rows}"), shares=shares)
+    copies = spread(derive(small, share="explode(sequence(0, shares - 1))"), ["model", "share"])
+    trees = copies.mapInArrow(partial(_grow_shares, size), _TREES)
+    if most_rows <= task_rows:
+        return trees
+    return trees.union(_grow_by_levels(blocks.where(f"row_count > {task_rows}"), size, task_rows))
+
 
-    scratch = Folder(spark, shared_folder(spark)).staging()
-    with scratch as staged, ThreadPoolExecutor(len(SENSORS)) as pool:
-        fits = [
-            pool.submit(inheritable_thread_target(spark)(fit), sensor, trees, staged.path)
-            for trees in groups
-            for sensor in SENSORS
-        ]
-        nodes = reduce(DataFrame.unionByName, (pending.result() for pending in fits))
-        # Of very few rows a tree may have drawn none. It would predict zero.
-        return Forest(_tree_table(nodes.where("impurityStats[0] > 0")))
-
-
-def _tree_table(nodes: DataFrame) -> DataFrame:
-    def if_inner(sql: str) -> str:
-        return f"IF(leftChild < 0, NULL, {sql})"
-
-    fields = {
-        "feature": f"get(array({listed(map(quote, FEATURES))}), split.featureIndex)",
-        "cut": "get(split.leftCategoriesOrThreshold, 0)",
-        "low": if_inner("leftChild"),
-        "high": if_inner("rightChild"),
-        **{sensor: f"IF(sensor = '{sensor}', prediction, NULL)" for sensor in SENSORS},
-        "gain": if_inner("gain * impurityStats[0]"),
-    }
-    node = struct(f"{sql} AS {name}" for name, sql in fields.items())
-    in_order = f"sort_array(collect_list(struct(id, {node} AS node))).node"
-    return materialize(summarize(nodes, ["tree_id"], nodes=in_order))
-
-
-def _distinct_samples(train: DataFrame) -> DataFrame:
-    """Equal rows as one, with their ``copies``, since no split could ever part them."""
-    counted = summarize(train, [*SENSORS, *FEATURES], id="min(id)", copies="count(*)")
-    return materialize(spread(counted, ["id"]).sortWithinPartitions("id"))
-
-
-def _fullest_leaf(crowns: Forest, depth: int, samples: DataFrame) -> int:
-    """The most samples that reach one leaf at ``depth``."""
-    counts = _over_shards(crowns, samples, partial(_count_samples, depth), "reached bigint")
-    leaves = summarize(counts, _LEAF, reached="sum(reached)")
-    return leaves.selectExpr("coalesce(max(reached), 0)").first()[0]
-
-
-def _grow_branches(crowns: Forest, depth: int, samples: DataFrame, size: ForestSize) -> Forest:
-    """The whole trees: each leaf at ``depth`` is grown on in the task that gets its samples."""
-    route = partial(_route_samples, depth, size.seed)
-    blocks = _over_shards(crowns, samples, route, "target int, first_id bigint, samples binary")
-    levels = size.max_depth - depth
-    branches = (
-        spread(blocks, _LEAF)
-        .groupBy(*_LEAF)
-        .applyInArrow(lambda group: _grow_branch(levels, group), f"leaf int, {schemas.TREES}")
+def _binned_blocks(train: DataFrame, size: ForestSize, task_rows: int) -> DataFrame:
+    """Each model's rows, binned and packed into blocks of one task.
+
+    Every block also gets the rows that decide the bins, so that all of them cut alike.
+    """
+    rows = derive(
+        train,
+        draw=f"xxhash64({size.seed}L, id)",
+        blocks=f"(row_count - 1) div {task_rows} + 1",
+        home="pmod(xxhash64(id), blocks)",
+        sets_bins=f"pmod(draw, row_count) < {_BINNING_ROWS}",
+    ).selectExpr(
+        *("model", "row_count", "draw", "home", "sets_bins", *SENSORS, *FEATURES),
+        "explode(IF(sets_bins, sequence(0, blocks - 1), array(home))) AS block",
+    )
+    return rows.groupBy(*_BLOCK).applyInArrow(lambda block: _bin(block, size), _BLOCKS)
+
+
+def _bin(rows: pa.Table, size: ForestSize) -> pa.Table:
+    deciding = rows.filter(rows["sets_bins"])
+    cuts = np.array([quantile_cuts(x, size.max_bins) for x in matrix(deciding, FEATURES)])
+    own = rows.filter(rows["home"].to_numpy() == rows["block"].to_numpy())
+    binned = np.empty(len(own), _ROW)
+    binned["draw"], binned["labels"] = own["draw"].to_numpy(), matrix(own, SENSORS).T
+    binned["bins"] = np.transpose([*map(np.searchsorted, cuts, matrix(own, FEATURES))])
+    return pa.table(
+        {
+            **{name: rows[name][:1] for name in ("model", "row_count", "block")},
+            "cuts": [cuts.tobytes()],
+            "least_draw": [deciding["draw"].to_numpy().min()],
+            "rows": [binned.tobytes()],
+        }
     )
-    parts = derive(crowns.trees, leaf=str(_CROWN)).unionByName(branches)
-    return Forest(materialize(parts.groupBy("tree_id").applyInArrow(_join_branches, schemas.TREES)))
 
 
-def _over_shards(crowns: Forest, samples: DataFrame, task: Callable, columns: str) -> DataFrame:
-    """What ``task`` finds per tree and leaf, from one pass over the samples for each shard."""
-    schema = f"tree_id bigint, leaf int, {columns}"
-    passes = (samples.mapInArrow(partial(task, shard), schema) for shard in crowns.shards)
-    return reduce(DataFrame.unionByName, passes)
+def _each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The blocks one by one, with the fields of their rows as arrays."""
+    for batch in batches:
+        for place in range(len(batch)):
+            (block,) = batch.slice(place, 1).to_pylist()
+            rows = np.frombuffer(block.pop("rows"), _ROW)
+            yield block | {name: np.ascontiguousarray(rows[name].T) for name in _ROW.names}
 
 
-def _count_samples(
-    depth: int, shard: Broadcast, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in large_batches(batches):
-        x = matrix(batch, FEATURES)
-        for tree_id, tree in open_shard(shard).items():
-            leaves = nodes_at_depth(tree, depth)
-            reached = np.bincount(find_leaves(tree, x), minlength=len(tree.feature))[leaves]
-            tree_ids = np.full(len(leaves), tree_id)
-            yield pa.record_batch({"tree_id": tree_ids, "leaf": leaves, "reached": reached})
+def _drawn(block: dict, tree_id: int, size: ForestSize, place: int = 0) -> Samples:
+    """The block's part of a tree's sample. One row is in every sample, so that none is empty."""
+    draws = block["draw"]
+    weights = np.maximum(bootstrap_weights(draws, tree_id), draws == block["least_draw"])
+    labels = block["labels"][tree_id // size.num_trees]
+    every_row = Samples(np.full(len(draws), place), block["bins"], weights, labels)
+    return every_row.take(np.flatnonzero(weights))
 
 
-def _route_samples(
-    depth: int, seed: int, shard: Broadcast, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Draw each tree's bootstrap sample, and pack it into one block per open leaf.
+def _tree_rows(model: str, nodes: np.ndarray, cuts: bytes, size: ForestSize) -> dict:
+    nodes = nodes[np.argsort(nodes["tree_id"])]
+    tree_ids, firsts = np.unique(nodes["tree_id"], return_index=True)
+    bounds = np.frombuffer(cuts).reshape(len(FEATURES), -1)
+    trees = [
+        as_tree(own, bounds, tree_id // size.num_trees)
+        for tree_id, own in zip(tree_ids.tolist(), np.split(nodes, firsts[1:]))
+    ]
+    stored = trees_to_arrow(trees, FEATURES)
+    return {"model": [model] * len(trees), "tree_id": tree_ids, "nodes": stored}
+
 
-    A block holds features, label and weight in single precision, which halves the shuffle.
+def _grow_shares(size: ForestSize, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in _each_block(batches):
+        tree_ids = np.arange(block["share"], size.tree_count, block["shares"])
+        drawn = (_drawn(block, tree_id, size, place) for place, tree_id in enumerate(tree_ids))
+        samples = Samples(*(np.concatenate(field, axis=-1) for field in zip(*drawn)))
+        nodes = grow(leaves(tree_ids, 1), samples, size.grid, size.max_depth)
+        yield pa.record_batch(_tree_rows(block["model"], nodes, block["cuts"], size))
+
+
+def _grow_by_levels(blocks: DataFrame, size: ForestSize, task_rows: int) -> DataFrame:
+    """The trees of models with several blocks, in one pass over the blocks per level.
+
+    The ``crown`` holds the nodes that were split from histograms, and the children of those. It
+    has a few nodes per tree and block, and travels with each block.
     """
-    for batch in large_batches(batches):
-        x, labels = matrix(batch, FEATURES), matrix(batch, SENSORS)
-        first_id, copies = batch["id"][0].as_py(), batch["copies"].to_numpy()
-        samples = np.zeros((len(batch), len(FEATURES) + 2), np.float32)
-        samples[:, :-2] = x.T
-        for tree_id, tree in open_shard(shard).items():
-            (target,) = tree.targets
-            weight = np.random.default_rng([seed, tree_id, abs(first_id)]).poisson(copies)
-            samples[:, -2], samples[:, -1] = labels[target], weight
-            leaves = find_leaves(tree, x)
-            drawn = np.flatnonzero((weight > 0) & np.isin(leaves, nodes_at_depth(tree, depth)))
-            drawn = drawn[np.argsort(leaves[drawn], kind="stable")]
-            reached, starts = np.unique(leaves[drawn], return_index=True)
-            if len(reached):
+    numbers = summarize(blocks, ["model"], blocks="collect_list(block)")
+    crowned, grown = derive(spread(blocks, _BLOCK), crown="array(X'')"), None
+    for depth in range(size.max_depth):
+        parts = crowned.mapInArrow(partial(_survey_level, size, depth, task_rows), _PARTS)
+        settle = partial(_settle_node, size, size.max_depth - depth)
+        node = ["model", "tree_id", "number"]
+        by_node = spread(parts, node).groupBy(*node)
+        level = materialize(by_node.applyInArrow(lambda own: settle(own), _BRANCHES))
+        grown = level if grown is None else grown.union(level)
+        if level.where("is_open").isEmpty():
+            break
+        tops = summarize(grown.where("is_open"), ["model"], crown="collect_list(nodes || children)")
+        copies = derive(tops.join(numbers, "model"), block="explode(blocks)").drop("blocks")
+        crowned = spread(blocks, _BLOCK).join(copies.hint("merge"), _BLOCK)
+
+    def assemble(branches: pa.Table) -> pa.Table:
+        nodes = _distinct_nodes(branches["nodes"].to_pylist())
+        model, cuts = (branches[name][0].as_py() for name in ("model", "cuts"))
+        return pa.table(_tree_rows(model, nodes, cuts, size))
+
+    branches = grown.selectExpr("model", "tree_id", "nodes || children AS nodes")
+    cuts = summarize(blocks, ["model"], cuts="first(cuts)")
+    per_tree = derive(cuts, tree_id=f"explode(sequence(0L, {size.tree_count - 1}L))")
+    tree = ["model", "tree_id"]
+    return branches.join(per_tree, tree).groupBy(*tree).applyInArrow(assemble, _TREES)
+
+
+def _distinct_nodes(packed: list[bytes]) -> np.ndarray:
+    """Nodes by tree and number. One that is listed as a new leaf and as split counts as split."""
+    nodes = np.frombuffer(b"".join(packed), NODE)
+    nodes = nodes[np.lexsort((-nodes["feature"], nodes["number"], nodes["tree_id"]))]
+    return nodes[np.diff(nodes["tree_id"] << 32 | nodes["number"], prepend=-1) > 0]
+
+
+def _survey_level(
+    size: ForestSize, depth: int, task_rows: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """What each block holds of each node at ``depth``: a histogram, or of a small node the rows."""
+    for block in _each_block(batches):
+        crown = _distinct_nodes(block["crown"]) if depth else leaves(np.arange(size.tree_count), 1)
+        tree_ids, firsts = np.unique(crown["tree_id"], return_index=True)
+        for tree_id, own in zip(tree_ids.tolist(), np.split(crown, firsts[1:])):
+            samples = _drawn(block, tree_id, size)
+            *above, level = np.split(own, np.searchsorted(own["number"], 2 << np.arange(depth)))
+            for nodes in above:
+                samples = step_down(nodes, samples)
+            order = np.argsort(samples.place)
+            places, starts = np.unique(samples.place[order], return_index=True)
+            is_counted = (level["weight"][places] > task_rows) | (depth == 0)
+            alone = samples._replace(place=np.zeros_like(order))
+            parts = [
+                histogram(part, size.grid).tobytes() if counted else _packed(part)
+                for counted, part in zip(is_counted, map(alone.take, np.split(order, starts[1:])))
+            ]
+            if parts:
                 yield pa.record_batch(
                     {
-                        "tree_id": np.full(len(reached), tree_id),
-                        "leaf": reached.astype(np.int32),
-                        "target": np.full(len(reached), target, np.int32),
-                        "first_id": np.full(len(reached), first_id),
-                        "samples": [b.tobytes() for b in np.split(samples[drawn], starts[1:])],
+                        "model": [block["model"]] * len(parts),
+                        **{name: level[name][places] for name in ("tree_id", "number")},
+                        "is_counted": is_counted,
+                        "part": parts,
                     }
                 )
 
 
-def _grow_branch(depth: int, blocks: pa.Table) -> pa.Table:
-    packed = b"".join(blocks.sort_by("first_id")["samples"].to_pylist())
-    samples = np.frombuffer(packed, np.float32).reshape(-1, len(FEATURES) + 2)
-    columns = np.ascontiguousarray(samples.T, np.float64)
-    owner, targets = np.zeros(len(samples), int), [blocks["target"][0].as_py()]
-    branch = grow_trees(columns[:-2], columns[-2], columns[-1], owner, targets, depth)
-    key = blocks.select(["leaf", "tree_id"]).slice(0, 1)
-    return key.append_column("nodes", trees_to_arrow(branch, FEATURES))
-
-
-def _join_branches(parts: pa.Table) -> pa.Table:
-    branches = dict(zip(parts["leaf"].to_pylist(), trees_from_arrow(parts["nodes"], FEATURES)))
-    tree = graft(branches.pop(_CROWN), branches)
-    return pa.table({"tree_id": parts["tree_id"][:1], "nodes": trees_to_arrow([tree], FEATURES)})
+def _packed(samples: Samples) -> bytes:
+    packed = np.empty(len(samples.place), _SAMPLE)
+    packed["bins"], packed["weight"], packed["label"] = samples.bins.T, *samples[2:]
+    return packed.tobytes()
+
+
+def _settle_node(size: ForestSize, levels: int, parts: pa.Table) -> pa.Table:
+    """Split a node by its histograms, or grow all ``levels`` below it from its rows."""
+    nodes = leaves(parts["tree_id"][:1].to_numpy(), parts["number"][0].as_py())
+    children, packed = nodes[:0], parts["part"].to_pylist()
+    if parts["is_counted"][0].as_py():
+        counted = np.hstack([np.frombuffer(part, np.int64).reshape(3, -1) for part in packed])
+        children = split(nodes, add_up(*counted), size.grid)
+    else:
+        rows = np.frombuffer(b"".join(packed), _SAMPLE)
+        fields = (rows["bins"].T.copy(), rows["weight"], rows["label"])
+        nodes = grow(nodes, Samples(np.zeros(len(rows), int), *fields), size.grid, levels)
+    return pa.table(
+        {
+            **{name: parts[name][:1] for name in ("model", "tree_id")},
+            "is_open": [len(children) > 0],
+            "nodes": [nodes.tobytes()],
+            "children": [children.tobytes()],
+        }
+    )

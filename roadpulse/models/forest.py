@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import accumulate, groupby
+from itertools import accumulate, chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,6 @@ from roadpulse.models.trees import (
 from roadpulse.operators.features import FEATURES, READING_KEY
 from roadpulse.operators.frames import derive, per_sensor
 from roadpulse.schemas import SENSORS
-from roadpulse.sources.workspace import materialize
 
 # About 200 MB of tree arrays: the most that is collected or broadcast at a time.
 SHARD_NODES = 3_000_000
@@ -38,8 +37,8 @@ class Forest:
     """A tree table. A sensor's prediction is the mean over the trees that predict it.
 
     The trees are broadcast, so readings are scored where they are, without a shuffle. A forest
-    above ``shard_nodes`` is applied one shard after the other, with the sums so far stored in
-    between. ``max_depth`` treats the nodes at that depth as leaves.
+    above ``shard_nodes`` is broadcast in shards, which a task applies to each batch one after the
+    other. ``max_depth`` treats the nodes at that depth as leaves.
     """
 
     trees: DataFrame
@@ -84,7 +83,7 @@ class Forest:
 
     @property
     def shards(self) -> list[Broadcast]:
-        """The broadcast trees, which a task opens with ``open_shard``."""
+        """The broadcast trees, which a task opens with ``open_shards``."""
         return self._loaded[0]
 
     @property
@@ -105,21 +104,17 @@ class Forest:
                 trees = [pruned(tree, self.max_depth) for tree in trees]
             votes += count_votes(trees)
             by_id = dict(zip(stored["tree_id"].to_pylist(), trees))
-            shards.append(context.broadcast({tree_id: tuple(by_id[tree_id]) for tree_id in ids}))
+            shards.append(context.broadcast([tuple(by_id[tree_id]) for tree_id in ids]))
         if not votes.all():
             raise ValueError("The forest does not predict every sensor")
         return shards, votes.tolist()
 
     def _accumulate(self, rows: DataFrame, keep: Sequence[str], sums: dict[str, str], add):
-        """Let ``add`` increase the ``sums`` columns, from their start values, shard by shard."""
+        """Let ``add`` increase the ``sums`` columns, from their start values, in one pass."""
         needed = dict.fromkeys([*keep, *self.features])
         rows = rows.selectExpr(*needed, *(f"{start} AS {name}" for name, start in sums.items()))
-        *earlier, last = self.shards
-        for shard in earlier:
-            task = partial(add, shard, self.features, rows.columns)
-            rows = materialize(rows.mapInArrow(task, rows.schema))
         result = StructType([f for f in rows.schema if f.name in keep or f.name in sums])
-        return rows.mapInArrow(partial(add, last, self.features, result.names), result)
+        return rows.mapInArrow(partial(add, self.shards, self.features, result.names), result)
 
 
 def with_residuals(predicted: DataFrame) -> DataFrame:
@@ -127,30 +122,44 @@ def with_residuals(predicted: DataFrame) -> DataFrame:
     return derive(predicted, **{f"{s}_residual": f"abs({s} - {s}_pred)" for s in SENSORS})
 
 
-def open_shard(shard: Broadcast) -> dict[int, Tree]:
-    """A shard's trees by id."""
-    return {tree_id: Tree(*fields) for tree_id, fields in shard.value.items()}
+def open_shards(shards: Sequence[Broadcast]) -> Iterator[list[Tree]]:
+    """Each shard's trees in turn.
+
+    A lone shard stays in the worker's memory. Several are read from the executor's disk each time,
+    so that only one is held at once.
+    """
+    for shard in shards:
+        trees = shard.value if len(shards) == 1 else shard.load_from_path(shard._path)
+        yield [Tree(*fields) for fields in trees]
 
 
 def _add_leaves(
-    shard: Broadcast, features: Sequence[str], output: list[str], batches: Iterator[pa.RecordBatch]
+    shards: Sequence[Broadcast],
+    features: Sequence[str],
+    output: list[str],
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    trees = list(open_shard(shard).values())
+    names = [f"{sensor}_pred" for sensor in SENSORS]
     for batch in large_batches(batches):
-        names = [f"{sensor}_pred" for sensor in SENSORS]
-        sums = dict(zip(names, matrix(batch, names) + sum_leaves(trees, matrix(batch, features))))
+        x, totals = matrix(batch, features), matrix(batch, names)
+        for trees in open_shards(shards):
+            totals += sum_leaves(trees, x)
+        sums = dict(zip(names, totals))
         yield pa.record_batch({name: sums.get(name, batch[name]) for name in output})
 
 
 def _add_credits(
-    shard: Broadcast, features: Sequence[str], output: list[str], batches: Iterator[pa.RecordBatch]
+    shards: Sequence[Broadcast],
+    features: Sequence[str],
+    output: list[str],
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     names = [f"{sensor}_credits" for sensor in SENSORS]
     for batch in batches:
         x, readings = matrix(batch, features), np.arange(len(batch))[:, None]
         credits = np.stack([batch[name].flatten().to_numpy() for name in names], axis=1)
         credits = credits.reshape(len(batch), len(features) + 1, len(SENSORS))
-        for tree in open_shard(shard).values():
+        for tree in chain.from_iterable(open_shards(shards)):
             credits[:, -1, tree.targets] += tree.values[0]
             path = list(descend(tree, x))
             for node, child in zip(path, path[1:]):

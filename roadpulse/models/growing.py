@@ -1,124 +1,153 @@
-"""Growing regression trees on rows that Spark has already cut down to the size of one task.
+"""The steps of growing regression trees on binned rows, as a task performs them.
 
-This serves the two cases that MLlib handles badly: the many small nodes at the bottom of a deep
-tree, and the many small forests of single vehicles. Splits minimize squared error over every
-feature and every cut (Breiman et al., "Classification and Regression Trees", 1984).
+Splits minimize squared error over every feature and every bin (Breiman et al., "Classification and
+Regression Trees", 1984). Labels and weights are integers, so histograms add up exactly: a node gets
+the same split whether its rows are in one task or in a thousand.
 """
 
-from collections.abc import Mapping, Sequence
+from math import exp, factorial
+from typing import NamedTuple
 
 import numpy as np
 
 from roadpulse.models.trees import LEAF, Tree
 
-# The most rows that a task grows a tree on. It needs about 1.5 kB of memory for each.
-TASK_ROWS = 250_000
+# A root's number is 1, and the children of n are 2n and 2n + 1. Bins up to ``bin`` go to the first.
+# ``total`` is the weighted sum of the labels.
+NODE = np.dtype(
+    [(name, np.int64) for name in ("tree_id", "number", "feature", "bin", "weight", "total")]
+    + [("gain", np.float64)]
+)
 
 _MIN_GAIN = 1e-9
-
-
-def grow_trees(
-    x: np.ndarray,
-    y: np.ndarray,
-    weight: np.ndarray,
-    owner: np.ndarray,
-    targets: Sequence[int],
-    depth: int,
-) -> list[Tree]:
-    """Grow one tree per entry of ``targets``, all of them together and a level at a time.
-
-    Sample ``i`` has features ``x[:, i]``, label ``y[i]`` and a weight of at least 1, and belongs to
-    tree ``owner[i]``. Every tree must have a sample.
-    """
-    order = np.argsort(x, axis=1)
-    active, node, owners = np.arange(len(y)), owner, np.arange(len(targets))
-    levels = []
-    for level in range(depth + 1):
-        mass = np.bincount(node, weight[active])
-        mean = np.bincount(node, (weight * y)[active]) / mass
-        feature, cut, gain = np.full(len(mass), LEAF), np.zeros(len(mass)), np.zeros(len(mass))
-        if level < depth:
-            order = _regrouped(order, active, node, len(y))
-            # Weight and weighted error as one complex number, so that one pass adds up both.
-            moments = np.zeros(len(y), complex)
-            moments[active] = weight[active] * (1 + 1j * (y[active] - mean[node]))
-            feature, cut, gain = _best_splits(x, order, np.bincount(node), moments, mass)
-        levels.append((owners, feature, cut, mean, gain))
-        splits = feature != LEAF
-        if not splits.any():
-            break
-        active, parent = active[splits[node]], node[splits[node]]
-        node = 2 * (np.cumsum(splits) - 1)[parent] + (x[feature[parent], active] > cut[parent])
-        owners = np.repeat(owners[splits], 2)
-
-    owners, *fields = map(np.concatenate, zip(*levels))
-    by_tree = np.split(np.argsort(owners, kind="stable"), np.cumsum(np.bincount(owners)))
-    return [
-        _breadth_first_tree(*(field[nodes] for field in fields), target)
-        for nodes, target in zip(by_tree, targets)
-    ]
-
-
-def graft(crown: Tree, branches: Mapping[int, Tree]) -> Tree:
-    """Replace leaves of ``crown`` by the trees grown from them."""
-    size = len(crown.feature)
-    total = size + sum(len(branch.feature) - 1 for branch in branches.values())
-    *fields, targets = crown
-    whole = [np.resize(field, (total, *field.shape[1:])) for field in fields]
-    for leaf, branch in sorted(branches.items()):
-        places = np.r_[leaf, size : size + len(branch.feature) - 1]
-        for field, part in zip(whole, branch._replace(children=places[branch.children])):
-            field[places] = part
-        size += len(places) - 1
-    return Tree(*whole, targets)
-
-
-def _regrouped(order: np.ndarray, active: np.ndarray, node: np.ndarray, count: int) -> np.ndarray:
-    """Per feature, the active samples node by node, keeping their order within each node."""
-    finished = node.max() + 1
-    group = np.full(count, finished, np.min_scalar_type(finished))
-    group[active] = node
-    moves = np.argsort(group.take(order), axis=1, kind="stable")[:, : len(active)]
-    return _take_by_row(order, moves)
-
-
-def _best_splits(
-    x: np.ndarray, order: np.ndarray, sizes: np.ndarray, moments: np.ndarray, mass: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each node's best feature, cut and gain. Its samples are ``sizes`` columns of ``order``."""
-    # Errors add up to zero within a node, so one running sum serves all the nodes.
-    running = moments.take(order)
-    np.cumsum(running, axis=1, out=running)
-    ends = np.cumsum(mass)
-    balance = running.real - np.repeat(ends - mass, sizes)
-    balance *= np.repeat(ends, sizes) - running.real
-    score = np.square(running.imag)
-    score /= np.maximum(balance, 1, out=balance)
-
-    # A cut must lie between two different values of the same node.
-    ascending, lasts = _take_by_row(x, order), np.cumsum(sizes) - 1
-    score[:, :-1] *= ascending[:, :-1] < ascending[:, 1:]
-    score[:, lasts] = 0
-
-    best, starts = score.max(axis=0), lasts + 1 - sizes
-    peak = np.maximum.reduceat(best, starts)
-    winners = np.flatnonzero(best == np.repeat(peak, sizes))
-    place = winners[np.searchsorted(winners, starts)]
-    feature, gain = score[:, place].argmax(axis=0), peak * mass
-    below, above = ascending[feature, place], ascending[feature, np.minimum(place + 1, lasts)]
-    middle = np.nan_to_num(below) / 2 + above / 2
-    return np.where(gain > _MIN_GAIN, feature, LEAF), np.where(middle < above, middle, below), gain
-
-
-def _take_by_row(values: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    """``take_along_axis`` on the second axis, as one flat lookup, which is faster."""
-    return values.take(columns + np.arange(0, values.size, values.shape[1])[:, None])
-
-
-def _breadth_first_tree(
-    feature: np.ndarray, cut: np.ndarray, mean: np.ndarray, gain: np.ndarray, target: int
-) -> Tree:
-    inner = feature != LEAF
+_POISSON_STEPS = np.cumsum([exp(-1) / factorial(count) for count in range(15)])
+
+
+class Grid(NamedTuple):
+    """The size of one node's histogram."""
+
+    features: int
+    bins: int
+
+
+class Samples(NamedTuple):
+    """Drawn rows: each one's ``place`` in an array of nodes, and a column of ``bins``."""
+
+    place: np.ndarray
+    bins: np.ndarray
+    weight: np.ndarray
+    label: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> "Samples":
+        return Samples(*(field.take(chosen, axis=-1) for field in self))
+
+
+def quantile_cuts(values: np.ndarray, max_bins: int) -> np.ndarray:
+    """Cuts between distinct values that make bins of similar size, padded with infinity."""
+    ascending = np.sort(np.nan_to_num(values))
+    distinct = np.unique(ascending)
+    lasts = np.arange(len(distinct) - 1)
+    if len(distinct) > max_bins:
+        quantiles = ascending[np.arange(1, max_bins) * len(ascending) // max_bins]
+        lasts = np.unique(np.searchsorted(distinct, quantiles).clip(max=len(distinct) - 2))
+    cuts = distinct[lasts] / 2 + distinct[lasts + 1] / 2
+    return np.pad(cuts, (0, max_bins - 1 - len(cuts)), constant_values=np.inf)
+
+
+def bootstrap_weights(draws: np.ndarray, tree_id: int) -> np.ndarray:
+    """How often a tree takes each row: a Poisson count that depends on the row's draw alone."""
+    mixed = draws.view(np.uint64) + np.uint64(tree_id)
+    for multiplier in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
+        mixed = (mixed ^ mixed >> np.uint64(31)) * np.uint64(multiplier)
+    return np.searchsorted(_POISSON_STEPS, mixed / 2.0**64)
+
+
+def leaves(tree_ids: np.ndarray, numbers: np.ndarray | int) -> np.ndarray:
+    nodes = np.zeros(len(tree_ids), NODE)
+    nodes["tree_id"], nodes["number"], nodes["feature"] = tree_ids, numbers, LEAF
+    return nodes
+
+
+def histogram(samples: Samples, grid: Grid) -> np.ndarray:
+    """The cells that samples fall in, by place, feature and bin, with their weights and totals."""
+    cells = samples.bins + np.arange(grid.features)[:, None] * grid.bins
+    cells += samples.place * (grid.features * grid.bins)
+    weight = samples.weight.astype(np.int64)
+    return add_up(cells, weight, weight * samples.label)
+
+
+def add_up(cells: np.ndarray, weights: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """Three rows: the distinct cells, ascending, and the sums of their weights and totals."""
+    cells, names = np.atleast_2d(cells), None
+    if cells.max() > 16 * cells.size:
+        names, cells = np.unique(cells, return_inverse=True)
+    sums = np.zeros((2, cells.max() + 1), np.int64)
+    for row in cells:
+        np.add.at(sums[0], row, weights)
+        np.add.at(sums[1], row, totals)
+    used = np.flatnonzero(sums[0] > 0)
+    return np.vstack([used if names is None else names, sums.take(used, axis=1)])
+
+
+def split(nodes: np.ndarray, counted: np.ndarray, grid: Grid) -> np.ndarray:
+    """Fill in each node's sums and best split from their histogram, and return the children."""
+    cells, weights, totals = counted
+    column = cells // grid.bins
+    firsts = np.flatnonzero(np.diff(column, prepend=-1))
+    sizes = np.diff(firsts, append=len(cells))
+    low, high = [], []
+    for name, values in (("weight", weights), ("total", totals)):
+        running = np.cumsum(values)
+        low.append(running - np.repeat(running[firsts] - values[firsts], sizes))
+        whole = low[-1][firsts + sizes - 1]
+        high.append(np.repeat(whole, sizes) - low[-1])
+        nodes[name] = whole[:: grid.features]
+
+    step = low[1] / low[0] - high[1] / np.maximum(high[0], 1)
+    gains = step * step * low[0] * high[0] / (low[0] + high[0])
+    starts = firsts[:: grid.features]
+    peaks = np.maximum.reduceat(gains, starts)
+    winners = np.flatnonzero(gains == np.repeat(peaks, np.diff(starts, append=len(cells))))
+    inner = peaks > _MIN_GAIN
+    best = winners[np.searchsorted(winners, starts[inner])]
+    nodes["feature"][inner], nodes["gain"][inner] = column[best] % grid.features, peaks[inner]
+    # Empty bins between the two sides are shared out evenly.
+    nodes["bin"][inner] = (cells[best] + cells[best + 1] - 1) // 2 % grid.bins
+
+    numbers = 2 * nodes["number"][inner, None] + [0, 1]
+    children = leaves(np.repeat(nodes["tree_id"][inner], 2), numbers.ravel())
+    for name, below, above in zip(("weight", "total"), low, high):
+        children[name] = np.column_stack([below[best], above[best]]).ravel()
+    return children
+
+
+def step_down(nodes: np.ndarray, samples: Samples) -> Samples:
+    """The samples of the nodes that were split, placed among those nodes' children."""
+    inner = nodes["feature"] != LEAF
+    if not inner.all():
+        samples = samples.take(np.flatnonzero(inner[samples.place]))
+    place = samples.place
+    goes_high = samples.bins[nodes["feature"][place], np.arange(len(place))] > nodes["bin"][place]
+    return samples._replace(place=2 * (np.cumsum(inner) - 1)[place] + goes_high)
+
+
+def grow(nodes: np.ndarray, samples: Samples, grid: Grid, levels: int) -> np.ndarray:
+    """The nodes and their descendants down ``levels`` levels. Every node must have a sample."""
+    weight = samples.weight.astype(np.int64)
+    _, nodes["weight"], nodes["total"] = add_up(samples.place, weight, weight * samples.label)
+    grown = [nodes]
+    while len(grown) <= levels and len(grown[-1]):
+        grown.append(split(grown[-1], histogram(samples, grid), grid))
+        samples = step_down(grown[-2], samples)
+    return np.concatenate(grown)
+
+
+def as_tree(nodes: np.ndarray, cuts: np.ndarray, target: int) -> Tree:
+    """All nodes of one tree, with bins turned back into the ``cuts`` of each feature."""
+    nodes = nodes[np.argsort(nodes["number"])]
+    inner = nodes["feature"] != LEAF
     high = 2 * np.cumsum(inner)
-    children = np.where(inner, [high - 1, high], np.arange(len(feature))).T
-    return Tree(feature, cut, np.ascontiguousarray(children), mean[:, None], gain, [target])
+    children = np.where(inner, [high - 1, high], np.arange(len(nodes))).T
+    means = nodes["total"] / nodes["weight"]
+    cut = cuts[nodes["feature"], nodes["bin"]]
+    return Tree(nodes["feature"], cut, children.copy(), means[:, None], nodes["gain"], [target])

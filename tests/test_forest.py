@@ -7,9 +7,8 @@ import pyarrow as pa
 import pytest
 
 from roadpulse import schemas
-from roadpulse.models import trees
+from roadpulse.models import growing, trees
 from roadpulse.models.forest import Forest
-from roadpulse.models.growing import graft, grow_trees
 from roadpulse.operators.features import FEATURES, scoring_features
 from roadpulse.schemas import SENSORS
 from roadpulse.sources.fleet import read_table
@@ -47,6 +46,19 @@ def fitted_values(tree, x):
     return tree.values[trees.find_leaves(tree, np.ascontiguousarray(x)), 0]
 
 
+def binned(x, y, weight, owner):
+    """The samples with a bin for each distinct value, the cuts between those, and their grid."""
+    cuts = np.array([growing.quantile_cuts(values, 256) for values in x])
+    bins = np.array([*map(np.searchsorted, cuts, x)], np.uint8)
+    return growing.Samples(owner, bins, weight, y), cuts, growing.Grid(len(x), 256)
+
+
+def grow_trees(x, y, weight, owner, targets, depth):
+    samples, cuts, grid = binned(x, y, weight, owner)
+    nodes = growing.grow(growing.leaves(np.arange(len(targets)), 1), samples, grid, depth)
+    return [growing.as_tree(nodes[nodes["tree_id"] == n], cuts, t) for n, t in enumerate(targets)]
+
+
 @pytest.fixture(scope="module")
 def inputs(spark, awkward_fleet):
     return scoring_features(read_table(spark, awkward_fleet, "vehicle_telemetry"))
@@ -57,7 +69,8 @@ def samples():
     chance = np.random.default_rng(0)
     x = np.vstack([chance.integers(0, 9, (2, 240)), chance.normal(size=240), np.ones(240)])
     x[2, :3] = [np.inf, -np.inf, np.inf]
-    return x, x[0] * x[1] + chance.normal(size=240), chance.integers(1, 4, 240).astype(float)
+    labels = 1000 * (x[0] * x[1] + chance.normal(size=240))
+    return x, labels.astype(int), chance.integers(1, 4, 240)
 
 
 @pytest.mark.parametrize("options", [{}, {"shard_nodes": 50}, {"max_depth": 2}])
@@ -70,6 +83,8 @@ def test_predictions_are_means_over_the_leaves_reached(spark, inputs, options):
     found = forest.predict(inputs).select("id", *(f"{sensor}_pred" for sensor in SENSORS))
     assert_same_rows(found.collect(), expected)
     assert (len(forest.shards) > 1) == ("shard_nodes" in options)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1 and "LogicalRDD" not in plan
 
 
 def test_large_batches_reach_the_same_leaves(inputs):
@@ -112,20 +127,27 @@ def test_trees_grown_together_equal_greedy_trees_grown_alone(samples, depth):
 
 def test_a_constant_label_is_not_split(samples):
     x, _, weight = samples
-    (tree,) = grow_trees(x, np.full(240, 7.0), weight, np.zeros(240, int), [0], 5)
+    (tree,) = grow_trees(x, np.full(240, 7), weight, np.zeros(240, int), [0], 5)
     assert tree.values.tolist() == [[7.0]]
 
 
-def test_a_crown_with_grafted_branches_equals_the_whole_tree(samples):
-    x, y, weight = samples
+def test_the_histograms_of_parts_add_up_to_that_of_the_whole(samples):
+    whole, _, grid = binned(*samples, owner=np.arange(240) % 3)
+    parts = [growing.histogram(whole.take(n), grid) for n in np.split(np.arange(240), [5, 99])]
+    assert np.array_equal(growing.add_up(*np.hstack(parts)), growing.histogram(whole, grid))
 
-    def grow(own, depth):
-        return grow_trees(x[:, own], y[own], weight[own], np.zeros(own.sum(), int), [2], depth)[0]
 
-    crown = grow(np.full(240, True), 2)
-    leaves = trees.find_leaves(crown, x)
-    whole = graft(crown, {leaf: grow(leaves == leaf, 3) for leaf in set(leaves)})
-    stored = pa.chunked_array([trees.trees_to_arrow([whole], FEATURES)])
+def test_a_stored_tree_equals_the_grown_one(samples):
+    x, y, weight = samples
+    grown = grow_trees(x, y, weight, np.zeros(240, int), [2], 5)
+    stored = pa.chunked_array([trees.trees_to_arrow(grown, FEATURES)])
     (reloaded,) = trees.trees_from_arrow(stored, FEATURES)
     assert reloaded.targets == [2]
     assert fitted_values(reloaded, x) == pytest.approx(greedy_fit(x, y, weight, 5))
+
+
+def test_bootstrap_weights_are_poisson_and_differ_between_trees():
+    draws = np.random.default_rng(0).integers(-(2**63), 2**63, 100_000)
+    one, other = (growing.bootstrap_weights(draws, tree_id) for tree_id in (0, 1))
+    assert (one.mean(), one.var()) == pytest.approx((1, 1), abs=0.02)
+    assert abs(np.corrcoef(one, other)[0, 1]) < 0.02

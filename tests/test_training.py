@@ -2,19 +2,19 @@
 
 import random
 from dataclasses import replace
-from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
 from roadpulse import schemas
-from roadpulse.models import detector, fitting
+from roadpulse.models import detector
 from roadpulse.models.bundle import load_bundle, save_bundle
-from roadpulse.models.device_models import DeviceModels, train_device_models
+from roadpulse.models.device_models import DeviceModels, predict_by_device, train_device_models
 from roadpulse.models.experiments import feature_importance
 from roadpulse.models.fitting import SMALL_FOREST, ForestSize, NothingToTrainOn, fit_forest
 from roadpulse.operators.features import FEATURES, training_features
 from roadpulse.plans import chains
+from roadpulse.plans.scoring import score_by_device
 from roadpulse.plans.training import retrain_and_promote
 from roadpulse.queries import training
 from roadpulse.queries.cleaning_sql import KEPT
@@ -23,7 +23,7 @@ from roadpulse.schemas import SENSORS
 from roadpulse.sources.fleet import read_table
 from roadpulse.sources.folders import Folder
 from roadpulse.sources.workspace import materialize
-from tests.compare import connect
+from tests.compare import assert_same_rows, connect
 from tests.rows import MONDAY, frame, reading, stopping_at, store, values
 
 TINY = ForestSize(num_trees=3, max_depth=4)
@@ -120,13 +120,10 @@ def test_deep_trees_fit_better_than_their_own_tops(spark, task_rows):
     assert error(None) == error(14) < 0.75 * error(5) < 0.75 * error(2)
 
 
-def test_a_flood_of_copies_needs_no_deeper_crowns(spark, monkeypatch):
+def test_a_flood_of_copies_larger_than_a_task_ends_in_a_leaf(spark):
     copies = [reading(n, date_time=MONDAY) for n in range(1000, 1300)]
     train = materialize(training_features(frame(spark, drive("a", 102) + copies, schemas.READINGS)))
-    crowns = Mock(wraps=fitting._fit_crowns)
-    monkeypatch.setattr(fitting, "_fit_crowns", crowns)
     forest = fit_forest(train, train.count(), ForestSize(2, 15), task_rows=200)
-    assert crowns.call_count == 1
     assert max(values(forest.predict(train.where("id >= 1000")), "rpm_residual")) == 0
 
 
@@ -249,3 +246,51 @@ def test_each_device_is_scored_by_its_own_model_whatever_its_size(slicing_spark,
     errors = dict(scored.groupBy("device_id").avg("residual").collect())
     assert errors.keys() == {"big", "small"} and max(errors.values()) < 5
     assert report.count() == 8 and max(values(report, "mae")) < 10
+
+
+def test_a_forest_is_the_same_whatever_the_size_of_a_task(spark):
+    train = materialize(training_features(frame(spark, drive("a", 402), schemas.READINGS)))
+    in_one_task = fit_forest(train, 400, ForestSize(2, 8))
+    for task_rows, depth in ((90, 8), (20, 2)):
+        spread_out = fit_forest(train.repartition(5), 400, ForestSize(2, depth), task_rows)
+        expected = replace(in_one_task, max_depth=depth).predict(train)
+        assert sorted(spread_out.predict(train).collect()) == sorted(expected.collect())
+
+
+def test_a_device_model_depends_on_its_own_rows_alone(spark):
+    def trained(rows, **options):
+        models, report = train_device_models(frame(spark, rows, schemas.READINGS), TINY, **options)
+        return [table.where("device_id = 'a'").collect() for table in (models.trees, report)]
+
+    own = drive("a", 250)
+    trees, report = trained(own)
+    trees_in_fleet, report_in_fleet = trained(own + drive("b", 300, 1000, 70), task_rows=120)
+    assert sorted(trees) == sorted(trees_in_fleet)
+    assert_same_rows(report, report_in_fleet)
+
+
+def test_each_vehicle_is_judged_by_its_own_trees_and_thresholds(spark, tmp_path):
+    leaf = {"speed": 60.0, "coolant_temp": 90.0, "engine_load": 40.0}
+    rpms = [("van", 0, 1800.0), ("van", 1, 2000.0), ("bus", 0, 1000.0)]
+    trees = [{"device_id": d, "tree_id": n, "nodes": [leaf | {"rpm": r}]} for d, n, r in rpms]
+    limits = [
+        {"device_id": device, "sensor": sensor, "threshold": threshold}
+        for device, threshold in (("van", 99.0), ("bus", 1000.0))
+        for sensor in SENSORS
+    ]
+    trees = frame(spark, trees, f"device_id string, {schemas.TREES}")
+    limits = frame(spark, limits, f"device_id string, {schemas.THRESHOLDS}")
+    DeviceModels(trees, limits).save(f"{tmp_path}/models")
+    rows = [reading(n, device_id=("van", "bus", "new")[n % 3]) for n in range(12)]
+    readings = store(tmp_path / "readings", rows, schemas.READINGS)
+
+    scored = score_by_device(spark, readings, f"{tmp_path}/models")
+    shown = ("id", "device_id", "predicted", "residual", "threshold", "flagged")
+    assert values(scored.where("sensor = 'rpm'"), *shown) == [
+        (9, "van", 1900, 100, 99, True),
+        (10, "bus", 1000, 1000, 1000, False),
+    ]
+    assert values(scored.where("sensor <> 'rpm'"), "residual", "flagged") == [(0, False)] * 6
+    features = training_features(frame(spark, rows, schemas.READINGS))
+    in_tiles = predict_by_device(trees, features, ["id"], task_rows=1, shard_nodes=1)
+    assert values(in_tiles, "id", "rpm_pred") == [(6, 1900), (7, 1000), (9, 1900), (10, 1000)]
