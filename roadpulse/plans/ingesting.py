@@ -28,14 +28,31 @@ def ingest_messages(spark: SparkSession, messages: str, readings: str, quarantin
     is_valid tells whether it is complete and within the default limits. A ledger of finished
     messages keeps readings that cleaning has removed since from coming back.
     """
-    ledger = Table(spark, f"{readings}/_ledger/messages", "message_id bigint")
-    new = ledger.without_stored(_distinct_messages(spark, messages), ["message_id"])
+    append_messages(new_messages(spark, messages, readings), readings, quarantine)
+
+
+def message_ledger(spark: SparkSession, readings: str) -> Table:
+    """The messages that a readings table has taken in, and the ids that their records got."""
+    return Table(spark, f"{readings}/_ledger/messages", schemas.MESSAGE_LEDGER)
+
+
+def new_messages(spark: SparkSession, messages: str, readings: str) -> DataFrame:
+    """The distinct messages that the readings table has not taken in yet."""
+    ledger = message_ledger(spark, readings)
+    return ledger.without_stored(_distinct_messages(spark, messages), ["message_id"])
+
+
+def append_messages(new: DataFrame, readings: str, quarantine: str) -> None:
+    """Ingest some of the :func:`new_messages`, and enter them in the ledger."""
+    spark = new.sparkSession
     unpacked = _unpack(new, quarantine)
     stored = Table(spark, readings, schemas.INGESTED_READINGS)
     # Numbering reads its input twice, so the costly decoding comes after it.
     uploads = uploaded_readings(_numbered_for(stored, unpacked))
     stored.append(derive(uploads, is_valid=passes_rules(DEFAULT_LIMITS)))
-    ledger.append(unpacked.select("message_id").distinct())
+    given = stored.read().select(*UPLOAD, "id")
+    entries = new.select("message_id").distinct().join(given, "message_id", "left")
+    message_ledger(spark, readings).append(entries)
 
 
 def merge_messages(
@@ -60,7 +77,7 @@ def merge_messages(
     audited = Table(spark, audit, schemas.INGESTED_AUDIT)
     audited.append(_numbered_for(audited, rejected_rows(invalid)))
     inserted = derive(outcomes.where(IS_KEPT), is_valid="true")
-    stored.append(with_rising_ids(inserted, "id", UPLOAD, stored.highest("id")))
+    stored.append(with_rising_ids(inserted, "id", UPLOAD, stored.last_id()))
     return outcomes
 
 
@@ -115,4 +132,4 @@ def _unpack(messages: DataFrame, quarantine: str) -> DataFrame:
 def _numbered_for(table: Table, records: DataFrame) -> DataFrame:
     """The uploaded records that the table lacks, with ids that it has not used."""
     new = table.without_stored(records, UPLOAD)
-    return with_rising_ids(new, "id", UPLOAD, table.highest("id"))
+    return with_rising_ids(new, "id", UPLOAD, table.last_id())

@@ -39,6 +39,8 @@ UNREADABLE_UPLOADS = f"{_UPLOAD}, device_id string, reason string, raw_text stri
 
 READINGS = f"id bigint, {_VALUES}, is_valid boolean"
 INGESTED_READINGS = f"{READINGS}, {_UPLOAD}"
+# The id that each uploaded record was given. A message without readings has one row, with nulls.
+MESSAGE_LEDGER = f"{_UPLOAD}, id bigint"
 LOGGED_READINGS = f"boot_id bigint, tick_ms bigint, {_FIELDS}"
 
 AUDIT = f"id bigint, original_id bigint, {_VALUES}, {_REMOVAL}"
@@ -54,6 +56,11 @@ ALERTS = (
     "anomaly_score double"
 )
 TIMED_ALERTS = f"{ALERTS}, date_time timestamp_ntz"
+CYCLE_ALERTS = f"{ALERTS}, cycle_week date"
+STATUS_REPORT = (
+    "line_no bigint, device_id string, state string, telemetry_id bigint, anomaly_score double, "
+    "status string, alert_devices bigint, normal_devices bigint, unscored_devices bigint"
+)
 
 # A sensor's field is null throughout a tree that does not predict it. ``gain``, the squared
 # error that a split removed during fitting, is optional.

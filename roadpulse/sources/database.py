@@ -11,7 +11,7 @@ from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from roadpulse.functions.sql import all_of, listed
 
@@ -24,6 +24,7 @@ _COLUMN_TYPES = {
     "int": "INTEGER",
     "double": "DOUBLE PRECISION",
     "boolean": "BOOLEAN",
+    "string": "TEXT",
     "timestamp_ntz": "TIMESTAMP",
 }
 
@@ -107,14 +108,25 @@ class Database:
             **self.credentials,
         ).save()
 
-    def create(self, table: str, schema: str, generate_ids: bool = False) -> None:
-        """Create a table unless it exists. A column called ``id`` is its primary key."""
+    def create(
+        self, table: str, schema: str, generate_ids: bool = False, compared: Sequence[str] = ()
+    ) -> None:
+        """Create a table unless it exists. A column called ``id`` is its primary key.
+
+        Derby cannot compare its longest kind of text, so ``compared`` columns get another.
+        """
         if self._has(table):
             return
-        types = {**_COLUMN_TYPES, "string": "CLOB" if self.url.startswith("jdbc:derby") else "TEXT"}
+
+        def type_of(column: StructField) -> str:
+            kind = column.dataType.simpleString()
+            if kind == "string" and self.url.startswith("jdbc:derby"):
+                return "VARCHAR(32672)" if column.name in compared else "CLOB"
+            return _COLUMN_TYPES[kind]
+
         key = f"{' GENERATED BY DEFAULT AS IDENTITY' if generate_ids else ''} PRIMARY KEY"
         columns = ", ".join(
-            f"{c.name} {types[c.dataType.simpleString()]}{key if c.name == 'id' else ''}"
+            f"{c.name} {type_of(c)}{key if c.name == 'id' else ''}"
             for c in StructType.fromDDL(schema)
         )
         self.execute(f"CREATE TABLE {_identifier(table)} ({columns})")
@@ -130,24 +142,19 @@ class Database:
         """
         table, work = _identifier(table), f"work_{uuid.uuid4().hex}"
         kinds, columns = dict(rows.dtypes), listed(rows.columns)
-
-        def key_of(alias: str) -> list[str]:
-            # Derby cannot compare long text without a cast.
-            text = "CAST({}.{} AS VARCHAR(255))"
-            return [text.format(alias, c) if kinds[c] == "string" else f"{alias}.{c}" for c in key]
-
-        same_key = all_of(f"{old} = {new}" for old, new in zip(key_of("t"), key_of("n")))
+        same_key = all_of(f"t.{column} = n.{column}" for column in key)
+        new_key = listed(f"n.{column}" for column in key)
         statements = [
             f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {work} w JOIN ("
             f" SELECT min(n.id) AS first_id FROM {work} n LEFT JOIN {table} t ON {same_key}"
-            f" WHERE t.{key[0]} IS NULL GROUP BY {listed(key_of('n'))}) f ON w.id = f.first_id"
+            f" WHERE t.{key[0]} IS NULL GROUP BY {new_key}) f ON w.id = f.first_id"
         ]
         if moved_from:
             ids = f"SELECT {listed(key)} FROM {work}"
             statements.append(f"DELETE FROM {_identifier(moved_from)} WHERE id IN ({ids})")
 
         fields = listed(f"{name} {kind}" for name, kind in kinds.items())
-        self.create(work, f"id bigint, {fields}", generate_ids=True)
+        self.create(work, f"id bigint, {fields}", generate_ids=True, compared=key)
         try:
             self.append(rows, work)
             self.execute(*statements)

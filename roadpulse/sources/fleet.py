@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse import schemas
+from roadpulse.sources.locations import read_readings
 from roadpulse.sources.tables import Table
 
 TABLE_SCHEMAS = {
@@ -24,6 +25,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the fleet's tables, with its declared schema."""
+    if TABLE_SCHEMAS[name] == schemas.READINGS:
+        return read_readings(spark, table_path(data_dir, name))
     return Table(spark, table_path(data_dir, name), TABLE_SCHEMAS[name]).read()
 
 

@@ -1,27 +1,70 @@
 """Readings and alerts by location: a Parquet path, or ``db:<table>`` in the configured database."""
 
+from collections.abc import Collection
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from roadpulse import schemas
+from roadpulse.functions.parsing import parse_time
+from roadpulse.functions.sql import listed
 from roadpulse.sources.database import Database
+from roadpulse.sources.folders import Folder
 from roadpulse.sources.tables import Table
 from roadpulse.sources.workspace import materialize
 
 DATABASE_PREFIX = "db:"
 
-_STORED_READINGS = f"{schemas.READINGS}, vehicle_id string"
+_DEVICE_KEYS = ("device_id", "vehicle_id")
+_TIMES = ("date_time", "received_at")
 
 
 def read_readings(spark: SparkSession, location: str) -> DataFrame:
-    """A readings table, whether it calls its key ``device_id`` or ``vehicle_id``."""
+    """A readings table, in the form of :func:`as_readings`."""
     if location.startswith(DATABASE_PREFIX):
-        stored = _load_database_table(spark, location.removeprefix(DATABASE_PREFIX))
-    else:
-        stored = Table(spark, location, _STORED_READINGS).read()
-    _, *values = schemas.READING_VALUES
+        found = Database.from_environment(spark).read(location.removeprefix(DATABASE_PREFIX), "id")
+        # One copy, so that the database is read once and all steps see the same rows.
+        return materialize(as_readings(found))
+    return as_readings(Table(spark, location, stored_schema(spark, location)).read())
+
+
+def stored_schema(spark: SparkSession, path: str) -> str:
+    """The schema to read a Parquet readings table with: both keys, and times as they are stored."""
+    try:
+        files = spark.read.option("recursiveFileLookup", True)
+        found = dict(files.parquet(Folder(spark, path).current().path).dtypes)
+        _require_key(found)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        found = {}
+    schema = f"{schemas.READINGS}, vehicle_id string"
+    for name in _TIMES:
+        if found.get(name) == "string":
+            schema = schema.replace(f"{name} timestamp_ntz", f"{name} string")
+    return schema
+
+
+def as_readings(stored: DataFrame) -> DataFrame:
+    """Stored rows with the declared columns and types of readings. Works on streams.
+
+    The key may be called ``device_id`` or ``vehicle_id``. A time that is stored as text and cannot
+    be read becomes null, so that cleaning audits the row instead of failing on it.
+    """
+    found = dict(stored.dtypes)
+    _require_key(found)
+
+    def value(column: StructField) -> str:
+        if column.name == "device_id":
+            return f"coalesce({listed(key for key in _DEVICE_KEYS if key in found)})"
+        if column.name in _TIMES and found.get(column.name) == "string":
+            return parse_time(column.name)
+        return column.name if column.name in found else "NULL"
+
+    declared = StructType.fromDDL(schemas.READINGS)
     return stored.selectExpr(
-        "id", "coalesce(device_id, vehicle_id) AS device_id", *values, "is_valid"
+        *(f"CAST({value(c)} AS {c.dataType.simpleString()}) AS {c.name}" for c in declared)
     )
 
 
@@ -33,19 +76,13 @@ def append_alerts(alerts: DataFrame, location: str, schema: str = schemas.ALERTS
     spark = alerts.sparkSession
     if location.startswith(DATABASE_PREFIX):
         database, table = Database.from_environment(spark), location.removeprefix(DATABASE_PREFIX)
-        database.create(table, schemas.ALERTS)
+        database.create(table, schemas.ALERTS, compared=schemas.ALERT_KEY)
         columns = StructType.fromDDL(schemas.ALERTS).names
         database.insert_new(alerts.select(*columns), table, schemas.ALERT_KEY)
     else:
         Table(spark, location, schema).append_new(alerts, schemas.ALERT_KEY)
 
 
-def _load_database_table(spark: SparkSession, table: str) -> DataFrame:
-    """One copy of the table, so that the database is read once and all steps see the same rows."""
-    found = Database.from_environment(spark).read(table, split_on="id")
-    declared = (
-        f"CAST({c.name if c.name in found.columns else 'NULL'} AS {c.dataType.simpleString()})"
-        f" AS {c.name}"
-        for c in StructType.fromDDL(_STORED_READINGS)
-    )
-    return materialize(found.selectExpr(*declared))
+def _require_key(columns: Collection[str]) -> None:
+    if not any(key in columns for key in _DEVICE_KEYS):
+        raise ValueError(f"Readings need device_id or vehicle_id, but have only {listed(columns)}")

@@ -11,6 +11,17 @@ from roadpulse.functions.sql import struct
 from roadpulse.sources.folders import Folder
 
 
+# The session setting for the number of batches between compactions of upserts, and its default.
+COMPACT_EVERY = "spark.roadpulse.compactEvery"
+DEFAULT_COMPACT_EVERY = 1000
+
+_BATCH = "batch="
+
+
+class MixedLayout(ValueError):
+    """A folder is used both for versions and for batches, so that readers would miss rows."""
+
+
 class Table:
     """A Parquet file or folder with a declared schema."""
 
@@ -32,6 +43,16 @@ class Table:
             return 0
         return self.read().selectExpr(f"coalesce(max({column}), 0)").first()[0]
 
+    def last_id(self) -> int:
+        """The highest ``id`` that the table holds, ever held, or was told to avoid."""
+        return max([self.highest("id"), *(self.folder / "_retired_ids").numbers("")])
+
+    def retire_ids(self, through: int) -> None:
+        """Keep ``last_id`` at ``through`` or above, whatever is removed from the table."""
+        marks = self.folder / "_retired_ids"
+        if through > max(marks.numbers(""), default=0):
+            marks.write_text(str(through), "")
+
     def without_stored(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The rows whose key the table does not hold yet."""
         if not self.exists():
@@ -44,6 +65,7 @@ class Table:
         Spark's own append would also commit task files that a killed run left in the folder,
         so the files are written elsewhere first.
         """
+        self._refuse_batches()
         target = self.folder.current()
         with self.folder.staging() as staged:
             _conformed(rows, self.schema).write.parquet(staged.path)
@@ -56,6 +78,7 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Publish ``rows``, which may derive from this table, as its next version."""
+        self._prepare_version()
         with self.folder.replacing() as staged:
             _conformed(rows, self.schema).write.parquet(staged.path)
 
@@ -66,6 +89,7 @@ class Table:
         The block gets the other rows, and the table is published when it ends. Both parts are
         written in one pass, and the kept part is then renamed into place, not copied.
         """
+        self._prepare_version()
         schema = f"{self.schema}, {reason} string, kept boolean"
         marked = _conformed(rows.selectExpr("*", f"{reason} IS NULL AS kept"), schema)
         with self.folder.staging() as parts, self.folder.replacing() as version:
@@ -75,6 +99,19 @@ class Table:
             kept.create()
             kept.move_to(version)
 
+    def _prepare_version(self) -> None:
+        """The next version may lack rows, whose ids live on in audit and alert tables."""
+        self._refuse_batches()
+        if "id" in StructType.fromDDL(self.schema).names:
+            self.retire_ids(self.highest("id"))
+
+    def _refuse_batches(self) -> None:
+        if self.folder.names(f"{_BATCH}*"):
+            raise MixedLayout(
+                f"{self.path} is written batch by batch and cannot be changed in place;"
+                " write the result to another folder"
+            )
+
 
 class BatchTable:
     """A Parquet table partitioned by ``batch``, where each batch is written whole and once."""
@@ -87,32 +124,56 @@ class BatchTable:
         self.folder.create()
 
     def batches(self) -> list[int]:
-        return self.folder.numbers("batch=")
+        return self.folder.numbers(_BATCH)
 
     def has(self, batch: int) -> bool:
-        return (self.folder / f"batch={batch}").exists()
+        return (self.folder / f"{_BATCH}{batch}").exists()
 
     def add(self, rows: DataFrame, batch: int, partition_by: Sequence[str] = ()) -> None:
         """Store one batch, unless an earlier attempt has stored it."""
+        if self.folder.version():
+            raise MixedLayout(f"{self.path} is replaced as a whole and cannot take batches")
         if not self.has(batch):
-            with self.folder.publishing(f"batch={batch}") as staged:
+            with self.folder.publishing(f"{_BATCH}{batch}") as staged:
                 _conformed(rows, self.schema).write.partitionBy(*partition_by).parquet(staged.path)
 
-    def read(self, since: int = 0) -> DataFrame:
-        """The rows from batch ``since`` on, with the number of their ``batch``."""
-        rows = self.spark.read.schema(f"{self.schema}, batch bigint").parquet(self.path)
-        return rows.where(f"batch >= {since}")
+    def read(self) -> DataFrame:
+        """All rows, with the number of their ``batch``."""
+        return self.spark.read.schema(f"{self.schema}, batch bigint").parquet(self.path)
 
     def read_batch(self, batch: int) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/batch={batch}")
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{_BATCH}{batch}")
 
-    def latest(self, key: Sequence[str], since: int = 0) -> DataFrame:
+    def latest(self, key: Sequence[str]) -> DataFrame:
         """Read the batches as upserts: each key's row from the last batch that has one."""
-        rows = self.read(since)
+        snapshots = self.folder / "_compacted"
+        through = max(snapshots.numbers("through-"), default=-1)
+        rows = self.read() if through < 0 else self._since_snapshot(snapshots, through)
         values = struct(c for c in rows.columns if c not in (*key, "batch"))
         newest = F.expr(f"max_by({values}, batch) AS newest")
         return rows.groupBy(*key).agg(newest).select(*key, "newest.*")
 
+    def upsert(self, rows: DataFrame, batch: int, key: Sequence[str]) -> None:
+        """``add`` for a table that is read by ``latest``.
+
+        Now and then the state so far is stored as well, so that readers can skip earlier batches.
+        """
+        self.add(rows, batch)
+        every = int(self.spark.conf.get(COMPACT_EVERY, str(DEFAULT_COMPACT_EVERY)))
+        snapshots = self.folder / "_compacted"
+        if batch - max(snapshots.numbers("through-"), default=-1) >= every:
+            with snapshots.publishing(f"through-{batch}") as staged:
+                _conformed(self.latest(key), self.schema).write.parquet(staged.path)
+
+    def _since_snapshot(self, snapshots: Folder, through: int) -> DataFrame:
+        state = self.spark.read.schema(self.schema).parquet(f"{snapshots.path}/through-{through}")
+        rows = state.withColumn("batch", F.lit(through).cast("bigint"))
+        later = [f"{self.path}/{_BATCH}{batch}" for batch in self.batches() if batch > through]
+        if not later:
+            return rows
+        reader = self.spark.read.schema(rows.schema.toNullable()).option("basePath", self.path)
+        return rows.unionByName(reader.parquet(*later))
+
 
 def _conformed(rows: DataFrame, schema: str) -> DataFrame:
     """The schema's columns in its order and types. A missing column is an error."""

@@ -1,16 +1,23 @@
 """Reading a folder as a stream, and handing each micro-batch to a function."""
 
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse.operators.frames import cached
+from roadpulse.sources.folders import Folder
+from roadpulse.sources.locations import as_readings, stored_schema
+from roadpulse.sources.tables import MixedLayout
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+_IN_A_VERSION = "/v[0-9]{6}/"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -30,9 +37,25 @@ NO_PAUSE = Pace("0 seconds")
 
 
 def read_stream(spark: SparkSession, path: str, schema: str, pace: Pace) -> DataFrame:
-    """The Parquet files that appear anywhere under a folder."""
+    """The Parquet files that appear anywhere under a folder.
+
+    Each version of a replaced table repeats its rows, so such a table is refused, even if it is
+    replaced only after the stream has started. The folder of one version can be read.
+    """
+    refusal = f"{path} is replaced as a whole, so a stream would see its rows more than once"
+    if Folder(spark, path).version():
+        raise MixedLayout(refusal)
     limit = {"maxFilesPerTrigger": pace.max_files} if pace.max_files else {}
-    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **limit).parquet(path)
+    rows = spark.readStream.schema(schema).options(recursiveFileLookup=True, **limit).parquet(path)
+    if re.search(_IN_A_VERSION, f"{path}/"):
+        return rows
+    is_version = F.col("_metadata.file_path").rlike(_IN_A_VERSION)
+    return rows.where(F.assert_true(~is_version, refusal).isNull())
+
+
+def stream_readings(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
+    """``read_stream`` for readings, which may be stored in any form that the batch jobs read."""
+    return as_readings(read_stream(spark, path, stored_schema(spark, path), pace))
 
 
 def run_batches(

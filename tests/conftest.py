@@ -37,12 +37,12 @@ def slicing_spark(spark: SparkSession) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def small_fleet() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_fleet() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -53,3 +53,9 @@ def awkward_fleet(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory)
 @pytest.fixture(scope="session")
 def empty_fleet(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     return odd_fleet.write(tmp_path_factory.mktemp("empty"), odd_fleet.model_tables())
+
+
+def _given_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=4)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)

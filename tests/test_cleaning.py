@@ -135,7 +135,7 @@ def test_loads_resume_and_keep_earlier_verdicts(spark, tmp_path):
     audit = BatchTable(spark, str(tmp_path / "audit"), schemas.LINKED_AUDIT)
     with stopping_at(BatchTable, "add", call=4):
         cleaning.clean_loads(spark, readings, clean.path, audit.path)
-    assert clean.batches() == [20250303]
+    assert (clean.batches(), audit.batches()) == ([20250303, 20250310], [20250303])
 
     for _ in range(2):
         cleaning.clean_loads(spark, readings, clean.path, audit.path)
@@ -191,3 +191,52 @@ def test_database_settings_come_from_the_environment(spark, monkeypatch):
     assert database.url == "jdbc:postgresql://db.invalid:5432/fleet"
     assert database.credentials == {"user": "me", "password": "made-up"}
     assert "made-up" not in repr(database)
+
+
+def test_rows_that_join_a_finished_load_land_in_exactly_one_table(spark, tmp_path):
+    clean = BatchTable(spark, str(tmp_path / "clean"), schemas.READINGS)
+    audit = BatchTable(spark, str(tmp_path / "audit"), schemas.LINKED_AUDIT)
+    later = [
+        reading(3),
+        reading(4, received_at=None),
+        reading(5, received_at=minute(0) + timedelta(days=7)),
+        reading(0, date_time=minute(1)),
+        reading(6, rpm=-1, received_at=None),
+    ]
+    for arrivals in ([reading(1), reading(2, received_at=None)], later, []):
+        readings = store(tmp_path / "readings", arrivals, schemas.READINGS)
+        cleaning.clean_loads(spark, readings, clean.path, audit.path)
+    assert values(clean.read(), "id") == [1, 2, 3, 4, 5]
+    assert values(audit.read(), "original_id", "duplicate_of") == [(0, 1), (6, None)]
+
+
+def test_text_times_are_read_and_unreadable_ones_are_audited(spark, tmp_path, audit):
+    times = [
+        ("2025-03-03 00:01:00", "n/a"),
+        ("2025-03-03T00:01:00.000", "2025-03-03 00:02:00"),
+        ("60001", None),
+        ("2025-02-30 08:15:00", None),
+    ]
+    rows = [
+        reading(n, vehicle_id="van", date_time=taken, received_at=received)
+        for n, (taken, received) in enumerate(times)
+    ]
+    schema = schemas.READINGS.replace("timestamp_ntz", "string").replace("device_id", "vehicle_id")
+    readings = store(tmp_path / "text", rows, schema)
+    cleaning.clean_readings(spark, readings, readings, audit.path)
+    kept = values(read_readings(spark, readings), "id", "device_id", "date_time", "received_at")
+    assert kept == [(0, "van", minute(1), None)]
+    assert values(audit.read(), "original_id", "invalid_reason") == [
+        (1, "Registro duplicado"),
+        (2, "Campo obrigatório ausente: date_time"),
+        (3, "Campo obrigatório ausente: date_time"),
+    ]
+
+
+def test_long_text_keys_are_compared_whole(spark):
+    rows = frame(spark, [{"n": 1, "name": "x" * 300 + end} for end in "ab"], "n int, name string")
+    with Database.embedded(spark) as database:
+        database.create("named", "n int, name string", compared=["name"])
+        for _ in range(2):
+            database.insert_new(rows, "named", ["name"])
+        assert values(database.read("named", split_on="n"), "name") == values(rows, "name")

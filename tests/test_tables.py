@@ -7,9 +7,11 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from roadpulse import schemas
+from roadpulse.sources.fleet import read_table
 from roadpulse.sources.locations import read_readings
-from roadpulse.sources.tables import BatchTable, Table
+from roadpulse.sources.tables import COMPACT_EVERY, BatchTable, MixedLayout, Table
 from roadpulse.sources.workspace import materialize, new_folder, shared_folder
+from roadpulse.streaming.runner import NO_PAUSE, read_stream, run_batches, stream_readings
 from tests.rows import arrow, reading, store, values
 
 NUMBERS = "id bigint"
@@ -91,3 +93,52 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_reports_and_streams_take_either_key_and_need_one(spark, tmp_path):
+    renamed = arrow([reading(1)], schemas.READINGS).rename_columns({"device_id": "vehicle_id"})
+    path = store(tmp_path / "vehicle_telemetry.parquet", renamed)
+    stream = stream_readings(spark, path, NO_PAUSE)
+    seen = read_table(spark, str(tmp_path), "vehicle_telemetry").collect()
+    query = run_batches(stream, lambda rows, _: seen.extend(rows.collect()), tmp_path, NO_PAUSE)
+    query.processAllAvailable()
+    query.stop()
+    assert [row.asDict() for row in seen] == [reading(1)] * 2
+    with pytest.raises(ValueError, match="device_id or vehicle_id"):
+        read_readings(spark, store(tmp_path / "keyless", renamed.drop_columns("vehicle_id")))
+
+
+def test_versions_and_batches_do_not_mix(spark, tmp_path):
+    batched, replaced = (str(tmp_path / name) for name in ("batched", "replaced"))
+    BatchTable(spark, batched, NUMBERS).add(spark.range(2), 0)
+    Table(spark, replaced, NUMBERS).replace(spark.range(2))
+    for write in (Table.replace, Table.append):
+        with pytest.raises(MixedLayout):
+            write(Table(spark, batched, NUMBERS), spark.range(1))
+    with pytest.raises(MixedLayout):
+        BatchTable(spark, replaced, NUMBERS).add(spark.range(1), 0)
+    with pytest.raises(MixedLayout):
+        read_stream(spark, replaced, NUMBERS, NO_PAUSE)
+    assert all(Table(spark, path, NUMBERS).read().count() == 2 for path in (batched, replaced))
+
+
+def test_a_running_stream_stops_when_its_table_is_replaced(spark, tmp_path):
+    table, seen = Table(spark, store(tmp_path / "t", [{"id": 1}], NUMBERS), NUMBERS), []
+    stream = read_stream(spark, table.path, NUMBERS, NO_PAUSE)
+    query = run_batches(stream, lambda rows, _: seen.extend(rows.collect()), tmp_path, NO_PAUSE)
+    query.processAllAvailable()
+    table.replace(table.read())
+    with pytest.raises(Exception, match="replaced as a whole"):
+        query.awaitTermination(120)
+    assert seen == [(1,)]
+
+
+def test_compaction_keeps_the_result_and_bounds_the_files_read(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(COMPACT_EVERY, "3")
+    table = BatchTable(session, str(tmp_path / "t"), "id bigint, seen int")
+    for batch in (0, 1, 2, 2, 3, 4, 5, 6):
+        table.upsert(session.sql(f"SELECT {batch % 4}L AS id, {batch} AS seen"), batch, ["id"])
+    assert values(table.latest(["id"]), "id", "seen") == [(0, 4), (1, 5), (2, 6), (3, 3)]
+    folders = {Path(name).parent.name for name in table.latest(["id"]).inputFiles()}
+    assert folders == {"through-5", "batch=6"}
