@@ -5,7 +5,7 @@ the device's latest complete reading. Where it cannot show that reading, the who
 decides.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -44,10 +44,11 @@ def series_rows(readings: DataFrame) -> DataFrame:
 def latest_per_device(readings: DataFrame, include_current: bool = True) -> DataFrame:
     """The features of each device's latest complete reading, which may not be its newest."""
     rows = series_rows(readings)
-    return features_from_history(latest_readings(rows, rows), ["device_id"], include_current)
+    latest = latest_readings(rows, lambda: rows)
+    return features_from_history(latest, ["device_id"], include_current)
 
 
-def latest_readings(newest: DataFrame, everything: DataFrame) -> DataFrame:
+def latest_readings(newest: DataFrame, everything: Callable[[], DataFrame]) -> DataFrame:
     """Per device of ``newest``, its latest complete ``reading``, or null, and its ``history``.
 
     ``newest`` must hold at least each device's tail. ``everything`` is read only for the devices
@@ -58,7 +59,7 @@ def latest_readings(newest: DataFrame, everything: DataFrame) -> DataFrame:
     undecided = devices.where("NOT decided").select("device_id")
     if undecided.isEmpty():
         return decided
-    found = latest_in_history(look_up(everything, undecided, ["device_id"]), ["device_id"])
+    found = latest_in_history(look_up(everything(), undecided, ["device_id"]), ["device_id"])
     return decided.unionByName(undecided.join(found, "device_id", "left"))
 
 

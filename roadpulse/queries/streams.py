@@ -114,11 +114,10 @@ def stream_model_swap(
 ) -> DataFrame:
     """Live alerts while a second stream retrains, each with the bundle version that raised it.
 
-    Version 1 is the stored model. The first half of the readings is scored with it while a new
-    bundle is trained on them; the second half meets that bundle, and scoring never stops.
+    Version 1 is the stored model. The readings arrive in three parts. Each is scored while a new
+    bundle is trained on all readings so far, which the next part meets; scoring never stops.
     """
-    out = new_folder(spark, "stream")
-    replay = Replay(read_table(spark, data_dir, "vehicle_telemetry"), "id", out, parts=2)
+    replay, out = _replay(spark, data_dir, "vehicle_telemetry")
     bundle, alerts = f"{out}/bundle", BatchTable(spark, f"{out}/alerts", scoring.LIVE_ALERTS)
     save_bundle(load_bundle(spark, data_dir), bundle)
     with ExitStack() as running:
@@ -130,12 +129,9 @@ def stream_model_swap(
             spark, replay.inbox, bundle, f"{out}/training", size, NO_PAUSE
         )
         running.callback(trainer.stop)
-        next(replay.releases(), None)
-        scorer.processAllAvailable()
-        trainer.processAllAvailable()
-        # No readings follow the second half, so a bundle trained on it would go unused.
-        trainer.stop()
-        replay.feed(scorer)
+        for _ in replay.releases():
+            scorer.processAllAvailable()
+            trainer.processAllAvailable()
     return alerts.read().selectExpr(*_ALERT_COLUMNS, "batch AS batch_no", "bundle_version")
 
 

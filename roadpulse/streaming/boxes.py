@@ -6,7 +6,7 @@ touches out again with the batch operators, and publish what changed.
 """
 
 from collections.abc import Callable
-from typing import NamedTuple
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -21,8 +21,16 @@ from roadpulse.operators.power import SHUTDOWN_DELAY_MS, power_episodes
 from roadpulse.schemas import BOOT
 from roadpulse.sources.tables import BatchTable
 from roadpulse.sources.workspace import materialize
-from roadpulse.streaming.runner import DEFAULT_PACE, Pace, read_stream, run_batches
+from roadpulse.streaming.runner import (
+    DEFAULT_PACE,
+    BatchHandler,
+    Pace,
+    read_stream,
+    run_batches,
+    run_stateful_batches,
+)
 
+_RECORD_KEY, _LOSS_KEY = [*BOOT, "tick_ms"], [*BOOT, "start_seq"]
 _BOOT = "device_id string, boot_id bigint"
 _RECORDS = f"{_BOOT}, tick_ms bigint, record string"
 _POWER_LOSSES = (
@@ -30,31 +38,35 @@ _POWER_LOSSES = (
 )
 
 
-class _Touched(NamedTuple):
-    """The boots of one batch, all their ``facts``, and the batch in which the oldest began."""
-
-    boots: DataFrame
-    facts: DataFrame
-    since: int
-
+def _revise_boots(
+    arriving: DataFrame,
+    facts_of: Callable[[DataFrame], DataFrame],
+    revise: BatchHandler,
+    checkpoint: str,
+    pace: Pace,
+) -> StreamingQuery:
+    """Store each batch's facts, and hand ``revise`` all facts of the boots that it touches.
 
-class _BootHistory:
-    """What each batch contributed to each boot, with an index of the batch a boot began in."""
+    The state store lists, by their start times, the batches that hold facts of each boot. Only
+    those are read, so a late chunk costs no more than a timely one, however long the history is.
+    """
+    spark = arriving.sparkSession
+    # In a stream this is the time of the batch, which stays the same if the batch is run again.
+    stamped = derive(arriving, stamp="unix_millis(current_timestamp())")
+    index = summarize(stamped, BOOT, stamps="collect_set(stamp)")
 
-    def __init__(self, spark: SparkSession, checkpoint: str) -> None:
-        self._spark, self._path = spark, f"{checkpoint}/history"
-        self._index = BatchTable(spark, f"{checkpoint}/boots", _BOOT)
+    def extend(rows: DataFrame, batch: int) -> None:
+        events, boots = rows.where("stamps IS NULL"), rows.where("stamps IS NOT NULL")
+        facts = facts_of(events.drop("stamp", "stamps"))
+        schema, history = facts.schema.toNullable().toDDL(), f"{checkpoint}/history"
+        BatchTable(spark, f"{history}/stamp={events.first().stamp}", schema).add(facts, batch)
+        stamps = boots.selectExpr("explode(stamps)").distinct().collect()
+        reader = spark.read.schema(f"{schema}, batch bigint").option("basePath", history)
+        known = reader.parquet(*(f"{history}/stamp={stamp}" for (stamp,) in stamps)).drop("stamp")
+        revise(look_up(known, boots.select(*BOOT), BOOT, "left_semi"), batch)
 
-    def extend(self, facts: DataFrame, batch: int) -> _Touched:
-        """Store a batch's facts. Batches from before its oldest boot began are not read."""
-        history = BatchTable(self._spark, self._path, facts.schema.toNullable().toDDL())
-        history.add(facts, batch)
-        known = self._index.read().where(f"batch < {batch}").withColumnRenamed("batch", "began")
-        boots = history.read_batch(batch).select(*BOOT).distinct()
-        touched = materialize(boots.join(known, list(BOOT), "left"))
-        self._index.add(touched.where("began IS NULL"), batch)
-        since = touched.selectExpr(f"coalesce(min(began), {batch})").first()[0]
-        return _Touched(touched, look_up(history.read(since), touched, BOOT, "left_semi"), since)
+    both = stamped.unionByName(index, allowMissingColumns=True)
+    return run_stateful_batches(both, extend, checkpoint, pace)
 
 
 def stream_snapshots(
@@ -66,10 +78,9 @@ def stream_snapshots(
     pace: Pace = DEFAULT_PACE,
 ) -> StreamingQuery:
     """Keep one record per boot and interval as raw events arrive. See ``current_records``."""
-    history, published = _BootHistory(spark, checkpoint), BatchTable(spark, records, _RECORDS)
+    published = BatchTable(spark, records, _RECORDS)
 
-    def revise(events: DataFrame, batch: int) -> None:
-        digests = history.extend(snapshots.tick_digests(events, interval_ms), batch).facts
+    def revise(digests: DataFrame, batch: int) -> None:
         reach = summarize(
             digests,
             BOOT,
@@ -82,15 +93,16 @@ def stream_snapshots(
         )
         # A null record withdraws one that a late voltage sample shows was never saved.
         encoded = derive(snapshots.encode_records(due), record="IF(power_fail, NULL, record)")
-        published.add(encoded, batch)
+        published.upsert(encoded, batch, _RECORD_KEY)
 
     arriving = read_stream(spark, log, schemas.DEVICE_LOG, pace)
-    return run_batches(arriving, revise, checkpoint, pace)
+    digest = partial(snapshots.tick_digests, interval_ms=interval_ms)
+    return _revise_boots(arriving, digest, revise, checkpoint, pace)
 
 
 def current_records(spark: SparkSession, records: str) -> DataFrame:
     """The records that ``stream_snapshots`` keeps, as they stand."""
-    latest = BatchTable(spark, records, _RECORDS).latest([*BOOT, "tick_ms"])
+    latest = BatchTable(spark, records, _RECORDS).latest(_RECORD_KEY)
     return latest.where("record IS NOT NULL")
 
 
@@ -103,27 +115,25 @@ def stream_power_loss(
     pace: Pace = DEFAULT_PACE,
 ) -> StreamingQuery:
     """Raise one event per sustained spell of low voltage. See ``current_power_losses``."""
-    history, published = _BootHistory(spark, checkpoint), BatchTable(spark, losses, _POWER_LOSSES)
-    key = [*BOOT, "start_seq"]
+    published = BatchTable(spark, losses, _POWER_LOSSES)
+
+    def losses_in(samples: DataFrame, name: str) -> DataFrame:
+        sustained = power_episodes(samples.drop("batch"), sustain_ms).where("sustained")
+        return sustained.selectExpr(*_LOSS_KEY, f"struct(start_ms, detected_ms, voltage) AS {name}")
 
     def revise(samples: DataFrame, batch: int) -> None:
-        touched = history.extend(samples, batch)
-        episodes = power_episodes(touched.facts, sustain_ms)
-        found = episodes.where("sustained").selectExpr(
-            *key, "struct(start_ms, detected_ms, voltage) AS loss"
-        )
-        raised = published.latest(key, touched.since).join(touched.boots, list(BOOT), "left_semi")
+        raised = losses_in(samples.where(f"batch < {batch}"), "raised")
         # A late sample can move or disprove a loss, which a null then withdraws.
-        compared = found.join(raised.withColumnRenamed("loss", "raised"), key, "full")
-        published.add(compared.where("NOT loss <=> raised"), batch)
+        compared = losses_in(samples, "loss").join(raised, _LOSS_KEY, "full")
+        published.upsert(compared.where("NOT loss <=> raised"), batch, _LOSS_KEY)
 
     arriving = supply_voltage(read_stream(spark, log, schemas.DEVICE_LOG, pace))
-    return run_batches(arriving, revise, checkpoint, pace)
+    return _revise_boots(arriving, lambda samples: samples, revise, checkpoint, pace)
 
 
 def current_power_losses(spark: SparkSession, losses: str) -> DataFrame:
     """The events that ``stream_power_loss`` has raised and not withdrawn."""
-    latest = BatchTable(spark, losses, _POWER_LOSSES).latest([*BOOT, "start_seq"])
+    latest = BatchTable(spark, losses, _POWER_LOSSES).latest(_LOSS_KEY)
     return latest.where("loss IS NOT NULL").select(*BOOT, "start_seq", "loss.*")
 
 

@@ -1,8 +1,8 @@
 """A live list of the holes in each vehicle's series of readings.
 
-A device's state is the spans of time that it has covered without a gap, so it grows with the
-number of gaps and not with the number of readings. Spans merge in any order, which lets each
-input partition reduce its rows to spans before the shuffle.
+The state of a device and day is the spans of time covered without a gap, so it is bounded however
+many readings there are. Spans merge in any order, which lets each input partition reduce its rows
+to spans before the shuffle. A batch publishes the spans of the days that it changed.
 """
 
 from collections.abc import Iterator
@@ -14,20 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from roadpulse import schemas
 from roadpulse.functions.clock import from_micros, to_micros
 from roadpulse.operators.features import IN_SERIES
+from roadpulse.operators.frames import derive
 from roadpulse.sources.tables import BatchTable
-from roadpulse.streaming.runner import DEFAULT_PACE, Pace, read_stream, run_stateful_batches
+from roadpulse.streaming.runner import DEFAULT_PACE, Pace, run_stateful_batches, stream_readings
 
 MIN_GAP_SECONDS = 120
 
 _MICROS_PER_SECOND = 1_000_000
-_SPANS = "device_id string, since bigint, until bigint"
-_GAPS = (
-    "device_id string, gap_start timestamp_ntz, gap_end timestamp_ntz, missed_readings bigint, "
-    "is_open boolean"
-)
+_MICROS_PER_DAY = 86_400 * _MICROS_PER_SECOND
+_DAY = ("device_id", "day")
+_SPANS = "device_id string, day bigint, since bigint, until bigint"
+_EDGES = "since array<bigint>, until array<bigint>"
+_COVERAGE = f"device_id string, day bigint, {_EDGES}"
 
 
 def stream_gaps(
@@ -43,60 +43,66 @@ def stream_gaps(
     See ``current_gaps``.
     """
     min_gap = min_gap_seconds * _MICROS_PER_SECOND
-    times = read_stream(spark, readings, schemas.READINGS, pace).where(IN_SERIES)
+    times = stream_readings(spark, readings, pace).where(IN_SERIES)
     moments = times.selectExpr("device_id", f"{to_micros('date_time')} AS moment")
     changes = (
         moments.mapInPandas(partial(_local_spans, min_gap), _SPANS)
-        .groupBy("device_id")
+        .groupBy(*_DAY)
         .applyInPandasWithState(
-            lambda key, spans, state: _track_gaps(min_gap, key, spans, state),
-            f"{_SPANS}, is_open boolean",
-            "since array<bigint>, until array<bigint>",
+            lambda key, spans, state: _merge_spans(min_gap, key, spans, state),
+            _COVERAGE,
+            _EDGES,
             "update",
             GroupStateTimeout.NoTimeout,
         )
-        .selectExpr(
-            "device_id",
-            f"{from_micros('since')} AS gap_start",
-            f"{from_micros('until')} AS gap_end",
-            f"(until - since) div {60 * _MICROS_PER_SECOND} - 1 AS missed_readings",
-            "is_open",
-        )
     )
-    return run_stateful_batches(changes, BatchTable(spark, gaps, _GAPS).add, checkpoint, pace)
+    publish = partial(_coverage(spark, gaps).upsert, key=_DAY)
+    return run_stateful_batches(derive(changes, min_gap=f"{min_gap}L"), publish, checkpoint, pace)
 
 
 def current_gaps(spark: SparkSession, gaps: str) -> DataFrame:
     """The gaps that ``stream_gaps`` has found and no late reading has closed."""
-    latest = BatchTable(spark, gaps, _GAPS).latest(["device_id", "gap_start"])
-    return latest.where("is_open").drop("is_open")
+    days = derive(
+        _coverage(spark, gaps).latest(_DAY),
+        before="lag(element_at(until, -1)) OVER (PARTITION BY device_id ORDER BY day)",
+    )
+    between_spans = "inline(arrays_zip(array(before) || until, since)) AS (opens, closes)"
+    holes = days.selectExpr("device_id", "min_gap", between_spans)
+    return holes.where("closes - opens >= min_gap").selectExpr(
+        "device_id",
+        f"{from_micros('opens')} AS gap_start",
+        f"{from_micros('closes')} AS gap_end",
+        f"(closes - opens) div {60 * _MICROS_PER_SECOND} - 1 AS missed_readings",
+    )
+
+
+def _coverage(spark: SparkSession, gaps: str) -> BatchTable:
+    return BatchTable(spark, gaps, f"{_COVERAGE}, min_gap bigint")
 
 
 def _local_spans(min_gap: int, frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         ordered = frame.sort_values(["device_id", "moment"])
         device, moment = ordered["device_id"].to_numpy(), ordered["moment"].to_numpy()
-        breaks = (device[1:] != device[:-1]) | (np.diff(moment) >= min_gap)
+        day = moment // _MICROS_PER_DAY
+        breaks = (device[1:] != device[:-1]) | (np.diff(day) > 0) | (np.diff(moment) >= min_gap)
         first, last = np.r_[True, breaks], np.r_[breaks, True]
-        spans = {"device_id": device[first], "since": moment[first], "until": moment[last]}
-        yield pd.DataFrame(spans)
+        key = {"device_id": device[first], "day": day[first]}
+        yield pd.DataFrame({**key, "since": moment[first], "until": moment[last]})
 
 
-def _track_gaps(
-    min_gap: int, key: tuple[str], frames: Iterator[pd.DataFrame], state: GroupState
+def _merge_spans(
+    min_gap: int, key: tuple[str, int], frames: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    since, until = (np.array(edge, np.int64) for edge in state.getOption or ([], []))
-    before = dict(zip(until, since[1:]))
+    before = tuple(map(list, state.getOption or ([], [])))
+    since, until = (np.array(edge, np.int64) for edge in before)
     for spans in frames:
         # With starts and ends sorted separately, a gap lies between an end and the next start.
         since = np.sort(np.concatenate([since, spans["since"]]))
         until = np.sort(np.concatenate([until, spans["until"]]))
         breaks = since[1:] - until[:-1] >= min_gap
         since, until = since[np.r_[True, breaks]], until[np.r_[breaks, True]]
-    state.update((since.tolist(), until.tolist()))
-
-    after = dict(zip(until, since[1:]))
-    opened = [(*key, start, end, True) for start, end in after.items() if before.get(start) != end]
-    closed = [(*key, start, end, False) for start, end in before.items() if start not in after]
-    if opened or closed:
-        yield pd.DataFrame(opened + closed, columns=["device_id", "since", "until", "is_open"])
+    after = (since.tolist(), until.tolist())
+    if after != before:
+        state.update(after)
+        yield pd.DataFrame([(*key, *after)], columns=[*_DAY, "since", "until"])

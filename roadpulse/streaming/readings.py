@@ -1,5 +1,7 @@
 """Streams that ingest, clean and summarize readings as they arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,8 +20,10 @@ from roadpulse.streaming.runner import (
     first_copies,
     read_stream,
     run_stateful_batches,
+    stream_readings,
 )
 
+_HOUR = ("device_id", "hour_start")
 _HOURS = "device_id string, hour_start timestamp_ntz, readings bigint, " + ", ".join(
     f"mean_{sensor} double, max_{sensor} int" for sensor in SENSORS
 )
@@ -80,7 +84,7 @@ def stream_clean(
             rejected.add(cleaning.rejected_rows(cleaning.with_duplicate_links(judged)), batch)
             kept.add(judged.where(IS_KEPT), batch)
 
-    arriving = read_stream(spark, readings, schemas.READINGS, pace)
+    arriving = stream_readings(spark, readings, pace)
     with_firsts = derive(arriving, arrived="true").unionByName(
         cleaning.kept_readings(arriving, limits), allowMissingColumns=True
     )
@@ -96,13 +100,14 @@ def stream_hourly(
     pace: Pace = DEFAULT_PACE,
 ) -> StreamingQuery:
     """Keep hourly sensor summaries of the valid, distinct readings. See ``current_hours``."""
-    valid = read_stream(spark, readings, schemas.READINGS, pace).where(passes_rules(limits))
+    valid = stream_readings(spark, readings, pace).where(passes_rules(limits))
     # The state store compares keys by their bytes. Adding zero turns -0.0 into 0.0.
     fields = derive(valid.select(*READING_FIELDS), **{f: f"{f} + 0D" for f in POSITION})
     summaries = hourly_sensors(first_copies(fields, fields.columns))
-    return run_stateful_batches(summaries, BatchTable(spark, hours, _HOURS).add, checkpoint, pace)
+    publish = partial(BatchTable(spark, hours, _HOURS).upsert, key=_HOUR)
+    return run_stateful_batches(summaries, publish, checkpoint, pace)
 
 
 def current_hours(spark: SparkSession, hours: str) -> DataFrame:
     """The summaries that ``stream_hourly`` keeps, as they stand."""
-    return BatchTable(spark, hours, _HOURS).latest(["device_id", "hour_start"])
+    return BatchTable(spark, hours, _HOURS).latest(_HOUR)

@@ -16,23 +16,25 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from roadpulse import schemas
 from roadpulse.functions.clock import from_micros, to_micros
-from roadpulse.functions.sql import listed
+from roadpulse.functions.sql import listed, present, struct
 from roadpulse.models.bundle import Bundle, load_bundle
 from roadpulse.models.fitting import FULL_FOREST, ForestSize, NothingToTrainOn
 from roadpulse.operators import recent
 from roadpulse.operators.alerts import alert_rows
 from roadpulse.operators.features import ROLLING_ROWS, TIME_ORDER
-from roadpulse.operators.frames import derive
+from roadpulse.operators.frames import derive, summarize
+from roadpulse.operators.joins import look_up
 from roadpulse.plans.training import train_detector
 from roadpulse.schemas import POSITION, SENSORS
 from roadpulse.sources.folders import Folder
 from roadpulse.sources.tables import BatchTable
+from roadpulse.sources.workspace import materialize
 from roadpulse.streaming.runner import (
     DEFAULT_PACE,
     Pace,
-    read_stream,
     run_batches,
     run_stateful_batches,
+    stream_readings,
 )
 
 logger = logging.getLogger(__name__)
@@ -40,6 +42,7 @@ logger = logging.getLogger(__name__)
 LIVE_ALERTS = f"{schemas.TIMED_ALERTS}, bundle_version int"
 WEEKLY = Pace("7 days")
 
+_MEASURED = [*SENSORS, *POSITION]
 _STATUS = (
     "device_id string, telemetry_id bigint, date_time timestamp_ntz, is_anomalous boolean, "
     "anomaly_score double, status string"
@@ -81,7 +84,7 @@ def stream_alerts(
         new = alert_rows(model.score(features)).join(remembered, "id", "left_anti")
         raised.add(derive(new, bundle_version=str(version)), batch)
 
-    arriving = read_stream(spark, readings, schemas.READINGS, pace)
+    arriving = stream_readings(spark, readings, pace)
     return run_stateful_batches(_with_remembered(arriving, ROLLING_ROWS), score, checkpoint, pace)
 
 
@@ -95,8 +98,9 @@ def stream_status(
 ) -> StreamingQuery:
     """Keep each vehicle's health by its latest complete reading. See ``current_status``.
 
-    Readings may arrive in any order. The stored history is only read for a device whose newest
-    readings hold no complete one.
+    Readings may arrive in any order. Incomplete readings behind a device's newest whole one,
+    as a dead sensor sends them, cannot change its status and cost nothing more. The stored history
+    is only read for another change to a device whose newest readings hold no complete one.
     """
     models, published = _NewestBundle(spark, bundle), BatchTable(spark, status, _STATUS)
     history = BatchTable(spark, f"{checkpoint}/history", schemas.READINGS)
@@ -104,14 +108,21 @@ def stream_status(
     def update(rows: DataFrame, batch: int) -> None:
         model, _ = models.get()
         history.add(rows.where("arrived"), batch)
-        devices = recent.latest_readings(rows, history.read())
+        position = struct(TIME_ORDER)
+        reach = summarize(
+            rows,
+            ["device_id"],
+            oldest_arrival=f"min({position}) FILTER (WHERE arrived)",
+            newest_whole=f"max({position}) FILTER (WHERE {present(_MEASURED)})",
+        )
+        touched = materialize(reach.where("oldest_arrival <= newest_whole").select("device_id"))
+        devices = recent.latest_readings(look_up(rows, touched, ["device_id"]), history.read)
         features = recent.features_from_history(devices, ["device_id"], model.include_current)
         scored = derive(model.score(features), telemetry_id="id")
         # A device left without a complete reading gets nulls, which withdraw its status.
-        touched = rows.select("device_id").distinct()
-        published.add(touched.join(scored, "device_id", "left"), batch)
+        published.upsert(touched.join(scored, "device_id", "left"), batch, ["device_id"])
 
-    arriving = read_stream(spark, readings, schemas.READINGS, pace)
+    arriving = stream_readings(spark, readings, pace)
     with_tails = _with_remembered(arriving, recent.TAIL_ROWS)
     return run_stateful_batches(with_tails, update, checkpoint, pace)
 
@@ -142,13 +153,14 @@ def stream_retraining(
         except NothingToTrainOn as reason:
             logger.warning("The bundle in %s stays as it is. %s", bundle, reason)
 
-    arriving = read_stream(spark, readings, schemas.READINGS, pace)
+    arriving = stream_readings(spark, readings, pace)
     return run_batches(arriving, retrain, checkpoint, pace)
 
 
 def _with_remembered(stream: DataFrame, count: int) -> DataFrame:
     """The new rows, with ``arrived`` true, and the ``count`` newest earlier rows of their devices.
 
+    A device's newest whole reading is remembered too, however many others have followed it.
     Times cross into pandas as integers and sensors as doubles, which it holds without loss.
     """
     arriving = recent.series_rows(stream)
@@ -156,7 +168,7 @@ def _with_remembered(stream: DataFrame, count: int) -> DataFrame:
         "device_id",
         f"{to_micros('date_time')} AS date_time",
         "id",
-        *(f"double({column}) AS {column}" for column in (*SENSORS, *POSITION)),
+        *(f"double({column}) AS {column}" for column in _MEASURED),
     )
     state = ", ".join(f"{name} array<{kind}>" for name, kind in plain.drop("device_id").dtypes)
     recalled = (
@@ -183,7 +195,10 @@ def _with_remembered(stream: DataFrame, count: int) -> DataFrame:
 def _newest_per_frame(count: int, frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Before the shuffle, drop the rows that cannot be among their device's newest."""
     for frame in frames:
-        yield frame.sort_values(list(TIME_ORDER)).groupby("device_id", sort=False).tail(count)
+        ordered = frame.sort_values(list(TIME_ORDER))
+        newest = ordered.groupby("device_id", sort=False).tail(count)
+        whole = ordered.dropna(subset=_MEASURED).groupby("device_id", sort=False).tail(1)
+        yield frame.loc[newest.index.union(whole.index)]
 
 
 def _recall_and_remember(
@@ -195,6 +210,8 @@ def _recall_and_remember(
     for frame in frames:
         new = {name: frame[name].to_numpy() for name in recent.TAIL_COLUMNS}
         both = {name: np.concatenate([tail[name], new[name]]) for name in tail} or new
-        newest = np.lexsort((both["id"], both["date_time"]))[-count:]
+        order = np.lexsort((both["id"], both["date_time"]))
+        is_whole = ~np.isnan(np.array([both[name] for name in _MEASURED], float)).any(axis=0)
+        newest = np.union1d(order[-count:], order[is_whole[order]][-1:])
         tail = {name: values[newest].tolist() for name, values in both.items()}
     state.update(tuple(tail.values()))

@@ -1,24 +1,28 @@
 """Streams give the batch result, with rows arriving in any order and the job failing on the way."""
 
+import os
 import random
 from contextlib import nullcontext
+from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from roadpulse import schemas
-from roadpulse.models.bundle import load_bundle
+from roadpulse.models.bundle import load_bundle, save_bundle
 from roadpulse.models.fitting import ForestSize
 from roadpulse.operators.cleaning import verdicts
 from roadpulse.queries import streams, streams_sql
 from roadpulse.queries.boxes_sql import QUEUED_RECORDS
 from roadpulse.sources.fleet import table_path
+from roadpulse.sources.folders import Folder
 from roadpulse.sources.tables import BatchTable
 from roadpulse.streaming import boxes, gaps, readings, scoring
-from roadpulse.streaming.runner import UNTIL_CAUGHT_UP
+from roadpulse.streaming.runner import UNTIL_CAUGHT_UP, Pace
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.rows import minute, reading, stopping_at, store, values
+from tests.rows import event, minute, reading, stopping_at, store, values
 
 
 @pytest.fixture
@@ -48,8 +52,8 @@ def output(tmp_path) -> str:
 @pytest.mark.parametrize(
     ("table", "job", "current", "sql", "failing_write"),
     [
-        ("device_log", boxes.stream_snapshots, boxes.current_records, "STREAM_SNAPSHOTS", 3),
-        ("device_log", boxes.stream_power_loss, boxes.current_power_losses, "STREAM_POWER_LOSS", 3),
+        ("device_log", boxes.stream_snapshots, boxes.current_records, "STREAM_SNAPSHOTS", 2),
+        ("device_log", boxes.stream_power_loss, boxes.current_power_losses, "STREAM_POWER_LOSS", 2),
         (
             "vehicle_telemetry",
             readings.stream_hourly,
@@ -132,10 +136,11 @@ def test_a_failed_delivery_is_made_later(spark, awkward_fleet, deliver, output):
 def test_each_batch_is_scored_by_one_whole_bundle(spark, tmp_path, small_fleet, monkeypatch):
     monkeypatch.setattr(streams, "new_folder", lambda spark, purpose: str(tmp_path))
     alerts = streams.stream_model_swap(spark, small_fleet, ForestSize(3, 4))
-    assert set(values(alerts, "batch_no", "bundle_version")) == {(0, 1), (1, 2)}
+    assert set(values(alerts, "batch_no", "bundle_version")) == {(0, 1), (1, 2), (2, 3)}
+    assert Folder(spark, f"{tmp_path}/bundle").version() == 4
     assert load_bundle(spark, f"{tmp_path}/bundle").forest.votes == [3] * 4
 
-    for part, version in enumerate((1, 2)):
+    for part, version in enumerate((1, 2, 3)):
         fixed, output = f"{tmp_path}/bundle/v00000{version}", f"{tmp_path}/only-{version}"
         paths = (f"{tmp_path}/inbox", fixed, f"{output}/alerts", output)
         scoring.stream_alerts(spark, *paths, UNTIL_CAUGHT_UP).awaitTermination()
@@ -145,3 +150,54 @@ def test_each_batch_is_scored_by_one_whole_bundle(spark, tmp_path, small_fleet,
         columns = ("telemetry_id", "alert_message", "anomaly_score")
         swapped = alerts.where(f"bundle_version = {version}")
         assert_same_rows(values(swapped, *columns), values(expected, *columns))
+
+
+def one_file_per_batch(folder, batches, schema):
+    for number, rows in enumerate(batches):
+        store(folder, rows, schema)
+        os.utime(folder / f"given-{number}.parquet", (number + 1, number + 1))
+    return str(folder), Pace("once", max_files=1)
+
+
+def test_a_bundle_published_during_a_batch_waits_for_the_next(
+    spark, tmp_path, small_fleet, output, monkeypatch
+):
+    stored, bundle = load_bundle(spark, small_fleet), str(tmp_path / "bundle")
+    strictest = replace(stored, thresholds=dict.fromkeys(schemas.SENSORS, 0.0))
+    save_bundle(stored, bundle)
+    alert_rows = scoring.alert_rows
+    monkeypatch.setattr(
+        scoring, "alert_rows", lambda rows: save_bundle(strictest, bundle) or alert_rows(rows)
+    )
+    batches = [[reading(1), reading(2), reading(3, rpm=8000)], [reading(4)]]
+    inbox, pace = one_file_per_batch(tmp_path / "inbox", batches, schemas.READINGS)
+    scoring.stream_alerts(spark, inbox, bundle, output, f"{tmp_path}/s", pace).awaitTermination()
+    alerts = BatchTable(spark, output, scoring.LIVE_ALERTS).read()
+    before, after = values(alerts, "telemetry_id", "bundle_version", "anomaly_score")
+    assert before[:2] == (3, 1) and before[2] < np.inf and after == (4, 2, np.inf)
+
+
+def test_a_late_chunk_reads_only_the_batches_of_its_boot(spark, tmp_path, output, monkeypatch):
+    look_up, folders_read = boxes.look_up, []
+
+    def counting(known, *arguments):
+        folders_read.append(sorted({Path(name).parent.name for name in known.inputFiles()}))
+        return look_up(known, *arguments)
+
+    monkeypatch.setattr(boxes, "look_up", counting)
+    batches = [[event(1, 1000, 100, boot_id=boot)] for boot in range(5)]
+    batches.append([event(2, 7000, 100, boot_id=0)])
+    inbox, pace = one_file_per_batch(tmp_path / "inbox", batches, schemas.DEVICE_LOG)
+    boxes.stream_power_loss(spark, inbox, output, f"{tmp_path}/s", pace=pace).awaitTermination()
+    assert folders_read == [*([f"batch={n}"] for n in range(5)), ["batch=0", "batch=5"]]
+    assert values(boxes.current_power_losses(spark, output), "detected_ms") == [7000]
+
+
+def test_a_dead_sensor_needs_no_history(spark, tmp_path, small_fleet, output, monkeypatch):
+    batches = [[reading(n + 20 * k, rpm=None if k else 2000) for n in range(20)] for k in range(3)]
+    inbox, pace = one_file_per_batch(tmp_path / "inbox", batches, schemas.READINGS)
+    with monkeypatch.context() as patch:
+        patch.setattr(BatchTable, "read", None)
+        paths = (inbox, small_fleet, output, f"{tmp_path}/state")
+        scoring.stream_status(spark, *paths, pace).awaitTermination()
+    assert values(scoring.current_status(spark, output), "telemetry_id") == [19]
