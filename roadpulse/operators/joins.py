@@ -18,14 +18,14 @@ def look_up(
     """An inner or left join with a narrow ``lookup`` that has few rows per key.
 
     The lookup is counted first, so materialize a costly one. If it is short, it is broadcast.
-    Otherwise only its rows for hot keys are, and the other keys are joined by a shuffle.
+    Otherwise only its rows for hot keys are, if those are few, and the rest is joined by a shuffle.
     """
     keys = list(keys)
     limit = rows.sparkSession.conf.get(MAX_BROADCAST_ROWS, str(DEFAULT_MAX_BROADCAST_ROWS))
     if lookup.count() <= int(limit):
         return rows.join(F.broadcast(lookup), keys, how)
     is_hot = Series.of(rows, keys, order=[]).is_hot
-    if not is_hot:
+    if not is_hot or lookup.where(is_hot).count() > int(limit):
         return rows.join(lookup, keys, how)
     hot = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, how)
     return rows.where(f"NOT {is_hot}").join(lookup, keys, how).unionByName(hot)

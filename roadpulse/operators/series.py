@@ -21,6 +21,7 @@ from pyspark.sql.types import ArrayType
 
 from roadpulse.functions.sql import listed, struct
 from roadpulse.operators.frames import derive, last_rows, shuffle_partitions, summarize
+from roadpulse.sources.workspace import materialize
 
 # The session setting for the smallest slice worth a task of its own, and its default.
 MIN_SLICE_ROWS = "spark.roadpulse.minSliceRows"
@@ -32,6 +33,8 @@ MAX_SLICES = 20_000
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 32
 _SLICE = "_slice"
+# Whole keys have the constant slice -1, so Spark drops their scan from the plan under this filter.
+_IS_SLICED = f"{_SLICE} >= 0"
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -147,7 +150,11 @@ class Series:
         return f"PARTITION BY {listed(self._groups)} ORDER BY {listed(self.order)}"
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_SLICE, self.slice_no) if self.is_hot else rows
+        """Add the slice number. Several steps read the rows of hot keys, so those are stored."""
+        if not self.is_hot:
+            return rows
+        hot = materialize(rows.where(self.is_hot).withColumn(_SLICE, self.slice_no))
+        return derive(rows.where(f"NOT {self.is_hot}"), **{_SLICE: "-1"}).unionByName(hot)
 
     def _previous(self, sliced: DataFrame, columns: Sequence[str]) -> DataFrame:
         return self._look_back(
@@ -163,7 +170,7 @@ class Series:
         whole_key = f"PARTITION BY {listed(self.keys)} ORDER BY {listed(self.order)}"
         readers = f"ROWS BETWEEN CURRENT ROW AND {reach} FOLLOWING"
         tails = derive(
-            last_rows(sliced.where(self.is_hot), self._groups, self.order, reach),
+            last_rows(sliced.where(_IS_SLICED), self._groups, self.order, reach),
             _until=f"max({_SLICE}) OVER ({whole_key} {readers})",
         ).where(f"_until > {_SLICE}")
         lent = derive(tails, **{_SLICE: f"explode(sequence({_SLICE} + 1, _until))"})
@@ -187,7 +194,7 @@ class Series:
         if not self.is_hot:
             return within
         group = struct(self._groups)
-        carried = summarize(sliced.where(self.is_hot), self._groups, **totals).selectExpr(
+        carried = summarize(sliced.where(_IS_SLICED), self._groups, **totals).selectExpr(
             f"{group} AS _group", *carries
         )
         joined = within.join(F.broadcast(carried), F.expr(f"{group} = _group"), "left")

@@ -50,3 +50,11 @@ def test_hot_keys_are_sliced_without_python_or_pairs(slicing_spark, awkward_flee
     found = plan(query(slicing_spark, awkward_fleet))
     assert re.search(r"hashpartitioning\(device_id#\d+, (boot_id#\d+L, )?_slice", found)
     assert not re.search("Cartesian|NestedLoop|SinglePartition|Python|from_json", found)
+
+
+@pytest.mark.parametrize(
+    "query", [boxes.power_episodes, boxes.gnss_outages, readings.frozen_sensor_runs]
+)
+def test_slicing_adds_no_scan_to_the_plan(slicing_spark, awkward_fleet, plan, query):
+    found = plan(query(slicing_spark, awkward_fleet))
+    assert "_slice" in found and len(re.findall(r"\(\d+\) Scan parquet", found)) == 1
