@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.models.forest import Forest
 from roadpulse.operators.alerts import flag_anomalies
-from roadpulse.operators.features import FEATURES, READING_KEY, scoring_features
+from roadpulse.operators.features import BY_DEVICE, FEATURES, READING_KEY, scoring_features
 from roadpulse.operators.frames import small_frame
 from roadpulse.operators.recent import latest_per_device
 from roadpulse.schemas import SENSORS, THRESHOLDS
@@ -35,9 +35,9 @@ class Bundle:
     thresholds: Mapping[str, float]
     include_current: bool = True
 
-    def features(self, readings: DataFrame) -> DataFrame:
+    def features(self, readings: DataFrame, keys: Sequence[str] = BY_DEVICE) -> DataFrame:
         """The features that this forest expects, for every complete reading."""
-        return scoring_features(readings, self.include_current)
+        return scoring_features(readings, self.include_current, keys=keys)
 
     def score(self, features: DataFrame, keep: Sequence[str] = READING_KEY) -> DataFrame:
         """Predict and judge feature rows. ``keep`` must include ``device_id``."""

@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame
 
 from roadpulse.models.bundle import Bundle
 from roadpulse.models.fitting import FULL_FOREST, ForestSize, fit_forest
-from roadpulse.operators.features import ROLLING_MEAN, Split, ordered_split, training_features
+from roadpulse.operators.features import (
+    BY_DEVICE,
+    ROLLING_MEAN,
+    Split,
+    ordered_split,
+    training_features,
+)
 from roadpulse.operators.frames import per_sensor, summarize
 from roadpulse.operators.joins import look_up
 from roadpulse.operators.quantiles import exact_quantiles
@@ -72,10 +78,13 @@ def thresholds_of(report: DataFrame) -> dict[str, float]:
 
 
 def train_detector(
-    readings: DataFrame, size: ForestSize = FULL_FOREST, include_current: bool = True
+    readings: DataFrame,
+    size: ForestSize = FULL_FOREST,
+    include_current: bool = True,
+    keys: Sequence[str] = BY_DEVICE,
 ) -> Detector:
     """Fit and calibrate on the first four fifths of the training table, and test on the rest."""
-    split = ordered_split(training_features(readings, include_current))
+    split = ordered_split(training_features(readings, include_current, keys))
     forest = fit_forest(split.train, split.train_rows, size)
     keep = ["is_test", *(f"{sensor}_{ROLLING_MEAN}" for sensor in SENSORS)]
     predicted = materialize(forest.predict(split.labelled, keep))

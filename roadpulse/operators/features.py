@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from roadpulse.functions.sql import present
+from roadpulse.functions.clock import to_micros
+from roadpulse.functions.sql import present, struct
 from roadpulse.operators.frames import derive, without_nan
 from roadpulse.operators.numbering import with_row_numbers
 from roadpulse.operators.series import Series
 from roadpulse.schemas import POSITION, READING_FIELDS, SENSORS
+from roadpulse.sources.workspace import materialize
 
 LAGS = (1, 2)
 ROLLING_ROWS = 5
@@ -29,6 +34,9 @@ FEATURES = (
 READING_KEY = ("id", "device_id", "date_time")
 TIME_ORDER = ("date_time", "id")
 
+# What makes a series: a device id, or each of the tracks that a shared id is separated into.
+BY_DEVICE, BY_TRACK = ("device_id",), ("device_id", "track")
+
 # A row without a device has no history. One without a time sorts after all others and is never
 # complete, so no usable row has it in its history.
 IN_SERIES = present(["device_id", "date_time"])
@@ -55,20 +63,27 @@ def rolling_means(window: str, include_current: bool) -> dict[str, str]:
 
 
 def scoring_features(
-    readings: DataFrame, include_current: bool = True, series: Series | None = None
+    readings: DataFrame,
+    include_current: bool = True,
+    series: Series | None = None,
+    keys: Sequence[str] = BY_DEVICE,
 ) -> DataFrame:
-    """Sensors and features of every complete reading, from its device's unfiltered history.
+    """Sensors and features of every complete reading, from the unfiltered history of its ``keys``.
 
-    Incomplete rows are dropped only afterwards, so they still take up a place in the history.
-    With ``include_current``, the value to be predicted is part of its own rolling mean.
+    Incomplete rows are dropped only afterwards, so they still take up a place in the history. A row
+    with a null key is in no series. With ``include_current``, the value to be predicted is part of
+    its own rolling mean.
     """
-    rows = without_nan(readings.where(IN_SERIES).select("id", *READING_FIELDS))
-    windowed = (series or device_series(readings)).look_back(
-        rows, ROLLING_ROWS, lambda w: lag_features(w) | rolling_means(w, include_current)
+    further = [key for key in keys if key not in READING_KEY]
+    members = readings.where(present([*keys, "date_time"])).select("id", *READING_FIELDS, *further)
+    windowed = (series or Series.of(readings, keys, TIME_ORDER)).look_back(
+        without_nan(members),
+        ROLLING_ROWS,
+        lambda window: lag_features(window) | rolling_means(window, include_current),
     )
     lags = (f"{sensor}_lag{lag}" for sensor in SENSORS for lag in LAGS)
-    complete = windowed.where(present([*SENSORS, *lags, *POSITION]))
-    return derive(complete, **CALENDAR_FEATURES).selectExpr(*READING_KEY, *SENSORS, *FEATURES)
+    complete = derive(windowed.where(present([*SENSORS, *lags, *POSITION])), **CALENDAR_FEATURES)
+    return complete.selectExpr(*READING_KEY, *further, *SENSORS, *FEATURES)
 
 
 def training_rows(readings: DataFrame) -> DataFrame:
@@ -76,26 +91,35 @@ def training_rows(readings: DataFrame) -> DataFrame:
     return readings.where(f"is_valid AND {present(SENSORS)}")
 
 
-def training_features(readings: DataFrame, include_current: bool = True) -> DataFrame:
+def training_features(
+    readings: DataFrame, include_current: bool = True, keys: Sequence[str] = BY_DEVICE
+) -> DataFrame:
     """Features over the training rows alone, so that lags skip the rows left out."""
-    return scoring_features(training_rows(readings), include_current)
+    return scoring_features(training_rows(readings), include_current, keys=keys)
 
 
 @dataclass(frozen=True)
 class Split:
-    """``total`` rows numbered by ``row_no``, of which the last fifth is held out."""
+    """``total`` rows, of which the last fifth is held out. ``places`` has each one's ``row_no``."""
 
     rows: DataFrame
+    places: DataFrame
     total: int
 
     @property
     def train_rows(self) -> int:
         return self.total * (HELD_OUT_ONE_IN - 1) // HELD_OUT_ONE_IN
 
-    @property
+    @cached_property
     def labelled(self) -> DataFrame:
-        """All rows, with ``is_test``."""
-        return derive(self.rows, is_test=f"row_no > {self.train_rows}")
+        """All rows, with ``is_test``: a comparison with the first row that is held out."""
+        order = ("device_id", to_micros("date_time"), "id")
+        first = self.places.where(f"row_no = {self.train_rows + 1}").selectExpr(*order).collect()
+        if not first:
+            return derive(self.rows, is_test="true")
+        ((device_id, micros, reading_id),) = first
+        boundary = F.struct(F.lit(device_id), F.expr(f"{micros}L"), F.expr(f"{reading_id}L"))
+        return self.rows.withColumn("is_test", F.expr(struct(order)) >= boundary)
 
     @property
     def train(self) -> DataFrame:
@@ -107,9 +131,13 @@ class Split:
 
     def for_validation(self) -> Split:
         """The train rows alone, split again in the same way."""
-        return Split(self.train, self.train_rows)
+        return Split(self.train, self.places, self.train_rows)
 
 
 def ordered_split(features: DataFrame) -> Split:
-    """Cut the table, unshuffled, in device and time order: the last devices are held out."""
-    return Split(*with_row_numbers(features, ["device_id", *TIME_ORDER]))
+    """Cut the table, unshuffled, in device and time order: the last devices are held out.
+
+    The rows are materialized where they are; only their keys are sorted.
+    """
+    rows = materialize(features)
+    return Split(rows, *with_row_numbers(rows.select(*READING_KEY), ["device_id", *TIME_ORDER]))

@@ -6,7 +6,8 @@ track. Readings carry nothing that identifies a vehicle after it has been parked
 one unbroken drive.
 """
 
-import math
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -14,7 +15,7 @@ from roadpulse.functions.clock import seconds_between, to_micros
 from roadpulse.functions.geo import EARTH_RADIUS_KM, HAS_POSITION, distance_km
 from roadpulse.functions.rules import DEFAULT_LIMITS
 from roadpulse.functions.sql import struct
-from roadpulse.operators.features import IN_SERIES, device_series
+from roadpulse.operators.features import BY_DEVICE, BY_TRACK, IN_SERIES, device_series
 from roadpulse.operators.frames import derive, summarize
 from roadpulse.operators.joins import look_up
 from roadpulse.schemas import POSITION
@@ -22,8 +23,6 @@ from roadpulse.sources.workspace import materialize
 
 # No box saves twice within this time.
 MIN_STEP_SECONDS = 55
-# Each pass joins the ends that earlier ones left loose, across more and more lost readings.
-MAX_STEP_SECONDS = (70, 135, 320)
 
 # A single clash may be a stray position.
 MIN_CLASHES = 3
@@ -39,8 +38,22 @@ _AXES = {
 }
 _SPOT_KM = 0.05
 
-# How much faster than its current speed a vehicle may have gone since its last reading.
-_SPEED_MARGIN = 60
+
+class _Search(NamedTuple):
+    """How far back a pass looks, in seconds, and the speeds in km/h that it allows for.
+
+    A vehicle may have gone ``margin`` faster than it reports, up to ``top_speed``.
+    """
+
+    max_step: int
+    margin: int = 60
+    top_speed: int = _TOP_SPEED
+
+
+# Each pass joins the ends that earlier ones left loose. Standing and crawling vehicles come first,
+# in small cells, because they are what fills a depot. The last passes bridge lost readings.
+_SEARCHES = (_Search(70, 2, 4), _Search(70, 10, 30), _Search(70), _Search(135), _Search(320))
+
 # What makes a link one unit worse: km/h between driven and reported speed, degrees of change in
 # the coolant, and seconds off the minute.
 _SPEED_UNIT, _COOLANT_UNIT, _TIMING_UNIT = 10, 5, 5
@@ -62,10 +75,10 @@ def shared_devices(readings: DataFrame, min_clashes: int = MIN_CLASHES) -> DataF
 
 
 def separate_tracks(readings: DataFrame) -> DataFrame:
-    """Add ``shared``, and a ``track`` that can stand in for ``device_id`` in the features.
+    """Add ``shared``, and a ``track`` that divides a ``device_id`` into series for the features.
 
-    The track of an unshared id is that id. For a shared one it is ``<id>#<first reading's id>``,
-    or null if the reading lacks the time or position to place it.
+    An unshared id has the one track 0. A track of a shared id is numbered by the id of its first
+    reading, and is null if a reading lacks the time or position to place it.
     """
     shared = derive(shared_devices(readings).select("device_id"), shared="true")
     marked = look_up(readings, materialize(shared), ["device_id"], "left")
@@ -87,11 +100,11 @@ def separate_tracks(readings: DataFrame) -> DataFrame:
         )
     )
 
-    links = materialize(_best_links(spots, spots, MAX_STEP_SECONDS[0]))
-    for max_step in MAX_STEP_SECONDS[1:]:
+    links = materialize(_best_links(spots, spots, _SEARCHES[0]))
+    for search in _SEARCHES[1:]:
         starts = spots.join(links, "id", "left_anti")
         ends = spots.join(links.selectExpr("earlier AS id"), "id", "left_anti")
-        links = materialize(links.unionByName(_best_links(starts, ends, max_step)))
+        links = materialize(links.unionByName(_best_links(starts, ends, search)))
 
     origins = materialize(
         spots.join(_chain_starts(links), "id", "left").selectExpr(
@@ -102,19 +115,27 @@ def separate_tracks(readings: DataFrame) -> DataFrame:
     return marked.join(placed, "id", "left").selectExpr(
         *readings.columns,
         "shared IS NOT NULL AS shared",
-        "IF(shared, device_id || '#' || string(origin), device_id) AS track",
+        "IF(shared, origin, 0) AS track",
     )
 
 
-def _best_links(starts: DataFrame, ends: DataFrame, max_step: int) -> DataFrame:
+def in_series(readings: DataFrame, by_track: bool) -> tuple[DataFrame, Sequence[str]]:
+    """The readings and the keys of their series, with shared ids separated if asked for."""
+    return (materialize(separate_tracks(readings)), BY_TRACK) if by_track else (readings, BY_DEVICE)
+
+
+def _best_links(starts: DataFrame, ends: DataFrame, search: _Search) -> DataFrame:
     """Spots of ``starts``, each with the ``earlier`` spot of ``ends`` that it continues.
 
     A spot searches the grid cells within its reach and claims the best fit. Of several claims on
     one spot, the best wins.
     """
-    cell_km = math.ceil(_TOP_SPEED * max_step / 3600)
+    max_step, margin, top_speed = search
+    cell_km = f"{top_speed * max_step / 3600}D"
+    if top_speed < _TOP_SPEED:
+        starts = starts.where(f"speed BETWEEN 0 AND {top_speed - margin}")
     # ``least`` skips a missing speed, which leaves the top speed.
-    pace = f"least(abs(bigint(speed)) + {_SPEED_MARGIN}, {_TOP_SPEED})"
+    pace = f"least(abs(bigint(speed)) + {margin}, {top_speed})"
     ranges = {axis: (f"{axis} - reach", f"{axis} + reach", cell_km) for axis in _AXES}
     ranges["second"] = (
         f"second - {max_step}",

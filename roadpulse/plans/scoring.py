@@ -7,7 +7,10 @@ from roadpulse.models.bundle import load_bundle
 from roadpulse.models.device_models import DeviceModels
 from roadpulse.operators.alerts import alert_rows
 from roadpulse.operators.recent import latest_per_device
+from roadpulse.operators.tracks import in_series
+from roadpulse.reports.anomalies import fleet_status
 from roadpulse.sources.locations import append_alerts, read_readings
+from roadpulse.sources.tables import Table
 from roadpulse.sources.workspace import materialize
 
 
@@ -16,19 +19,43 @@ def score_latest(spark: SparkSession, readings: str, bundle: str, alerts: str) -
 
     Returns every scored vehicle, healthy or not, with its predictions and status line.
     """
-    scored = materialize(load_bundle(spark, bundle).score_latest(read_readings(spark, readings)))
-    append_alerts(alert_rows(scored), alerts)
-    return scored
+    return _raise_alerts(read_readings(spark, readings), bundle, alerts)
+
+
+def score_fleet(
+    spark: SparkSession, readings: str, bundle: str, alerts: str, status: str = ""
+) -> DataFrame:
+    """Score each vehicle's latest complete reading, raise new alerts, and report on the fleet.
+
+    The report has a line for every vehicle, the worst alerts first, and the fleet's totals. It
+    replaces the table in the status folder, if one is given, as files that follow its order.
+    """
+    rows = read_readings(spark, readings)
+    report = fleet_status(rows, _raise_alerts(rows, bundle, alerts))
+    if status:
+        Table(spark, status, schemas.STATUS_REPORT).replace(report)
+    return report
 
 
-def backfill_alerts(spark: SparkSession, readings: str, bundle: str, alerts: str) -> None:
-    """Score the whole history, and alert on every anomalous reading not alerted before."""
+def backfill_alerts(
+    spark: SparkSession, readings: str, bundle: str, alerts: str, by_track: bool = False
+) -> None:
+    """Score the whole history, and alert on every anomalous reading not alerted before.
+
+    With by_track, the vehicles behind a shared id are separated first.
+    """
     model = load_bundle(spark, bundle)
-    scored = model.score(model.features(read_readings(spark, readings)))
-    append_alerts(alert_rows(scored), alerts, schemas.TIMED_ALERTS)
+    rows, keys = in_series(read_readings(spark, readings), by_track)
+    append_alerts(alert_rows(model.score(model.features(rows, keys))), alerts, schemas.TIMED_ALERTS)
 
 
 def score_by_device(spark: SparkSession, readings: str, models: str) -> DataFrame:
     """Score the latest complete reading of each vehicle that has a detector of its own."""
     latest = latest_per_device(read_readings(spark, readings))
     return DeviceModels.load(spark, models).score(latest)
+
+
+def _raise_alerts(readings: DataFrame, bundle: str, alerts: str) -> DataFrame:
+    scored = materialize(load_bundle(readings.sparkSession, bundle).score_latest(readings))
+    append_alerts(alert_rows(scored), alerts)
+    return scored

@@ -9,6 +9,7 @@ from roadpulse.models.bundle import load_bundle, save_bundle
 from roadpulse.models.fitting import FULL_FOREST, ForestSize
 from roadpulse.operators.alerts import by_sensor
 from roadpulse.operators.features import ordered_split, training_features
+from roadpulse.operators.tracks import in_series
 from roadpulse.reports.calibration import holdout_error
 from roadpulse.sources.locations import read_readings
 from roadpulse.sources.workspace import materialize
@@ -20,13 +21,16 @@ def train_detector(
     bundle: str,
     size: ForestSize = FULL_FOREST,
     include_current: bool = True,
+    by_track: bool = False,
 ) -> DataFrame:
     """Learn expected sensor values and alert thresholds, and publish them as the bundle.
 
     Without include_current, rolling means leave out the value being predicted, which gives
-    honest errors and keeps a spike out of its own prediction. Returns one row per sensor.
+    honest errors and keeps a spike out of its own prediction. With by_track, the vehicles behind a
+    shared id are separated first, so that no lag crosses them. Returns one row per sensor.
     """
-    trained = detector.train_detector(read_readings(spark, readings), size, include_current)
+    rows, keys = in_series(read_readings(spark, readings), by_track)
+    trained = detector.train_detector(rows, size, include_current, keys)
     save_bundle(trained.bundle, bundle)
     return trained.report
 

@@ -13,7 +13,7 @@ from roadpulse.reports import anomalies, calibration
 from roadpulse.schemas import ALERT_KEY, SENSORS
 from roadpulse.sources.fleet import copy_table, read_table, table_path
 from roadpulse.sources.tables import Table
-from roadpulse.sources.workspace import new_folder
+from roadpulse.sources.workspace import materialize, new_folder
 
 _READINGS = "vehicle_telemetry"
 
@@ -30,10 +30,9 @@ def scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ordered_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training row's place in the table, and whether it is for training or testing."""
-    keys = training_features(spark, data_dir).select(*features.READING_KEY)
-    return features.ordered_split(keys).labelled.selectExpr(
-        "id", "device_id", "row_no", "IF(is_test, 'test', 'train') AS subset"
-    )
+    split = features.ordered_split(training_features(spark, data_dir).select(*features.READING_KEY))
+    subset = f"IF(row_no > {split.train_rows}, 'test', 'train') AS subset"
+    return split.places.selectExpr("id", "device_id", "row_no", subset)
 
 
 def predict_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +56,20 @@ def score_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fleet_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the scorer, and return the report that it published: a line for every vehicle."""
+    out = new_folder(spark, "status")
+    status = Table(spark, f"{out}/status", schemas.STATUS_REPORT)
+    readings = table_path(data_dir, _READINGS)
+    scoring.score_fleet(spark, readings, data_dir, f"{out}/alerts", status.path)
+    return status.read()
+
+
+def recheck_shared_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings of shared ids, judged with mixed lags and again within their own tracks."""
+    return anomalies.recheck_shared_alerts(_readings(spark, data_dir), load_bundle(spark, data_dir))
+
+
 def append_new_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the scorer on a copy of the alert table, and return it with the new alerts marked."""
     copy = copy_table(spark, data_dir, "vehicle_alerts", new_folder(spark, "alerts"))
@@ -64,7 +77,7 @@ def append_new_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     after = Table(spark, copy, schemas.ALERTS).read()
     before = Table(spark, table_path(data_dir, "vehicle_alerts"), schemas.ALERTS)
     added = before.without_stored(after.select(*ALERT_KEY).distinct(), ALERT_KEY)
-    marked = look_up(after, derive(added, is_new="true"), ALERT_KEY, "left")
+    marked = look_up(after, materialize(derive(added, is_new="true")), ALERT_KEY, "left")
     return marked.selectExpr(*after.columns, "is_new IS NOT NULL AS is_new")
 
 

@@ -116,6 +116,18 @@ SCORE_LATEST_READINGS = f"""
 SELECT device_id, telemetry_id, is_anomalous, anomaly_score, alert_message, status
 FROM ({LATEST_SCORES})"""
 
+FLEET_STATUS_REPORT = f"""
+SELECT row_number() OVER (ORDER BY state, anomaly_score DESC, device_id) AS line_no, *,
+    count(*) FILTER (state = 'alert') OVER () AS alert_devices,
+    count(*) FILTER (state = 'normal') OVER () AS normal_devices,
+    count(*) FILTER (state = 'unscored') OVER () AS unscored_devices
+FROM (
+    SELECT device_id, CASE WHEN is_anomalous THEN 'alert' WHEN NOT is_anomalous THEN 'normal'
+        ELSE 'unscored' END AS state, telemetry_id, anomaly_score, status
+    FROM (SELECT DISTINCT device_id FROM vehicle_telemetry WHERE device_id IS NOT NULL)
+    LEFT JOIN ({LATEST_SCORES}) USING (device_id)
+)"""
+
 APPEND_NEW_ALERTS = f"""
 SELECT *, false AS is_new FROM vehicle_alerts
 UNION ALL

@@ -3,14 +3,24 @@
 from pyspark.sql import DataFrame
 
 from roadpulse.functions.clock import seconds_between, week_start
-from roadpulse.functions.sql import listed, present
+from roadpulse.functions.sql import listed, present, struct
 from roadpulse.models.bundle import Bundle
 from roadpulse.operators import recent
-from roadpulse.operators.features import READING_KEY, TIME_ORDER, device_series, scoring_features
+from roadpulse.operators.features import (
+    BY_TRACK,
+    LAGS,
+    READING_KEY,
+    ROLLING_ROWS,
+    TIME_ORDER,
+    device_series,
+    scoring_features,
+)
 from roadpulse.operators.frames import derive, per_sensor, summarize, without_nan
 from roadpulse.operators.joins import look_up
+from roadpulse.operators.numbering import with_row_numbers
 from roadpulse.operators.series import Series
-from roadpulse.schemas import SENSORS
+from roadpulse.operators.tracks import separate_tracks
+from roadpulse.schemas import POSITION, SENSORS
 from roadpulse.sources.workspace import materialize
 
 EPISODE_GAP_SECONDS = 300
@@ -18,6 +28,51 @@ EPISODE_GAP_SECONDS = 300
 _RUN = ["device_id", "run_date"]
 
 
+def fleet_status(readings: DataFrame, scored: DataFrame) -> DataFrame:
+    """A numbered line for every device, the worst alerts first, each with the fleet's totals.
+
+    ``scored`` has the verdict on each device that has a complete reading. The rows come in the
+    order of their lines.
+    """
+    devices = readings.where("device_id IS NOT NULL").select("device_id").distinct()
+    verdicts = scored.select("device_id", "id", "is_anomalous", "anomaly_score", "status")
+    states = derive(
+        devices.join(verdicts, "device_id", "left"),
+        state="IF(is_anomalous IS NULL, 'unscored', IF(is_anomalous, 'alert', 'normal'))",
+        mildness="-anomaly_score",
+    )
+    lines, _ = with_row_numbers(states, ["state", "mildness", "device_id"])
+    totals = dict(lines.groupBy("state").count().collect())
+    return lines.selectExpr(
+        "row_no AS line_no",
+        "device_id",
+        "state",
+        "id AS telemetry_id",
+        "anomaly_score",
+        "status",
+        *(f"{totals.get(name, 0)}L AS {name}_devices" for name in ("alert", "normal", "unscored")),
+    )
+
+
+def recheck_shared_alerts(readings: DataFrame, bundle: Bundle) -> DataFrame:
+    """Each reading of a shared id, scored with the lags of all its vehicles and of its own track.
+
+    The ``outcome`` shows the alerts that mixed lags caused (withdrawn) and those they hid (new).
+    """
+    shared = materialize(separate_tracks(readings).where("shared"))
+    mixed = bundle.score(bundle.features(shared)).selectExpr("id", "anomaly_score AS mixed_score")
+    apart = bundle.score(bundle.features(shared, BY_TRACK)).selectExpr(
+        "id", "anomaly_score AS track_score", "is_anomalous"
+    )
+    outcome = (
+        "CASE WHEN is_anomalous IS NULL THEN 'unscored'"
+        " WHEN is_anomalous THEN IF(mixed_score IS NULL, 'new', 'confirmed')"
+        " ELSE IF(mixed_score IS NULL, 'normal', 'withdrawn') END AS outcome"
+    )
+    both = shared.join(mixed, "id", "left").join(apart, "id", "left")
+    return both.selectExpr("id", "device_id", "track", "mixed_score", "track_score", outcome)
+
+
 def scoring_coverage(readings: DataFrame) -> DataFrame:
     """Per device, the reading that scoring picks and how far it is behind the newest."""
     stored = summarize(
@@ -116,7 +171,7 @@ def replay_daily_scoring(
     """What a nightly run would have found for each device, from the rows received by then.
 
     Each night's tail is the last night's merged with the day's arrivals. Only a night that its
-    tail leaves undecided is worked out from all rows known by then.
+    tail leaves undecided looks further back, and only as far as it must.
     """
     arrived = derive(
         without_nan(readings.where(present(["device_id", "received_at"]))),
@@ -126,8 +181,7 @@ def replay_daily_scoring(
     picked = nights.where("decided").drop("decided")
     undecided = nights.where("NOT decided").select(*_RUN)
     if not undecided.isEmpty():
-        timed = arrived.where("date_time IS NOT NULL").withColumnRenamed("run_date", "arrival")
-        known = look_up(timed, undecided, ["device_id"]).where("arrival <= run_date")
+        known = materialize(rows_that_decide(arrived, undecided))
         picked = picked.unionByName(recent.latest_in_history(known, _RUN))
 
     features = recent.features_from_history(picked, _RUN, bundle.include_current)
@@ -141,6 +195,59 @@ def replay_daily_scoring(
     )
 
 
+def rows_that_decide(arrived: DataFrame, nights: DataFrame) -> DataFrame:
+    """For each of the ``nights``, the stretch of known rows that holds its latest complete one.
+
+    The stretch ends at the newest reading that can be complete at all. It starts with the history
+    of the newest one that is complete and can no longer change. Unless late rows are still due in
+    between, these are the same reading, however long ago a sensor died.
+    """
+    position, sensed = struct(TIME_ORDER), present(SENSORS)
+
+    def surroundings(window: str) -> dict[str, str]:
+        lags = f"OVER ({window} ROWS BETWEEN {len(LAGS)} PRECEDING AND 1 PRECEDING)"
+        history = f"OVER ({window} ROWS {ROLLING_ROWS} PRECEDING)"
+        return {
+            "spoilt_since": f"min(IF({sensed}, NULL, run_date)) {lags}",
+            "has_lags": f"count_if({sensed}) {lags} = {len(LAGS)}",
+            "settled_on": f"max(run_date) {history}",
+            "reach": f"min({position}) {history}",
+        }
+
+    timed = arrived.where("date_time IS NOT NULL").select(*_RUN, *recent.TAIL_COLUMNS)
+    devices = materialize(nights.select("device_id").distinct())
+    rows = materialize(look_up(timed, devices, ["device_id"]))
+    whole = device_series(rows).look_back(rows, ROLLING_ROWS, surroundings)
+    possible = whole.where(present([*SENSORS, *POSITION])).where(
+        "has_lags OR spoilt_since > run_date"
+    )
+    events = possible.selectExpr(
+        "device_id",
+        f"stack(2, run_date, NULL, {position}, settled_on, IF(has_lags, reach, NULL), NULL)"
+        " AS (run_date, oldest, newest)",
+    )
+    days = summarize(
+        events.unionByName(derive(nights, wanted="true"), allowMissingColumns=True),
+        _RUN,
+        **{name: f"max({name})" for name in ("oldest", "newest", "wanted")},
+    )
+    # A device has one row per calendar day here, however many readings it sent.
+    so_far = "OVER (PARTITION BY device_id ORDER BY run_date)"
+    bounds = derive(days, oldest=f"max(oldest) {so_far}", newest=f"max(newest) {so_far}")
+    stretches = summarize(
+        bounds.where("wanted AND newest IS NOT NULL"),
+        ["device_id", "oldest", "newest"],
+        nights="collect_list(run_date)",
+    )
+    within = look_up(rows, materialize(stretches), ["device_id"]).where(
+        f"{position} <= newest AND (oldest IS NULL OR {position} >= oldest)"
+    )
+    known_by = "explode(filter(nights, night -> night >= run_date)) AS night"
+    return within.selectExpr("device_id", *recent.TAIL_COLUMNS, known_by).withColumnRenamed(
+        "night", "run_date"
+    )
+
+
 def _nightly_tails(arrived: DataFrame, count: int) -> DataFrame:
     """Per device and arrival date, the tail of all that had arrived.
 

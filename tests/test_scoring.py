@@ -3,6 +3,7 @@
 import math
 import shutil
 from dataclasses import replace
+from random import Random
 
 import pytest
 
@@ -11,15 +12,18 @@ from roadpulse.models.bundle import IncompleteBundle, load_bundle, save_bundle
 from roadpulse.models.forest import with_residuals
 from roadpulse.operators.alerts import flag_anomalies
 from roadpulse.operators.features import FEATURES
-from roadpulse.operators.frames import without_nan
+from roadpulse.operators.frames import derive, without_nan
 from roadpulse.plans import chains, scoring, training
+from roadpulse.queries.scoring_sql import REPLAY_DAILY_SCORING
+from roadpulse.reports import anomalies
 from roadpulse.schemas import SENSORS
 from roadpulse.sources.database import Database
 from roadpulse.sources.fleet import read_table, table_path
 from roadpulse.sources.folders import Folder
 from roadpulse.sources.tables import Table
-from tests.compare import assert_same_rows
-from tests.rows import frame, stopping_at, values
+from tests import odd_fleet
+from tests.compare import assert_matches_sql, assert_same_rows
+from tests.rows import frame, minute, reading, stopping_at, values
 
 
 def judge(spark, real, predicted, thresholds):
@@ -138,3 +142,32 @@ def test_recalibration_keeps_the_forest(spark, tmp_path, awkward_fleet):
     old, new = load_bundle(spark, awkward_fleet), load_bundle(spark, str(tmp_path))
     assert new.thresholds == dict(values(report, "sensor", "threshold")) != old.thresholds
     assert_same_rows(new.forest.trees.collect(), old.forest.trees.collect())
+
+
+@pytest.mark.parametrize("works_every", [2, 10**6], ids=["flickering", "dead"])
+def test_replaying_a_broken_sensor_takes_a_few_rows_per_night(spark, works_every):
+    rows = [
+        reading(n, received_at=minute(72 * n), rpm=2000 if n < 9 or n % works_every == 0 else None)
+        for n in range(2800)
+    ]
+    arrived = derive(frame(spark, rows, schemas.READINGS), run_date="date(received_at)")
+    nights = arrived.select("device_id", "run_date").distinct()
+    assert anomalies.rows_that_decide(arrived, nights).count() == 6 * 140
+
+
+def test_the_replay_is_exact_when_no_tail_decides(spark, tmp_path):
+    chance = Random(3)
+    rows = [
+        reading(
+            n,
+            device_id=f"van-{n % 8}",
+            received_at=minute(40 * n + 1440 * chance.choice([0, 0, 0, 1, 2, 6])),
+            rpm=chance.choice([None, chance.randrange(9000), chance.randrange(3000)]),
+            latitude=chance.choice([None, *[1.5] * 7]),
+        )
+        for n in range(500)
+    ]
+    fleet = odd_fleet.write(tmp_path, odd_fleet.model_tables() | {"vehicle_telemetry": rows})
+    readings = read_table(spark, fleet, "vehicle_telemetry")
+    found = anomalies.replay_daily_scoring(readings, load_bundle(spark, fleet), tail_rows=1)
+    assert assert_matches_sql(found, REPLAY_DAILY_SCORING, fleet) > 100

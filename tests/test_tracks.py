@@ -1,10 +1,19 @@
 """Separating the vehicles behind a shared id."""
 
+from random import Random
+
+import pytest
+
 from roadpulse import schemas
+from roadpulse.operators import tracks
+from roadpulse.operators.features import scoring_features, training_features
 from roadpulse.operators.frames import derive
 from roadpulse.operators.tracks import separate_tracks
+from roadpulse.queries import cleaning_sql, scoring_sql
 from roadpulse.queries.readings import separate_shared_device
+from roadpulse.queries.scoring import recheck_shared_alerts
 from roadpulse.sources.fleet import read_table
+from tests.compare import assert_same_rows, connect
 from tests.rows import frame, minute, reading, values
 
 
@@ -30,9 +39,9 @@ def test_two_vehicles_that_pass_each_other_stay_apart(slicing_spark):
     others = [reading(1), reading(2, latitude=10.0), reading(3, device_id=None)]
     rows = frame(slicing_spark, east + west + copies + unplaced + others, schemas.READINGS)
     assert dict(values(separate_tracks(rows), "id", "track")) == {
-        **{row["id"]: "shared#100" for row in east + copies},
-        **{row["id"]: "shared#200" for row in west},
-        **{1: "van", 2: "van", 3: None, 300: None, 301: None},
+        **{row["id"]: 100 for row in east + copies},
+        **{row["id"]: 200 for row in west},
+        **{1: 0, 2: 0, 3: 0, 300: None, 301: None},
     }
 
 
@@ -53,3 +62,84 @@ def test_every_reading_comes_back_once(spark, awkward_fleet, empty_fleet):
     stored = read_table(spark, awkward_fleet, "vehicle_telemetry")
     assert values(separate_shared_device(spark, awkward_fleet), "id") == values(stored, "id")
     assert separate_shared_device(spark, empty_fleet).isEmpty()
+
+
+def test_an_id_is_shared_from_three_impossible_steps_on(spark):
+    # Each id hops between two places: its hops, the seconds between them, and their length in km.
+    hopping = {
+        "thrice": (3, 10, 1.1),
+        "twice": (2, 10, 50),
+        "near": (9, 1, 0.9),
+        "hasty": (4, 54, 3.8),
+        "drivable": (9, 54, 3.7),
+        "unhurried": (9, 55, 50),
+    }
+    places = [
+        {"device_id": name, "date_time": minute(n * seconds / 60), "latitude": n % 2 * km / 111.195}
+        for name, (hops, seconds, km) in hopping.items()
+        for n in range(hops + 1)
+    ]
+    rows = frame(spark, [reading(n, **place) for n, place in enumerate(places)], schemas.READINGS)
+    assert dict(tracks.shared_devices(rows).collect()) == {"thrice": 3, "hasty": 4}
+
+
+def parked(vehicles, minutes):
+    """Vehicles that idle in a square of 3 km under one id, each at an rpm of its own."""
+    chance = Random(1)
+    return [
+        reading(
+            vehicle * minutes + n,
+            date_time=minute(n + phase),
+            rpm=vehicle,
+            speed=0,
+            latitude=1 + north * 0.027,
+            longitude=1 + east * 0.027,
+        )
+        for vehicle in range(vehicles)
+        for phase, north, east in [(chance.random(), chance.random(), chance.random())]
+        for n in range(minutes)
+    ]
+
+
+def test_no_lag_crosses_vehicles_under_a_shared_id(spark):
+    readings = frame(spark, parked(5, 6), schemas.READINGS)
+    is_mixed = "rpm_lag1 <> rpm OR rpm_lag2 <> rpm OR rpm_rolling_mean_5 <> rpm"
+    assert scoring_features(readings).where(is_mixed).count() == 28
+    rows, keys = tracks.in_series(readings, by_track=True)
+    for features in (scoring_features(rows, keys=keys), training_features(rows, keys=keys)):
+        assert features.count() == 5 * 4 and features.where(is_mixed).isEmpty()
+
+
+def test_a_depot_four_times_as_full_takes_about_four_times_the_comparisons(spark, monkeypatch):
+    summarize, compared = tracks.summarize, []
+
+    def counting(rows, keys, **measures):
+        if "best" in measures:
+            compared[-1] += rows.count()
+        return summarize(rows, keys, **measures)
+
+    monkeypatch.setattr(tracks, "summarize", counting)
+    for vehicles in (50, 200):
+        compared.append(0)
+        separate_tracks(frame(spark, parked(vehicles, 10), schemas.READINGS))
+    assert compared[1] / compared[0] == pytest.approx(4, rel=0.25)
+
+
+def test_shared_alerts_are_judged_again_within_their_tracks(spark, small_fleet, empty_fleet):
+    found, connection = recheck_shared_alerts(spark, small_fleet).toArrow(), connect(small_fleet)
+    connection.register("found", found)
+    tracked = f"""SELECT r.*, track FROM ({cleaning_sql.READINGS}) r JOIN found USING (id)
+        WHERE track IS NOT NULL"""
+    apart = scoring_sql.scored(scoring_sql.features(tracked, "device_id, track"))
+    expected = connection.sql(
+        f"""SELECT id, found.device_id, track, m.anomaly_score, t.anomaly_score, CASE
+            WHEN t.is_anomalous IS NULL THEN 'unscored'
+            WHEN t.is_anomalous AND m.anomaly_score > 0 THEN 'confirmed'
+            WHEN t.is_anomalous THEN 'new' WHEN m.anomaly_score > 0 THEN 'withdrawn'
+            ELSE 'normal' END
+        FROM found LEFT JOIN ({scoring_sql.BACKFILL_ALERTS}) m ON m.telemetry_id = id
+        LEFT JOIN ({apart}) t ON t.telemetry_id = id"""
+    )
+    assert_same_rows((row.values() for row in found.to_pylist()), expected.fetchall())
+    assert {"withdrawn", "normal", "unscored"} <= set(found["outcome"].to_pylist())
+    assert recheck_shared_alerts(spark, empty_fleet).isEmpty()
