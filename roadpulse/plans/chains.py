@@ -1,16 +1,25 @@
 """Jobs made of several others, each stage reading what the one before it stored."""
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from roadpulse import schemas
+from roadpulse.functions.clock import week_start
 from roadpulse.functions.rules import DEFAULT_LIMITS, Limits
+from roadpulse.models.bundle import load_bundle
 from roadpulse.models.fitting import FULL_FOREST, ForestSize
-from roadpulse.plans.cleaning import clean_readings
-from roadpulse.plans.ingesting import ingest_messages
+from roadpulse.operators.alerts import alert_rows
+from roadpulse.operators.frames import derive
+from roadpulse.plans.cleaning import clean_readings, received_in
+from roadpulse.plans.ingesting import append_messages, ingest_messages, new_messages
 from roadpulse.plans.scoring import score_latest
 from roadpulse.plans.training import train_detector
 from roadpulse.sources.folders import Folder
+from roadpulse.sources.locations import append_alerts, read_readings
+from roadpulse.sources.tables import Table
 
 
 def clean_train_score(
@@ -50,3 +59,46 @@ def messages_to_alerts(
     ingest_messages(spark, messages, readings, f"{output}/quarantine")
     clean_readings(spark, readings, clean, f"{output}/audit", limits)
     return score_latest(spark, clean, bundle, f"{output}/alerts")
+
+
+def weekly_cycles(
+    spark: SparkSession,
+    messages: str,
+    readings: str,
+    audit: str,
+    alerts: str,
+    quarantine: str,
+    bundle: str,
+    limits: Limits = DEFAULT_LIMITS,
+) -> None:
+    """Ingest, clean in place and score once per week that has new messages, oldest first.
+
+    New readings get ids above all that the three tables ever held, and each alert records its
+    cycle_week. A stopped cycle is finished first. Messages that reach a week later are taken up by
+    the next run, as another cycle of that week.
+    """
+    model, journal = load_bundle(spark, bundle), Folder(spark, f"{readings}/_ledger/cycles")
+    audited = Table(spark, audit, schemas.AUDIT).highest("original_id")
+    alerted = Table(spark, alerts, schemas.ALERTS).highest("telemetry_id")
+    Table(spark, readings, schemas.READINGS).retire_ids(max(audited, alerted))
+
+    def run_cycle(number: int) -> None:
+        week = journal.read_text(f"begun-{number}/week")
+        monday = date.fromisoformat(week) if week else None
+        arrivals = new_messages(spark, messages, readings).where(received_in(monday))
+        append_messages(arrivals, readings, quarantine)
+        clean_readings(spark, readings, readings, audit, limits)
+        raised = alert_rows(model.score_latest(read_readings(spark, readings)))
+        dated = raised.withColumn("cycle_week", F.lit(monday).cast("date"))
+        append_alerts(dated, alerts, schemas.CYCLE_ALERTS)
+        journal.write_text(f"ended-{number}", "")
+
+    last = max(journal.numbers("begun-"), default=0)
+    if last and not (journal / f"ended-{last}").exists():
+        run_cycle(last)
+    waiting = derive(new_messages(spark, messages, readings), monday=week_start("received_at"))
+    mondays = [monday for (monday,) in waiting.select("monday").distinct().collect()]
+    for number, monday in enumerate(sorted(mondays, key=lambda day: day or date.max), last + 1):
+        with journal.publishing(f"begun-{number}") as entry:
+            entry.write_text("week", str(monday or ""))
+        run_cycle(number)

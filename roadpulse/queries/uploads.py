@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse import schemas
+from roadpulse.functions.clock import week_start
+from roadpulse.operators.cleaning import verdicts
+from roadpulse.operators.features import READING_KEY
 from roadpulse.operators.frames import derive
 from roadpulse.operators.payloads import unpack_messages, unreadable_uploads
 from roadpulse.plans import chains, ingesting
@@ -58,6 +61,28 @@ def messages_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ingest_clean_score_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the weekly cycles on copies of the tables, and return what became of each upload."""
+    out = new_folder(spark, "cycles")
+    names = ("vehicle_telemetry", "vehicle_telemetry_invalid", "vehicle_alerts")
+    readings, audit, alerts = (copy_table(spark, data_dir, name, out) for name in names)
+    messages, quarantine = table_path(data_dir, _MESSAGES), f"{out}/quarantine"
+    chains.weekly_cycles(spark, messages, readings, audit, alerts, quarantine, data_dir)
+
+    judged = verdicts(*(read_table(spark, out, name) for name in names[:2]))
+    raised = Table(spark, alerts, schemas.CYCLE_ALERTS).read()
+    scores = raised.selectExpr("telemetry_id AS id", "cycle_week AS alert_week", "anomaly_score")
+    uploads = ingesting.message_ledger(spark, readings).read().join(judged, "id")
+    return uploads.join(scores, "id", "left").selectExpr(
+        *UPLOAD,
+        *READING_KEY,
+        f"{week_start('received_at')} AS cycle_week",
+        "invalid_reason",
+        "alert_week",
+        "anomaly_score",
+    )
+
+
 def import_telemetry_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the export lines from text files, and return the typed and the quarantined rows."""
     out = new_folder(spark, "import")

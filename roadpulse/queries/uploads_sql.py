@@ -60,6 +60,30 @@ SELECT device_id, telemetry_id[1] AS message_id, telemetry_id[2]::INT AS record_
     alert_type, alert_message, anomaly_score
 FROM ({scored(latest(features(_KEPT_UPLOADS)))}) WHERE is_anomalous"""
 
+# Lists that sort as the ids do stand in for them: stored readings first, then week by week.
+_ARRIVALS = f"""
+SELECT * REPLACE ([0, 0, id, 0] AS id) FROM ({READINGS})
+UNION ALL BY NAME
+SELECT *, date_trunc('week', received_at)::DATE AS cycle_week,
+    [1, cycle_week - DATE '2000-01-01', message_id, record_no] AS id
+FROM ({INGEST_MESSAGES})"""
+_HELD_BY_WEEK = """
+SELECT * FROM verdicts
+JOIN (SELECT DISTINCT cycle_week AS week FROM verdicts WHERE cycle_week IS NOT NULL)
+ON cycle_week IS NULL OR cycle_week <= week WHERE invalid_reason IS NULL"""
+_CYCLE = "device_id, week"
+
+# What the weekly cycles make of each upload, without the ids that they choose.
+CYCLE_VERDICTS = f"""
+WITH verdicts AS MATERIALIZED ({judged(_ARRIVALS, "id")}), raised AS (
+    SELECT telemetry_id AS id, min(week) AS alert_week, arg_min(anomaly_score, week) AS score
+    FROM ({scored(latest(features(_HELD_BY_WEEK, _CYCLE), _CYCLE), _CYCLE)})
+    WHERE is_anomalous GROUP BY ALL
+)
+SELECT message_id, record_no, device_id, date_time, cycle_week, invalid_reason, alert_week,
+    score AS anomaly_score
+FROM verdicts LEFT JOIN raised USING (id) WHERE message_id IS NOT NULL"""
+
 
 def _time(text: str) -> str:
     form = "[0-9]{4}-[0-9]{2}-[0-9]{2}[ T]([01][0-9]|2[0-3])(:[0-5][0-9]){2}([.][0-9]{1,6})?"

@@ -5,10 +5,14 @@ import json
 import pytest
 
 from roadpulse import schemas
-from roadpulse.plans import ingesting
-from roadpulse.plans.cleaning import clean_readings
+from roadpulse.functions.rules import DECODER_LIMITS
+from roadpulse.plans import chains, ingesting
+from roadpulse.plans.cleaning import clean_readings, finish_delete
+from roadpulse.queries.uploads import ingest_clean_score_cycles
+from roadpulse.queries.uploads_sql import CYCLE_VERDICTS
 from roadpulse.sources.locations import read_readings
 from roadpulse.sources.tables import Table
+from tests.compare import assert_matches_sql
 from tests.rows import minute, reading, stopping_at, store, values
 
 STORED, NEW = (f"2025030300{n:02d}00,2000,60,90,40,-23.5,-46.6" for n in (1, 2))
@@ -115,3 +119,57 @@ def test_an_upsert_is_all_or_nothing_and_can_be_repeated(spark, tmp_path, export
         (2, None, None),
         (3, 2000, True),
     ]
+
+
+def record(at, rpm):
+    return f"2025030300{at:02d}00,{rpm},60,90,40,-23.5,-46.6"
+
+
+@pytest.mark.parametrize("merging", [False, True])
+def test_the_ids_of_removed_readings_are_never_used_again(spark, tmp_path, merging):
+    readings, aside = str(tmp_path / "readings"), str(tmp_path / "aside")
+    audit = Table(spark, str(tmp_path / "audit"), schemas.AUDIT)
+    first = [reading(1), reading(2, rpm=9500), reading(3, rpm=9600)]
+    store(tmp_path / "readings", first, schemas.READINGS)
+    clean_readings(spark, readings, readings, audit.path)
+
+    upload = message(1, record(4, 2000), record(5, 12000))
+    messages = store(tmp_path / "messages", [upload], schemas.MESSAGES)
+    if merging:
+        ingesting.merge_messages(spark, messages, readings, audit.path, aside, DECODER_LIMITS)
+    else:
+        ingesting.ingest_messages(spark, messages, readings, aside)
+    clean_readings(spark, readings, readings, audit.path)
+    finish_delete(spark, readings, audit.path, readings)
+    assert values(read_readings(spark, readings), "id", "rpm") == [(1, 2000), (4, 2000)]
+    assert values(audit.read(), "original_id", "rpm") == [(2, 9500), (3, 9600), (5, 12000)]
+
+
+def test_weekly_cycles_give_the_verdicts_of_their_sql(spark, small_fleet, empty_fleet):
+    found = ingest_clean_score_cycles(spark, small_fleet)
+    rows = assert_matches_sql(found.drop("id"), CYCLE_VERDICTS, small_fleet)
+    ids = [row[-1] for row in values(found, "cycle_week", *schemas.UPLOAD, "id")]
+    assert rows and ids == sorted(set(ids))
+    assert ingest_clean_score_cycles(spark, empty_fleet).isEmpty()
+
+
+def test_a_stopped_cycle_is_finished_and_late_messages_are_taken_up(spark, tmp_path, small_fleet):
+    readings = store(tmp_path / "readings", [reading(1), reading(2)], schemas.READINGS)
+    old_alert = {"telemetry_id": 70, "alert_type": "ANOMALIA_RANDOM_FOREST"}
+    store(tmp_path / "alerts", [old_alert], schemas.ALERTS)
+    alerts = Table(spark, str(tmp_path / "alerts"), schemas.CYCLE_ALERTS)
+    audit = Table(spark, str(tmp_path / "audit"), schemas.AUDIT)
+
+    def run(*arrivals):
+        messages = store(tmp_path / "messages", arrivals, schemas.MESSAGES)
+        tables = (readings, audit.path, alerts.path, str(tmp_path / "aside"))
+        chains.weekly_cycles(spark, messages, *tables, small_fleet)
+
+    with stopping_at(chains, "append_alerts"):
+        run(message(5, record(3, 8000), record(4, 12000)))
+    run(message(4, record(5, 8500)))
+    run()
+    assert values(read_readings(spark, readings), "id") == [1, 2, 71, 73]
+    assert values(audit.read(), "original_id") == [72]
+    raised = dict(values(alerts.read(), "telemetry_id", "cycle_week"))
+    assert raised == {70: None, 71: minute(0).date(), 73: minute(0).date()}
