@@ -14,7 +14,7 @@ from roadpulse.models.fitting import FULL_FOREST, ForestSize
 from roadpulse.operators.alerts import alert_rows
 from roadpulse.operators.frames import derive
 from roadpulse.plans.cleaning import clean_readings, received_in
-from roadpulse.plans.ingesting import append_messages, ingest_messages, new_messages
+from roadpulse.plans.ingesting import append_messages, ingest_messages, message_ledger, new_messages
 from roadpulse.plans.scoring import score_latest
 from roadpulse.plans.training import train_detector
 from roadpulse.sources.folders import Folder
@@ -81,12 +81,15 @@ def weekly_cycles(
     audited = Table(spark, audit, schemas.AUDIT).highest("original_id")
     alerted = Table(spark, alerts, schemas.ALERTS).highest("telemetry_id")
     Table(spark, readings, schemas.READINGS).retire_ids(max(audited, alerted))
+    message_ledger(spark, readings).folder.create()
 
     def run_cycle(number: int) -> None:
         week = journal.read_text(f"begun-{number}/week")
         monday = date.fromisoformat(week) if week else None
-        arrivals = new_messages(spark, messages, readings).where(received_in(monday))
-        append_messages(arrivals, readings, quarantine)
+        if not (journal / f"ingested-{number}").exists():
+            arrivals = new_messages(spark, messages, readings).where(received_in(monday))
+            append_messages(arrivals, readings, quarantine)
+            journal.write_text(f"ingested-{number}", "")
         clean_readings(spark, readings, readings, audit, limits)
         raised = alert_rows(model.score_latest(read_readings(spark, readings)))
         dated = raised.withColumn("cycle_week", F.lit(monday).cast("date"))

@@ -125,11 +125,12 @@ def test_a_depot_four_times_as_full_takes_about_four_times_the_comparisons(spark
     assert compared[1] / compared[0] == pytest.approx(4, rel=0.25)
 
 
-def test_shared_alerts_are_judged_again_within_their_tracks(spark, small_fleet, empty_fleet):
-    found, connection = recheck_shared_alerts(spark, small_fleet).toArrow(), connect(small_fleet)
+def test_shared_alerts_are_judged_again_within_their_tracks(spark, medium_fleet, empty_fleet):
+    found, connection = recheck_shared_alerts(spark, medium_fleet).toArrow(), connect(medium_fleet)
     connection.register("found", found)
-    tracked = f"""SELECT r.*, track FROM ({cleaning_sql.READINGS}) r JOIN found USING (id)
-        WHERE track IS NOT NULL"""
+    shared = f"SELECT * FROM ({cleaning_sql.READINGS}) SEMI JOIN found USING (device_id)"
+    tracked = f"SELECT r.*, track FROM ({shared}) r JOIN found USING (id) WHERE track IS NOT NULL"
+    mixed = scoring_sql.scored(scoring_sql.features(shared))
     apart = scoring_sql.scored(scoring_sql.features(tracked, "device_id, track"))
     expected = connection.sql(
         f"""SELECT id, found.device_id, track, m.anomaly_score, t.anomaly_score, CASE
@@ -137,7 +138,7 @@ def test_shared_alerts_are_judged_again_within_their_tracks(spark, small_fleet,
             WHEN t.is_anomalous AND m.anomaly_score > 0 THEN 'confirmed'
             WHEN t.is_anomalous THEN 'new' WHEN m.anomaly_score > 0 THEN 'withdrawn'
             ELSE 'normal' END
-        FROM found LEFT JOIN ({scoring_sql.BACKFILL_ALERTS}) m ON m.telemetry_id = id
+        FROM ({shared}) LEFT JOIN found USING (id) LEFT JOIN ({mixed}) m ON m.telemetry_id = id
         LEFT JOIN ({apart}) t ON t.telemetry_id = id"""
     )
     assert_same_rows((row.values() for row in found.to_pylist()), expected.fetchall())
