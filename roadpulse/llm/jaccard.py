@@ -141,14 +141,20 @@ class _GroupedJoin:
 
     def __init__(self, docs: DataFrame, similarity: Similarity, tables: ExitStack) -> None:
         self._similarity, self._tables = similarity, tables
-        self._texts = docs.select(_row_key(), "text")
+        texts = docs.select(_row_key(), "text")
         place = "struct(row_key.doc_id IS NULL AS unnamed, row_key.doc_id AS doc_id, row_key)"
-        screened = with_shingles(self._texts, similarity.words, similarity.screened)
-        self.rows = self.keep(screened.withColumn("place", F.expr(place)).drop("row_key"))
-        copies = self.rows.where("size > 0").groupBy("set_key", "size")
-        sets = copies.agg(F.min("place").alias("first"), F.first("tokens").alias("tokens"))
-        self.sets = self.keep(sets.withColumn("set_id", F.monotonically_increasing_id()))
-        self.members = self._grouped_members()
+        screened = with_shingles(texts, similarity.words, similarity.screened)
+        with stored(screened.withColumn("place", F.expr(place)).drop("row_key")) as rows:
+            self.rows = self.keep(rows.drop("tokens"))
+            copies = rows.where("size > 0").groupBy("set_key", "size")
+            sets = copies.agg(F.min("place").alias("first"), F.first("tokens").alias("tokens"))
+            with stored(sets.withColumn("set_id", F.monotonically_increasing_id())) as sets:
+                self.sets = self.keep(self._screen(sets))
+
+        passed = self.sets.where("may_link").select("set_id", "first.row_key")
+        chosen = texts.join(broadcast_if_small(passed, "80"), "row_key").select("set_id", "text")
+        with stored(with_shingles(chosen.dropDuplicates(["set_id"]), similarity.words)) as whole:
+            self.members = self._grouped_members(whole)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         return self._tables.enter_context(stored(rows))
@@ -218,33 +224,32 @@ class _GroupedJoin:
         )
         return _expand(apart.distinct(), members)
 
-    def _grouped_members(self) -> DataFrame:
+    def _grouped_members(self, sets: DataFrame) -> DataFrame:
         """The sets that may link, with their shared ``tokens``, rarest first, and ``group``."""
         spare = self._similarity.spare("size")
         prefix = f"slice(tokens, 1, int({spare} + 1 - (size - shared)))"
-        with stored(self._screened_sets()) as sets:
-            tokens = sets.select("set_id", "size", F.explode("tokens").alias("token"))
-            with stored(tokens.groupBy("token").count().where("count > 1")) as frequencies:
-                members = (
-                    tokens.join(frequencies, "token")
-                    .groupBy("set_id", "size")
-                    .agg(F.expr("sort_array(collect_list(struct(count, token))).token AS tokens"))
-                    .withColumn("shared", F.size("tokens"))
-                    .where(f"size - shared <= {spare}")
-                    .withColumn("prefix", F.expr(prefix))
-                    .withColumn("group", F.xxhash64("size", "prefix"))
-                )
-                return self.keep(members)
-
-    def _screened_sets(self) -> DataFrame:
-        """The whole sets of those that pass the prefix filter in plain hash order.
+        tokens = sets.select("set_id", "size", F.explode("tokens").alias("token"))
+        with stored(tokens.groupBy("token").count().where("count > 1")) as frequencies:
+            members = (
+                tokens.join(frequencies, "token")
+                .groupBy("set_id", "size")
+                .agg(F.expr("sort_array(collect_list(struct(count, token))).token AS tokens"))
+                .withColumn("shared", F.size("tokens"))
+                .where(f"size - shared <= {spare}")
+                .withColumn("prefix", F.expr(prefix))
+                .withColumn("group", F.xxhash64("size", "prefix"))
+            )
+            return self.keep(members)
+
+    def _screen(self, sets: DataFrame) -> DataFrame:
+        """Replace ``tokens`` by ``may_link``, from the prefix filter in plain hash order.
 
         That order needs no counts, so only the start of each set is shuffled. If two linked sets
         each show m shingles beyond their prefix, they show m + 1 common ones. So a set cannot link
         unless others show that many of its shingles, with m taken for its smallest partner.
         """
         lonely = (
-            self.sets.select("set_id", F.explode("tokens").alias("token"))
+            sets.select("set_id", F.explode("tokens").alias("token"))
             .groupBy("token")
             .agg(F.count("*").alias("sets"), F.min("set_id").alias("set_id"))
             .where("sets = 1")
@@ -252,12 +257,9 @@ class _GroupedJoin:
             .agg(F.count("*").alias("lonely"))
         )
         margin = f"size * {self._similarity.percent} DIV 100 DIV {_SCREEN_MARGIN}"
-        passed = (
-            self.sets.selectExpr("set_id", "first.row_key", "size", "size(tokens) AS shown")
+        return (
+            sets.selectExpr("set_id", "set_key", "first", "size", "size(tokens) AS shown")
             .join(lonely, "set_id", "left")
-            .where(f"shown - coalesce(lonely, 0) > {margin}")
-            .select("set_id", "row_key")
+            .withColumn("may_link", F.expr(f"shown - coalesce(lonely, 0) > {margin}"))
+            .select("set_id", "set_key", "first", "may_link")
         )
-        texts = self._texts.join(broadcast_if_small(self.keep(passed), "80"), "row_key")
-        texts = texts.select("set_id", "text").dropDuplicates(["set_id"])
-        return with_shingles(texts, self._similarity.words)
