@@ -12,7 +12,8 @@ def connected_components(links: DataFrame, tables: ExitStack) -> DataFrame:
     """For links between the nodes in two columns: each ``node`` and its ``root``.
 
     The root is the component's smallest node, and has no row itself. The result is stored and
-    lives as long as ``tables``. Each step is minima and joins, so no node's links are gathered.
+    lives as long as ``tables``. Each step is minima and joins, so no node's links are gathered;
+    the minima are stored first, which lets adaptive execution split a hub's side of the join.
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
@@ -24,9 +25,10 @@ def connected_components(links: DataFrame, tables: ExitStack) -> DataFrame:
             edges = moved.select("node", F.coalesce("least", "root").alias("root"))
             edges = tables.enter_context(stored(edges.distinct()))
         # Small star: point each node and its smaller neighbours at the least of them.
-        moved = edges.join(_least(edges), "node")
-        edges = moved.selectExpr("if(root = least, node, root) AS node", "least AS root")
-        edges = tables.enter_context(stored(edges.distinct()))
+        with stored(_least(edges)) as least:
+            moved = edges.join(least, "node")
+            edges = moved.selectExpr("if(root = least, node, root) AS node", "least AS root")
+            edges = tables.enter_context(stored(edges.distinct()))
     return edges
 
 
