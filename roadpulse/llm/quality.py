@@ -28,12 +28,19 @@ class QualityRules:
     max_repeat_percent: int = 50
     # In nats per n-gram. Ordinary text scores near 0, as the raw corpus is mostly ordinary too.
     min_log_ratio: float = -0.06
-    buckets: int = 1 << 14
+    bucket_bits: int = 14
     # Added to both counts of every bucket, so that thin evidence gives a ratio near 1.
     pseudo_count: float = 8.0
     # The most trusted documents that are counted, picked by a hash of their id.
     max_trusted: int = 200_000
 
+    @property
+    def buckets(self) -> int:
+        return 1 << self.bucket_bits
+
+    def bucket_of(self, ngram_hash: Column) -> Column:
+        return F.shiftrightunsigned(ngram_hash, 64 - self.bucket_bits)
+
 
 DEFAULT_RULES = QualityRules()
 
@@ -57,10 +64,10 @@ def fit_log_ratios(
     sample = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id")
     sample = sample.limit(rules.max_trusted).withColumn("trusted", F.lit(True))
     marked = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id", "left")
-    features = let(_hashes(words_of(or_empty("text"))), lambda hashes: _buckets(hashes, rules))
+    ngrams = _with_hashes(or_empty("text"), lambda _, singles, pairs: F.concat(singles, pairs))
     counts = (
-        marked.select("trusted", F.explode(features).alias("bucket"))
-        .groupBy("bucket")
+        marked.select("trusted", F.explode(ngrams).alias("ngram"))
+        .groupBy(rules.bucket_of(F.col("ngram")))
         .agg(F.count("trusted").alias("target"), F.count("*").alias("raw"))
         .collect()
     )
@@ -89,20 +96,20 @@ def judge_quality(
         raise ValueError(f"Expected {rules.buckets} ratios, got {len(log_ratios)}")
     text = or_empty("text")
 
-    def measure(words: Column, hashes: Column) -> Column:
+    def measure(words: Column, singles: Column, pairs: Column) -> Column:
         figures = (
             F.size(words),
             F.length(F.array_join(words, "")),
             F.regexp_count(text, F.lit(_SYMBOL)),
             _duplicate_lines(text),
-            _repeated_words(words, hashes),
+            _repeated_words(words, singles, pairs),
         )
         return F.struct(
             *(figure.cast("long").alias(name) for name, figure in zip(_STATISTICS, figures)),
-            _mean_weight(_buckets(hashes, rules), log_ratios).alias("log_ratio"),
+            _mean_ratio(F.concat(singles, pairs), log_ratios, rules).alias("log_ratio"),
         )
 
-    figures = let(words_of(text), lambda words: let(_hashes(words), lambda h: measure(words, h)))
+    figures = _with_hashes(text, measure)
     # A generator runs once per row; a filter on a plain column would compute the figures again.
     measured = docs.select(packed(docs, _STATISTICS + _VERDICTS), F.inline(F.array(figures)))
     n_words = F.col("n_words")
@@ -114,32 +121,38 @@ def judge_quality(
     )
 
 
-def _hashes(words: Column) -> Column:
-    return F.transform(words, lambda word: F.xxhash64(word))
+def _with_hashes(text: Column, body: Callable[[Column, Column, Column], Column]) -> Column:
+    """``body`` of a text's words, their hashes, and the hashes of adjacent pairs."""
+
+    def hashed(words: Column) -> Column:
+        def paired(singles: Column) -> Column:
+            pairs = F.transform(_after(singles, 1), lambda last, at: _extended(singles[at], last))
+            return let(pairs, lambda found: body(words, singles, found))
+
+        return let(F.transform(words, lambda word: F.xxhash64(word)), paired)
 
+    return let(words_of(text), hashed)
 
-def _windows(items: Column, width: int, value: Callable[[Column], Column]) -> Column:
-    """``value(start)`` for every window of ``width`` consecutive items."""
-    starts = F.slice(items, 1, F.greatest(F.size(items) - (width - 1), F.lit(0)))
-    return F.transform(starts, lambda _, start: value(start))
 
+def _extended(ngram_hash: Column, word_hash: Column) -> Column:
+    """The hash of an n-gram with one more word. Array lambdas are interpreted, so it is cheap."""
+    return F.shiftleft(ngram_hash, 1).bitwiseXOR(word_hash)
 
-def _buckets(hashes: Column, rules: QualityRules) -> Column:
-    """The bucket of every word and of every pair of adjacent words."""
-    pairs = _windows(hashes, 2, lambda at: F.xxhash64(hashes[at], hashes[at + 1]))
-    return F.transform(F.concat(hashes, pairs), lambda h: F.pmod(h, rules.buckets).cast("int"))
 
+def _after(items: Column, skipped: int) -> Column:
+    return F.slice(items, skipped + 1, F.size(items))
 
-def _mean_weight(buckets: Column, weights: Sequence[float]) -> Column:
+
+def _mean_ratio(ngrams: Column, log_ratios: Sequence[float], rules: QualityRules) -> Column:
     # One string that Spark folds into an array is far cheaper to plan than thousands of literals.
-    table = F.split(F.lit(",".join(f"{weight:.4f}" for weight in weights)), ",")
+    table = F.split(F.lit(",".join(f"{ratio:.4f}" for ratio in log_ratios)), ",")
     table = table.cast("array<double>")
 
     def mean(found: Column) -> Column:
-        total = F.aggregate(found, F.lit(0.0), lambda so_far, bucket: so_far + table[bucket])
+        total = F.aggregate(found, F.lit(0.0), lambda so_far, h: so_far + table[rules.bucket_of(h)])
         return total / F.greatest(F.size(found), F.lit(1))
 
-    return let(buckets, mean)
+    return let(ngrams, mean)
 
 
 def _duplicate_lines(text: Column) -> Column:
@@ -150,34 +163,39 @@ def _duplicate_lines(text: Column) -> Column:
 def _with_a_twin(items: Column, key: Callable[[Column], Column]) -> Column:
     """The items whose key another item has too, found by sorting. Items must sort by key."""
 
-    def beside_a_twin(ordered: Column) -> Column:
-        def has_twin(item: Column, at: Column) -> Column:
-            return key(item).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1)))
-
-        return F.filter(ordered, has_twin)
+    def twins(ordered: Column) -> Column:
+        matches = F.transform(
+            _after(ordered, 1), lambda item, at: F.when(key(item) == key(ordered[at]), at)
+        )
+        places = let(
+            F.array_except(matches, F.array(F.lit(None))),
+            lambda firsts: F.array_union(firsts, F.transform(firsts, lambda at: at + 1)),
+        )
+        return F.transform(places, lambda at: ordered[at])
 
-    return let(F.sort_array(items), beside_a_twin)
+    return let(F.sort_array(items), twins)
 
 
-def _repeated_words(words: Column, hashes: Column) -> Column:
+def _repeated_words(words: Column, singles: Column, pairs: Column) -> Column:
     """How many words lie in a three-word window that occurs more than once.
 
     Windows are first compared as numbers that hold a short hash and their start. Only those that
     agree there are compared as text, so the count is exact.
     """
 
-    def as_number(at: Column) -> Column:
-        return F.shiftleft(F.xxhash64(hashes[at], hashes[at + 1], hashes[at + 2]), 32) + at
+    def as_number(last: Column, at: Column) -> Column:
+        return F.shiftleft(_extended(pairs[at], last), 32).bitwiseOR(at)
 
     def as_text(number: Column) -> Column:
-        at = number.bitwiseAND(2**31 - 1).cast("int")
+        at = number.bitwiseAND(2**31 - 1)
         phrase = F.concat_ws(" ", words[at], words[at + 1], words[at + 2])
         return F.struct(phrase.alias("phrase"), at.alias("start"))
 
     def covered(starts: Column) -> Column:
         new_words = F.transform(starts, lambda s, at: F.least(s - F.get(starts, at - 1), F.lit(3)))
-        return F.aggregate(new_words, F.lit(0), lambda total, more: total + more)
+        return F.aggregate(new_words, F.lit(0).cast("long"), lambda total, more: total + more)
 
-    suspects = _with_a_twin(_windows(hashes, 3, as_number), lambda n: F.shiftright(n, 32))
+    windows = F.transform(_after(singles, 2), as_number)
+    suspects = _with_a_twin(windows, lambda number: F.shiftright(number, 32))
     repeated = _with_a_twin(F.transform(suspects, as_text), lambda window: window["phrase"])
     return let(F.sort_array(repeated["start"]), covered)
