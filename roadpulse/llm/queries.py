@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.llm import bpe, jaccard, likelihood, mixing, neighbours, quality, repeats, sharding
+from roadpulse.llm.chat_trees import build_trees
 from roadpulse.llm.columns import count_words, utf8
 from roadpulse.llm.lattice import PieceModel
 from roadpulse.llm.pages import extraction
@@ -39,6 +40,14 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def conversation_trees(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """The conversations as tokenized prefix trees, ready for training."""
+    turns = read_table(spark, data_dir, "conversations")
+    return build_trees(turns, multilingual_codec(tokenizer_dir))
+
+
 def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn which blocks of a page are its article, and extract that text from every page."""
     pages = read_table(spark, data_dir, "pages")
