@@ -1,14 +1,13 @@
 """Records by the boxes' own save rule: a timer that restarts at each save, and so drifts.
 
-Each firing depends on the one before, which no window can express. The log is first reduced to
-one row of distinct uptimes per boot and interval. The timer fires at most once in such a row, so
-following a boot takes one binary search per interval, and no boot is ever held in memory.
+Each firing depends on the one before, which no window can express. The log is first reduced, before
+its shuffle, to bitmaps of the milliseconds that have an event. Uptime has 32 bits, so a boot has at
+most 131,072 bitmaps of 4 kB, however many boxes share its id, and a task streams through them.
 """
 
 from collections.abc import Iterator
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -16,23 +15,25 @@ from roadpulse.operators.frames import derive, summarize
 from roadpulse.operators.snapshots import SAVE_INTERVAL_MS, encode_records, held_state_at
 from roadpulse.schemas import BOOT
 
-_FIRINGS = "device_id string, boot_id bigint, save_no bigint, seq bigint, uptime_ms bigint"
+_FIRINGS = "device_id string, boot_id bigint, save_no bigint, uptime_ms bigint"
+# The number of bits in one of Spark's bitmaps.
+_SPAN_MS = 32_768
 
 
 def timer_firings(log: DataFrame, interval_ms: int = SAVE_INTERVAL_MS) -> DataFrame:
     """Each event that comes more than the interval after the last firing."""
-    moments = summarize(log, [*BOOT, "uptime_ms"], seq="min(seq)")
-    periods = summarize(
-        derive(moments, period=f"uptime_ms div {interval_ms}"),
-        [*BOOT, "period"],
-        moments="sort_array(collect_list(struct(uptime_ms, seq)))",
+    spans = summarize(
+        derive(log, start_ms=f"uptime_ms - uptime_ms % {_SPAN_MS}"),
+        [*BOOT, "start_ms"],
+        moments=f"bitmap_construct_agg(uptime_ms % {_SPAN_MS})",
     )
-    return (
-        periods.repartition(*BOOT)
-        .sortWithinPartitions(*BOOT, "period")
-        .select(*BOOT, "moments.uptime_ms", "moments.seq")
+    fired = (
+        spans.repartition(*BOOT)
+        .sortWithinPartitions(*BOOT, "start_ms")
         .mapInArrow(partial(_follow_timers, interval_ms), _FIRINGS)
     )
+    moment = [*BOOT, "uptime_ms"]
+    return fired.join(summarize(log, moment, seq="min(seq)"), moment)
 
 
 def drifting_timer_records(log: DataFrame, interval_ms: int = SAVE_INTERVAL_MS) -> DataFrame:
@@ -47,14 +48,12 @@ def _follow_timers(interval_ms: int, batches: Iterator[pa.RecordBatch]) -> Itera
     current, mark, saves = None, 0, 0
     for batch in batches:
         firings = []
-        for row, boot in enumerate(batch.select(BOOT).to_pylist()):
-            if boot != current:
-                current, mark, saves = boot, 0, 0
-            uptimes = batch["uptime_ms"][row].values.to_numpy()
-            due = int(np.searchsorted(uptimes, mark + interval_ms, side="right"))
-            if due < len(uptimes):
-                mark, saves = int(uptimes[due]), saves + 1
-                seq = batch["seq"][row].values[due].as_py()
-                firings.append({**boot, "save_no": saves, "seq": seq, "uptime_ms": mark})
+        for span in batch.to_pylist():
+            start, moments = span.pop("start_ms"), int.from_bytes(span.pop("moments"), "little")
+            if span != current:
+                current, mark, saves = span, 0, 0
+            while due := moments >> (waited := max(mark + interval_ms + 1 - start, 0)):
+                mark, saves = start + waited + (due & -due).bit_length() - 1, saves + 1
+                firings.append({**span, "save_no": saves, "uptime_ms": mark})
         if firings:
             yield pa.RecordBatch.from_pylist(firings)

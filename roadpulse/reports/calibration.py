@@ -153,7 +153,7 @@ def planted_spike_recall(
     ``mean_shift`` shows how far the prediction follows.
     """
     rows = recent.series_rows(readings)
-    latest = recent.latest_readings(rows, rows)
+    latest = recent.latest_readings(rows, lambda: rows)
     earlier = f"slice(history, 1, {ROLLING_ROWS - 1})"
     weights = {
         f"{s}_weight": f"{int(bundle.include_current)} / (1 + size(array_compact({earlier}.{s})))"

@@ -22,6 +22,7 @@ from roadpulse.schemas import BOOT
 from roadpulse.sources.tables import BatchTable
 from roadpulse.sources.workspace import materialize
 from roadpulse.streaming.runner import (
+    BATCH_STAMP,
     DEFAULT_PACE,
     BatchHandler,
     Pace,
@@ -51,8 +52,7 @@ def _revise_boots(
     those are read, so a late chunk costs no more than a timely one, however long the history is.
     """
     spark = arriving.sparkSession
-    # In a stream this is the time of the batch, which stays the same if the batch is run again.
-    stamped = derive(arriving, stamp="unix_millis(current_timestamp())")
+    stamped = derive(arriving, stamp=BATCH_STAMP)
     index = summarize(stamped, BOOT, stamps="collect_set(stamp)")
 
     def extend(rows: DataFrame, batch: int) -> None:

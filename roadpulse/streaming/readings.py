@@ -8,13 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 from roadpulse import schemas
 from roadpulse.functions.rules import DEFAULT_LIMITS, IS_KEPT, Limits, passes_rules
 from roadpulse.operators import cleaning
-from roadpulse.operators.frames import cached, derive
+from roadpulse.operators.frames import cached, derive, summarize
 from roadpulse.operators.numbering import with_row_numbers
 from roadpulse.operators.payloads import unpack_payloads, unreadable_uploads, uploaded_readings
 from roadpulse.reports.activity import hourly_sensors
 from roadpulse.schemas import POSITION, READING_FIELDS, SENSORS, UPLOAD
 from roadpulse.sources.tables import BatchTable
+from roadpulse.sources.workspace import materialize
 from roadpulse.streaming.runner import (
+    BATCH_STAMP,
     DEFAULT_PACE,
     Pace,
     first_copies,
@@ -42,12 +44,18 @@ def stream_ingest(
     limits: Limits = DEFAULT_LIMITS,
     pace: Pace = DEFAULT_PACE,
 ) -> StreamingQuery:
-    """Unpack and validate uploads as they arrive, each message once."""
+    """Unpack and validate uploads as they arrive, each message once.
+
+    The state store keeps the batch in which each message id first came, and none of its payload.
+    """
     valid = BatchTable(spark, readings, schemas.INGESTED_READINGS)
     invalid = BatchTable(spark, audit, schemas.INGESTED_AUDIT)
     unreadable = BatchTable(spark, quarantine, schemas.UNREADABLE_UPLOADS)
 
-    def route(unpacked: DataFrame, batch: int) -> None:
+    def route(rows: DataFrame, batch: int) -> None:
+        copies = rows.where("is_new IS NULL").drop("is_new").distinct()
+        new = copies.join(rows.where("is_new"), "message_id", "left_semi")
+        unpacked = materialize(unpack_payloads(new))
         unreadable.add(unreadable_uploads(unpacked), batch)
         numbered, _ = with_row_numbers(uploaded_readings(unpacked), UPLOAD)
         judged = derive(
@@ -58,8 +66,11 @@ def stream_ingest(
         invalid.add(cleaning.rejected_rows(judged), batch)
         valid.add(judged.where(IS_KEPT), batch)
 
-    arriving = first_copies(read_stream(spark, messages, schemas.MESSAGES, pace), ["message_id"])
-    return run_stateful_batches(unpack_payloads(arriving), route, checkpoint, pace)
+    arriving = read_stream(spark, messages, schemas.MESSAGES, pace)
+    stamped = derive(arriving, stamp=BATCH_STAMP)
+    seen = summarize(stamped, ["message_id"], is_new="min(stamp) = max(stamp)")
+    both = arriving.unionByName(seen, allowMissingColumns=True)
+    return run_stateful_batches(both, route, checkpoint, pace)
 
 
 def stream_clean(

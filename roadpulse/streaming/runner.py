@@ -16,6 +16,9 @@ from roadpulse.sources.tables import MixedLayout
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+# In a stream this is the start time of the batch, which stays the same if the batch is run again.
+BATCH_STAMP = "unix_millis(current_timestamp())"
+
 _IN_A_VERSION = "/v[0-9]{6}/"
 
 
