@@ -58,6 +58,14 @@ class Block:
     element: Element
     link_chars: int
 
+    @property
+    def tag(self) -> str:
+        return self.element.holder.tag
+
+    @property
+    def prose_chars(self) -> int:
+        return len(self.text) - self.link_chars
+
 
 @dataclass
 class Page:

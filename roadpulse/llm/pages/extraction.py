@@ -89,7 +89,7 @@ def _marked_text(html: str) -> str:
 
     def is_main(block: Block) -> bool:
         marks = outline.marks(block)
-        is_byline = "header" in marks and block.element.holder.tag not in HEADINGS
+        is_byline = "header" in marks and block.tag not in HEADINGS
         return outline.landmark in marks and "furniture" not in marks and not is_byline
 
     return "\n".join(block.text for block in page.blocks if is_main(block))

@@ -1,7 +1,10 @@
 """What the model sees of a block: its ancestors, its text, and its place in the page."""
 
 import re
+from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import takewhile
 
 from roadpulse.llm.pages.dom import BLOCK_TAGS, HEADINGS, Block, Element, Page
 
@@ -17,10 +20,18 @@ FURNITURE_WORDS = frozenset(
 )
 # Words that usually mark the article itself.
 CONTENT_WORDS = frozenset("article body content entry main post story text".split())
+# Headings under which sites usually list what is not the article.
+_FURNITURE_HEADING = re.compile(
+    r"\W*\d* ?(readers?'? |leave a |your )?(comments?|responses?|repl(y|ies)|advertisement"
+    r"|related( articles| posts| stories)?|most read|newsletter|share( this)?)[\W\d]*",
+    re.IGNORECASE,
+)
 
 _NAME_WORD = re.compile("[A-Z]?[a-z]+[0-9a-z]*|[A-Z]+|[0-9][0-9a-z]*")
 # Elements that hold text for the container around them, rather than being containers themselves.
 _TEXT_TAGS = HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split())
+# A heading opens a story if about a paragraph of prose follows it within a few blocks.
+_PARAGRAPH_CHARS, _LEAD_BLOCKS = 120, 4
 _SENTENCE_ENDS = tuple(".!?…。\"”")
 
 
@@ -38,42 +49,45 @@ class Outline:
     def __init__(self, page: Page) -> None:
         self._page = page
         self._containers = self._find_containers()
-        self._marks = self._mark_elements(self._find_wrappers())
-        plain = [block for block in page.blocks if "furniture" not in self.marks(block)]
-        # The most specific tag by which the page itself says where its article is.
-        self.landmark = next(
-            (tag for tag in ("article", "main") if any(tag in self.marks(b) for b in plain)), None
-        )
-        self._plain = [b for b in plain if not self.landmark or self.landmark in self.marks(b)]
+        self._firsts = {self._containers[b.element.number]: b for b in reversed(page.blocks)}
+        self._marks = self._mark_elements(self._find_wrappers(), self._find_titled_furniture())
+        self._plain = [block for block in page.blocks if "furniture" not in self.marks(block)]
+        self._headline = self._find_headline()
+        self._in_story = self._below(self._find_story())
+        # The most specific tag by which the page itself says where its story is.
+        told = [self.marks(block) for block in self._plain if self._in_story[block.element.number]]
+        self.landmark = next((t for t in ("article", "main") if any(t in m for m in told)), None)
 
     def marks(self, block: Block) -> frozenset[str]:
         return self._marks[block.element.number]
 
     def chain(self) -> Chain:
-        blocks = self._page.blocks
-        prose = self._prose_by_container()
+        blocks, prose = self._page.blocks, [0] * len(self._page.elements)
+        for block in self._plain:
+            if not self.landmark or self.landmark in self.marks(block):
+                prose[self._containers[block.element.number].number] += block.prose_chars
         most = max(prose)
         in_densest = self._below(self._page.elements[prose.index(most)])
-        headline = self._headline()
-        in_story = self._below(self._story_around(headline)) if headline else None
-        stage = "before-headline" if headline else "no-headline"
+        stage = "before-headline" if self._headline else "no-headline"
+        openers = {container: _kind(first) for container, first in self._firsts.items()}
 
         features, joined, previous = [], [], None
         for place, block in enumerate(blocks):
             marks, number = self.marks(block), block.element.number
-            container = self._container(block)
-            stage = "after-headline" if block is headline else stage
+            container = self._containers[number]
+            stage = "after-headline" if block is self._headline else stage
             landmark = f"landmark:{self.landmark and self.landmark in marks}"
-            region = f"{landmark}/story:{in_story and in_story[number]}/dense:{in_densest[number]}"
+            story = f"story:{self._headline and self._in_story[number]}"
             features.append(
                 [
                     *marks,
                     *_text_features(block),
                     landmark,
-                    region,
+                    f"{landmark}/{story}/dense:{in_densest[number]}",
                     f"{landmark}/furniture:{'furniture' in marks}",
-                    "headline" if block is headline else stage,
+                    "headline" if block is self._headline else stage,
                     f"container:{container.tag}",
+                    f"opener:{openers[container]}/{container.tag}/{story}/{landmark}",
                     f"prose:{4 * prose[container.number] // max(most, 1)}",
                     f"from-end:{min(len(blocks) - place, 3)}/{landmark}",
                 ]
@@ -83,20 +97,21 @@ class Outline:
         return Chain(features, joined)
 
     def _find_containers(self) -> list[Element]:
-        containers: list[Element] = []
-        for element in self._page.elements:
-            is_own = element.holder is element and element.tag not in _TEXT_TAGS
+        """For each element, the nearest one around it that groups several blocks."""
+        held = self._totals((block.element, 1) for block in self._page.blocks)
+        root, *elements = self._page.elements
+        containers = [root]
+        for element in elements:
+            groups = element.holder is element and element.tag not in _TEXT_TAGS
+            is_own = groups and held[element.number] > 1
             containers.append(element if is_own else containers[element.parent.number])
         return containers
 
-    def _container(self, block: Block) -> Element:
-        """Text that lies directly in a container is a paragraph of the element above it."""
-        container = self._containers[block.element.number]
-        return container.parent or container if container is block.element.holder else container
-
-    def _totals(self, amounts: list[int]) -> list[int]:
-        """Amounts per element, summed over each element's subtree."""
-        totals = amounts.copy()
+    def _totals(self, amounts: Iterable[tuple[Element, int]]) -> list[int]:
+        """The amounts summed over each element's subtree."""
+        totals = [0] * len(self._page.elements)
+        for element, amount in amounts:
+            totals[element.number] += amount
         for element in self._page.elements[:0:-1]:
             totals[element.parent.number] += totals[element.number]
         return totals
@@ -109,14 +124,20 @@ class Outline:
 
     def _find_wrappers(self) -> list[bool]:
         """Elements around a headline and most paragraphs: never furniture, whatever their name."""
-        paragraphs = [0] * len(self._page.elements)
-        for block in self._page.blocks:
-            paragraphs[block.element.number] += len(block.text) * (block.element.holder.tag == "p")
-        paragraphs = self._totals(paragraphs)
-        tops = self._totals([element.tag in ("h1", "main") for element in self._page.elements])
-        return [bool(top) and 2 * held > paragraphs[0] for top, held in zip(tops, paragraphs)]
-
-    def _mark_elements(self, is_wrapper: list[bool]) -> list[frozenset[str]]:
+        blocks, elements = self._page.blocks, self._page.elements
+        text = self._totals((b.element, len(b.text)) for b in blocks if b.tag == "p")
+        tops = self._totals((element, 1) for element in elements if element.tag in ("h1", "main"))
+        return [bool(top) and 2 * held > text[0] for top, held in zip(tops, text)]
+
+    def _find_titled_furniture(self) -> set[Element]:
+        """The containers that begin with a heading such as "3 comments"."""
+        return {
+            container
+            for container, first in self._firsts.items()
+            if first.tag in HEADINGS and _FURNITURE_HEADING.fullmatch(first.text)
+        }
+
+    def _mark_elements(self, is_wrapper: list[bool], titled: set[Element]) -> list[frozenset[str]]:
         marks = [frozenset({"html"})]
         for element in self._page.elements[1:]:
             inherited, tag = marks[element.parent.number], element.tag
@@ -127,39 +148,56 @@ class Outline:
             own = {tag} & BLOCK_TAGS | words & {"header"}
             # A header belongs to the site unless it is inside the article.
             heads_site = "header" in own and not {"article", "main", "content"} & inherited
-            if tag in FURNITURE_TAGS or words & FURNITURE_WORDS or heads_site:
+            if tag in FURNITURE_TAGS or words & FURNITURE_WORDS or heads_site or element in titled:
                 own = set() if is_wrapper[element.number] else own | {"furniture"}
             elif words & CONTENT_WORDS:
                 own.add("content")
             marks.append(inherited if own <= inherited else inherited | own)
         return marks
 
-    def _prose_by_container(self) -> list[int]:
-        prose = [0] * len(self._page.elements)
-        for block in self._plain:
-            prose[self._container(block).number] += len(block.text) - block.link_chars
-        return prose
-
-    def _headline(self) -> Block | None:
-        """The first of the highest-ranking headings that is not a link."""
-        unlinked = (block for block in self._plain if not block.link_chars)
-        headings = (block for block in unlinked if block.element.holder.tag in ("h1", "h2"))
-        return min(headings, key=lambda block: block.element.holder.tag, default=None)
-
-    def _story_around(self, headline: Block) -> Element:
-        """The innermost element around the headline that holds a fair part of the prose."""
-        prose = [0] * len(self._page.elements)
-        for block in self._plain:
-            if block is not headline:
-                prose[block.element.number] += len(block.text) - block.link_chars
-        prose, element = self._totals(prose), headline.element
-        while element.parent and 10 * prose[element.number] <= prose[0]:
-            element = element.parent
-        return element
+    def _find_headline(self) -> Block | None:
+        """The first of the highest headings that are no link, among those that open a story."""
+        blocks, ranked = self._page.blocks, []
+        for place, block in enumerate(blocks):
+            marks = self.marks(block)
+            if block.tag in ("h1", "h2") and not block.link_chars and "furniture" not in marks:
+                following = blocks[place + 1 : place + 1 + _LEAD_BLOCKS]
+                lead = takewhile(lambda b: b.prose_chars, following)
+                prose = sum(b.prose_chars for b in lead if "furniture" not in self.marks(b))
+                opens_story = "article" in marks or prose >= _PARAGRAPH_CHARS
+                ranked.append((not opens_story, block.tag, "article" not in marks, place))
+        return blocks[min(ranked)[-1]] if ranked else None
+
+    def _find_story(self) -> Element:
+        """The innermost element that holds the headline and prose, or else the whole page.
+
+        An element that has a sibling of its own kind is taken for one part of a larger story.
+        """
+        elements = self._page.elements
+        if not self._headline:
+            return elements[0]
+        body = (block for block in self._plain if block is not self._headline)
+        prose = self._totals((block.element, block.prose_chars) for block in body)
+        kinds = Counter((e.parent, e.tag, e.names) for e in elements if prose[e.number])
+        story = self._headline.element
+        while story.parent:
+            has_twin = kinds[story.parent, story.tag, story.names] > 1
+            is_part = story.tag == "header" or has_twin and (story.names or story.tag == "section")
+            if prose[story.number] > min(_PARAGRAPH_CHARS, prose[0] // 10) and not is_part:
+                break
+            story = story.parent
+        return story
+
+
+def _kind(block: Block) -> str:
+    """A heading, prose, or a few words such as the name above a comment."""
+    if block.tag in HEADINGS:
+        return "heading"
+    return "label" if block.tag != "p" and block.text.count(" ") < 4 else "prose"
 
 
 def _text_features(block: Block) -> list[str]:
-    text, tag = block.text, block.element.holder.tag
+    text, tag = block.text, block.tag
     links = f"links:{-(-3 * block.link_chars // len(text))}"
     words = f"words:{min((text.count(' ') + 1).bit_length(), 7)}"
     return [

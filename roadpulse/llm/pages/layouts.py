@@ -35,7 +35,7 @@ class PageComposer:
     def compose(self) -> tuple[str, str]:
         """A page's HTML and its main text."""
         self._style, self._main_text = self._random.choice(("tags", "names", "opaque")), []
-        html = self._bare_text() if self._chance(0.12) else self._furnished_page()
+        html = self._bare_text() if self._chance(0.2) else self._furnished_page()
         return html, "\n".join(self._main_text)
 
     def _furnished_page(self) -> str:
@@ -45,7 +45,8 @@ class PageComposer:
             column = self._part("column", column)
         middle = self._some(1, column, self._maybe(0.6, self._sidebar()))
         top = self._some(0.6, self._header(), self._menu(), self._notice(), self._advert())
-        bottom = self._maybe(0.8, self._footer()) + self._maybe(0.2, self._notice())
+        footer = self._footer() if self._chance(0.7) else self._part("footer", self._rights())
+        bottom = self._maybe(0.8, footer) + self._maybe(0.2, self._notice())
         if self._style == "opaque" and self._chance(0.3):
             middle = self._some(1, f"<td>{column}</td>", f"<td>{self._sidebar()}</td>")
             return f"<table><tr><td>{top}<tr>{middle}<tr><td>{self._rights()}{bottom}</table>"
@@ -54,8 +55,12 @@ class PageComposer:
     def _bare_text(self) -> str:
         tag = self._random.choice(("p", "p", "div", "span"))
         count = 1 if tag == "span" else self._random.randint(1, 4)
-        html = self._said("h1", 1, 9) if self._chance(0.3) else ""
+        html = self._said("h1", 1, 9) if self._chance(0.5) else ""
         html += "".join(self._said(tag, 1, self._random.choice((4, 60))) for _ in range(count))
+        if tag == "p" and self._chance(0.5):
+            notice = self._notice() if html.startswith("<h1>") else ""
+            footer = self._part("footer", self._rights())
+            html = self._some(0.8, notice, self._menu()) + html + footer
         return f"<body>{html}</body>" if self._chance(0.5) else html
 
     def _article(self) -> str:
@@ -73,6 +78,8 @@ class PageComposer:
             body = self._part("section", body)
         if self._style != "opaque":
             body += self._some(0.15, self._sidebar(), self._thread(), self._form(), self._footer())
+        elif self._chance(0.25):
+            body += self._part("thread", self._comments(signed=1))
         return self._part("article", headline + body)
 
     def _passage(self, paragraph: str) -> str:
@@ -123,13 +130,18 @@ class PageComposer:
         return self._part("sidebar", self._maybe(0.7, self._heading()) + parts)
 
     def _thread(self) -> str:
-        comments = (
-            self._some(0.4, self._link(), self._filler("div", 1, 4)) + self._loose(3, 90)
-            for _ in self._several(1, 5)
-        )
-        listed = "".join(self._part("comment", comment) for comment in comments)
+        listed = self._comments(signed=0.6)
+        if self._chance(0.2):
+            listed = "".join(self._filler("p", 5, 90) for _ in self._several(2, 12))
         return self._part("thread", self._maybe(0.6, self._heading()) + listed)
 
+    def _comments(self, signed: float) -> str:
+        def comment() -> str:
+            author = self._random.choice((f"<div>{self._link()}</div>", self._filler("div", 1, 4)))
+            return self._part("comment", self._maybe(signed, author) + self._loose(3, 90))
+
+        return "".join(comment() for _ in self._several(1, 5))
+
     def _form(self) -> str:
         label, hint = self._filler("label", 1, 5), self._maybe(0.6, self._loose(4, 30))
         return f"<form>{label}<input>{hint}</form>"

@@ -36,6 +36,8 @@ LAYOUTS = [
     f'<div><b>bob</b>{CHATTER}</div></div><div class="k6">&copy; 2020 Somebody</div>',
     f"<form><table><tr><td>{LINKS}<td>{STORY}<tr><td>&copy; 2020 Somebody</table></form>",
     f"<title>Tab</title>{STORY}",
+    f"<div><h1>Site</h1>{LINKS}</div><div>{STORY}</div>"
+    f"<section><h2>Comments</h2>{f'<article>{CHATTER}</article>' * 9}</section>",
 ]
 
 
@@ -89,7 +91,7 @@ def test_leaf_blocks(page, blocks):
     assert [block.text for block in parse_page(page).blocks] == blocks
 
 
-@pytest.mark.parametrize("page", LAYOUTS, ids=["tags", "names", "opaque", "table", "bare"])
+@pytest.mark.parametrize("page", LAYOUTS, ids="tags names opaque table bare titled".split())
 def test_hand_written_layouts_give_just_the_article(model, page):
     assert main_text(page, model).split("\n") == LINES
 
