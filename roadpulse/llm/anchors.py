@@ -12,10 +12,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from roadpulse.llm.batches import bounded, offsets, run_starts
 from roadpulse.llm.records import fingerprints
+from roadpulse.operators.frames import summarize
 
 # Windows are examined in chunks that fit the processor's cache.
 _CHUNK = 1 << 15
@@ -32,9 +32,13 @@ def anchored_spans(texts: DataFrame, width: int) -> DataFrame:
 
 
 def shared_anchors(spans: DataFrame) -> DataFrame:
-    """The anchors of :func:`anchored_spans` that occur more than once."""
-    totals = spans.groupBy("anchor").agg(F.sum("occurrences").alias("total"))
-    return totals.where("total > 1").select("anchor")
+    """The anchors of :func:`anchored_spans` that occur more than once, each with a ``family``.
+
+    Windows of different families cannot be equal. A family is named after the first text that has
+    the anchor, so the anchors along one shared passage nearly always belong to the same.
+    """
+    totals = summarize(spans, ["anchor"], total="sum(occurrences)", family="min(text_hash)")
+    return totals.where("total > 1").drop("total")
 
 
 def _spans(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:

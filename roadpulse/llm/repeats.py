@@ -1,14 +1,15 @@
 """Finding and removing long passages that occur more than once in a corpus, with a suffix array.
 
-1. Text that cannot repeat is ruled out (:mod:`~roadpulse.llm.anchors`).
-2. The remaining passages are counted, so that a thousand copies are sorted as one.
+1. Text that cannot repeat is ruled out, and the rest is divided into families that cannot match
+   each other (:mod:`~roadpulse.llm.anchors`).
+2. These passages are counted, so that a thousand copies are sorted as one.
 3. Their suffixes are sorted, and neighbours are compared (:mod:`~roadpulse.llm.suffix_array`).
+   Families that fit in a task are sorted side by side, and larger ones across the cluster.
 4. The repeats of each passage are carried back to every text that holds it.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack
-from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -19,16 +20,16 @@ from roadpulse.llm.batches import map_records, offsets
 from roadpulse.llm.columns import digest, let, packed, utf8
 from roadpulse.llm.records import unpack
 from roadpulse.llm.scratch import broadcast_if_small, store, stored
-from roadpulse.llm.suffix_array import repeated_offsets
-from roadpulse.operators.frames import summarize
+from roadpulse.llm.suffix_array import repeats_across, repeats_within
+from roadpulse.operators.frames import spread, summarize
 
 _NO_SPANS = "CAST(array() AS array<struct<start: int, stop: int>>)"
-# A passage fills at most this share of a block, so that hashing fills the blocks evenly.
-_PASSAGES_PER_BLOCK = 16
+# What is dealt by hash is kept at this share of a task, so that a few collisions overload none.
+_PARTS_PER_TASK = 8
 
 
 def find_repeats(
-    docs: DataFrame, width: int = 400, task_symbols: int = 1 << 20, array_bytes: int = 1 << 35
+    docs: DataFrame, width: int = 400, task_symbols: int = 1 << 19, array_bytes: int = 1 << 35
 ) -> DataFrame:
     """Add ``repeats``, replacing a column of that name: byte spans ``[start, stop)`` of ``text``.
 
@@ -37,24 +38,18 @@ def find_repeats(
     no match crosses texts. A null or short text has no repeats, and repeated rows repeat each
     other. Only ``text`` is read, and no rows give no rows.
 
-    A task sorts about ``task_symbols`` suffixes at a time. If more than ``array_bytes`` may repeat,
-    the work is split by anchor into several suffix arrays, built one after the other; that bounds
-    the scratch space and the samples that choose key ranges. Neither changes the result.
+    A task sorts about ``task_symbols`` suffixes at a time. Families larger than that share suffix
+    arrays of about ``array_bytes``, built one after the other; that bounds the scratch space and
+    the samples that choose key ranges. Neither changes the result.
     """
     if width < 1:
         raise ValueError("The width must be at least one byte")
     texts = docs.select(utf8("text").alias("bytes")).where(F.length("bytes") >= width)
     texts = texts.withColumn("text_hash", F.xxhash64("bytes"))
     with ExitStack() as tables:
-        longest = max(task_symbols // _PASSAGES_PER_BLOCK, 1)
-        passages = _suspect_passages(texts, width, longest, array_bytes, tables)
-        found = []
-        for (array,) in passages.select("array").distinct().collect():
-            members = passages.where(F.col("array") == array)
-            inside = _repeats_in_passages(members, width, task_symbols, tables)
-            found.append(members.drop("bytes").join(inside, "passage"))
-        nothing = passages.drop("bytes").limit(0).selectExpr("*", "0 AS start", "0 AS stop")
-        spans = reduce(DataFrame.unionByName, found, nothing).selectExpr(
+        passages = _suspect_passages(texts, width, max(task_symbols // _PARTS_PER_TASK, 1), tables)
+        inside = _repeats_in_passages(passages, width, task_symbols, array_bytes, tables)
+        spans = passages.join(inside, "passage").selectExpr(
             "text_key", "offset + start AS start", "offset + stop AS stop"
         )
         in_order = F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("repeats")
@@ -122,34 +117,29 @@ def _merged(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _suspect_passages(
-    texts: DataFrame, width: int, longest: int, array_bytes: int, tables: ExitStack
-) -> DataFrame:
+def _suspect_passages(texts: DataFrame, width: int, longest: int, tables: ExitStack) -> DataFrame:
     """The stretches that may hold a repeat, one row for each in each input row.
 
-    Long ones are cut into passages of ``longest`` windows, which overlap so that no window is lost.
+    A passage is the bytes of up to ``longest`` consecutive windows of one family. Passages may
+    overlap, but every suspect window starts in exactly one, and so never meets itself.
     """
-    with (
-        stored(anchored_spans(texts, width)) as spans,
-        stored(shared_anchors(spans)) as shared,
-        stored(spans.join(broadcast_if_small(shared, "32"), "anchor", "left_semi")) as suspects,
-    ):
-        arrays = (suspects.selectExpr("sum(stop - start)").first()[0] or 0) // array_bytes + 1
-        dealt = suspects.withColumn("array", F.pmod(F.xxhash64("anchor"), F.lit(arrays)))
-        cuts = _merged(dealt, ["text_hash", "array"]).withColumn(
-            "offset", F.explode(F.expr(f"sequence(start, stop - {width}, {longest})"))
+    with stored(anchored_spans(texts, width)) as spans, stored(shared_anchors(spans)) as shared:
+        suspects = spans.join(broadcast_if_small(shared, "64"), "anchor")
+        window_starts = suspects.withColumn("stop", F.col("stop") - (width - 1))
+        cuts = _merged(window_starts, ["text_hash", "family"]).withColumn(
+            "offset", F.explode(F.expr(f"sequence(start, stop - 1, {longest})"))
         )
-        cut = f"struct(array, offset, least(stop - offset, {longest + width - 1}) AS length)"
-        by_text = cuts.groupBy("text_hash").agg(F.expr(f"collect_list({cut}) AS cuts"))
-        with stored(by_text) as by_text:
-            passages = (
-                texts.join(broadcast_if_small(by_text, "48 + 40 * size(cuts)"), "text_hash")
-                .withColumn("text_key", digest(F.col("bytes")))
-                .select("text_key", F.inline(let(F.col("bytes"), _cut_out)))
-                .where(F.length("bytes") >= width)
-                .withColumn("passage", digest(F.col("bytes")))
-            )
-            return tables.enter_context(stored(passages.sortWithinPartitions("array")))
+        cut = f"struct(family, offset, least(stop - offset, {longest}) + {width - 1} AS length)"
+        by_text = summarize(cuts, ["text_hash"], cuts=f"collect_list({cut})")
+        by_text = tables.enter_context(stored(by_text))
+    passages = (
+        texts.join(broadcast_if_small(by_text, "48 + 40 * size(cuts)"), "text_hash")
+        .withColumn("text_key", digest(F.col("bytes")))
+        .select("text_key", F.inline(let(F.col("bytes"), _cut_out)))
+        .where(F.length("bytes") >= width)
+        .withColumn("passage", digest(F.col("bytes")))
+    )
+    return tables.enter_context(stored(passages))
 
 
 def _cut_out(data: Column) -> Column:
@@ -160,41 +150,68 @@ def _cut_out(data: Column) -> Column:
 
 
 def _repeats_in_passages(
-    passages: DataFrame, width: int, task_symbols: int, tables: ExitStack
+    passages: DataFrame, width: int, task_symbols: int, array_bytes: int, tables: ExitStack
 ) -> DataFrame:
-    """Rows of ``passage``, ``start`` and ``stop``, from one suffix array over distinct passages."""
-    counted = summarize(passages, ["passage"], bytes="first(bytes)", n="count(*)")
-    with stored(counted) as distinct:
-        count = distinct.selectExpr("sum(length(bytes))").first()[0] // task_symbols + 1
-        blocks = (
-            distinct.groupBy(F.pmod(F.xxhash64("passage"), F.lit(count)).alias("block"))
-            .agg(F.expr("collect_list(struct(passage, bytes, length(bytes) AS length)) AS held"))
-            .selectExpr("block", "held.bytes AS passages", "held.passage", "held.length")
-        )
-        with (
-            stored(blocks) as blocks,
-            repeated_offsets(blocks.select("block", "passages"), width, task_symbols) as found,
-        ):
-            by_block = found.groupBy("block").agg(F.collect_list("offsets").alias("offsets"))
-            shared = map_records(
-                blocks.drop("passages").join(by_block, "block"),
-                partial(_covered_spans, width=width),
-                "spans array<struct<passage: binary, start: int, stop: int>>",
-                rows_at_once=1,
-            ).select(F.inline("spans"))
-            copied = distinct.where("n > 1").selectExpr("passage", "0", "length(bytes)")
-            return tables.enter_context(stored(shared.union(copied)))
-
-
-def _covered_spans(blocks: Iterator[dict], width: int) -> Iterator[dict]:
-    """Turn the offsets of each block's repeated windows into spans of its passages."""
-    for block in blocks:
-        bounds = offsets(block["length"])
-        windows = np.sort(np.concatenate([unpack(found)[0] for found in block["offsets"]]))
-        owners = np.searchsorted(bounds, windows, side="right") - 1
-        heads = np.flatnonzero(np.diff(windows + owners, prepend=-2) > 1)
-        tails = np.append(heads, len(windows))[1:] - 1
-        origins = bounds[owners[heads]]
-        names = (block["passage"][owner] for owner in owners[heads])
-        starts, stops = windows[heads] - origins, windows[tails] - origins + width
-        yield {"spans": [*zip(names, starts.tolist(), stops.tolist())]}
+    """Rows of ``passage``, ``start`` and ``stop``, from suffix arrays of the distinct passages."""
+    counted = summarize(passages, ["family", "passage"], bytes="first(bytes)", n="count(*)")
+    distinct = tables.enter_context(stored(counted.withColumn("length", F.length("bytes"))))
+    families = summarize(distinct, ["family"], size="sum(length)")
+    families = tables.enter_context(stored(families))
+    is_large = F.col("size") > task_symbols
+    volumes = dict(families.groupBy(is_large).sum("size").collect())
+
+    def members(chosen: DataFrame) -> DataFrame:
+        return distinct.join(chosen, "family", "left_semi")
+
+    count = volumes.get(False, 0) * _PARTS_PER_TASK // task_symbols + 1
+    apart = _blocks(members(families.where(~is_large)), "family", count)
+    found = _covered_spans(apart, width, lambda block: repeats_within(block["passages"], width))
+    if True in volumes:
+        array = F.pmod(F.xxhash64("family"), F.lit(volumes[True] // array_bytes + 1))
+        for number, volume in families.where(is_large).groupBy(array).sum("size").collect():
+            chosen = members(families.where(is_large & (array == number)))
+            together = _blocks(chosen, "passage", volume // task_symbols + 1)
+            found = found.union(_spans_across(together, width, task_symbols, tables))
+    return found.union(distinct.where("n > 1").selectExpr("passage", "0", "length"))
+
+
+def _blocks(passages: DataFrame, dealt_by: str, count: int) -> DataFrame:
+    """The passages in ``count`` rows, with their digests and lengths in the same order."""
+    dealt = passages.withColumn("block", F.pmod(F.xxhash64(dealt_by), F.lit(count)))
+    held = "collect_list(struct(passage, bytes, length))"
+    return summarize(spread(dealt, ["block"]), ["block"], held=held).selectExpr(
+        "block", "held.bytes AS passages", "held.passage", "held.length"
+    )
+
+
+def _spans_across(blocks: DataFrame, width: int, task_symbols: int, tables: ExitStack) -> DataFrame:
+    def windows_of(block: dict) -> np.ndarray:
+        return np.sort(np.concatenate([unpack(found)[0] for found in block["offsets"]]))
+
+    with (
+        stored(blocks) as blocks,
+        repeats_across(blocks.select("block", "passages"), width, task_symbols) as found,
+    ):
+        by_block = summarize(found, ["block"], offsets="collect_list(offsets)")
+        spans = _covered_spans(blocks.drop("passages").join(by_block, "block"), width, windows_of)
+        return tables.enter_context(stored(spans))
+
+
+def _covered_spans(
+    blocks: DataFrame, width: int, windows_of: Callable[[dict], np.ndarray]
+) -> DataFrame:
+    """Turn the ascending offsets of each block's repeated windows into spans of its passages."""
+
+    def to_spans(some_blocks: Iterator[dict]) -> Iterator[dict]:
+        for block in some_blocks:
+            bounds, windows = offsets(block["length"]), windows_of(block)
+            owners = np.searchsorted(bounds, windows, side="right") - 1
+            heads = np.flatnonzero(np.diff(windows + owners, prepend=-2) > 1)
+            tails = np.append(heads, len(windows))[1:] - 1
+            origins = bounds[owners[heads]]
+            names = (block["passage"][owner] for owner in owners[heads])
+            starts, stops = windows[heads] - origins, windows[tails] - origins + width
+            yield {"spans": [*zip(names, starts.tolist(), stops.tolist())]}
+
+    schema = "spans array<struct<passage: binary, start: int, stop: int>>"
+    return map_records(blocks, to_spans, schema, rows_at_once=1).select(F.inline("spans"))

@@ -1,17 +1,11 @@
-"""Distributed suffix sorting with the difference cover {1, 2} modulo 3.
+"""Suffix arrays over a table of strings, by the steps of :mod:`~roadpulse.llm.difference_cover`.
 
-This is DC3 (Kärkkäinen, Sanders and Burkhardt, 2006) over a collection of strings:
+A row holds one string, a *block*. Blocks that cannot match each other are sorted side by side.
+Otherwise every sort of the algorithm spans the whole table: a block's records are dealt to key
+ranges chosen from a sample, sorted there, and their ranks are sent back to the block. Records that
+equal a range's bound are all alike, so each block keeps its own, and no key is ever hot.
 
-1. Sort the triples of symbols at the sample positions, those not divisible by 3, and name them.
-2. Recurse on the strings of names, which ranks the sample suffixes.
-3. Merge in the other suffixes. Any two suffixes reach sample positions together within two
-   symbols, so each comparison needs at most two symbols and one rank.
-
-Every sort spans the whole table. A row holds one string, a *block*. Its records are dealt to key
-ranges chosen from a sample, sorted there, and their ranks are sent back to the block. Records
-that equal a range's bound are all alike, so each block keeps its own, and no key is ever hot.
-
-Suffixes are only ordered to a given depth, which ends the recursion after log3(depth) levels.
+Neighbours' prefixes are compared by a 64-bit fingerprint, so that no text travels with a suffix.
 """
 
 from collections.abc import Callable, Iterator
@@ -24,66 +18,62 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from roadpulse.llm.batches import each_record, map_records, offsets, run_starts
-from roadpulse.llm.records import dense_ranks, fingerprints, locate, pack, sort_keys, unpack
+from roadpulse.llm.difference_cover import (
+    OFFSET,
+    PREFIX,
+    RANK_1,
+    all_triples,
+    by_remainder,
+    byte_names,
+    compare_neighbours,
+    joined,
+    locate_suffixes,
+    merged_places,
+    names_depth,
+    rank_suffixes,
+    sample_triples,
+    string_of,
+    suffix_records,
+    triple_places,
+    window_records,
+)
+from roadpulse.llm.records import locate, pack, sort_keys, unpack
 from roadpulse.llm.scratch import stored
 
 _SAMPLES_PER_RANGE = 32
-
-# The fields of a suffix record. The ranks are those of the first positions, from the suffix's own
-# on, that leave 1 and 2 modulo 3.
-_OFFSET, _FIRST, _SECOND, _RANK_1, _RANK_2, _PREFIX = range(6)
-# The fields by which a suffix at one remainder is compared with a suffix at another.
-_COMPARED = {
-    (0, 1): [_FIRST, _RANK_1],
-    (0, 2): [_FIRST, _SECOND, _RANK_2],
-    (1, 0): [_FIRST, _RANK_2],
-    (1, 1): [_RANK_1],
-    (1, 2): [_RANK_1],
-    (2, 0): [_FIRST, _SECOND, _RANK_1],
-    (2, 1): [_RANK_2],
-}
+_STRINGS = "block long, symbols binary"
 
 # Makes the records of one block. The first field is the offset at which a result belongs.
 _Records = Callable[[dict], np.ndarray]
 
 
-@contextmanager
-def suffix_ranks(blocks: DataFrame, depth: int, task_symbols: int) -> Iterator[DataFrame]:
-    """Rank all suffixes of stored rows of ``block`` and packed, non-negative ``symbols``.
-
-    The result has the same columns, with each symbol replaced by the rank of the suffix that starts
-    there, and can be read until the ``with`` block ends. Ranks are positive and have gaps. Suffixes
-    that agree on ``depth`` symbols, when padded with zeros, are in no particular order. A task
-    holds about ``task_symbols`` records at a time.
-    """
-    if depth <= 3:
-        yield _name_triples(blocks, _all_triples, task_symbols)
-        return
-    names = _name_triples(blocks, _sample_triples, task_symbols)
-    with _with_sample_ranks(blocks, names, depth, task_symbols) as ranked:
-        yield _send_back(_deal_suffixes(ranked, _suffixes, task_symbols), _merged_places)
+def repeats_within(passages: list[bytes], width: int) -> np.ndarray:
+    """The offsets in one block's joined passages at which ``width`` bytes recur in that block."""
+    ranks = rank_suffixes(byte_names(joined(passages)), names_depth(width))
+    windows = window_records(passages, ranks, width)
+    return windows[OFFSET][compare_neighbours(windows)[1]]
 
 
 @contextmanager
-def repeated_offsets(blocks: DataFrame, width: int, task_symbols: int) -> Iterator[DataFrame]:
-    """Find the suffixes that share ``width`` bytes with a neighbour in the suffix array.
+def repeats_across(blocks: DataFrame, width: int, task_symbols: int) -> Iterator[DataFrame]:
+    """The same from one suffix array over all stored rows of ``block`` and ``passages``.
 
-    ``blocks`` are stored rows of ``block`` and ``passages``, a list of byte strings that matches
-    stay within. The result has rows of ``block`` and packed ``offsets`` into its joined passages,
-    and can be read until the ``with`` block ends. Neighbours' prefixes are compared by a 64-bit
-    fingerprint, so that no text is shuffled with a suffix.
+    The result has rows of ``block`` and packed ``offsets``, and can be read until the ``with``
+    block ends.
     """
 
-    def whole_windows(block: dict) -> np.ndarray:
-        lengths = np.array([len(passage) for passage in block["passages"]])
-        room = np.repeat(offsets(lengths)[1:], lengths) - np.arange(lengths.sum())
-        starts = np.flatnonzero(room >= width)
-        return np.vstack([_suffixes(block, starts), fingerprints(_symbols(block), width)[starts]])
+    def spell(some_blocks: Iterator[dict]) -> Iterator[dict]:
+        for block in some_blocks:
+            string = byte_names(joined(block["passages"]))
+            yield {"block": block["block"], "symbols": pack(string[None])}
+
+    def windows(block: dict) -> np.ndarray:
+        return window_records(block["passages"], _string(block, "ranks"), width)
 
-    names = map_records(blocks, _spell_triples, "block long, symbols binary", rows_at_once=1)
+    names = map_records(blocks, spell, _STRINGS, rows_at_once=1)
     with _with_sample_ranks(blocks, names, width, task_symbols) as ranked:
-        ranges = _deal_suffixes(ranked, whole_windows, task_symbols)
-        found = ranges.applyInArrow(_compare_neighbours, "block long, offsets binary, prefix long")
+        ranges = _deal_suffixes(ranked, windows, task_symbols)
+        found = ranges.applyInArrow(_repeats_in_range, "block long, offsets binary, prefix long")
         with stored(found) as found:
             twins = F.count("*").over(Window.partitionBy("prefix"))
             at_ends = found.where("prefix IS NOT NULL").withColumn("twins", twins)
@@ -92,120 +82,61 @@ def repeated_offsets(blocks: DataFrame, width: int, task_symbols: int) -> Iterat
 
 
 @contextmanager
-def _with_sample_ranks(
-    blocks: DataFrame, names: DataFrame, depth: int, task_symbols: int
-) -> Iterator[DataFrame]:
-    """Recurse on the names and add ``ranks``. Deeper levels are discarded once that is done."""
-    with ExitStack() as kept:
-        with stored(names) as reduced, suffix_ranks(reduced, -(-depth // 3), task_symbols) as ranks:
-            joined = blocks.join(ranks.withColumnRenamed("symbols", "ranks"), "block")
-            ranked = kept.enter_context(stored(joined))
-        yield ranked
-
-
-def _symbols(block: dict) -> np.ndarray:
-    if "passages" in block:
-        return np.frombuffer(b"".join(block["passages"]), np.uint8)
-    return unpack(block["symbols"])[0]
-
-
-def _sample(length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sample positions, and their offsets in the string of names.
+def suffix_ranks(blocks: DataFrame, depth: int, task_symbols: int) -> Iterator[DataFrame]:
+    """Rank all suffixes of stored rows of ``block`` and packed, non-negative ``symbols``.
 
-    That string has the positions of remainder 1, a separating zero, then those of remainder 2.
-    Position 1 is sampled even beyond the end, so that no block is left without names.
+    The result has the same columns, with each symbol replaced by the rank of the suffix that starts
+    there, and can be read until the ``with`` block ends. Ranks are positive and have gaps. Suffixes
+    that agree on ``depth`` symbols, when padded with zeros, are in no particular order. A task
+    holds about ``task_symbols`` records at a time.
     """
-    ones, twos = np.arange(1, max(length, 2), 3), np.arange(2, length, 3)
-    return np.concatenate([ones, twos]), np.concatenate([ones // 3, twos // 3 + len(ones) + 1])
-
-
-def _triples(symbols: np.ndarray, positions: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    padded = np.pad(symbols, (0, 3))
-    return np.vstack([targets, *(padded[shift:][positions] for shift in range(3))])
-
-
-def _all_triples(block: dict) -> np.ndarray:
-    symbols = _symbols(block)
-    return _triples(symbols, np.arange(len(symbols)), np.arange(len(symbols)))
-
-
-def _sample_triples(block: dict) -> np.ndarray:
-    symbols = _symbols(block)
-    return _triples(symbols, *_sample(len(symbols)))
-
-
-def _spell_triples(blocks: Iterator[dict]) -> Iterator[dict]:
-    """Name triples of bytes by their value as a number, which orders them without a shuffle."""
-    for block in blocks:
-        targets, first, second, third = _sample_triples(block)
-        names = (first << 16 | second << 8 | third) + 1
-        yield {"block": block["block"], "symbols": _string(targets, names)}
-
-
-def _string(targets: np.ndarray, values: np.ndarray) -> bytes:
-    string = np.zeros((1, targets.max(initial=0) + 1), dtype=np.int64)
-    string[0, targets] = values
-    return pack(string)
-
 
-def _suffixes(block: dict, starts: np.ndarray | None = None) -> np.ndarray:
-    symbols = _symbols(block)
-    starts = np.arange(len(symbols)) if starts is None else starts
-    positions, targets = _sample(len(symbols))
-    ranks = np.zeros(len(symbols) + 2, dtype=np.int64)
-    ranks[positions] = unpack(block["ranks"])[0, targets]
-    following = np.pad(symbols[1:], (0, 1))[starts]
-    next_one, next_two = (starts + 1) // 3 * 3 + 1, starts // 3 * 3 + 2
-    return np.vstack([starts, symbols[starts], following, ranks[next_one], ranks[next_two]])
+    def suffixes(block: dict) -> np.ndarray:
+        return suffix_records(_string(block, "symbols"), _string(block, "ranks"))
 
+    if depth <= 3:
+        yield _name_triples(blocks, all_triples, task_symbols)
+        return
+    names = _name_triples(blocks, sample_triples, task_symbols)
+    with _with_sample_ranks(blocks, names, depth, task_symbols) as ranked:
+        yield _send_back(_deal_suffixes(ranked, suffixes, task_symbols), merged_places)
 
-def _by_remainder(suffixes: np.ndarray) -> list[np.ndarray]:
-    remainders = suffixes[_OFFSET] % 3
-    return [np.flatnonzero(remainders == remainder) for remainder in range(3)]
 
+@contextmanager
+def _with_sample_ranks(
+    blocks: DataFrame, names: DataFrame, depth: int, task_symbols: int
+) -> Iterator[DataFrame]:
+    """Recurse on the names and add ``ranks``. Deeper levels are discarded once that is done."""
+    with ExitStack() as kept:
+        with (
+            stored(names) as reduced,
+            suffix_ranks(reduced, names_depth(depth), task_symbols) as ranks,
+        ):
+            both = blocks.join(ranks.withColumnRenamed("symbols", "ranks"), "block")
+            ranked = kept.enter_context(stored(both))
+        yield ranked
 
-def _fields(records: np.ndarray, fields: list[int], members: np.ndarray) -> np.ndarray:
-    return np.vstack([records[field][members] for field in fields])
 
+def _string(block: dict, column: str) -> np.ndarray:
+    return unpack(block[column])[0]
 
-def _merged_places(suffixes: np.ndarray) -> np.ndarray:
-    """Each suffix's place among the given ones, from merging the remainders two at a time."""
-    members = _by_remainder(suffixes)
-    places = np.zeros(suffixes.shape[1], dtype=np.int64)
-    for one, other in ((0, 1), (1, 2), (2, 0)):
-        left = _fields(suffixes, _COMPARED[one, other], members[one])
-        right = _fields(suffixes, _COMPARED[other, one], members[other])
-        order = np.argsort(sort_keys(np.hstack([left, right])))
-        earlier = np.arange(len(order))
-        # A suffix takes part in two merges; its own remainder must count in just one of them.
-        earlier[order < len(members[one])] -= np.arange(len(members[one]))
-        places[np.concatenate([members[one], members[other]])[order]] += earlier
-    return places
 
+def _name_triples(blocks: DataFrame, triples_of: Callable, task_symbols: int) -> DataFrame:
+    def triples(block: dict) -> np.ndarray:
+        return triples_of(_string(block, "symbols"))
 
-def _name_triples(blocks: DataFrame, triples_of: _Records, task_symbols: int) -> DataFrame:
-    splitters = _splitters(blocks, lambda block: triples_of(block)[1:], [0, 1, 2], task_symbols)
-    ranges = _deal(blocks, triples_of, lambda triples: locate(triples[1:], splitters))
-    return _send_back(ranges, lambda triples: dense_ranks(sort_keys(triples[1:])))
+    splitters = _splitters(blocks, triples, [1, 2, 3], task_symbols)
+    ranges = _deal(blocks, triples, lambda records: locate(records[1:], splitters[1:]))
+    return _send_back(ranges, triple_places)
 
 
 def _deal_suffixes(blocks: DataFrame, suffixes_of: _Records, task_symbols: int) -> GroupedData:
-    """Ranges are bounded by suffixes of remainder 1, with which every suffix can be compared."""
-
     def of_remainder_one(block: dict) -> np.ndarray:
         suffixes = suffixes_of(block)
-        return suffixes.take(_by_remainder(suffixes)[1], axis=1)
+        return suffixes.take(by_remainder(suffixes)[1], axis=1)
 
-    splitters = _splitters(blocks, of_remainder_one, [_RANK_1], task_symbols // 3)
-
-    def find(suffixes: np.ndarray) -> np.ndarray:
-        found = np.empty((2, suffixes.shape[1]), dtype=np.int64)
-        for remainder, members in enumerate(_by_remainder(suffixes)):
-            keys = _fields(suffixes, _COMPARED[remainder, 1], members)
-            found[0, members], found[1, members] = locate(keys, splitters[_COMPARED[1, remainder]])
-        return found
-
-    return _deal(blocks, suffixes_of, find)
+    splitters = _splitters(blocks, of_remainder_one, [RANK_1], task_symbols // 3)
+    return _deal(blocks, suffixes_of, lambda suffixes: locate_suffixes(suffixes, splitters))
 
 
 def _splitters(
@@ -271,32 +202,29 @@ def _send_back(ranges: GroupedData, place: Callable[[np.ndarray], np.ndarray]) -
     def rank(pieces: pa.Table) -> pa.Table:
         records, parts = _gather(pieces)
         ranks = (pieces["key_range"][0].as_py() << 32) + place(records) + 1
-        replies = [pack(np.vstack([records[_OFFSET, part], ranks[part]])) for part in parts]
+        replies = [pack(np.vstack([records[OFFSET, part], ranks[part]])) for part in parts]
         return pa.table({"block": pieces["block"], "records": replies})
 
     def assemble(replies: pa.Table) -> pa.Table:
-        return pa.table({"block": replies["block"][:1], "symbols": [_string(*_gather(replies)[0])]})
+        string = string_of(*_gather(replies)[0])
+        return pa.table({"block": replies["block"][:1], "symbols": [pack(string[None])]})
 
     by_block = ranges.applyInArrow(rank, "block long, records binary").groupBy("block")
-    return by_block.applyInArrow(assemble, "block long, symbols binary")
+    return by_block.applyInArrow(assemble, _STRINGS)
 
 
-def _compare_neighbours(pieces: pa.Table) -> pa.Table:
+def _repeats_in_range(pieces: pa.Table) -> pa.Table:
     """The offsets of one range's suffixes that equal a neighbour.
 
     The range's first and last suffix also have a neighbour in another range. They are passed on
     with their ``prefix``, to be compared there.
     """
     suffixes, parts = _gather(pieces)
-    order = np.argsort(_merged_places(suffixes))
-    equals_next = np.diff(suffixes[_PREFIX][order]) == 0
-    repeated = np.zeros(len(order), dtype=bool)
-    repeated[order[:-1][equals_next]] = repeated[order[1:][equals_next]] = True
-
+    order, repeated = compare_neighbours(suffixes)
     rows = []
     for block, part in zip(pieces["block"].to_pylist(), parts):
         rows.append((block, pack(suffixes[:1, part][:, repeated[part]]), None))
         for end in {int(order[0]), int(order[-1])}:
             if part.start <= end < part.stop:
-                rows.append((block, pack(suffixes[:1, [end]]), int(suffixes[_PREFIX, end])))
+                rows.append((block, pack(suffixes[:1, [end]]), int(suffixes[PREFIX, end])))
     return pa.table([*map(pa.array, zip(*rows))], names=["block", "offsets", "prefix"])

@@ -84,10 +84,10 @@ def test_long_repeats_equal_brute_force(spark):
     assert results(found) == bag(brute_force(numbered(texts), 400))
 
 
-def test_dense_repeats_equal_brute_force_across_tiny_tasks_and_two_arrays(shuffling_spark):
+def test_dense_repeats_equal_brute_force_in_small_and_large_families(shuffling_spark):
     random = Random(2)
     rows = [(i, "".join(random.choices("abé", k=random.randrange(120)))) for i in range(25)]
-    found = find_repeats(documents(shuffling_spark, rows), 9, task_symbols=320, array_bytes=6000)
+    found = find_repeats(documents(shuffling_spark, rows), 9, task_symbols=320, array_bytes=2500)
     assert results(found) == bag(brute_force(rows, 9))
 
 
