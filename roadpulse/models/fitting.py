@@ -207,7 +207,7 @@ def _grow_by_levels(blocks: DataFrame, size: ForestSize, task_rows: int) -> Data
     numbers = summarize(blocks, ["model"], blocks="collect_list(block)")
     crowned, grown = derive(spread(blocks, _BLOCK), crown="array(X'')"), None
     for depth in range(size.max_depth):
-        parts = crowned.mapInArrow(partial(_survey_level, size, depth, task_rows), _PARTS)
+        parts = crowned.mapInArrow(partial(_scan_level, size, depth, task_rows), _PARTS)
         settle = partial(_settle_node, size, size.max_depth - depth)
         node = ["model", "tree_id", "number"]
         by_node = spread(parts, node).groupBy(*node)
@@ -238,7 +238,7 @@ def _distinct_nodes(packed: list[bytes]) -> np.ndarray:
     return nodes[np.diff(nodes["tree_id"] << 32 | nodes["number"], prepend=-1) > 0]
 
 
-def _survey_level(
+def _scan_level(
     size: ForestSize, depth: int, task_rows: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """What each block holds of each node at ``depth``: a histogram, or of a small node the rows."""
