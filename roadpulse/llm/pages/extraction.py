@@ -14,6 +14,7 @@ from roadpulse.llm.pages.crf import ChainModel, fit_chain_model
 from roadpulse.llm.pages.dom import HEADINGS, Block, parse_page
 from roadpulse.llm.pages.features import Outline
 from roadpulse.llm.pages.layouts import PageComposer
+from roadpulse.llm.sampling import bounded_sample
 
 # A page's HTML, and its main text with one block per line.
 LabelledPage = tuple[str, str]
@@ -42,7 +43,7 @@ def label_sample(
     also set in ``composed_pages`` other layouts, so that the model carries over to unmarked pages.
     """
     small = pages.where(F.octet_length("html").between(1, max_page_bytes))
-    picked = small.orderBy(F.xxhash64(F.lit(seed), "url", "html")).limit(max_pages)
+    picked = bounded_sample(small.select("url", "html"), max_pages, seed)
     rows = picked.select(utf8("html")).collect()
     sample = sorted({html.decode(errors="replace") for (html,) in rows})
     labelled = [(html, text) for html in sample if (text := _marked_text(html))]

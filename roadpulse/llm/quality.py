@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.llm.columns import WORD, let, or_empty, packed, words_of
+from roadpulse.llm.sampling import bounded_sample
 
 _SYMBOL = "[#*$%&|<>]"
 _STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -61,8 +62,8 @@ def fit_log_ratios(
     ``trusted`` lists ``doc_id``; null and repeated ids in it count for nothing. If it matches no
     words, every ratio is 0 and only the simple rules reject.
     """
-    sample = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = sample.limit(rules.max_trusted).withColumn("trusted", F.lit(True))
+    sample = bounded_sample(trusted.select("doc_id"), rules.max_trusted)
+    sample = sample.withColumn("trusted", F.lit(True))
     marked = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id", "left")
     ngrams = _with_hashes(or_empty("text"), lambda _, singles, pairs: F.concat(singles, pairs))
     counts = (
