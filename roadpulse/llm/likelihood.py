@@ -9,6 +9,7 @@ words are then looked up inside the tasks and all others by a join, which so has
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -84,9 +85,7 @@ def score_documents(
     that is sent to every task; it changes the plan, not the result.
     """
     lexicon = learn_lexicon(docs, held_out, model, adaptations)
-    short = lexicon.tokens.where("frequency > 1 AND length(token) <= 64")
-    frequent = short.orderBy(F.desc("frequency")).limit(frequent_tokens).select("token", *_SUMS)
-    shared = docs.sparkSession.sparkContext.broadcast(frequent.toArrow().combine_chunks())
+    shared = docs.sparkSession.sparkContext.broadcast(_most_frequent(lexicon, frequent_tokens))
 
     keyed = docs.select(
         "doc_id", _flag(held_out), F.xxhash64(or_empty("text")).alias("content"), "text"
@@ -105,9 +104,7 @@ def score_documents(
             .agg(*(F.avg(name).alias(f"rare_{name}") for name in _SUMS))
         )
         # The mean times the number of rare tokens is their sum, however often the row is repeated.
-        sums = [
-            f"frequent_{name} + coalesce(rare_{name} * n_rare, 0) AS {name}" for name in _SUMS
-        ]
+        sums = [f"frequent_{name} + coalesce(rare_{name} * n_rare, 0) AS {name}" for name in _SUMS]
         rows = partly.withColumns({"key": F.struct(*key), "n_rare": F.size("rare")})
         summed = rows.join(rare_sums, "key", "left").selectExpr(*key, "n_tokens", *sums)
         summed = store(summed, "document-scores")
@@ -124,6 +121,15 @@ def score_documents(
     )
 
 
+def _most_frequent(lexicon: Lexicon, limit: int) -> pa.Table:
+    """At most ``limit`` short tokens: as many whole bands of frequency as fit, from the top."""
+    short = lexicon.tokens.where("length(token) <= 64")
+    band = F.floor(4 * F.log2("frequency"))
+    sizes = dict(sorted(short.groupBy(band).count().collect(), reverse=True))
+    fitting = [name for name, total in zip(sizes, accumulate(sizes.values())) if total <= limit]
+    return short.where(band.isin(fitting)).select("token", *_SUMS).toArrow().combine_chunks()
+
+
 def _flag(held_out: Column) -> Column:
     return F.coalesce(held_out, F.lit(False)).alias("held_out")
 
