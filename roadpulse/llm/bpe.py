@@ -10,7 +10,7 @@ from __future__ import annotations
 import base64
 from array import array
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from functools import lru_cache
+from functools import lru_cache, partial
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 
@@ -42,13 +42,12 @@ class BytePairCodec:
         self._pattern = pattern
         self._whole = PerfectHashTable(ranks)
         self._byte_ids = [ranks[bytes([byte])] for byte in range(256)]
-        # Keyed by the left id in the upper 32 bits and the right id in the lower ones.
-        self._merges = {
-            ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank
-            for token, rank in ranks.items()
-            for cut in range(1, len(token))
-            if token[:cut] in ranks and token[cut:] in ranks
-        }
+        # What a left and a right token merge into. The last entry serves the id -1.
+        self._merges: list[dict[int, int]] = [{} for _ in range(len(self.tokens) + 1)]
+        for token, rank in ranks.items():
+            for cut in range(1, len(token)):
+                if token[:cut] in ranks and token[cut:] in ranks:
+                    self._merges[ranks[token[:cut]]][ranks[token[cut:]]] = rank
 
     @classmethod
     def from_rank_file(cls, path: str, pattern: str = SPLIT_PATTERN) -> BytePairCodec:
@@ -58,7 +57,7 @@ class BytePairCodec:
 
     def encoder(self) -> Callable[[str], np.ndarray]:
         """A function from a text to its ids. It remembers a bounded number of recent pre-tokens."""
-        split = regex.compile(self._pattern).findall
+        split = partial(regex.compile(self._pattern).findall, concurrent=False)
         packed_ids = lru_cache(_REMEMBERED_PRE_TOKENS)(self._packed_ids)
         return lambda text: np.frombuffer(b"".join(map(packed_ids, split(text))), np.int32)
 
@@ -69,28 +68,28 @@ class BytePairCodec:
 
     def _merge(self, piece: bytes) -> list[int]:
         """Merge the adjacent pair of lowest rank, the leftmost of equals, until none is left."""
-        merged = self._merges.get
+        merges, size = self._merges, len(piece) + 1
         # The id -1 marks parts that were merged away, and the node beyond both ends of the list.
         ids = [*map(self._byte_ids.__getitem__, piece), -1]
-        after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids)))
-        heap = [
-            (rank, at, pair)
-            for at in range(len(piece) - 1)
-            if (rank := merged(pair := ids[at] << 32 | ids[at + 1])) is not None
-        ]
+        after, before = list(range(1, size + 1)), list(range(-1, size))
+        # What each part would make with the next. A heap entry that disagrees is out of date.
+        ranks = [*map(dict.get, map(merges.__getitem__, ids), ids[1:]), None]
+        heap = [rank * size + at for at, rank in enumerate(ranks) if rank is not None]
         heapify(heap)
         while heap:
-            token, at, pair = heappop(heap)
-            right = after[at]
-            if ids[at] << 32 | ids[right] != pair:
+            token, at = divmod(heappop(heap), size)
+            if ranks[at] != token:
                 continue
-            ids[at], ids[right] = token, -1
-            after[at] = right = after[right]
-            before[right], left = at, before[at]
-            if (rank := merged(pair := token << 32 | ids[right])) is not None:
-                heappush(heap, (rank, at, pair))
-            if (rank := merged(pair := ids[left] << 32 | token)) is not None:
-                heappush(heap, (rank, left, pair))
+            left, absorbed = before[at], after[at]
+            ids[at], ids[absorbed], ranks[absorbed] = token, -1, None
+            after[at] = right = after[absorbed]
+            before[right] = at
+            ranks[at] = rank = merges[token].get(ids[right])
+            if rank is not None:
+                heappush(heap, rank * size + at)
+            ranks[left] = rank = merges[ids[left]].get(token)
+            if rank is not None:
+                heappush(heap, rank * size + left)
         return [token for token in ids if token >= 0]
 
 
