@@ -46,6 +46,7 @@ TASK_ROWS = 250_000
 _BINNING_ROWS = 20_000
 # A small model's trees are shared out so that each task grows about this many rows times trees.
 _SAMPLES_PER_SHARE = 100_000
+_NODES_PER_BUNDLE = 1 << 18
 
 _BLOCK = ["model", "block"]
 _BLOCKS = (
@@ -201,8 +202,8 @@ def _grow_shares(size: ForestSize, batches: Iterator[pa.RecordBatch]) -> Iterato
 def _grow_by_levels(blocks: DataFrame, size: ForestSize, task_rows: int) -> DataFrame:
     """The trees of models with several blocks, in one pass over the blocks per level.
 
-    The ``crown`` holds the nodes that were split from histograms, and the children of those. It
-    has a few nodes per tree and block, and travels with each block.
+    A tree's ``crown`` is the nodes that were split from histograms, and the children of those.
+    Crowns are joined to each block in bundles of bounded size, and never gathered in one place.
     """
     numbers = summarize(blocks, ["model"], blocks="collect_list(block)")
     crowned, grown = derive(spread(blocks, _BLOCK), crown="array(X'')"), None
@@ -215,9 +216,11 @@ def _grow_by_levels(blocks: DataFrame, size: ForestSize, task_rows: int) -> Data
         grown = level if grown is None else grown.union(level)
         if level.where("is_open").isEmpty():
             break
-        tops = summarize(grown.where("is_open"), ["model"], crown="collect_list(nodes || children)")
+        per_bundle = max(_NODES_PER_BUNDLE >> depth + 2, 1)
+        bundled = derive(grown.where("is_open"), bundle=f"tree_id div {per_bundle}")
+        tops = summarize(bundled, ["model", "bundle"], crown="collect_list(nodes || children)")
         copies = derive(tops.join(numbers, "model"), block="explode(blocks)").drop("blocks")
-        crowned = spread(blocks, _BLOCK).join(copies.hint("merge"), _BLOCK)
+        crowned = copies.hint("merge").join(spread(blocks, _BLOCK), _BLOCK)
 
     def assemble(branches: pa.Table) -> pa.Table:
         nodes = _distinct_nodes(branches["nodes"].to_pylist())

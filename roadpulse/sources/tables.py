@@ -131,7 +131,8 @@ class BatchTable:
 
     def add(self, rows: DataFrame, batch: int, partition_by: Sequence[str] = ()) -> None:
         """Store one batch, unless an earlier attempt has stored it."""
-        if self.folder.version():
+        # A table that has the batch before cannot have been replaced, so it need not be listed.
+        if not self.has(batch - 1) and self.folder.version():
             raise MixedLayout(f"{self.path} is replaced as a whole and cannot take batches")
         if not self.has(batch):
             with self.folder.publishing(f"{_BATCH}{batch}") as staged:
