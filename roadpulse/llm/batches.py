@@ -22,10 +22,17 @@ def bounded(
             yield batch.slice(start, stop - start)
 
 
-def each_record(batches: Iterable[pa.RecordBatch], rows_at_once: int) -> Iterator[dict]:
+def each_record(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows one by one. Lists of integers become NumPy arrays, and the rest Python objects."""
+
+    def values(column: pa.Array) -> Iterator:
+        if pa.types.is_list(column.type) and pa.types.is_integer(column.type.value_type):
+            return (cell.values.to_numpy() for cell in column)
+        return (cell.as_py() for cell in column)
+
     for batch in batches:
-        for start in range(0, batch.num_rows, rows_at_once):
-            yield from batch.slice(start, rows_at_once).to_pylist()
+        names = batch.schema.names
+        yield from (dict(zip(names, row)) for row in zip(*map(values, batch.columns)))
 
 
 def map_records(
@@ -34,12 +41,12 @@ def map_records(
     schema: str,
     rows_at_once: int = 64,
 ) -> DataFrame:
-    """Stream each partition through ``convert``, with few rows at a time as Python objects."""
+    """Stream each partition through ``convert``, returning ``rows_at_once`` results at a time."""
     declared = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(declared)
 
     def convert_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = convert(each_record(batches, rows_at_once))
+        results = convert(each_record(batches))
         while some := list(islice(results, rows_at_once)):
             yield pa.RecordBatch.from_pylist(some, arrow_schema)
 

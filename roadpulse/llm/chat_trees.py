@@ -181,7 +181,7 @@ def _read_back(trees: Iterable[dict], tokens: Sequence[bytes]) -> Iterator[dict]
         return b"".join([tokens[token] for token in ids.tolist()]).decode()
 
     for tree in trees:
-        token_ids, weights = np.array(tree["token_ids"]), np.array(tree["loss_weights"])
+        token_ids, weights = tree["token_ids"], tree["loss_weights"]
         for conversation in tree["conversations"]:
             last = tree["nodes"][conversation["node"]]
             spans = [np.arange(span["start"], span["stop"]) for span in (*last["ancestors"], last)]

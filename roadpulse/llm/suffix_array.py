@@ -163,7 +163,7 @@ def _deal(blocks: DataFrame, records_of: _Records, find: Callable) -> GroupedDat
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in each_record(batches, rows_at_once=1):
+        for block in each_record(batches):
             records = records_of(block)
             if records.size:
                 yield _pieces(block["block"], records, *find(records))
