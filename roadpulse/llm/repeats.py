@@ -124,7 +124,7 @@ def _suspect_passages(texts: DataFrame, width: int, longest: int, tables: ExitSt
     overlap, but every suspect window starts in exactly one, and so never meets itself.
     """
     with stored(anchored_spans(texts, width)) as spans, stored(shared_anchors(spans)) as shared:
-        suspects = spans.join(broadcast_if_small(shared, "64"), "anchor")
+        suspects = spans.join(shared, "anchor")
         window_starts = suspects.withColumn("stop", F.col("stop") - (width - 1))
         cuts = _merged(window_starts, ["text_hash", "family"]).withColumn(
             "offset", F.explode(F.expr(f"sequence(start, stop - 1, {longest})"))
