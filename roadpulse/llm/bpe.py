@@ -10,23 +10,21 @@ from __future__ import annotations
 import base64
 from array import array
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from functools import lru_cache, partial
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
 from roadpulse.llm.batches import as_lists, bounded
 from roadpulse.llm.columns import utf8
 from roadpulse.llm.perfect_hash import PerfectHashTable
+from roadpulse.llm.pretokens import SPLIT_PATTERN, split
 
-# The pre-tokens of the common byte-level vocabularies: contractions, words, numbers, marks, space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _REMEMBERED_PRE_TOKENS = 1 << 18
 _ROWS_DECODED_AT_ONCE = 512
 
@@ -55,14 +53,25 @@ class BytePairCodec:
         lines = (line.split() for line in Path(path).read_bytes().splitlines() if line.strip())
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
-    def encoder(self) -> Callable[[str], np.ndarray]:
-        """A function from a text to its ids. It remembers a bounded number of recent pre-tokens."""
-        split = partial(regex.compile(self._pattern).findall, concurrent=False)
+    def encoder(self) -> Callable[[Sequence[str]], pa.ListArray]:
+        """A function from a batch of texts to their lists of ids.
+
+        It looks up each distinct pre-token of a batch once, and remembers a bounded number of them.
+        """
         packed_ids = lru_cache(_REMEMBERED_PRE_TOKENS)(self._packed_ids)
-        return lambda text: np.frombuffer(b"".join(map(packed_ids, split(text))), np.int32)
 
-    def _packed_ids(self, pre_token: str) -> bytes:
-        piece = pre_token.encode()
+        def ids_of(texts: Sequence[str]) -> pa.ListArray:
+            pieces, text_offsets = split(texts, self._pattern)
+            coded = pieces.dictionary_encode()
+            packed = [*map(packed_ids, coded.dictionary.to_numpy(zero_copy_only=False))]
+            ids = np.frombuffer(b"".join(packed), np.int32)
+            lengths = np.fromiter(map(len, packed), np.int64) // ids.itemsize
+            by_piece = as_lists(ids, lengths).take(coded.indices)
+            return pa.ListArray.from_arrays(by_piece.offsets.take(text_offsets), by_piece.values)
+
+        return ids_of
+
+    def _packed_ids(self, piece: bytes) -> bytes:
         token = self._whole.get(piece)
         return array("i", self._merge(piece) if token is None else [token]).tobytes()
 
@@ -105,8 +114,7 @@ def encode(docs: DataFrame, codec: BytePairCodec, keep: Sequence[str] = ("doc_id
         ids_of = codec.encoder()
         for batch in bounded(batches, "token_ids"):
             texts = batch["token_ids"].to_pylist()
-            ids = [ids_of(text.decode(errors="replace")) for text in texts]
-            lists = as_lists(np.concatenate(ids), [len(found) for found in ids])
+            lists = ids_of([text.decode(errors="replace") for text in texts])
             yield batch.set_column(batch.num_columns - 1, "token_ids", lists)
 
     schema = StructType([*kept.schema, StructField("token_ids", ArrayType(IntegerType()))])

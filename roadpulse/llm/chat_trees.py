@@ -8,6 +8,8 @@ all conversations share, and each task cuts its stretch into trees of bounded si
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -31,6 +33,7 @@ _READ_BACK = """
     loss_text string
 """
 TRAINED_ROLE = "assistant"
+_CHARACTERS_ENCODED_AT_ONCE = 1 << 19
 
 
 def build_trees(
@@ -79,6 +82,12 @@ def read_conversations(trees: DataFrame, codec: BytePairCodec) -> DataFrame:
     return map_records(trees, partial(_read_back, tokens=tokens), _READ_BACK)
 
 
+class _EncodedTurn(NamedTuple):
+    turn: Turn
+    token_ids: np.ndarray
+    is_trained: np.ndarray
+
+
 @dataclass
 class _Node:
     turn: Turn
@@ -114,14 +123,14 @@ class _Tree:
     def size(self) -> int:
         return self.nodes[-1].stop if self.nodes else 0
 
-    def shared_turns(self, turns: Sequence[Turn]) -> int:
+    def shared_turns(self, turns: Sequence[_EncodedTurn]) -> int:
         """How many opening turns a conversation shares with the one added last."""
-        for depth, (node, turn) in enumerate(zip(self._branch, turns)):
-            if self.nodes[node].turn != turn:
+        for depth, (node, encoded) in enumerate(zip(self._branch, turns)):
+            if self.nodes[node].turn != encoded.turn:
                 return depth
         return min(len(self._branch), len(turns))
 
-    def add(self, conv_id: int | None, shared: int, new_turns: Iterable[tuple]) -> None:
+    def add(self, conv_id: int | None, shared: int, new_turns: Iterable[_EncodedTurn]) -> None:
         """Add a conversation that leaves the last one after ``shared`` turns."""
         del self._branch[shared:]
         for encoded in new_turns:
@@ -151,29 +160,52 @@ class _Tree:
 def _grow(
     conversations: Iterable[dict], codec: BytePairCodec, max_tokens: int, max_conversations: int
 ) -> Iterator[dict]:
+    tree = _Tree()
+    for conv_id, turns in _encoded(conversations, codec):
+        shared = tree.shared_turns(turns)
+        new_tokens = sum(len(turn.token_ids) for turn in turns[shared:])
+        overflows = new_tokens and tree.size + new_tokens > max_tokens
+        if tree.ends and (not shared or overflows or len(tree.ends) >= max_conversations):
+            yield tree.record()
+            tree, shared = _Tree(), 0
+        tree.add(conv_id, shared, turns[shared:])
+    if tree.ends:
+        yield tree.record()
+
+
+def _encoded(
+    conversations: Iterable[dict], codec: BytePairCodec
+) -> Iterator[tuple[int | None, list[_EncodedTurn]]]:
+    """Each conversation's id and turns. The distinct turns of a batch are encoded together."""
     ids_of = codec.encoder()
-    turn_start, text_start, turn_end = ([len(codec.tokens) + offset] for offset in range(3))
+    turn_start, text_start, turn_end = len(codec.tokens) + np.arange(3, dtype=np.int32)[:, None]
 
-    def encode(turn: Turn) -> tuple[Turn, np.ndarray, np.ndarray]:
-        role, text = (ids_of(chat_template.escape(part)) for part in turn)
+    def framed(turn: Turn, role: np.ndarray, text: np.ndarray) -> _EncodedTurn:
         token_ids = np.concatenate([turn_start, role, text_start, text, turn_end])
         is_trained = np.zeros(len(token_ids), dtype=bool)
         is_trained[len(role) + 2 : -1] = turn[0] == TRAINED_ROLE
-        return turn, token_ids, is_trained
+        return _EncodedTurn(turn, token_ids, is_trained)
 
-    tree = _Tree()
+    for batch in _in_batches(conversations):
+        distinct = dict.fromkeys(turn for _, turns in batch for turn in turns)
+        parts = dict.fromkeys(part for turn in distinct for part in turn)
+        lists = ids_of([*map(chat_template.escape, parts)])
+        flat, spans = lists.values.to_numpy(), pairwise(lists.offsets.to_numpy().tolist())
+        ids = {part: flat[start:stop] for part, (start, stop) in zip(parts, spans)}
+        encoded = {turn: framed(turn, *map(ids.get, turn)) for turn in distinct}
+        yield from ((conv_id, [*map(encoded.get, turns)]) for conv_id, turns in batch)
+
+
+def _in_batches(conversations: Iterable[dict]) -> Iterator[list[tuple[int | None, list[Turn]]]]:
+    batch, size = [], 0
     for conversation in conversations:
         turns = [(turn["role"], turn["text"]) for turn in conversation["turns"]]
-        shared = tree.shared_turns(turns)
-        new_turns = [encode(turn) for turn in turns[shared:]]
-        new_tokens = sum(len(token_ids) for _, token_ids, _ in new_turns)
-        overflows = new_tokens and tree.size + new_tokens > max_tokens
-        if tree.ends and (not shared or overflows or len(tree.ends) >= max_conversations):
-            yield tree.record()
-            tree, shared, new_turns = _Tree(), 0, [*map(encode, turns[:shared]), *new_turns]
-        tree.add(conversation["conv_id"], shared, new_turns)
-    if tree.ends:
-        yield tree.record()
+        batch.append((conversation["conv_id"], turns))
+        size += sum(len(role) + len(text) + 1 for role, text in turns)
+        if size >= _CHARACTERS_ENCODED_AT_ONCE:
+            yield batch
+            batch, size = [], 0
+    yield batch
 
 
 def _read_back(trees: Iterable[dict], tokens: Sequence[bytes]) -> Iterator[dict]:

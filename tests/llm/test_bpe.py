@@ -1,17 +1,21 @@
 import hashlib
+from itertools import compress, product
 
+import numpy as np
 import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from roadpulse.llm import queries
-from roadpulse.llm.bpe import SPLIT_PATTERN, BytePairCodec, decode, encode
+from roadpulse.llm.bpe import BytePairCodec, decode, encode
 from roadpulse.llm.perfect_hash import PerfectHashTable
+from roadpulse.llm.pretokens import SPLIT_PATTERN, split
 from roadpulse.operators.frames import small_frame
 from tests.llm.corpus import ODD_TEXTS, bag, documents, numbered, prose
 
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
+CONTRACTED = st.lists(st.sampled_from(["'", " ", *"s t re ve m ll d".split()])).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -31,15 +35,34 @@ def test_the_hash_is_minimal_and_perfect(keys, stranger):
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.text() | st.text("ab 's\n\t1é\x1c\x85\xa0\u2028"))
-def test_any_text_is_encoded_as_tiktoken_does(codec, expected_ids, text):
-    assert codec.encoder()(text).tolist() == expected_ids(text)
+@given(st.lists(st.text() | st.text("ab 's\n\t1é\x1c\x85\xa0\u2028") | CONTRACTED, max_size=5))
+def test_any_texts_are_encoded_as_tiktoken_does(codec, expected_ids, texts):
+    assert codec.encoder()(texts).to_pylist() == [*map(expected_ids, texts)]
+
+
+def test_every_short_text_is_cut_as_the_pattern_says():
+    texts = ["".join(text) for size in range(6) for text in product("' \n1!slre", repeat=size)]
+    (pieces, starts), (matches, match_starts) = split(texts), split(texts, f"(?:{SPLIT_PATTERN})")
+    assert pieces.cast(matches.type).equals(matches) and starts.tolist() == match_starts.tolist()
+
+
+@pytest.mark.parametrize(("kind", "example"), [(r"\p{L}", "a"), (r"\p{N}", "1"), (r"\s", "\n")])
+def test_every_character_is_of_the_kind_that_tiktoken_takes_it_for(kind, example):
+    characters = [chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000]
+    options = {"pat_str": kind, "mergeable_ranks": SINGLE_BYTES, "special_tokens": {}}
+    matched = tiktoken.Encoding("test", **options).encode_ordinary("".join(characters))
+    _, starts = split([example + character for character in characters])
+    assert "".join(compress(characters, np.diff(starts) == 1)) == bytes(matched).decode()
+
+
+def test_another_pattern_can_be_given():
+    codec = BytePairCodec(SINGLE_BYTES | {b"12": 256}, r"(\d)\d?|\D")
+    assert codec.encoder()(["112", "", "12x"]).to_pylist() == [[49, 49, 50], [], [256, 120]]
 
 
 def test_a_whole_pre_token_wins_even_if_no_merges_lead_to_it():
     ids_of = BytePairCodec(SINGLE_BYTES | {b"abc": 256, b"zz": 257}).encoder()
-    assert ids_of("abc").tolist() == [256]
-    assert ids_of("abczzz").tolist() == [97, 98, 99, 257, 122]
+    assert ids_of(["abc", "abczzz"]).to_pylist() == [[256], [97, 98, 99, 257, 122]]
 
 
 def test_a_vocabulary_must_cover_every_byte():

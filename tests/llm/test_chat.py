@@ -50,11 +50,12 @@ def test_shared_turns_are_emitted_once_with_positions_and_ancestors(spark, codec
 
     ids_of, mark = codec.encoder(), len(codec.tokens)
     for conv_id, node in tree.conversations:
-        turns = conversations[conv_id]
-        alone = [i for r, t in turns for i in (mark, *ids_of(r), mark + 1, *ids_of(t), mark + 2)]
+        turns = [ids_of(turn).to_pylist() for turn in conversations[conv_id]]
+        alone = [i for role, text in turns for i in (mark, *role, mark + 1, *text, mark + 2)]
         assert [tree.token_ids[at] for at in visible(tree, node)] == alone
         assert [tree.position_ids[at] for at in visible(tree, node)] == list(range(len(alone)))
-    assert sum(tree.loss_weights) == 3 * len(ids_of(HI[1])) + len(ids_of(HEY[1]))
+    hi, hey = ids_of([HI[1], HEY[1]])
+    assert sum(tree.loss_weights) == 3 * len(hi) + len(hey)
 
 
 def test_a_common_opening_and_many_copies_are_split_into_bounded_trees(spark, codec):
