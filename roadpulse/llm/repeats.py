@@ -12,24 +12,33 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.llm.anchors import anchored_spans, shared_anchors
-from roadpulse.llm.batches import map_records, offsets
-from roadpulse.llm.columns import digest, let, packed, utf8
+from roadpulse.llm.batches import bounded, map_records, offsets
+from roadpulse.llm.columns import WORD, digest, let, packed, utf8
 from roadpulse.llm.records import unpack
 from roadpulse.llm.scratch import broadcast_if_small, store, stored
+from roadpulse.llm.shingles import word_hashes
 from roadpulse.llm.suffix_array import repeats_across, repeats_within
 from roadpulse.operators.frames import spread, summarize
 
+TASK_SYMBOLS = 1 << 19
+ARRAY_BYTES = 1 << 35
+
+_WORD_BYTES = 4
 _NO_SPANS = "CAST(array() AS array<struct<start: int, stop: int>>)"
 # What is dealt by hash is kept at this share of a task, so that a few collisions overload none.
 _PARTS_PER_TASK = 8
 
 
 def find_repeats(
-    docs: DataFrame, width: int = 400, task_symbols: int = 1 << 19, array_bytes: int = 1 << 35
+    docs: DataFrame,
+    width: int = 400,
+    task_symbols: int = TASK_SYMBOLS,
+    array_bytes: int = ARRAY_BYTES,
 ) -> DataFrame:
     """Add ``repeats``, replacing a column of that name: byte spans ``[start, stop)`` of ``text``.
 
@@ -44,29 +53,15 @@ def find_repeats(
     """
     if width < 1:
         raise ValueError("The width must be at least one byte")
-    texts = docs.select(utf8("text").alias("bytes")).where(F.length("bytes") >= width)
-    texts = texts.withColumn("text_hash", F.xxhash64("bytes"))
-    with ExitStack() as tables:
-        passages = _suspect_passages(texts, width, max(task_symbols // _PARTS_PER_TASK, 1), tables)
-        inside = _repeats_in_passages(passages, width, task_symbols, array_bytes, tables)
-        spans = passages.join(inside, "passage").selectExpr(
-            "text_key", "offset + start AS start", "offset + stop AS stop"
-        )
-        in_order = F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("repeats")
-        by_text = store(_merged(spans, ["text_key"]).groupBy("text_key").agg(in_order), "repeats")
-
-    rows = docs.select(packed(docs, ["repeats"]), digest(utf8("text")).alias("text_key"))
-    joined = rows.join(broadcast_if_small(by_text, "64 + 32 * size(repeats)"), "text_key", "left")
-    return joined.select("row.*", F.coalesce("repeats", F.expr(_NO_SPANS)).alias("repeats"))
+    texts = docs.select(_text_key(), utf8("text").alias("bytes"))
+    return _with_repeats(docs, _repeats_by_text(texts, width, task_symbols, array_bytes))
 
 
 def bytes_outside(data: Column, spans: Column) -> Column:
     """What is left of binary ``data`` without the ordered, disjoint ``spans``."""
 
     def gaps(whole: Column, cut: Column) -> Column:
-        starts = F.concat(F.array(F.lit(0)), cut["stop"])
-        stops = F.concat(cut["start"], F.array(F.length(whole)))
-        parts = F.zip_with(starts, stops, lambda start, stop: whole.substr(start + 1, stop - start))
+        parts = _gaps(cut, F.length(whole), lambda at, stop: whole.substr(at + 1, stop - at))
         # Only strings can be joined. These casts neither check nor change any byte.
         return F.array_join(parts.cast("array<string>"), "").cast("binary")
 
@@ -87,12 +82,85 @@ def remove_repeats(docs: DataFrame, width: int = 400) -> DataFrame:
 
         return bytes_outside(data, F.transform("repeats", narrowed))
 
-    text = F.when(F.size("repeats") > 0, let(utf8("text"), whole_characters).cast("string"))
+    return _with_rest(found, let(utf8("text"), whole_characters).cast("string"))
+
+
+def remove_repeated_words(docs: DataFrame, words: int = 50) -> DataFrame:
+    """Cut every run of ``words`` words that also starts somewhere else out of ``text``.
+
+    Unlike :func:`remove_repeats`, this finds a passage however short its words are, whatever white
+    space lies between them, and with A-Z in either case. The suffix array is built over a 32-bit
+    hash of each word. A word goes together with the white space behind it.
+
+    Every occurrence is cut, in the same text or another, and repeated rows repeat each other. Null
+    and shorter texts stay as they are, and so do other columns. No rows give no rows.
+    """
+    if words < 1:
+        raise ValueError("A passage must have at least one word")
+    texts = docs.select(_text_key(), "text").mapInArrow(_as_hashes, "text_key binary, bytes binary")
+    by_text = _repeats_by_text(texts, words * _WORD_BYTES, TASK_SYMBOLS, ARRAY_BYTES)
+    found = _with_repeats(docs.select(packed(docs), "text"), by_text)
+
+    def outside(spaced: Column) -> Column:
+        def gap(start: Column, stop: Column) -> Column:
+            # A span may reach into the hashes beside it by chance. Their words stay.
+            first, end = F.floor(start / _WORD_BYTES), F.ceil(stop / _WORD_BYTES)
+            return F.slice(spaced, (first + 1).cast("int"), (end - first).cast("int"))
+
+        gaps = _gaps(F.col("repeats"), F.size(spaced) * _WORD_BYTES, gap)
+        return F.array_join(F.flatten(gaps), "")
+
+    spaced_words = F.regexp_extract_all("text", F.lit(rf"\G\s*{WORD}\s*"), 0)
+    return _with_rest(found, let(spaced_words, outside))
+
+
+def _as_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in bounded(batches, "text"):
+        hashes, counts = word_hashes(batch["text"])
+        by_text = np.split(hashes.astype(f"<u{_WORD_BYTES}"), np.cumsum(counts)[:-1])
+        coded = pa.array([part.tobytes() for part in by_text], pa.binary())
+        yield pa.record_batch({"text_key": batch["text_key"], "bytes": coded})
+
+
+def _text_key() -> Column:
+    return digest(utf8("text")).alias("text_key")
+
+
+def _repeats_by_text(
+    texts: DataFrame, width: int, task_symbols: int, array_bytes: int
+) -> DataFrame:
+    """For rows of ``text_key`` and ``bytes``: the ``repeats`` of each key that has any, stored."""
+    texts = texts.where(F.length("bytes") >= width).withColumn("text_hash", F.xxhash64("bytes"))
+    with ExitStack() as tables:
+        passages = _suspect_passages(texts, width, max(task_symbols // _PARTS_PER_TASK, 1), tables)
+        inside = _repeats_in_passages(passages, width, task_symbols, array_bytes, tables)
+        spans = passages.join(inside, "passage").selectExpr(
+            "text_key", "offset + start AS start", "offset + stop AS stop"
+        )
+        in_order = F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("repeats")
+        return store(_merged(spans, ["text_key"]).groupBy("text_key").agg(in_order), "repeats")
+
+
+def _with_repeats(docs: DataFrame, by_text: DataFrame) -> DataFrame:
+    rows = docs.select(packed(docs, ["repeats"]), _text_key())
+    joined = rows.join(broadcast_if_small(by_text, "64 + 32 * size(repeats)"), "text_key", "left")
+    return joined.select("row.*", F.coalesce("repeats", F.expr(_NO_SPANS)).alias("repeats"))
+
+
+def _with_rest(found: DataFrame, rest: Column) -> DataFrame:
+    """Each packed ``row``, with ``rest`` as its text if it has ``repeats``."""
+    text = F.when(F.size("repeats") > 0, rest).otherwise(F.col("text"))
     # A generator runs once per row; a later filter on a plain column would cut each text again.
-    cut = found.select("row", F.explode(F.array(text.otherwise(F.col("text")))).alias("rest"))
+    cut = found.select("row", F.explode(F.array(text)).alias("rest"))
     return cut.withColumn("row", F.col("row").withField("text", F.col("rest"))).select("row.*")
 
 
+def _gaps(spans: Column, length: Column, take: Callable[[Column, Column], Column]) -> Column:
+    """``take(start, stop)`` for the stretches before, between and after ``spans``."""
+    starts = F.concat(F.array(F.lit(0)), spans["stop"])
+    return F.zip_with(starts, F.concat(spans["start"], F.array(length)), take)
+
+
 def _boundary(data: Column, offset: Column, direction: int) -> Column:
     """The nearest offset in the given direction that is not inside a UTF-8 character."""
     nearby = F.array(*(offset + direction * step for step in range(4)))
@@ -134,7 +202,6 @@ def _suspect_passages(texts: DataFrame, width: int, longest: int, tables: ExitSt
         by_text = tables.enter_context(stored(by_text))
     passages = (
         texts.join(broadcast_if_small(by_text, "48 + 40 * size(cuts)"), "text_hash")
-        .withColumn("text_key", digest(F.col("bytes")))
         .select("text_key", F.inline(let(F.col("bytes"), _cut_out)))
         .where(F.length("bytes") >= width)
         .withColumn("passage", digest(F.col("bytes")))

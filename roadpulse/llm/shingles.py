@@ -37,11 +37,16 @@ def with_shingles(
     return rows.mapInArrow(shingle, f"{rows.drop('text').schema.toDDL()}, {added}")
 
 
-def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words in order, with A-Z lowered, and the number of words in each text."""
     found, counts = lower_words(texts)
     coded = found.cast(pa.binary()).dictionary_encode()
     distinct = map(xxh3_64_intdigest, coded.dictionary.to_numpy(zero_copy_only=False))
-    hashes = np.fromiter(distinct, np.uint64)[coded.indices.to_numpy()]
+    return np.fromiter(distinct, np.uint64)[coded.indices.to_numpy()], counts
+
+
+def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
+    hashes, counts = word_hashes(texts)
     runs = _run_hashes(hashes, words)
 
     sets = []
