@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.llm import bpe, jaccard, mixing, quality, repeats
 from roadpulse.llm.columns import WORD, count_words, packed
-from roadpulse.llm.queries import MIX_RECIPE, REPEAT_BYTES, multilingual_codec, read_table
+from roadpulse.llm.queries import MIX_RECIPE, multilingual_codec, read_table
 from roadpulse.llm.scratch import store
 
 
@@ -28,8 +28,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every long passage that occurs twice, and drop the documents left without a word."""
-    cut = repeats.remove_repeats(docs, REPEAT_BYTES).where(F.col("text").rlike(WORD))
+    """Cut out every run of 50 words that occurs twice, and drop the documents left empty."""
+    cut = repeats.remove_repeated_words(docs, words=50).where(F.col("text").rlike(WORD))
     if "n_chars" not in docs.columns:
         return cut
     return cut.withColumn("n_chars", F.length("text").cast("long"))
