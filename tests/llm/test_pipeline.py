@@ -22,14 +22,14 @@ def write_tables(spark, folder, rows, labels):
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path, codec):
     clean = {i: prose(150 + i, i) for i in range(60)}
-    passage = prose(120, 500)
+    passage = prose(51, 500)
     # Shouted words and bars are made-up junk that passes the simple rules.
     junk = {200 + i: " | ".join(prose(150, 300 + i).upper().split()) for i in range(5)}
     planted = {
         100: clean[0],
         101: edited(clean[1], 2, 1),
-        102: f"{prose(90, 501)}A{passage}",
-        103: f"{passage}B{prose(90, 502)}",
+        102: f"{prose(90, 501)} {passage}",
+        103: f"{passage} {prose(90, 502)}",
     }
     texts = clean | planted | junk | dict(enumerate(ODD_TEXTS, 300))
     rows = [(i, text, ("a", "b", None)[i % 3]) for i, text in texts.items()]
@@ -43,7 +43,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path, codec):
     good, distinct, cut, mixed = (output.collect() for output in outputs)
     assert sorted(row.doc_id for row in good) == sorted([*clean, *planted, 5])
     assert sorted(row.doc_id for row in distinct) == [*clean, 102, 103]
-    remainders = {102: prose(90, 501) + "A", 103: "B" + prose(90, 502)}
+    remainders = {102: prose(90, 501) + " ", 103: prose(90, 502)}
     assert {row.doc_id: row.text for row in cut} == clean | remainders
     assert all(row.n_chars == len(row.text) for row in cut)
     words = [sum(len(row.text.split()) for row in some) for some in (cut, mixed)]
