@@ -177,20 +177,32 @@ def test_a_bundle_published_during_a_batch_waits_for_the_next(
     assert before[:2] == (3, 1) and before[2] < np.inf and after == (4, 2, np.inf)
 
 
-def test_a_late_chunk_reads_only_the_batches_of_its_boot(spark, tmp_path, output, monkeypatch):
-    look_up, folders_read = boxes.look_up, []
+@pytest.fixture
+def narrow_spark(spark):
+    """A session with one state partition, for streams of many tiny batches."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    return session
+
+
+def test_a_late_chunk_reads_only_its_boots_batches(narrow_spark, tmp_path, output, monkeypatch):
+    look_up, folders_read, rows_read = boxes.look_up, [], []
 
     def counting(known, *arguments):
-        folders_read.append(sorted({Path(name).parent.name for name in known.inputFiles()}))
+        files = known.inputFiles()
+        folders_read.append(sorted(Path(name).parent.name for name in files))
+        rows_read.append(sum(pq.read_metadata(name).num_rows for name in files))
         return look_up(known, *arguments)
 
     monkeypatch.setattr(boxes, "look_up", counting)
-    batches = [[event(1, 1000, 100, boot_id=boot)] for boot in range(5)]
+    batches = [[event(1, 1000, 100, boot_id=boot)] for boot in range(49)]
     batches.append([event(2, 7000, 100, boot_id=0)])
     inbox, pace = one_file_per_batch(tmp_path / "inbox", batches, schemas.DEVICE_LOG)
-    boxes.stream_power_loss(spark, inbox, output, f"{tmp_path}/s", pace=pace).awaitTermination()
-    assert folders_read == [*([f"batch={n}"] for n in range(5)), ["batch=0", "batch=5"]]
-    assert values(boxes.current_power_losses(spark, output), "detected_ms") == [7000]
+    paths = (inbox, output, f"{tmp_path}/state")
+    boxes.stream_power_loss(narrow_spark, *paths, pace=pace).awaitTermination()
+    assert folders_read == [*([f"batch={n}"] for n in range(49)), ["batch=0", "batch=49"]]
+    assert rows_read == [1] * 49 + [2]
+    assert values(boxes.current_power_losses(narrow_spark, output), "detected_ms") == [7000]
 
 
 def test_a_dead_sensor_needs_no_history(spark, tmp_path, small_fleet, output, monkeypatch):
