@@ -20,6 +20,8 @@ NODE = np.dtype(
 )
 
 _MIN_GAIN = 1e-9
+# The most nodes that are split from one histogram. Each needs up to 150 kB of memory.
+_NODES_AT_ONCE = 160
 _POISSON_STEPS = np.cumsum([exp(-1) / factorial(count) for count in range(15)])
 
 
@@ -132,13 +134,26 @@ def step_down(nodes: np.ndarray, samples: Samples) -> Samples:
 
 
 def grow(nodes: np.ndarray, samples: Samples, grid: Grid, levels: int) -> np.ndarray:
-    """The nodes and their descendants down ``levels`` levels. Every node must have a sample."""
+    """The nodes and their descendants down ``levels`` levels. Every node must have a sample.
+
+    A wide level is halved, and one half finished before the other, so depth costs no memory.
+    """
     weight = samples.weight.astype(np.int64)
     _, nodes["weight"], nodes["total"] = add_up(samples.place, weight, weight * samples.label)
-    grown = [nodes]
-    while len(grown) <= levels and len(grown[-1]):
-        grown.append(split(grown[-1], histogram(samples, grid), grid))
-        samples = step_down(grown[-2], samples)
+    grown, waiting = [nodes], [(nodes, samples, levels)] if levels else []
+    while waiting:
+        nodes, samples, levels = waiting.pop()
+        if len(nodes) > _NODES_AT_ONCE:
+            half = len(nodes) // 2
+            is_low = samples.place < half
+            low, high = (samples.take(np.flatnonzero(side)) for side in (is_low, ~is_low))
+            waiting.append((nodes[half:], high._replace(place=high.place - half), levels))
+            waiting.append((nodes[:half], low, levels))
+            continue
+        children = split(nodes, histogram(samples, grid), grid)
+        grown.append(children)
+        if levels > 1 and len(children):
+            waiting.append((children, step_down(nodes, samples), levels - 1))
     return np.concatenate(grown)
 
 

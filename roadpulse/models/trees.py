@@ -180,17 +180,16 @@ def count_votes(trees: Iterable[Tree]) -> np.ndarray:
     return np.bincount([t for tree in trees for t in tree.targets], minlength=len(SENSORS))
 
 
-def nodes_at_depth(tree: Tree, depth: int) -> np.ndarray:
-    """The nodes exactly ``depth`` steps below the root."""
-    nodes = np.zeros(1, np.intp)
-    for _ in range(depth):
-        nodes = tree.children[nodes[tree.feature[nodes] != LEAF]].ravel()
-    return nodes
-
-
 def pruned(tree: Tree, depth: int) -> Tree:
-    """The tree as it was when it had been grown to ``depth``."""
-    ends = nodes_at_depth(tree, depth)
-    feature, children = tree.feature.copy(), tree.children.copy()
-    feature[ends], children[ends] = LEAF, ends[:, None]
-    return tree._replace(feature=feature, children=children)
+    """The tree as it was when it had been grown to ``depth``, without the nodes below."""
+    levels = [np.zeros(1, np.intp)]
+    for _ in range(depth):
+        above = levels[-1]
+        levels.append(tree.children[above[tree.feature[above] != LEAF]].ravel())
+    kept = np.concatenate(levels)
+    feature = tree.feature[kept]
+    feature[len(kept) - len(levels[-1]) :] = LEAF
+    inner = feature != LEAF
+    high = 2 * np.cumsum(inner)
+    children = np.where(inner, [high - 1, high], np.arange(len(kept))).T.astype(np.int32, "C")
+    return Tree(feature, tree.cut[kept], children, tree.values[kept], tree.gain[kept], tree.targets)

@@ -1,5 +1,6 @@
 """Building small inputs by hand. All ids, positions and damaged lines are made up for the tests."""
 
+import tracemalloc
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timedelta
@@ -70,6 +71,16 @@ def values(rows: DataFrame, *columns: str) -> list:
     return [tuple(row) if len(columns) > 1 else row[0] for row in found]
 
 
+def peak_megabytes(work: Callable[[], object]) -> float:
+    """The most memory that Python and NumPy hold at once for ``work``."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
 class Stopped(Exception):
     """Stands for the job being killed."""
 

@@ -14,7 +14,7 @@ from roadpulse.schemas import SENSORS
 from roadpulse.sources.fleet import read_table
 from tests.compare import assert_same_rows
 from tests.odd_fleet import random_tree
-from tests.rows import arrow, frame
+from tests.rows import arrow, frame, peak_megabytes
 
 TREES = [{"tree_id": n, "nodes": random_tree(random.Random(n), n)} for n in (0, 1, 4, 6, 10)]
 
@@ -151,3 +151,28 @@ def test_bootstrap_weights_are_poisson_and_differ_between_trees():
     one, other = (growing.bootstrap_weights(draws, tree_id) for tree_id in (0, 1))
     assert (one.mean(), one.var()) == pytest.approx((1, 1), abs=0.02)
     assert abs(np.corrcoef(one, other)[0, 1]) < 0.02
+
+
+def noise(count):
+    """Samples of one node whose labels have nothing to do with their bins, and their grid."""
+    chance = np.random.default_rng(0)
+    bins = chance.integers(0, 64, (16, count), np.uint8)
+    labels = chance.integers(-100, 100, count)
+    samples = growing.Samples(np.zeros(count, int), bins, np.ones(count, np.uint8), labels)
+    return samples, growing.Grid(16, 64)
+
+
+def test_a_deep_tree_is_grown_in_little_memory():
+    rows, grid = noise(60_000)
+    rows = rows._replace(label=rows.bins.sum(axis=0, dtype=int))
+    root = growing.leaves(np.arange(1), 1)
+    assert peak_megabytes(lambda: growing.grow(root, rows, grid, 15)) < 40
+
+
+@pytest.mark.parametrize("depth", [0, 3, 30])
+def test_a_pruned_tree_holds_only_the_nodes_that_can_be_reached(samples, depth):
+    x = samples[0]
+    deep, shallow = (grow_trees(*samples, np.zeros(240, int), [0], n)[0] for n in (30, depth))
+    top = trees.pruned(deep, depth)
+    assert len(top.feature) == len(shallow.feature)
+    assert fitted_values(top, x).tolist() == fitted_values(shallow, x).tolist()
