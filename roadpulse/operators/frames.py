@@ -12,6 +12,10 @@ from pyspark.sql.types import StructType
 from roadpulse.functions.sql import listed, struct
 from roadpulse.schemas import POSITION, SENSORS
 
+# The session setting for about the most rows that a task sorts or groups, and its default.
+MAX_TASK_ROWS = "spark.roadpulse.maxTaskRows"
+DEFAULT_MAX_TASK_ROWS = 500_000
+
 
 def derive(rows: DataFrame, /, **columns: str) -> DataFrame:
     """Add or replace columns, each given as a SQL expression."""
@@ -51,6 +55,22 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
+def task_count(spark: SparkSession, total: int) -> int:
+    """How many tasks should share ``total`` rows, or 0 if Spark's own choice gives enough.
+
+    Spark stops at its number of shuffle partitions and merges those by their compressed size, down
+    to one per core. Neither bounds the rows that a task holds.
+    """
+    needed = -(-total // int(spark.conf.get(MAX_TASK_ROWS, str(DEFAULT_MAX_TASK_ROWS))))
+    cores = spark.sparkContext.defaultParallelism
+    return max(needed, cores) if needed > min(cores, shuffle_partitions(spark)) else 0
+
+
+def in_tasks(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """Have the next window, grouping or join on ``keys`` run in a ``task_count`` of tasks."""
+    return rows.repartition(tasks, *keys) if tasks else rows
+
+
 def without_nan(readings: DataFrame) -> DataFrame:
     """Turn NaN coordinates into nulls."""
     return derive(readings, **{field: f"nanvl({field}, NULL)" for field in POSITION})

@@ -6,7 +6,7 @@ cuts divide a hot key into slices, and windows run per slice. Each slice is hand
 from the earlier ones: their last rows for a look back, their totals for a running aggregate.
 
 The sample decides only where the cuts fall, so results are exact. Other keys stay whole, and
-without a hot key the plan is the plain window.
+without a hot key the plan is the plain window. A larger table gets more tasks, not larger ones.
 """
 
 from __future__ import annotations
@@ -20,7 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from roadpulse.functions.sql import listed, struct
-from roadpulse.operators.frames import derive, last_rows, shuffle_partitions, summarize
+from roadpulse.operators.frames import (
+    derive,
+    in_tasks,
+    last_rows,
+    shuffle_partitions,
+    summarize,
+    task_count,
+)
 from roadpulse.sources.workspace import materialize
 
 # The session setting for the smallest slice worth a task of its own, and its default.
@@ -66,6 +73,7 @@ class Series:
     order: Sequence[str]
     is_hot: str | None = None
     slice_no: Column | None = None
+    tasks: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
@@ -75,9 +83,10 @@ class Series:
         distributed alike, such as the stored table that the frame derives from.
         """
         total = rows.count()
-        slices = _slice_count(rows.sparkSession, total)
+        tasks = task_count(rows.sparkSession, total)
+        slices = _slice_count(rows.sparkSession, total, tasks)
         if slices < 2:
-            return cls(keys, order)
+            return cls(keys, order, tasks=tasks)
         key = f"xxhash64({listed(keys)})"
         point = struct([f"{key} AS _key", *order])
         step = min(_SAMPLES_PER_SLICE, total // slices)
@@ -89,13 +98,13 @@ class Series:
             .collect()
         )
         if not cuts:
-            return cls(keys, order)
+            return cls(keys, order, tasks=tasks)
         hot_keys, points = zip(*cuts)
         is_hot = f"{key} IN ({listed(f'{hot}L' for hot in sorted(set(hot_keys)))})"
         points_type = ArrayType(sample.schema["point"].dataType)
         parsed = F.from_json(F.lit(f"[{listed(points)}]"), points_type, _JSON_OPTIONS)
         passed = _count_at_most(F.sort_array(parsed), len(points), F.expr(point))
-        return cls(keys, order, is_hot, F.when(F.expr(is_hot), passed).otherwise(0))
+        return cls(keys, order, is_hot, F.when(F.expr(is_hot), passed).otherwise(0), tasks)
 
     def look_back(
         self, rows: DataFrame, reach: int, columns: Callable[[str], Mapping[str, str]]
@@ -139,7 +148,9 @@ class Series:
 
     def distinct(self, rows: DataFrame) -> DataFrame:
         """Drop repeated rows, sharing the next window's shuffle unless a key is hot."""
-        return (rows if self.is_hot else rows.repartition(*self.keys)).distinct()
+        if self.is_hot:
+            return in_tasks(rows, [*self.keys, *self.order], self.tasks).distinct()
+        return in_tasks(rows.repartition(*self.keys), self.keys, self.tasks).distinct()
 
     @property
     def _groups(self) -> list[str]:
@@ -149,6 +160,9 @@ class Series:
     def _window(self) -> str:
         return f"PARTITION BY {listed(self._groups)} ORDER BY {listed(self.order)}"
 
+    def _windowed(self, sliced: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+        return derive(in_tasks(sliced, self._groups, self.tasks), **columns)
+
     def _sliced(self, rows: DataFrame) -> DataFrame:
         """Add the slice number. Several steps read the rows of hot keys, so those are stored."""
         if not self.is_hot:
@@ -165,7 +179,7 @@ class Series:
         self, sliced: DataFrame, reach: int, columns: Callable[[str], Mapping[str, str]]
     ) -> DataFrame:
         if not self.is_hot:
-            return derive(sliced, **columns(self._window))
+            return self._windowed(sliced, columns(self._window))
         # A slice may be shorter than the reach, so a row can be lent to several later ones.
         whole_key = f"PARTITION BY {listed(self.keys)} ORDER BY {listed(self.order)}"
         readers = f"ROWS BETWEEN CURRENT ROW AND {reach} FOLLOWING"
@@ -175,7 +189,7 @@ class Series:
         ).where(f"_until > {_SLICE}")
         lent = derive(tails, **{_SLICE: f"explode(sequence({_SLICE} + 1, _until))"})
         padded = sliced.unionByName(lent, allowMissingColumns=True)
-        return derive(padded, **columns(self._window)).where("_until IS NULL").drop("_until")
+        return self._windowed(padded, columns(self._window)).where("_until IS NULL").drop("_until")
 
     def _running(self, sliced: DataFrame, folds: Mapping[str, tuple[str, str]]) -> DataFrame:
         so_far = f"{self._window} ROWS UNBOUNDED PRECEDING"
@@ -190,7 +204,7 @@ class Series:
             totals[earlier] = fold.unordered.format(value=value, position=struct(self.order))
             carries.append(f"{fold.ordered.format(value=earlier)} OVER ({before}) AS {earlier}")
             merged[name] = fold.merged.format(own=name, earlier=earlier)
-        within = derive(sliced, **own)
+        within = self._windowed(sliced, own)
         if not self.is_hot:
             return within
         group = struct(self._groups)
@@ -201,10 +215,10 @@ class Series:
         return derive(joined, **merged).drop("_group", *totals)
 
 
-def _slice_count(spark: SparkSession, total: int) -> int:
+def _slice_count(spark: SparkSession, total: int, tasks: int) -> int:
     """Into how many slices a table of ``total`` rows would go if it had only one key."""
     min_rows = int(spark.conf.get(MIN_SLICE_ROWS, str(DEFAULT_MIN_SLICE_ROWS)))
-    wanted = _SLICES_PER_PARTITION * shuffle_partitions(spark)
+    wanted = _SLICES_PER_PARTITION * max(shuffle_partitions(spark), tasks)
     return min(wanted, MAX_SLICES, total // min_rows)
 
 
