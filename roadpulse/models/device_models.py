@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,7 @@ from roadpulse.functions.sql import listed
 from roadpulse.models.detector import assess
 from roadpulse.models.fitting import FULL_FOREST, TASK_ROWS, ForestSize, fit_forests
 from roadpulse.models.forest import SHARD_NODES, with_residuals
-from roadpulse.models.trees import count_votes, matrix, sum_leaves, trees_from_arrow
+from roadpulse.models.trees import matrix, sum_own_leaves
 from roadpulse.operators.features import (
     FEATURES,
     HELD_OUT_ONE_IN,
@@ -29,6 +30,9 @@ from roadpulse.sources.workspace import materialize
 
 MIN_HISTORY = 100
 
+# Small vehicles are predicted together, in pools of about this many rows and tree nodes.
+_POOL_SIZE = 100_000
+
 _TREES = f"device_id string, {schemas.TREES}"
 _THRESHOLDS = f"device_id string, {schemas.THRESHOLDS}"
 
@@ -111,23 +115,40 @@ def predict_by_device(
     """``Forest.predict`` with each vehicle's own trees. Vehicles without trees give no rows.
 
     A vehicle's rows are cut into blocks and its trees into shards, usually one of each. Every block
-    meets every shard in a task, and the sums are then added up by the readings' ``id``.
+    meets every shard in a task, and the sums are then added up by the readings' ``id``. Small
+    vehicles are pooled, as a call for each would cost more than its predictions.
     """
-    blocks = summarize(features, ["device_id"], blocks=f"count(*) div {task_rows} + 1")
-    shards = summarize(trees, ["device_id"], shards=f"sum(size(nodes)) div {shard_nodes} + 1")
-    layout = materialize(blocks.join(shards, "device_id"))
+    row_counts = summarize(features, ["device_id"], row_count="count(*)")
+    node_counts = summarize(trees, ["device_id"], node_count="sum(size(nodes.low))")
+    sizes = materialize(
+        derive(
+            row_counts.join(node_counts, "device_id"),
+            owner="monotonically_increasing_id()",
+            load="row_count + node_count",
+        )
+    )
+    pools = sizes.selectExpr(f"coalesce(sum(load), 0) div {_POOL_SIZE} + 1").first()[0]
+    pool = f"IF(load < {_POOL_SIZE}, pmod(xxhash64(device_id), {pools}), -1 - owner) AS pool"
+    layout = sizes.selectExpr(
+        "device_id",
+        "owner",
+        "load",
+        f"row_count div {task_rows} + 1 AS blocks",
+        f"node_count div {shard_nodes} + 1 AS shards",
+    )
     columns = list(dict.fromkeys(["id", "device_id", *keep, *SENSORS]))
     rows = look_up(features, layout, ["device_id"]).selectExpr(
-        *dict.fromkeys([*columns, *FEATURES]),
+        *dict.fromkeys([*columns, *FEATURES, "owner"]),
+        pool,
         "pmod(xxhash64(id), blocks) AS block",
         "explode(sequence(0, shards - 1)) AS shard",
     )
     dealt = look_up(trees, layout, ["device_id"]).selectExpr(
-        *trees.columns,
+        *("tree_id", "nodes", "owner", pool),
         "pmod(tree_id, shards) AS shard",
         "explode(sequence(0, blocks - 1)) AS block",
     )
-    tile = ("device_id", "block", "shard")
+    tile = ("pool", "block", "shard")
     added = listed(f"{sensor}_sum double, {sensor}_votes bigint" for sensor in SENSORS)
     sums = (
         rows.groupBy(*tile)
@@ -144,9 +165,11 @@ def predict_by_device(
 def _sum_tile(rows: pa.Table, stored: pa.Table, columns: Sequence[str]) -> pa.Table:
     if not len(rows) or not len(stored):
         return pa.table({})
-    trees = trees_from_arrow(stored.sort_by("tree_id")["nodes"], FEATURES)
+    stored = stored.sort_by([("owner", "ascending"), ("tree_id", "ascending")])
+    owners, wanted = stored["owner"].to_numpy(), rows["owner"].to_numpy()
+    spans = [np.searchsorted(owners, wanted, side) for side in ("left", "right")]
+    summed = sum_own_leaves(stored["nodes"], FEATURES, matrix(rows, FEATURES), spans)
     result = {name: rows[name] for name in columns}
-    totals = sum_leaves(trees, matrix(rows, FEATURES))
-    for sensor, sums, votes in zip(SENSORS, totals, count_votes(trees)):
-        result |= {f"{sensor}_sum": sums, f"{sensor}_votes": pa.repeat(int(votes), len(rows))}
+    for sensor, sums, votes in zip(SENSORS, *summed):
+        result |= {f"{sensor}_sum": sums, f"{sensor}_votes": votes}
     return pa.table(result)

@@ -37,8 +37,8 @@ class Tree(NamedTuple):
     targets: list[int]
 
 
-def trees_from_arrow(nodes: pa.ChunkedArray, features: Sequence[str]) -> list[Tree]:
-    """The trees in the ``nodes`` column of a tree table."""
+def _node_arrays(nodes: pa.ChunkedArray, features: Sequence[str]) -> tuple[np.ndarray, ...]:
+    """The arrays of all stored trees end to end, with children counted from their own root."""
     flat = pc.list_flatten(nodes).combine_chunks()
     unknown = set(flat.field("feature").unique().drop_null().to_pylist()) - set(features)
     if unknown:
@@ -51,7 +51,12 @@ def trees_from_arrow(nodes: pa.ChunkedArray, features: Sequence[str]) -> list[Tr
     cut, gain = column("cut", np.inf), column("gain", 0.0)
     children = np.column_stack([column("low", 0), column("high", 0)])
     values = np.column_stack([column(sensor, np.nan) for sensor in SENSORS])
+    return feature, cut, children, values, gain
+
 
+def trees_from_arrow(nodes: pa.ChunkedArray, features: Sequence[str]) -> list[Tree]:
+    """The trees in the ``nodes`` column of a tree table."""
+    feature, cut, children, values, gain = _node_arrays(nodes, features)
     trees, start = [], 0
     for size in pc.list_value_length(nodes).to_pylist():
         own = slice(start, start + size)
@@ -104,11 +109,11 @@ def large_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.concat_batches(waiting)
 
 
-def descend(tree: Tree, x: np.ndarray) -> Iterator[np.ndarray]:
-    """The node of every reading at each depth, from the root until all are in a leaf."""
+def descend(tree: Tree, x: np.ndarray, roots: np.ndarray | int = 0) -> Iterator[np.ndarray]:
+    """The node of every reading at each depth, from its root until all are in a leaf."""
     count = x.shape[1]
     cells, readings = x.ravel(), np.arange(count)
-    at = np.zeros(count, np.intp)
+    at = np.full(count, roots, np.intp)
     while True:
         yield at
         feature = tree.feature.take(at)
@@ -157,6 +162,32 @@ def sum_leaves(trees: Sequence[Tree], x: np.ndarray) -> np.ndarray:
     return totals.T
 
 
+def sum_own_leaves(
+    nodes: pa.ChunkedArray, features: Sequence[str], x: np.ndarray, spans: Sequence[np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
+    """``sum_leaves`` and ``count_votes`` for readings that each have stored trees of their own.
+
+    ``spans`` has each reading's first place in ``nodes``, and the place after its last.
+    """
+    feature, cut, children, values, gain = _node_arrays(nodes, features)
+    sizes = pc.list_value_length(nodes).to_numpy()
+    roots = np.cumsum(sizes) - sizes
+    links = children + np.repeat(roots, sizes)[:, None]
+    links[feature == LEAF] = np.flatnonzero(feature == LEAF)[:, None]
+    joined = Tree(feature, cut, links, values, gain, list(range(len(SENSORS))))
+    predicts = ~np.isnan(values[roots])
+
+    first, end = spans
+    totals, votes = (np.zeros((len(first), len(SENSORS)), kind) for kind in (float, np.int64))
+    for turn in range((end - first).max()):
+        own = first + turn
+        *_, leaves = descend(joined, x, roots.take(own, mode="clip"))
+        counts = predicts.take(own, axis=0, mode="clip") & (own < end)[:, None]
+        totals += np.where(counts, values.take(leaves, axis=0), 0)
+        votes += counts
+    return totals.T, votes.T
+
+
 def _as_ranks(trees: Sequence[Tree], x: np.ndarray) -> tuple[Sequence[Tree], np.ndarray]:
     """Cuts and values as their ranks among each feature's cuts, if 16 bits can hold those.
 

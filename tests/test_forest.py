@@ -8,6 +8,7 @@ import pytest
 
 from roadpulse import schemas
 from roadpulse.models import growing, trees
+from roadpulse.models.device_models import predict_by_device
 from roadpulse.models.forest import Forest
 from roadpulse.operators.features import FEATURES, scoring_features
 from roadpulse.schemas import SENSORS
@@ -176,3 +177,19 @@ def test_a_pruned_tree_holds_only_the_nodes_that_can_be_reached(samples, depth):
     top = trees.pruned(deep, depth)
     assert len(top.feature) == len(shallow.feature)
     assert fitted_values(top, x).tolist() == fitted_values(shallow, x).tolist()
+
+
+def test_vehicles_are_predicted_in_pools_but_by_their_own_trees(spark, inputs):
+    rows = inputs.collect()
+    devices = sorted({row.device_id for row in rows})
+    own = {device: TREES[n % 3 : 3 + n % 2] for n, device in enumerate(devices)}
+    stored = [tree | {"device_id": device} for device in devices for tree in own[device]]
+    expected = [
+        (row.id, sum(leaves) / len(leaves))
+        for row in rows
+        for leaves in [[walk(tree["nodes"], row)["rpm"] for tree in own[row.device_id]]]
+    ]
+    models = frame(spark, stored, f"device_id string, {schemas.TREES}")
+    found = predict_by_device(models, inputs, ["id"]).select("id", "rpm_pred")
+    assert "FlatMapCoGroupsInArrow [pool" in found._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(found.collect(), expected)
