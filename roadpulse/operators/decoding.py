@@ -3,6 +3,8 @@
 These are projections and filters, so they work on streams and leave repeated log rows in place.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from roadpulse.functions import signals
@@ -37,7 +39,7 @@ def supply_voltage(log: DataFrame) -> DataFrame:
     )
 
 
-def state_changes(log: DataFrame) -> DataFrame:
+def state_changes(log: DataFrame, keep: Sequence[str] = EVENT) -> DataFrame:
     """Every event, with the parts of the box's state that it sets and null in the others.
 
     The parts are the sensors, ``fix``, ``place`` and ``power_fail``. Every position report sets
@@ -46,7 +48,7 @@ def state_changes(log: DataFrame) -> DataFrame:
     has_fix = signals.report_has_fix("fields")
     events = derive(log, sensor=signals.frame_sensor(), fields=signals.report_fields())
     return derive(events, value=signals.frame_value("sensor")).selectExpr(
-        *EVENT,
+        *keep,
         *(f"IF(sensor = '{sensor}', value, NULL) AS {sensor}" for sensor in SENSORS),
         f"IF(fields IS NULL, NULL, {has_fix}) AS fix",
         f"IF({has_fix}, {struct(_PLACE_FIELDS)}, NULL) AS place",

@@ -1,6 +1,6 @@
 """The state that a box holds between events, and the records it takes of that state."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -29,6 +29,7 @@ INITIAL_STATE = {
 MIN_STAMP_LENGTH = 14
 
 _STATE_PARTS = (*SENSORS, "fix", "place", "power_fail")
+_REPORTED_PARTS = ("fix", "place")
 _TICK = (*BOOT, "tick_ms")
 _LAST_CHANGES = {
     part: f"max(struct(uptime_ms, seq, {part} AS value)) FILTER (WHERE {part} IS NOT NULL)"
@@ -80,11 +81,11 @@ def sampling_tick(interval_ms: int = SAVE_INTERVAL_MS) -> str:
 def tick_digests(log: DataFrame, interval_ms: int = SAVE_INTERVAL_MS) -> DataFrame:
     """Per boot and tick with events, the last change to each part of the state.
 
-    Digests are maxima: they shrink the log before its only shuffle, and neither repeated events
+    Digests are maxima: they shrink the log before it is shuffled, and neither repeated events
     nor their order of arrival change them.
     """
-    changes = derive(state_changes(log), tick_ms=sampling_tick(interval_ms))
-    return summarize(changes, _TICK, last_uptime_ms="max(uptime_ms)", **_LAST_CHANGES)
+    changes = derive(state_changes(log, [*EVENT, "kind"]), tick_ms=sampling_tick(interval_ms))
+    return _last_changes(changes, _TICK)
 
 
 def merge_digests(digests: DataFrame) -> DataFrame:
@@ -168,6 +169,35 @@ def recover_record_times(log: DataFrame, interval_ms: int = SAVE_INTERVAL_MS) ->
     )
 
 
+def _last_changes(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, its ``last_uptime_ms`` and the last change to each part of the state.
+
+    To keep a struct or a text per group, Spark sorts all of a task's input. Only position reports
+    need that. All other events are reduced in a hash table, where one number gives their order:
+    the low bits of uptime and ``seq``. The high bits join the key, which keeps that order exact.
+    """
+    placed = derive(
+        changes.where("NOT kind <=> 'gnss'"),
+        high_ms="shiftright(uptime_ms, 31)",
+        high_seq="shiftright(seq, 32)",
+        position=f"shiftleft(uptime_ms & {2**31 - 1}L, 32) | coalesce(seq & {2**32 - 1}L, 0L)",
+    )
+    last = {}
+    for part in (part for part in _STATE_PARTS if part not in _REPORTED_PARTS):
+        uptime_ms, seq, value = (
+            f"max_by({column}, position) FILTER (WHERE {part} IS NOT NULL)"
+            for column in (*EVENT_ORDER, part)
+        )
+        change = struct([f"{uptime_ms} AS uptime_ms", f"{seq} AS seq", f"{value} AS value"])
+        last[part] = f"IF({value} IS NULL, NULL, {change})"
+    until = {"last_uptime_ms": "max(uptime_ms)"}
+    measured = summarize(placed, [*keys, "high_ms", "high_seq"], **until, **last)
+    texts = {part: _LAST_CHANGES[part] for part in _REPORTED_PARTS}
+    reported = summarize(changes.where("kind = 'gnss'"), keys, **until, **texts)
+    both = measured.unionByName(reported, allowMissingColumns=True).repartition(*BOOT)
+    return summarize(both, keys, **{c: f"max({c})" for c in (*until, *_STATE_PARTS)})
+
+
 def _state_columns(held: Callable[[str], str]) -> list[str]:
     """The state's columns, given the expression for each part, with power-on values for nulls."""
     values = {name: f"{held('place')}.{name}" for name in PLACE}

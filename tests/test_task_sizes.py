@@ -4,15 +4,17 @@ import re
 
 import pytest
 
+from roadpulse import schemas
 from roadpulse.operators import snapshots
 from roadpulse.operators.frames import MAX_TASK_ROWS
 from roadpulse.operators.joins import MAX_BROADCAST_ROWS
 from roadpulse.operators.series import MIN_SLICE_ROWS
+from roadpulse.plans import collecting
 from roadpulse.queries import boxes_sql
-from roadpulse.sources.fleet import read_table
+from roadpulse.sources.fleet import read_table, table_path
 from tests import odd_fleet
 from tests.compare import assert_matches_sql
-from tests.rows import event
+from tests.rows import event, frame
 
 EVENTS, TASK_ROWS = 600, 20
 
@@ -56,3 +58,57 @@ def test_held_state_takes_tasks_by_the_size_of_the_log(log, fleet, slice_rows, s
     held = snapshots.held_state(log)
     assert sum(width >= EVENTS / TASK_ROWS for width in shuffle_widths(held)) == shuffles
     assert assert_matches_sql(held, boxes_sql.HELD_STATE, fleet)
+
+
+def sorted_scans(rows):
+    """The plan from each scan of the log up to a sort that gets its events one by one."""
+    lines = plan_of(rows).splitlines()
+    for end in (n for n, line in enumerate(lines) if "FileScan" in line):
+        start = max(n for n in range(end) if re.search("Sort |HashAggregate|Exchange h", lines[n]))
+        if "Sort " in lines[start]:
+            yield "\n".join(lines[start : end + 1])
+
+
+def sorts_only_reports(rows):
+    return all(re.search(r"Filter .*kind#\d+ = gnss", steps) for steps in sorted_scans(rows))
+
+
+def test_digests_sort_only_the_position_reports(log):
+    assert sorts_only_reports(snapshots.tick_digests(log))
+
+
+def test_digests_order_events_by_all_bits_of_uptime_and_seq(spark):
+    orders = [
+        [(5, 2**32 - 1), (5, 2**32)],
+        [(5, -1), (5, 0)],
+        [(5, 2**62), (6, 1)],
+        [(-1, 2), (0, 1)],
+        [(2**31 - 1, 2), (2**31, 1)],
+    ]
+    events = [
+        event(seq, uptime_ms, bytes([3, 0x41, 13, speed]), boot_id=boot)
+        for boot, order in enumerate(orders)
+        for speed, (uptime_ms, seq) in zip((90, 20), order)
+    ]
+    digests = snapshots.tick_digests(frame(spark, events, schemas.DEVICE_LOG))
+    found = [tuple(row.speed) for row in digests.orderBy("boot_id").collect()]
+    assert found == [(*order[-1], 20) for order in orders]
+
+
+@pytest.fixture
+def stored_steps(monkeypatch):
+    """For each frame that a collecting job stores, whether it sorts only position reports."""
+    steps, materialize = [], collecting.materialize
+
+    def record(rows):
+        steps.append(sorts_only_reports(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(collecting, "materialize", record)
+    return steps
+
+
+def test_the_collector_does_not_sort_the_log(spark, fleet, tmp_path, stored_steps):
+    log = table_path(fleet, "device_log")
+    collecting.collect_payloads(spark, log, f"{tmp_path}/records", f"{tmp_path}/payloads")
+    assert stored_steps == [True]
