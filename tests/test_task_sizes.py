@@ -112,3 +112,9 @@ def test_the_collector_does_not_sort_the_log(spark, fleet, tmp_path, stored_step
     log = table_path(fleet, "device_log")
     collecting.collect_payloads(spark, log, f"{tmp_path}/records", f"{tmp_path}/payloads")
     assert stored_steps == [True]
+
+
+def test_rebuilding_readings_does_not_sort_the_log(spark, fleet, tmp_path, stored_steps):
+    log = table_path(fleet, "device_log")
+    collecting.rebuild_readings(spark, log, f"{tmp_path}/clean", f"{tmp_path}/audit")
+    assert stored_steps == [True, True]
