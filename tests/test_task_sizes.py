@@ -118,3 +118,9 @@ def test_rebuilding_readings_does_not_sort_the_log(spark, fleet, tmp_path, store
     log = table_path(fleet, "device_log")
     collecting.rebuild_readings(spark, log, f"{tmp_path}/clean", f"{tmp_path}/audit")
     assert stored_steps == [True, True]
+
+
+def test_minute_snapshots_do_not_sort_the_log(log, fleet):
+    found = snapshots.periodic_snapshots(log)
+    assert sorts_only_reports(found)
+    assert assert_matches_sql(found, boxes_sql.MINUTE_SNAPSHOTS, fleet)
