@@ -124,3 +124,9 @@ def test_minute_snapshots_do_not_sort_the_log(log, fleet):
     found = snapshots.periodic_snapshots(log)
     assert sorts_only_reports(found)
     assert assert_matches_sql(found, boxes_sql.MINUTE_SNAPSHOTS, fleet)
+
+
+def test_queue_records_do_not_sort_the_log(log, fleet):
+    found = snapshots.queue_records(log)
+    assert sorts_only_reports(found)
+    assert assert_matches_sql(found, boxes_sql.QUEUE_RECORDS, fleet)
