@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadpulse.operators.frames import in_tasks
 from roadpulse.operators.series import Series
 
 # The session setting for the longest lookup table that is broadcast whole, and its default.
@@ -24,8 +25,12 @@ def look_up(
     limit = rows.sparkSession.conf.get(MAX_BROADCAST_ROWS, str(DEFAULT_MAX_BROADCAST_ROWS))
     if lookup.count() <= int(limit):
         return rows.join(F.broadcast(lookup), keys, how)
-    is_hot = Series.of(rows, keys, order=[]).is_hot
-    if not is_hot or lookup.where(is_hot).count() > int(limit):
+    series = Series.of(rows, keys, order=[])
+    is_hot = series.is_hot
+    if not is_hot:
+        return in_tasks(rows, keys, series.tasks).join(lookup, keys, how)
+    if lookup.where(is_hot).count() > int(limit):
         return rows.join(lookup, keys, how)
     hot = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, how)
-    return rows.where(f"NOT {is_hot}").join(lookup, keys, how).unionByName(hot)
+    others = in_tasks(rows.where(f"NOT {is_hot}"), keys, series.tasks)
+    return others.join(lookup, keys, how).unionByName(hot)

@@ -1,8 +1,9 @@
 """Records by the boxes' own save rule: a timer that restarts at each save, and so drifts.
 
-Each firing depends on the one before, which no window can express. The log is first reduced, before
-its shuffle, to bitmaps of the milliseconds that have an event. Uptime has 32 bits, so a boot has at
+Each firing depends on the one before, which no window can express. The log is first reduced, span
+by span, to bitmaps of the milliseconds that have an event. Uptime has 32 bits, so a boot has at
 most 131,072 bitmaps of 4 kB, however many boxes share its id, and a task streams through them.
+Bitmaps compress so well that Spark would give a task far too many, so tasks follow the row count.
 """
 
 from collections.abc import Iterator
@@ -11,7 +12,7 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from roadpulse.operators.frames import derive, summarize
+from roadpulse.operators.frames import derive, in_tasks, summarize, task_count
 from roadpulse.operators.snapshots import SAVE_INTERVAL_MS, encode_records, held_state_at
 from roadpulse.schemas import BOOT
 
@@ -22,18 +23,19 @@ _SPAN_MS = 32_768
 
 def timer_firings(log: DataFrame, interval_ms: int = SAVE_INTERVAL_MS) -> DataFrame:
     """Each event that comes more than the interval after the last firing."""
+    tasks = task_count(log.sparkSession, log.count())
+    span, moment = [*BOOT, "start_ms"], [*BOOT, "uptime_ms"]
     spans = summarize(
-        derive(log, start_ms=f"uptime_ms - uptime_ms % {_SPAN_MS}"),
-        [*BOOT, "start_ms"],
+        in_tasks(derive(log, start_ms=f"uptime_ms - uptime_ms % {_SPAN_MS}"), span, tasks),
+        span,
         moments=f"bitmap_construct_agg(uptime_ms % {_SPAN_MS})",
     )
     fired = (
-        spans.repartition(*BOOT)
-        .sortWithinPartitions(*BOOT, "start_ms")
+        in_tasks(spans.repartition(*BOOT), BOOT, tasks)
+        .sortWithinPartitions(*span)
         .mapInArrow(partial(_follow_timers, interval_ms), _FIRINGS)
     )
-    moment = [*BOOT, "uptime_ms"]
-    return fired.join(summarize(log, moment, seq="min(seq)"), moment)
+    return fired.join(summarize(in_tasks(log, moment, tasks), moment, seq="min(seq)"), moment)
 
 
 def drifting_timer_records(log: DataFrame, interval_ms: int = SAVE_INTERVAL_MS) -> DataFrame:

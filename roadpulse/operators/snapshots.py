@@ -56,19 +56,20 @@ def held_state_at(log: DataFrame, events: DataFrame, interval_ms: int) -> DataFr
     after each interval's chosen event, and only those are put in order.
     """
     period = f"uptime_ms div {interval_ms} AS period"
-    chosen = events.selectExpr(*BOOT, period, f"{struct(events.columns)} AS event")
-    changes = state_changes(log).selectExpr("*", period)
+    chosen = materialize(events.selectExpr(*BOOT, period, f"{struct(events.columns)} AS event"))
+    changes = state_changes(log, [*EVENT, "kind"]).selectExpr("*", period)
+    interval = [*BOOT, "period"]
+    marks = chosen.selectExpr(*interval, "struct(event.uptime_ms, event.seq) AS mark")
     placed = derive(
-        look_up(changes, materialize(chosen), [*BOOT, "period"], "left"),
-        is_after="struct(uptime_ms, seq) > struct(event.uptime_ms, event.seq)",
+        look_up(changes, marks, interval, "left"), is_after="struct(uptime_ms, seq) > mark"
     )
-    stretch = [*BOOT, "period", "is_after"]
-    stretches = summarize(placed, stretch, event="first(event)", **_LAST_CHANGES)
+    stretches = _last_changes(placed, [*interval, "is_after"])
     in_order = f"PARTITION BY {listed(BOOT)} ORDER BY period, is_after"
     held = derive(stretches, **{p: f"last({p}, true) OVER ({in_order})" for p in _STATE_PARTS})
-    return held.where("NOT is_after").selectExpr(
-        "event.*", *_state_columns(lambda part: f"{part}.value")
+    reached = held.where("NOT is_after").selectExpr(
+        *interval, *_state_columns(lambda part: f"{part}.value")
     )
+    return reached.join(chosen, interval).select("event.*", *INITIAL_STATE)
 
 
 def sampling_tick(interval_ms: int = SAVE_INTERVAL_MS) -> str:

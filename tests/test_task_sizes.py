@@ -5,7 +5,7 @@ import re
 import pytest
 
 from roadpulse import schemas
-from roadpulse.operators import snapshots
+from roadpulse.operators import save_timer, snapshots
 from roadpulse.operators.frames import MAX_TASK_ROWS
 from roadpulse.operators.joins import MAX_BROADCAST_ROWS
 from roadpulse.operators.series import MIN_SLICE_ROWS
@@ -130,3 +130,11 @@ def test_queue_records_do_not_sort_the_log(log, fleet):
     found = snapshots.queue_records(log)
     assert sorts_only_reports(found)
     assert assert_matches_sql(found, boxes_sql.QUEUE_RECORDS, fleet)
+
+
+def test_the_save_timer_takes_tasks_by_the_size_of_the_log(log, fleet):
+    firings = save_timer.timer_firings(log)
+    assert min(shuffle_widths(firings)) >= EVENTS / TASK_ROWS
+    records = save_timer.drifting_timer_records(log)
+    assert max(shuffle_widths(records)) >= EVENTS / TASK_ROWS
+    assert assert_matches_sql(records, boxes_sql.DRIFTING_TIMER_RECORDS, fleet)
