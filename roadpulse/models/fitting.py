@@ -12,6 +12,9 @@ models advance in the same Spark jobs.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain, groupby, pairwise
+from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +42,7 @@ from roadpulse.operators.frames import derive, spread, summarize
 from roadpulse.schemas import SENSORS
 from roadpulse.sources.workspace import materialize
 
-# About the most rows that a task grows trees on. It needs up to 1.5 kB of memory for each.
+# About the most rows that a task grows trees on. It needs a few hundred bytes for each.
 TASK_ROWS = 250_000
 
 # Bins are cut at the quantiles of about this many of a model's rows, picked by their draw.
@@ -61,6 +64,17 @@ _ROW = np.dtype([("draw", np.int64), _BINS, ("labels", np.int32, len(SENSORS))])
 _SAMPLE = np.dtype([_BINS, ("weight", np.uint8), ("label", np.int32)])
 
 
+class _Piece(NamedTuple):
+    """Consecutive rows of the block whose model, row count and number are in ``key``."""
+
+    key: tuple[str, int, int]
+    x: np.ndarray
+    labels: np.ndarray
+    draw: np.ndarray
+    sets_bins: np.ndarray
+    is_home: np.ndarray
+
+
 class NothingToTrainOn(ValueError):
     """The readings give no training row."""
 
@@ -115,20 +129,23 @@ def fit_forests(train: DataFrame, most_rows: int, size: ForestSize, task_rows: i
     Each tree sees a bootstrap sample of all its model's rows and tries every feature at every
     split. ``most_rows`` is the largest count. ``task_rows`` changes the plan, not the trees.
     """
-    blocks = materialize(_binned_blocks(train, size, task_rows))
+    tasks = most_rows // task_rows + 1
+    blocks = materialize(_binned_blocks(train, size, task_rows, tasks))
     shares = f"least(ceil(row_count * {size.tree_count} / {_SAMPLES_PER_SHARE}), {size.tree_count})"
     small = derive(blocks.where(f"row_count <= {task_rows}"), shares=shares)
     copies = spread(derive(small, share="explode(sequence(0, shares - 1))"), ["model", "share"])
     trees = copies.mapInArrow(partial(_grow_shares, size), _TREES)
     if most_rows <= task_rows:
         return trees
-    return trees.union(_grow_by_levels(blocks.where(f"row_count > {task_rows}"), size, task_rows))
+    large = blocks.where(f"row_count > {task_rows}")
+    return trees.union(_grow_by_levels(large, size, task_rows, tasks))
 
 
-def _binned_blocks(train: DataFrame, size: ForestSize, task_rows: int) -> DataFrame:
+def _binned_blocks(train: DataFrame, size: ForestSize, task_rows: int, tasks: int) -> DataFrame:
     """Each model's rows, binned and packed into blocks of one task.
 
-    Every block also gets the rows that decide the bins, so that all of them cut alike.
+    Every block also gets the rows that decide the bins, so that all of them cut alike. Those come
+    first, and the others are binned batch by batch: a task never holds a block's raw features.
     """
     rows = derive(
         train,
@@ -140,24 +157,49 @@ def _binned_blocks(train: DataFrame, size: ForestSize, task_rows: int) -> DataFr
         *("model", "row_count", "draw", "home", "sets_bins", *SENSORS, *FEATURES),
         "explode(IF(sets_bins, sequence(0, blocks - 1), array(home))) AS block",
     )
-    return rows.groupBy(*_BLOCK).applyInArrow(lambda block: _bin(block, size), _BLOCKS)
+    ordered = spread(rows, _BLOCK, tasks).sortWithinPartitions(*_BLOCK, ~rows["sets_bins"])
+    return ordered.mapInArrow(partial(_bin_blocks, size), _BLOCKS)
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[_Piece]:
+    for batch in filter(len, batches):
+        rows = pa.table(batch)
+        names = ("model", "row_count", "block", "home", "draw", "sets_bins")
+        model, row_count, block, home, draw, sets_bins = (rows[n].to_numpy() for n in names)
+        fields = (matrix(rows, FEATURES), matrix(rows, SENSORS), draw, sets_bins, home == block)
+        starts = np.flatnonzero((model[1:] != model[:-1]) | (block[1:] != block[:-1])) + 1
+        for start, end in pairwise([0, *starts, len(rows)]):
+            key = (model[start], int(row_count[start]), int(block[start]))
+            yield _Piece(key, *(field[..., start:end] for field in fields))
+
+
+def _bin_blocks(size: ForestSize, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for (model, row_count, block), pieces in groupby(_pieces(batches), attrgetter("key")):
+        opening = []
+        for piece in pieces:
+            opening.append(piece)
+            if not piece.sets_bins[-1]:
+                break
+        deciding = np.hstack([piece.x[:, piece.sets_bins] for piece in opening])
+        draws = np.hstack([piece.draw[piece.sets_bins] for piece in opening])
+        cuts = np.array([quantile_cuts(x, size.max_bins) for x in deciding])
+        yield pa.record_batch(
+            {
+                "model": [model],
+                "row_count": [row_count],
+                "block": [block],
+                "cuts": [cuts.tobytes()],
+                "least_draw": [draws.min()],
+                "rows": [b"".join(_bin(piece, cuts) for piece in chain(opening, pieces))],
+            }
+        )
 
 
-def _bin(rows: pa.Table, size: ForestSize) -> pa.Table:
-    deciding = rows.filter(rows["sets_bins"])
-    cuts = np.array([quantile_cuts(x, size.max_bins) for x in matrix(deciding, FEATURES)])
-    own = rows.filter(rows["home"].to_numpy() == rows["block"].to_numpy())
-    binned = np.empty(len(own), _ROW)
-    binned["draw"], binned["labels"] = own["draw"].to_numpy(), matrix(own, SENSORS).T
-    binned["bins"] = np.transpose([*map(np.searchsorted, cuts, matrix(own, FEATURES))])
-    return pa.table(
-        {
-            **{name: rows[name][:1] for name in ("model", "row_count", "block")},
-            "cuts": [cuts.tobytes()],
-            "least_draw": [deciding["draw"].to_numpy().min()],
-            "rows": [binned.tobytes()],
-        }
-    )
+def _bin(piece: _Piece, cuts: np.ndarray) -> bytes:
+    binned = np.empty(len(piece.draw), _ROW)
+    binned["draw"], binned["labels"] = piece.draw, piece.labels.T
+    binned["bins"] = np.transpose([*map(np.searchsorted, cuts, piece.x)])
+    return binned[piece.is_home].tobytes()
 
 
 def _each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -199,14 +241,14 @@ def _grow_shares(size: ForestSize, batches: Iterator[pa.RecordBatch]) -> Iterato
         yield pa.record_batch(_tree_rows(block["model"], nodes, block["cuts"], size))
 
 
-def _grow_by_levels(blocks: DataFrame, size: ForestSize, task_rows: int) -> DataFrame:
+def _grow_by_levels(blocks: DataFrame, size: ForestSize, task_rows: int, tasks: int) -> DataFrame:
     """The trees of models with several blocks, in one pass over the blocks per level.
 
     A tree's ``crown`` is the nodes that were split from histograms, and the children of those.
     Crowns are joined to each block in bundles of bounded size, and never gathered in one place.
     """
     numbers = summarize(blocks, ["model"], blocks="collect_list(block)")
-    crowned, grown = derive(spread(blocks, _BLOCK), crown="array(X'')"), None
+    crowned, grown = derive(spread(blocks, _BLOCK, tasks), crown="array(X'')"), None
     for depth in range(size.max_depth):
         parts = crowned.mapInArrow(partial(_scan_level, size, depth, task_rows), _PARTS)
         settle = partial(_settle_node, size, size.max_depth - depth)
@@ -220,7 +262,7 @@ def _grow_by_levels(blocks: DataFrame, size: ForestSize, task_rows: int) -> Data
         bundled = derive(grown.where("is_open"), bundle=f"tree_id div {per_bundle}")
         tops = summarize(bundled, ["model", "bundle"], crown="collect_list(nodes || children)")
         copies = derive(tops.join(numbers, "model"), block="explode(blocks)").drop("blocks")
-        crowned = copies.hint("merge").join(spread(blocks, _BLOCK), _BLOCK)
+        crowned = copies.hint("merge").join(spread(blocks, _BLOCK, tasks), _BLOCK)
 
     def assemble(branches: pa.Table) -> pa.Table:
         nodes = _distinct_nodes(branches["nodes"].to_pylist())

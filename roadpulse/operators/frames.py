@@ -50,9 +50,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def spread(rows: DataFrame, keys: Sequence[str], at_least: int = 0) -> DataFrame:
     """Shuffle into all partitions, for work so heavy that Spark should not merge small ones."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    return rows.repartition(max(shuffle_partitions(rows.sparkSession), at_least), *keys)
 
 
 def task_count(spark: SparkSession, total: int) -> int:

@@ -1,13 +1,14 @@
 """Applying and growing trees, against row-by-row versions in plain Python."""
 
 import random
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from roadpulse import schemas
-from roadpulse.models import growing, trees
+from roadpulse.models import fitting, growing, trees
 from roadpulse.models.device_models import predict_by_device
 from roadpulse.models.forest import Forest
 from roadpulse.operators.features import FEATURES, scoring_features
@@ -193,3 +194,21 @@ def test_vehicles_are_predicted_in_pools_but_by_their_own_trees(spark, inputs):
     found = predict_by_device(models, inputs, ["id"]).select("id", "rpm_pred")
     assert "FlatMapCoGroupsInArrow [pool" in found._jdf.queryExecution().executedPlan().toString()
     assert_same_rows(found.collect(), expected)
+
+
+def test_a_block_is_binned_without_holding_its_raw_features():
+    chance, count, blocks = np.random.default_rng(0), 5000, []
+
+    def batch(number):
+        shared = {"model": "a", "row_count": 50 * count, "block": 0, "home": 0}
+        return pa.record_batch(
+            {name: [value] * count for name, value in (shared | {"sets_bins": number < 2}).items()}
+            | {name: chance.integers(0, 9000, count) for name in ("draw", *SENSORS)}
+            | {name: chance.random(count) for name in FEATURES}
+        )
+
+    batches = chain([batch(0)], map(batch, range(1, 50)))
+    peak = peak_megabytes(lambda: blocks.extend(fitting._bin_blocks(fitting.FULL_FOREST, batches)))
+    (block,) = fitting._each_block(blocks)
+    assert block["bins"].shape == (len(FEATURES), 50 * count) and block["bins"].max() == 63
+    assert peak < 8 * block["bins"].size / 1e6
