@@ -27,7 +27,7 @@ from roadpulse.models.growing import (
     Grid,
     Samples,
     add_up,
-    as_tree,
+    as_trees,
     bootstrap_weights,
     grow,
     histogram,
@@ -211,23 +211,21 @@ def _each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield block | {name: np.ascontiguousarray(rows[name].T) for name in _ROW.names}
 
 
-def _drawn(block: dict, tree_id: int, size: ForestSize, place: int = 0) -> Samples:
-    """The block's part of a tree's sample. One row is in every sample, so that none is empty."""
+def _drawn(block: dict, tree_ids: np.ndarray, size: ForestSize) -> Samples:
+    """The block's part of each tree's sample. One row is in every sample, so that none is empty."""
     draws = block["draw"]
-    weights = np.maximum(bootstrap_weights(draws, tree_id), draws == block["least_draw"])
-    labels = block["labels"][tree_id // size.num_trees]
-    every_row = Samples(np.full(len(draws), place), block["bins"], weights, labels)
-    return every_row.take(np.flatnonzero(weights))
+    weights = np.maximum(bootstrap_weights(draws, tree_ids[:, None]), draws == block["least_draw"])
+    chosen = np.flatnonzero(weights > 0)
+    place = chosen // max(len(draws), 1)
+    row = chosen - place * len(draws)
+    labels = block["labels"][tree_ids // size.num_trees].take(chosen)
+    return Samples(place, block["bins"].take(row, axis=1), weights.take(chosen), labels)
 
 
 def _tree_rows(model: str, nodes: np.ndarray, cuts: bytes, size: ForestSize) -> dict:
-    nodes = nodes[np.argsort(nodes["tree_id"])]
-    tree_ids, firsts = np.unique(nodes["tree_id"], return_index=True)
+    tree_ids = np.sort(nodes["tree_id"][nodes["number"] == 1])
     bounds = np.frombuffer(cuts).reshape(len(FEATURES), -1)
-    trees = [
-        as_tree(own, bounds, tree_id // size.num_trees)
-        for tree_id, own in zip(tree_ids.tolist(), np.split(nodes, firsts[1:]))
-    ]
+    trees = as_trees(nodes, bounds, (tree_ids // size.num_trees).tolist())
     stored = trees_to_arrow(trees, FEATURES)
     return {"model": [model] * len(trees), "tree_id": tree_ids, "nodes": stored}
 
@@ -235,8 +233,7 @@ def _tree_rows(model: str, nodes: np.ndarray, cuts: bytes, size: ForestSize) ->
 def _grow_shares(size: ForestSize, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in _each_block(batches):
         tree_ids = np.arange(block["share"], size.tree_count, block["shares"])
-        drawn = (_drawn(block, tree_id, size, place) for place, tree_id in enumerate(tree_ids))
-        samples = Samples(*(np.concatenate(field, axis=-1) for field in zip(*drawn)))
+        samples = _drawn(block, tree_ids, size)
         nodes = grow(leaves(tree_ids, 1), samples, size.grid, size.max_depth)
         yield pa.record_batch(_tree_rows(block["model"], nodes, block["cuts"], size))
 
@@ -290,7 +287,7 @@ def _scan_level(
     for block in _each_block(batches):
         crown = _distinct_nodes(block["crown"]) if depth else leaves(np.arange(size.tree_count), 1)
         tree_ids, firsts = np.unique(crown["tree_id"], return_index=True)
-        for tree_id, own in zip(tree_ids.tolist(), np.split(crown, firsts[1:])):
+        for tree_id, own in zip(tree_ids[:, None], np.split(crown, firsts[1:])):
             samples = _drawn(block, tree_id, size)
             *above, level = np.split(own, np.searchsorted(own["number"], 2 << np.arange(depth)))
             for nodes in above:

@@ -5,6 +5,8 @@ Regression Trees", 1984). Labels and weights are integers, so histograms add up
 the same split whether its rows are in one task or in a thousand.
 """
 
+from collections.abc import Sequence
+from itertools import pairwise
 from math import exp, factorial
 from typing import NamedTuple
 
@@ -46,22 +48,26 @@ class Samples(NamedTuple):
 
 def quantile_cuts(values: np.ndarray, max_bins: int) -> np.ndarray:
     """Cuts between distinct values that make bins of similar size, padded with infinity."""
-    ascending = np.sort(np.nan_to_num(values))
-    distinct = np.unique(ascending)
+    ascending = np.sort(values if np.isfinite(values).all() else np.nan_to_num(values))
+    distinct = np.concatenate([ascending[:1], ascending[1:][ascending[1:] > ascending[:-1]]])
     lasts = np.arange(len(distinct) - 1)
     if len(distinct) > max_bins:
         quantiles = ascending[np.arange(1, max_bins) * len(ascending) // max_bins]
-        lasts = np.unique(np.searchsorted(distinct, quantiles).clip(max=len(distinct) - 2))
-    cuts = distinct[lasts] / 2 + distinct[lasts + 1] / 2
-    return np.pad(cuts, (0, max_bins - 1 - len(cuts)), constant_values=np.inf)
+        lasts = np.bincount(distinct[:-2].searchsorted(quantiles)).nonzero()[0]
+    cuts = np.full(max_bins - 1, np.inf)
+    cuts[: len(lasts)] = distinct[lasts] / 2 + distinct[lasts + 1] / 2
+    return cuts
 
 
-def bootstrap_weights(draws: np.ndarray, tree_id: int) -> np.ndarray:
+def bootstrap_weights(draws: np.ndarray, tree_id: np.ndarray | int) -> np.ndarray:
     """How often a tree takes each row: a Poisson count that depends on the row's draw alone."""
     mixed = draws.view(np.uint64) + np.uint64(tree_id)
     for multiplier in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
         mixed = (mixed ^ mixed >> np.uint64(31)) * np.uint64(multiplier)
-    return np.searchsorted(_POISSON_STEPS, mixed / 2.0**64)
+    chances, weights = mixed / 2.0**64, np.zeros(mixed.shape, np.uint8)
+    for step in _POISSON_STEPS[_POISSON_STEPS < chances.max(initial=0)]:
+        weights += chances > step
+    return weights
 
 
 def leaves(tree_ids: np.ndarray, numbers: np.ndarray | int) -> np.ndarray:
@@ -72,10 +78,22 @@ def leaves(tree_ids: np.ndarray, numbers: np.ndarray | int) -> np.ndarray:
 
 def histogram(samples: Samples, grid: Grid) -> np.ndarray:
     """The cells that samples fall in, by place, feature and bin, with their weights and totals."""
-    cells = samples.bins + np.arange(grid.features)[:, None] * grid.bins
-    cells += samples.place * (grid.features * grid.bins)
-    weight = samples.weight.astype(np.int64)
-    return add_up(cells, weight, weight * samples.label)
+    weights = samples.weight.astype(np.int64)
+    totals = weights * samples.label
+    starts = samples.place * (grid.features * grid.bins)
+    bits = int(weights.sum()).bit_length()
+    if bits + int(np.abs(totals).sum()).bit_length() > 62:
+        cells = samples.bins + np.arange(grid.features)[:, None] * grid.bins + starts
+        return add_up(cells, weights, totals)
+
+    # Both sums fit in one integer, the weight in its low bits, so one pass per feature adds both.
+    both = (totals << bits) + weights
+    sums = np.zeros(starts.max() + grid.features * grid.bins, np.int64)
+    for feature, bins in enumerate(samples.bins):
+        np.add.at(sums[feature * grid.bins :], starts + bins, both)
+    cells = np.flatnonzero(sums != 0)
+    sums = sums.take(cells)
+    return np.vstack([cells, sums & (1 << bits) - 1, sums >> bits])
 
 
 def add_up(cells: np.ndarray, weights: np.ndarray, totals: np.ndarray) -> np.ndarray:
@@ -93,33 +111,37 @@ def add_up(cells: np.ndarray, weights: np.ndarray, totals: np.ndarray) -> np.nda
 
 def split(nodes: np.ndarray, counted: np.ndarray, grid: Grid) -> np.ndarray:
     """Fill in each node's sums and best split from their histogram, and return the children."""
-    cells, weights, totals = counted
-    column = cells // grid.bins
-    firsts = np.flatnonzero(np.diff(column, prepend=-1))
-    sizes = np.diff(firsts, append=len(cells))
-    low, high = [], []
-    for name, values in (("weight", weights), ("total", totals)):
-        running = np.cumsum(values)
-        low.append(running - np.repeat(running[firsts] - values[firsts], sizes))
-        whole = low[-1][firsts + sizes - 1]
-        high.append(np.repeat(whole, sizes) - low[-1])
-        nodes[name] = whole[:: grid.features]
-
-    step = low[1] / low[0] - high[1] / np.maximum(high[0], 1)
-    gains = step * step * low[0] * high[0] / (low[0] + high[0])
-    starts = firsts[:: grid.features]
+    cells = counted[0]
+    firsts = np.searchsorted(cells, np.arange(len(nodes) * grid.features + 1) * grid.bins)
+    starts = firsts[: -1 : grid.features]
+    sizes = firsts[grid.features :: grid.features] - starts
+    # Taking a feature's sum off the first cell of the next makes the running sums start afresh.
+    low = counted[1:].copy()
+    wholes = np.add.reduceat(low, firsts[:-1], axis=1)
+    low[:, firsts[1:-1]] -= wholes[:, :-1]
+    low.cumsum(axis=1, out=low)
+    nodes["weight"], nodes["total"] = wholes[:, :: grid.features]
+
+    weight, low_weight = nodes["weight"].astype(float).repeat(sizes), low[0].astype(float)
+    high_weight = weight - low_weight
+    gains = low[1] / low_weight
+    gains -= (nodes["total"].repeat(sizes) - low[1]) / np.maximum(high_weight, 1)
+    for factor in (gains, low_weight, high_weight):
+        gains *= factor
+    gains /= weight
     peaks = np.maximum.reduceat(gains, starts)
-    winners = np.flatnonzero(gains == np.repeat(peaks, np.diff(starts, append=len(cells))))
+    winners = np.flatnonzero(gains == peaks.repeat(sizes))
     inner = peaks > _MIN_GAIN
     best = winners[np.searchsorted(winners, starts[inner])]
-    nodes["feature"][inner], nodes["gain"][inner] = column[best] % grid.features, peaks[inner]
+    nodes["feature"][inner] = cells[best] // grid.bins % grid.features
+    nodes["gain"][inner] = peaks[inner]
     # Empty bins between the two sides are shared out evenly.
     nodes["bin"][inner] = (cells[best] + cells[best + 1] - 1) // 2 % grid.bins
 
     numbers = 2 * nodes["number"][inner, None] + [0, 1]
     children = leaves(np.repeat(nodes["tree_id"][inner], 2), numbers.ravel())
-    for name, below, above in zip(("weight", "total"), low, high):
-        children[name] = np.column_stack([below[best], above[best]]).ravel()
+    for name, below in zip(("weight", "total"), low[:, best]):
+        children[name][::2], children[name][1::2] = below, nodes[name][inner] - below
     return children
 
 
@@ -157,12 +179,23 @@ def grow(nodes: np.ndarray, samples: Samples, grid: Grid, levels: int) -> np.nda
     return np.concatenate(grown)
 
 
-def as_tree(nodes: np.ndarray, cuts: np.ndarray, target: int) -> Tree:
-    """All nodes of one tree, with bins turned back into the ``cuts`` of each feature."""
-    nodes = nodes[np.argsort(nodes["number"])]
-    inner = nodes["feature"] != LEAF
-    high = 2 * np.cumsum(inner)
-    children = np.where(inner, [high - 1, high], np.arange(len(nodes))).T
+def as_trees(nodes: np.ndarray, cuts: np.ndarray, targets: Sequence[int]) -> list[Tree]:
+    """The nodes as trees in the order of their ids, with bins turned back into ``cuts``."""
+    nodes = nodes.take(np.argsort(nodes["tree_id"] << 32 | nodes["number"]))
+    is_root, inner = nodes["number"] == 1, nodes["feature"] != LEAF
+    roots = np.flatnonzero(is_root)
+    root, splits = roots[np.cumsum(is_root) - 1], np.cumsum(inner)
+    high = 2 * (splits - splits[root] + inner[root])
+    children = np.where(inner, [high - 1, high], np.arange(len(nodes)) - root).T
     means = nodes["total"] / nodes["weight"]
     cut = cuts[nodes["feature"], nodes["bin"]]
-    return Tree(nodes["feature"], cut, children.copy(), means[:, None], nodes["gain"], [target])
+    fields = (nodes["feature"], cut, children.copy(), means[:, None], nodes["gain"])
+    return [
+        Tree(*(field[start:end] for field in fields), [target])
+        for (start, end), target in zip(pairwise([*roots.tolist(), len(nodes)]), targets)
+    ]
+
+
+def as_tree(nodes: np.ndarray, cuts: np.ndarray, target: int) -> Tree:
+    """``as_trees`` for the nodes of one tree."""
+    return as_trees(nodes, cuts, [target])[0]

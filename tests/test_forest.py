@@ -212,3 +212,27 @@ def test_a_block_is_binned_without_holding_its_raw_features():
     (block,) = fitting._each_block(blocks)
     assert block["bins"].shape == (len(FEATURES), 50 * count) and block["bins"].max() == 63
     assert peak < 8 * block["bins"].size / 1e6
+
+
+def test_the_trees_of_a_model_are_drawn_and_assembled_in_one_go(samples):
+    draws = np.random.default_rng(0).integers(-(2**63), 2**63, 1000)
+    together = growing.bootstrap_weights(draws, np.arange(3)[:, None])
+    assert together.tolist() == [growing.bootstrap_weights(draws, n).tolist() for n in range(3)]
+
+    x, y, weight = samples
+    owner = np.r_[1, np.arange(239) % 2 * 2]
+    rows, cuts, grid = binned(x, y, weight, owner)
+    nodes = growing.grow(growing.leaves(np.arange(3), 1), rows, grid, 3)
+    for number, tree in zip(range(3), growing.as_trees(nodes, cuts, [0, 1, 2]), strict=True):
+        own = owner == number
+        expected = greedy_fit(x[:, own], y[own], weight[own], 3)
+        assert fitted_values(tree, x[:, own]) == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("scale", [1, 2**24])
+def test_histograms_are_exact_for_negative_and_huge_labels(scale):
+    rows, grid = noise(200_000)
+    rows = rows._replace(label=rows.label * scale)
+    cells = rows.bins + np.arange(grid.features)[:, None] * grid.bins
+    expected = growing.add_up(cells, rows.weight.astype(int), rows.label)
+    assert np.array_equal(growing.histogram(rows, grid), expected)
