@@ -294,3 +294,16 @@ def test_each_vehicle_is_judged_by_its_own_trees_and_thresholds(spark, tmp_path)
     features = training_features(frame(spark, rows, schemas.READINGS))
     in_tiles = predict_by_device(trees, features, ["id"], task_rows=1, shard_nodes=1)
     assert values(in_tiles, "id", "rpm_pred") == [(6, 1900), (7, 1000), (9, 1900), (10, 1000)]
+
+
+def test_a_larger_model_is_binned_in_more_tasks(spark, monkeypatch):
+    readings = frame(spark, drive("a", 202), schemas.READINGS)
+    train, stored = materialize(training_features(readings, include_current=False)), []
+
+    def record(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr("roadpulse.models.fitting.materialize", record)
+    fit_forest(train, 200, ForestSize(1, 1), task_rows=10)
+    assert stored[0].rdd.getNumPartitions() >= stored[0].count() == 20
