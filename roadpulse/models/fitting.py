@@ -292,29 +292,39 @@ def _scan_level(
             *above, level = np.split(own, np.searchsorted(own["number"], 2 << np.arange(depth)))
             for nodes in above:
                 samples = step_down(nodes, samples)
-            order = np.argsort(samples.place)
-            places, starts = np.unique(samples.place[order], return_index=True)
-            is_counted = (level["weight"][places] > task_rows) | (depth == 0)
-            alone = samples._replace(place=np.zeros_like(order))
-            parts = [
-                histogram(part, size.grid).tobytes() if counted else _packed(part)
-                for counted, part in zip(is_counted, map(alone.take, np.split(order, starts[1:])))
-            ]
+            is_counted = (level["weight"] > task_rows) | (depth == 0)
+            parts = _node_parts(samples, is_counted, size.grid)
+            places = list(parts)
             if parts:
                 yield pa.record_batch(
                     {
                         "model": [block["model"]] * len(parts),
                         **{name: level[name][places] for name in ("tree_id", "number")},
-                        "is_counted": is_counted,
-                        "part": parts,
+                        "is_counted": is_counted[places],
+                        "part": list(parts.values()),
                     }
                 )
 
 
-def _packed(samples: Samples) -> bytes:
+def _node_parts(samples: Samples, is_counted: np.ndarray, grid: Grid) -> dict[int, bytes]:
+    """By place, the histogram of each counted node and the rows of each other node with samples."""
+    parts, is_sent = {}, ~is_counted.take(samples.place)
+    if not is_sent.all():
+        counted = histogram(samples, grid)
+        owners, counted[0] = np.divmod(counted[0], grid.features * grid.bins)
+        places, starts = np.unique(owners, return_index=True)
+        parts |= zip(places.tolist(), np.hsplit(counted, starts[1:]))
+    sent = np.flatnonzero(is_sent)
+    rows = samples.take(sent[np.argsort(samples.place[sent])])
+    places, starts = np.unique(rows.place, return_index=True)
+    parts |= zip(places.tolist(), np.split(_packed(rows), starts[1:]))
+    return {place: part.tobytes() for place, part in parts.items()}
+
+
+def _packed(samples: Samples) -> np.ndarray:
     packed = np.empty(len(samples.place), _SAMPLE)
     packed["bins"], packed["weight"], packed["label"] = samples.bins.T, *samples[2:]
-    return packed.tobytes()
+    return packed
 
 
 def _settle_node(size: ForestSize, levels: int, parts: pa.Table) -> pa.Table:

@@ -150,9 +150,10 @@ def step_down(nodes: np.ndarray, samples: Samples) -> Samples:
     inner = nodes["feature"] != LEAF
     if not inner.all():
         samples = samples.take(np.flatnonzero(inner[samples.place]))
-    place = samples.place
-    goes_high = samples.bins[nodes["feature"][place], np.arange(len(place))] > nodes["bin"][place]
-    return samples._replace(place=2 * (np.cumsum(inner) - 1)[place] + goes_high)
+    place, count = samples.place, len(samples.place)
+    tested = samples.bins.take((nodes["feature"] * count).take(place) + np.arange(count))
+    goes_high = tested > nodes["bin"].astype(np.uint8).take(place)
+    return samples._replace(place=(2 * np.cumsum(inner) - 2).take(place) + goes_high)
 
 
 def grow(nodes: np.ndarray, samples: Samples, grid: Grid, levels: int) -> np.ndarray:

@@ -236,3 +236,14 @@ def test_histograms_are_exact_for_negative_and_huge_labels(scale):
     cells = rows.bins + np.arange(grid.features)[:, None] * grid.bins
     expected = growing.add_up(cells, rows.weight.astype(int), rows.label)
     assert np.array_equal(growing.histogram(rows, grid), expected)
+
+
+def test_one_histogram_serves_all_large_nodes_of_a_level(monkeypatch):
+    rows, grid = noise(900)
+    rows, calls = rows._replace(place=np.array([0, 1, 3] * 300)), []
+    monkeypatch.setattr(fitting, "histogram", lambda *a: calls.append(a) or growing.histogram(*a))
+    parts = fitting._node_parts(rows, np.array([True, False, True, True]), grid)
+    assert len(calls) == 1 and parts.keys() == {0, 1, 3}
+    last = rows.take(np.arange(2, 900, 3))._replace(place=np.zeros(300, int))
+    assert parts[3] == growing.histogram(last, grid).tobytes()
+    assert sorted(np.frombuffer(parts[1], fitting._SAMPLE)["label"]) == sorted(rows.label[1::3])
