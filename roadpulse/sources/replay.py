@@ -5,7 +5,6 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from roadpulse.operators.frames import derive
 from roadpulse.sources.folders import Folder
 
 _RANK_ERROR = 0.01
@@ -20,7 +19,11 @@ class Replay:
         self.inbox = self._inbox.path
         cuts = rows.approxQuantile(order_by, [n / parts for n in range(1, parts)], _RANK_ERROR)
         part = " + ".join(["0", *(f"int({order_by} > {int(cut)})" for cut in cuts)])
-        derive(rows, part=part).write.partitionBy("part").parquet(self._waiting.path)
+        # One write per part, because a partitioned write sorts each task's whole input.
+        for number in range(len(cuts) + 1):
+            own = rows.where(f"{part} = {number}")
+            if not own.isEmpty():
+                own.write.parquet((self._waiting / f"part={number}").path)
         self._inbox.create()
 
     def releases(self) -> Iterator[int]:

@@ -12,6 +12,7 @@ from roadpulse.operators.series import MIN_SLICE_ROWS
 from roadpulse.plans import collecting
 from roadpulse.queries import boxes_sql
 from roadpulse.sources.fleet import read_table, table_path
+from roadpulse.sources.replay import Replay
 from tests import odd_fleet
 from tests.compare import assert_matches_sql
 from tests.rows import event, frame
@@ -138,3 +139,13 @@ def test_the_save_timer_takes_tasks_by_the_size_of_the_log(log, fleet):
     records = save_timer.drifting_timer_records(log)
     assert max(shuffle_widths(records)) >= EVENTS / TASK_ROWS
     assert assert_matches_sql(records, boxes_sql.DRIFTING_TIMER_RECORDS, fleet)
+
+
+@pytest.mark.parametrize(("seqs", "parts"), [(range(9), [0, 1, 2]), ([4, 4], [0]), ([], [])])
+def test_a_replay_is_cut_without_a_partitioned_write(spark, tmp_path, monkeypatch, seqs, parts):
+    rows = frame(spark, [event(seq, 0, 400) for seq in seqs], schemas.DEVICE_LOG)
+    monkeypatch.delattr(type(rows.write), "partitionBy")
+    replay = Replay(rows, "seq", str(tmp_path))
+    assert list(replay.releases()) == parts
+    inbox = spark.read.schema(rows.schema).parquet(replay.inbox, recursiveFileLookup=True)
+    assert sorted(row.seq for row in inbox.collect()) == list(seqs)
