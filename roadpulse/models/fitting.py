@@ -13,12 +13,13 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain, groupby, pairwise
-from operator import attrgetter
+from operator import attrgetter, itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roadpulse import schemas
 from roadpulse.models.forest import Forest
@@ -38,7 +39,7 @@ from roadpulse.models.growing import (
 )
 from roadpulse.models.trees import matrix, trees_to_arrow
 from roadpulse.operators.features import FEATURES
-from roadpulse.operators.frames import derive, spread, summarize
+from roadpulse.operators.frames import derive, shuffle_partitions, spread, summarize
 from roadpulse.schemas import SENSORS
 from roadpulse.sources.workspace import materialize
 
@@ -157,10 +158,16 @@ def _binned_blocks(train: DataFrame, size: ForestSize, task_rows: int, tasks: in
         *("model", "row_count", "draw", "home", "sets_bins", *SENSORS, *FEATURES),
         "explode(IF(sets_bins, sequence(0, blocks - 1), array(home))) AS block",
     )
-    ordered = spread(rows, _BLOCK, tasks).sortWithinPartitions(*_BLOCK, ~rows["sets_bins"])
+    ordered = _dealt(rows, tasks).sortWithinPartitions(*_BLOCK, ~rows["sets_bins"])
     return ordered.mapInArrow(partial(_bin_blocks, size), _BLOCKS)
 
 
+def _dealt(rows: DataFrame, tasks: int) -> DataFrame:
+    """Give each of a model's blocks a task of its own, where hashing would put several in one."""
+    tasks = max(shuffle_partitions(rows.sparkSession), tasks)
+    return rows.repartitionById(tasks, F.expr(f"int(pmod(hash(model) + block, {tasks}))"))
+
+
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[_Piece]:
     for batch in filter(len, batches):
         rows = pa.table(batch)
@@ -203,12 +210,18 @@ def _bin(piece: _Piece, cuts: np.ndarray) -> bytes:
 
 
 def _each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    """The blocks one by one, with the fields of their rows as arrays."""
+    """The blocks one by one, with the fields of their rows as arrays.
+
+    An entry without rows stands for the block before it, with the columns that it fills replaced.
+    """
+    block = {}
     for batch in batches:
         for place in range(len(batch)):
-            (block,) = batch.slice(place, 1).to_pylist()
-            rows = np.frombuffer(block.pop("rows"), _ROW)
-            yield block | {name: np.ascontiguousarray(rows[name].T) for name in _ROW.names}
+            (entry,) = batch.drop_columns("rows").slice(place, 1).to_pylist()
+            if (packed := batch["rows"][place]).is_valid:
+                rows = np.frombuffer(packed.as_buffer(), _ROW)
+                block = entry | {name: np.ascontiguousarray(rows[name].T) for name in _ROW.names}
+            yield block | {name: value for name, value in entry.items() if value is not None}
 
 
 def _drawn(block: dict, tree_ids: np.ndarray, size: ForestSize) -> Samples:
@@ -242,10 +255,10 @@ def _grow_by_levels(blocks: DataFrame, size: ForestSize, task_rows: int, tasks:
     """The trees of models with several blocks, in one pass over the blocks per level.
 
     A tree's ``crown`` is the nodes that were split from histograms, and the children of those.
-    Crowns are joined to each block in bundles of bounded size, and never gathered in one place.
+    Crowns follow each block in bundles of bounded size, and are never gathered in one place.
     """
     numbers = summarize(blocks, ["model"], blocks="collect_list(block)")
-    crowned, grown = derive(spread(blocks, _BLOCK, tasks), crown="array(X'')"), None
+    crowned, grown = derive(blocks, crown="array(X'')"), None
     for depth in range(size.max_depth):
         parts = crowned.mapInArrow(partial(_scan_level, size, depth, task_rows), _PARTS)
         settle = partial(_settle_node, size, size.max_depth - depth)
@@ -259,7 +272,8 @@ def _grow_by_levels(blocks: DataFrame, size: ForestSize, task_rows: int, tasks:
         bundled = derive(grown.where("is_open"), bundle=f"tree_id div {per_bundle}")
         tops = summarize(bundled, ["model", "bundle"], crown="collect_list(nodes || children)")
         copies = derive(tops.join(numbers, "model"), block="explode(blocks)").drop("blocks")
-        crowned = copies.hint("merge").join(spread(blocks, _BLOCK, tasks), _BLOCK)
+        both = _dealt(blocks.unionByName(copies, allowMissingColumns=True), tasks)
+        crowned = both.sortWithinPartitions(*_BLOCK, F.asc_nulls_first("bundle"))
 
     def assemble(branches: pa.Table) -> pa.Table:
         nodes = _distinct_nodes(branches["nodes"].to_pylist())
@@ -284,7 +298,7 @@ def _scan_level(
     size: ForestSize, depth: int, task_rows: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """What each block holds of each node at ``depth``: a histogram, or of a small node the rows."""
-    for block in _each_block(batches):
+    for block in filter(itemgetter("crown"), _each_block(batches)):
         crown = _distinct_nodes(block["crown"]) if depth else leaves(np.arange(size.tree_count), 1)
         tree_ids, firsts = np.unique(crown["tree_id"], return_index=True)
         for tree_id, own in zip(tree_ids[:, None], np.split(crown, firsts[1:])):

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from roadpulse import schemas
-from roadpulse.models import detector
+from roadpulse.models import detector, fitting
 from roadpulse.models.bundle import load_bundle, save_bundle
 from roadpulse.models.device_models import DeviceModels, predict_by_device, train_device_models
 from roadpulse.models.experiments import feature_importance
@@ -307,3 +307,20 @@ def test_a_larger_model_is_binned_in_more_tasks(spark, monkeypatch):
     monkeypatch.setattr("roadpulse.models.fitting.materialize", record)
     fit_forest(train, 200, ForestSize(1, 1), task_rows=10)
     assert stored[0].rdd.getNumPartitions() >= stored[0].count() == 20
+
+
+def test_no_task_holds_two_blocks_of_a_model(spark, monkeypatch):
+    readings = frame(spark, drive("a", 202), schemas.READINGS)
+    train, size = materialize(training_features(readings, include_current=False)), ForestSize(1, 3)
+    expected, scan_level = fit_forest(train, 200, size).trees.collect(), fitting._scan_level
+
+    def scan_one_block(size, depth, task_rows, batches):
+        batches = list(batches)
+        if sum(len(batch["rows"].drop_null()) for batch in batches) > 1:
+            raise AssertionError("A task got the rows of several blocks, or of one several times")
+        return scan_level(size, depth, task_rows, batches)
+
+    monkeypatch.setattr(fitting, "_scan_level", scan_one_block)
+    monkeypatch.setattr(fitting, "_NODES_PER_BUNDLE", 1)
+    found = fit_forest(train, 200, size, task_rows=25).trees.collect()
+    assert sorted(found) == sorted(expected)
