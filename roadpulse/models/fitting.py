@@ -34,8 +34,8 @@ from roadpulse.models.growing import (
     histogram,
     leaves,
     quantile_cuts,
+    reached,
     split,
-    step_down,
 )
 from roadpulse.models.trees import matrix, trees_to_arrow
 from roadpulse.operators.features import FEATURES
@@ -224,10 +224,15 @@ def _each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield block | {name: value for name, value in entry.items() if value is not None}
 
 
-def _drawn(block: dict, tree_ids: np.ndarray, size: ForestSize) -> Samples:
-    """The block's part of each tree's sample. One row is in every sample, so that none is empty."""
+def _weights(block: dict, tree_ids: np.ndarray) -> np.ndarray:
+    """How often each tree takes each row. One row is in every sample, so that none is empty."""
     draws = block["draw"]
-    weights = np.maximum(bootstrap_weights(draws, tree_ids[:, None]), draws == block["least_draw"])
+    return np.maximum(bootstrap_weights(draws, tree_ids), draws == block["least_draw"])
+
+
+def _drawn(block: dict, tree_ids: np.ndarray, size: ForestSize) -> Samples:
+    """The block's part of each tree's sample."""
+    draws, weights = block["draw"], _weights(block, tree_ids[:, None])
     chosen = np.flatnonzero(weights > 0)
     place = chosen // max(len(draws), 1)
     row = chosen - place * len(draws)
@@ -301,11 +306,15 @@ def _scan_level(
     for block in filter(itemgetter("crown"), _each_block(batches)):
         crown = _distinct_nodes(block["crown"]) if depth else leaves(np.arange(size.tree_count), 1)
         tree_ids, firsts = np.unique(crown["tree_id"], return_index=True)
-        for tree_id, own in zip(tree_ids[:, None], np.split(crown, firsts[1:])):
-            samples = _drawn(block, tree_id, size)
-            *above, level = np.split(own, np.searchsorted(own["number"], 2 << np.arange(depth)))
-            for nodes in above:
-                samples = step_down(nodes, samples)
+        for tree_id, own in zip(tree_ids, np.split(crown, firsts[1:])):
+            level = own[own["number"] >= 1 << depth]
+            if not len(level):
+                continue
+            # Rows that are not drawn, or end above this level, stay in place with no weight.
+            place = reached(own, block["bins"], size.grid) - (len(own) - len(level))
+            weights = _weights(block, tree_id) * (place >= 0)
+            labels = block["labels"][tree_id // size.num_trees]
+            samples = Samples(place.clip(0), block["bins"], weights, labels)
             is_counted = (level["weight"] > task_rows) | (depth == 0)
             parts = _node_parts(samples, is_counted, size.grid)
             places = list(parts)
@@ -322,8 +331,9 @@ def _scan_level(
 
 def _node_parts(samples: Samples, is_counted: np.ndarray, grid: Grid) -> dict[int, bytes]:
     """By place, the histogram of each counted node and the rows of each other node with samples."""
-    parts, is_sent = {}, ~is_counted.take(samples.place)
-    if not is_sent.all():
+    parts, is_drawn = {}, samples.weight > 0
+    is_sent = is_drawn & ~is_counted.take(samples.place)
+    if (is_drawn & ~is_sent).any():
         counted = histogram(samples, grid)
         owners, counted[0] = np.divmod(counted[0], grid.features * grid.bins)
         places, starts = np.unique(owners, return_index=True)

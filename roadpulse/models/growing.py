@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from roadpulse.models.trees import LEAF, Tree
+from roadpulse.models.trees import LEAF, Tree, find_leaves
 
 # A root's number is 1, and the children of n are 2n and 2n + 1. Bins up to ``bin`` go to the first.
 # ``total`` is the weighted sum of the labels.
@@ -25,6 +25,10 @@ _MIN_GAIN = 1e-9
 # The most nodes that are split from one histogram. Each needs up to 150 kB of memory.
 _NODES_AT_ONCE = 160
 _POISSON_STEPS = np.cumsum([exp(-1) / factorial(count) for count in range(15)])
+# The first 16 bits of a chance settle its count, except for the few values that span a step.
+_UNSETTLED = 255
+_EDGE_COUNTS = _POISSON_STEPS.searchsorted(np.arange(2**16 + 1) / 2**16).astype(np.uint8)
+_PREFIX_COUNTS = np.where(np.diff(_EDGE_COUNTS), _UNSETTLED, _EDGE_COUNTS[:-1])
 
 
 class Grid(NamedTuple):
@@ -62,11 +66,13 @@ def quantile_cuts(values: np.ndarray, max_bins: int) -> np.ndarray:
 def bootstrap_weights(draws: np.ndarray, tree_id: np.ndarray | int) -> np.ndarray:
     """How often a tree takes each row: a Poisson count that depends on the row's draw alone."""
     mixed = draws.view(np.uint64) + np.uint64(tree_id)
+    shifted = np.empty_like(mixed)
     for multiplier in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
-        mixed = (mixed ^ mixed >> np.uint64(31)) * np.uint64(multiplier)
-    chances, weights = mixed / 2.0**64, np.zeros(mixed.shape, np.uint8)
-    for step in _POISSON_STEPS[_POISSON_STEPS < chances.max(initial=0)]:
-        weights += chances > step
+        mixed ^= np.right_shift(mixed, 31, out=shifted)
+        mixed *= np.uint64(multiplier)
+    weights = _PREFIX_COUNTS.take(np.right_shift(mixed, 48, out=shifted).view(np.int64))
+    unsettled = np.flatnonzero(weights == _UNSETTLED)
+    weights.put(unsettled, _POISSON_STEPS.searchsorted(mixed.take(unsettled) / 2.0**64))
     return weights
 
 
@@ -80,22 +86,45 @@ def histogram(samples: Samples, grid: Grid) -> np.ndarray:
     """The cells that samples fall in, by place, feature and bin, with their weights and totals."""
     weights = samples.weight.astype(np.int64)
     totals = weights * samples.label
-    starts = samples.place * (grid.features * grid.bins)
     bits = int(weights.sum()).bit_length()
     if bits + int(np.abs(totals).sum()).bit_length() > 62:
+        starts = samples.place * (grid.features * grid.bins)
         cells = samples.bins + np.arange(grid.features)[:, None] * grid.bins + starts
         return add_up(cells, weights, totals)
 
-    # Both sums fit in one integer, the weight in its low bits, so one pass per feature adds both.
-    both = (totals << bits) + weights
-    sums = np.zeros(starts.max() + grid.features * grid.bins, np.int64)
-    for feature, bins in enumerate(samples.bins):
-        np.add.at(sums[feature * grid.bins :], starts + bins, both)
+    # Both sums fit in one integer, the weight in its low bits, so one pass adds both.
+    totals <<= bits
+    totals += weights
+    sums = _cell_sums(samples, totals, grid).ravel()
     cells = np.flatnonzero(sums != 0)
     sums = sums.take(cells)
     return np.vstack([cells, sums & (1 << bits) - 1, sums >> bits])
 
 
+def _cell_sums(samples: Samples, values: np.ndarray, grid: Grid) -> np.ndarray:
+    """The sums of ``values`` by place, feature and bin.
+
+    Where nodes have many samples, one pass fills a table over the bins of two features, whose
+    margins are the sums of each.
+    """
+    nodes = samples.place.max() + 1
+    sums, cells = np.zeros((nodes, *grid), np.int64), np.empty(len(values), np.intp)
+    paired = grid.features // 2 * 2 if len(values) >= 2 * nodes * grid.bins**2 else 0
+    if paired:
+        starts = samples.place * grid.bins**2
+        for feature in range(0, paired, 2):
+            pair = samples.bins[feature] * np.uint16(grid.bins) + samples.bins[feature + 1]
+            table = np.zeros((nodes, grid.bins, grid.bins), np.int64)
+            np.add.at(table.ravel(), np.add(starts, pair, out=cells), values)
+            sums[:, feature], sums[:, feature + 1] = table.sum(axis=2), table.sum(axis=1)
+    if paired < grid.features:
+        starts = samples.place * (grid.features * grid.bins)
+        for feature in range(paired, grid.features):
+            np.add(starts, samples.bins[feature], out=cells)
+            np.add.at(sums.ravel()[feature * grid.bins :], cells, values)
+    return sums
+
+
 def add_up(cells: np.ndarray, weights: np.ndarray, totals: np.ndarray) -> np.ndarray:
     """Three rows: the distinct cells, ascending, and the sums of their weights and totals."""
     cells, names = np.atleast_2d(cells), None
@@ -106,7 +135,7 @@ def add_up(cells: np.ndarray, weights: np.ndarray, totals: np.ndarray) -> np.nda
         np.add.at(sums[0], row, weights)
         np.add.at(sums[1], row, totals)
     used = np.flatnonzero(sums[0] > 0)
-    return np.vstack([used if names is None else names, sums.take(used, axis=1)])
+    return np.vstack([used if names is None else names[used], sums.take(used, axis=1)])
 
 
 def split(nodes: np.ndarray, counted: np.ndarray, grid: Grid) -> np.ndarray:
@@ -197,6 +226,14 @@ def as_trees(nodes: np.ndarray, cuts: np.ndarray, targets: Sequence[int]) -> lis
     ]
 
 
+def reached(nodes: np.ndarray, bins: np.ndarray, grid: Grid) -> np.ndarray:
+    """For each column of ``bins``, the place of its leaf among one tree's nodes, by number."""
+    if len(nodes) == 1:
+        return np.zeros(bins.shape[1], np.intp)
+    _, bin_numbers = np.indices(grid)
+    return find_leaves(as_tree(nodes, bin_numbers, 0), bins).astype(np.intp)
+
+
 def as_tree(nodes: np.ndarray, cuts: np.ndarray, target: int) -> Tree:
     """``as_trees`` for the nodes of one tree."""
     return as_trees(nodes, cuts, [target])[0]

@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.functions.clock import to_micros
+from roadpulse.functions.clock import from_micros, to_micros
 from roadpulse.functions.sql import present, struct
 from roadpulse.operators.frames import derive, without_nan
 from roadpulse.operators.numbering import with_row_numbers
@@ -118,8 +118,10 @@ class Split:
         if not first:
             return derive(self.rows, is_test="true")
         ((device_id, micros, reading_id),) = first
-        boundary = F.struct(F.lit(device_id), F.expr(f"{micros}L"), F.expr(f"{reading_id}L"))
-        return self.rows.withColumn("is_test", F.expr(struct(order)) >= boundary)
+        time = F.expr(from_micros(f"{micros}L"))
+        boundary = F.struct(F.lit(device_id), time, F.expr(f"{reading_id}L"))
+        place = F.struct("device_id", *TIME_ORDER)
+        return self.rows.withColumn("is_test", place >= boundary)
 
     @property
     def train(self) -> DataFrame:

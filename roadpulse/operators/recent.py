@@ -5,8 +5,10 @@ the device's latest complete reading. Where it cannot show that reading, the who
 decides.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from roadpulse.functions.sql import present, struct
@@ -123,16 +125,51 @@ def features_from_history(rows: DataFrame, keep: Sequence[str], include_current:
 def history_on_arrival(rows: DataFrame, arrival: Sequence[str]) -> DataFrame:
     """Each ``reading`` that was its device's newest when it arrived, with its ``history`` then.
 
-    A late row is never a ``reading``, but is history for those that arrive after it. Rows are
-    grouped into steps of one timely row and the late ones behind it. Every step adds a row newer
-    than all before, so a history draws on no more steps than it has rows.
+    A late row is never a ``reading``, but is history for those that arrive after it. The rows are
+    shuffled and sorted once, into their order of arrival.
     """
-    arrivals = Series.of(rows, ["device_id"], arrival)
-    placed = arrivals.running(rows, step=("max", struct(TIME_ORDER)))
-    steps = tails(placed, ["device_id", "step"], ROLLING_ROWS).select("device_id", "step.*", "tail")
-    frame = f"ROWS BETWEEN {ROLLING_ROWS} PRECEDING AND 1 PRECEDING"
-    known = Series.of(rows, ["device_id"], TIME_ORDER).look_back(
-        steps, ROLLING_ROWS, lambda window: {"known": f"collect_list(tail) OVER ({window} {frame})"}
-    )
-    history = newest_first("flatten(known)", ROLLING_ROWS)
-    return known.selectExpr("device_id", "tail[0] AS reading", f"{history} AS history")
+    needed = rows.select(*dict.fromkeys(["device_id", *arrival, *TAIL_COLUMNS]))
+    ordered = Series.of(rows, ["device_id"], arrival).with_highest(needed, TIME_ORDER, ROLLING_ROWS)
+    result = rows.selectExpr("device_id", f"{READING} AS reading", f"array({READING}) AS history")
+    return ordered.mapInArrow(_follow_arrivals, result.schema)
+
+
+def _follow_arrivals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``history_on_arrival`` for the rows of ``Series.with_highest``, one batch at a time."""
+    carried = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*carried, batch])
+        device = rows["device_id"].dictionary_encode("encode").indices.to_numpy()
+        opens = np.diff([device, rows["slice_no"].to_numpy()], prepend=-2).any(axis=0)
+        places = np.arange(len(rows))
+        first = np.maximum.accumulate(places * opens)
+        # A slice's ranks start at its first place. Of two copies, the earlier one ranks higher.
+        by_time = np.lexsort([-places, *(np.asarray(rows[c]) for c in TIME_ORDER[::-1]), first])
+        rank = np.empty_like(places)
+        rank[by_time] = places
+
+        newest = _highest_before(rank, ROLLING_ROWS)
+        is_timely = (rank > newest[:-1, 0]) & ~np.asarray(rows["is_lent"])
+        is_timely[: -len(batch)] = False
+        timely = np.flatnonzero(is_timely)
+        is_own = newest[timely] >= first[timely, None]
+        offsets = pa.array(np.append(0, is_own.sum(axis=1).cumsum()), pa.int32())
+        readings = rows.select(TAIL_COLUMNS).to_struct_array()
+        earlier = readings.take(by_time[newest[timely][is_own]])
+        yield pa.record_batch(
+            {
+                "device_id": rows["device_id"].take(timely),
+                "reading": readings.take(timely),
+                "history": pa.ListArray.from_arrays(offsets, earlier),
+            }
+        )
+        carried = [rows.take(by_time[newest[-1, newest[-1] >= first[-1]]])]
+
+
+def _highest_before(ranks: np.ndarray, count: int) -> np.ndarray:
+    """Before each place, and after the last, the ``count`` highest ranks so far, padded with -1."""
+    highest = np.full((count, len(ranks) + 1), -1)
+    for so_far in highest:
+        np.maximum.accumulate(ranks, out=so_far[1:])
+        ranks = np.minimum(ranks, so_far[:-1])
+    return highest.T

@@ -127,6 +127,30 @@ class Series:
         """
         return self._running(self._sliced(rows), folds).drop(_SLICE)
 
+    def with_highest(self, rows: DataFrame, ranking: Sequence[str], count: int) -> DataFrame:
+        """The rows in order, for a scan that remembers a key's ``count`` highest by ``ranking``.
+
+        The rows of a key and ``slice_no`` follow each other in one partition. Each slice opens with
+        the highest rows of the slices before it, which are marked ``is_lent``.
+        """
+        padded = derive(self._sliced(rows), is_lent="false")
+        if self.is_hot:
+            whole_key = f"PARTITION BY {listed(self.keys)}"
+            higher = (
+                f"{whole_key} ORDER BY {listed(f'{column} DESC' for column in ranking)}"
+                " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+            )
+            highest = last_rows(padded.where(_IS_SLICED), self._groups, ranking, count)
+            highest = derive(highest, _until="0", _end=f"max({_SLICE}) OVER ({whole_key})")
+            # After n turns, ``_until`` is the slice in which a row is outranked for the nth time.
+            for _ in range(count):
+                outranked = f"min(greatest({_SLICE}, _until)) OVER ({higher})"
+                highest = derive(highest, _until=f"coalesce({outranked}, _end)")
+            padded = padded.union(derive(_lent(highest), is_lent="true").select(padded.columns))
+        together = in_tasks(padded.repartition(*self._groups), self._groups, self.tasks)
+        ordered = together.sortWithinPartitions(*self._groups, *self.order)
+        return derive(ordered, slice_no=_SLICE if self.is_hot else "-1").drop(_SLICE)
+
     def numbered(self, rows: DataFrame, name: str) -> DataFrame:
         """Number each key's rows from 1."""
         return self.running(rows, **{name: ("sum", "1")})
@@ -186,9 +210,8 @@ class Series:
         tails = derive(
             last_rows(sliced.where(_IS_SLICED), self._groups, self.order, reach),
             _until=f"max({_SLICE}) OVER ({whole_key} {readers})",
-        ).where(f"_until > {_SLICE}")
-        lent = derive(tails, **{_SLICE: f"explode(sequence({_SLICE} + 1, _until))"})
-        padded = sliced.unionByName(lent, allowMissingColumns=True)
+        )
+        padded = sliced.unionByName(_lent(tails), allowMissingColumns=True)
         return self._windowed(padded, columns(self._window)).where("_until IS NULL").drop("_until")
 
     def _running(self, sliced: DataFrame, folds: Mapping[str, tuple[str, str]]) -> DataFrame:
@@ -215,6 +238,12 @@ class Series:
         return derive(joined, **merged).drop("_group", *totals)
 
 
+def _lent(rows: DataFrame) -> DataFrame:
+    """A copy of each row for every slice after its own, up to the one in ``_until``."""
+    readers = f"explode(sequence({_SLICE} + 1, _until))"
+    return derive(rows.where(f"_until > {_SLICE}"), **{_SLICE: readers})
+
+
 def _slice_count(spark: SparkSession, total: int, tasks: int) -> int:
     """Into how many slices a table of ``total`` rows would go if it had only one key."""
     min_rows = int(spark.conf.get(MIN_SLICE_ROWS, str(DEFAULT_MIN_SLICE_ROWS)))

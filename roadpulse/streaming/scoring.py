@@ -6,10 +6,12 @@ together with the new rows, so its cost does not depend on the length of the his
 
 import logging
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import lru_cache, partial, reduce
+from typing import TypeVar
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -19,6 +21,7 @@ from roadpulse.functions.clock import from_micros, to_micros
 from roadpulse.functions.sql import listed, present, struct
 from roadpulse.models.bundle import Bundle, load_bundle
 from roadpulse.models.fitting import FULL_FOREST, ForestSize, NothingToTrainOn
+from roadpulse.models.trees import large_batches
 from roadpulse.operators import recent
 from roadpulse.operators.alerts import alert_rows
 from roadpulse.operators.features import ROLLING_ROWS, TIME_ORDER
@@ -42,7 +45,13 @@ logger = logging.getLogger(__name__)
 LIVE_ALERTS = f"{schemas.TIMED_ALERTS}, bundle_version int"
 WEEKLY = Pace("7 days")
 
+# Every key of the state store costs a Python call per batch, so devices share this many keys.
+# A checkpoint can only be resumed with the number that it was started with.
+_POOLS = 256
+
+_Rows = TypeVar("_Rows", pa.RecordBatch, pd.DataFrame)
 _MEASURED = [*SENSORS, *POSITION]
+_REMEMBERED = ["device_id", *recent.TAIL_COLUMNS]
 _STATUS = (
     "device_id string, telemetry_id bigint, date_time timestamp_ntz, is_anomalous boolean, "
     "anomaly_score double, status string"
@@ -164,24 +173,23 @@ def _with_remembered(stream: DataFrame, count: int) -> DataFrame:
     Times cross into pandas as integers and sensors as doubles, which it holds without loss.
     """
     arriving = recent.series_rows(stream)
-    plain = arriving.selectExpr(
-        "device_id",
-        f"{to_micros('date_time')} AS date_time",
-        "id",
-        *(f"double({column}) AS {column}" for column in _MEASURED),
+    narrow = arriving.select(_REMEMBERED)
+    plain = derive(
+        narrow.mapInArrow(partial(_newest_per_batch, count), narrow.schema),
+        date_time=to_micros("date_time"),
+        **{sensor: f"double({sensor})" for sensor in SENSORS},
     )
-    state = ", ".join(f"{name} array<{kind}>" for name, kind in plain.drop("device_id").dtypes)
     recalled = (
-        plain.mapInPandas(partial(_newest_per_frame, count), plain.schema)
-        .groupBy("device_id")
+        derive(plain, pool=f"pmod(xxhash64(device_id), {_POOLS})")
+        .groupBy("pool")
         .applyInPandasWithState(
-            lambda key, frames, tail: _recall_and_remember(count, key, frames, tail),
-            f"device_id string, {state}",
-            state,
+            lambda _, frames, state: _recall_and_remember(count, frames, state),
+            ", ".join(f"{name} array<{kind}>" for name, kind in plain.dtypes),
+            "newest binary",
             "update",
             GroupStateTimeout.NoTimeout,
         )
-        .selectExpr("device_id", f"inline(arrays_zip({listed(recent.TAIL_COLUMNS)}))")
+        .selectExpr(f"inline(arrays_zip({listed(_REMEMBERED)}))")
     )
     remembered = derive(
         recalled,
@@ -192,26 +200,34 @@ def _with_remembered(stream: DataFrame, count: int) -> DataFrame:
     return derive(arriving, arrived="true").unionByName(remembered, allowMissingColumns=True)
 
 
-def _newest_per_frame(count: int, frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _newest(count: int, rows: _Rows) -> _Rows:
+    """Each device's ``count`` newest rows, and its newest whole one."""
+    names, times, ids, *measured = (np.asarray(rows[name]) for name in _REMEMBERED)
+    device = pa.array(names, pa.string()).dictionary_encode().indices.to_numpy()
+    order = np.lexsort((ids, times, device))
+    is_whole = ~np.isnan(np.array(measured, float)).any(axis=0)
+
+    def last(places: np.ndarray, wanted: int) -> np.ndarray:
+        owners = np.append(device[places], [-1] * wanted)
+        return places[owners[:-wanted] != owners[wanted:]]
+
+    return rows.take(np.union1d(last(order, count), last(order[is_whole[order]], 1)))
+
+
+def _newest_per_batch(count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Before the shuffle, drop the rows that cannot be among their device's newest."""
-    for frame in frames:
-        ordered = frame.sort_values(list(TIME_ORDER))
-        newest = ordered.groupby("device_id", sort=False).tail(count)
-        whole = ordered.dropna(subset=_MEASURED).groupby("device_id", sort=False).tail(1)
-        yield frame.loc[newest.index.union(whole.index)]
+    return (_newest(count, batch) for batch in large_batches(batches))
 
 
 def _recall_and_remember(
-    count: int, key: tuple[str], frames: Iterator[pd.DataFrame], state: GroupState
+    count: int, frames: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    tail = dict(zip(recent.TAIL_COLUMNS, state.getOption or ()))
-    if tail:
-        yield pd.DataFrame([{"device_id": key[0], **tail}])
-    for frame in frames:
-        new = {name: frame[name].to_numpy() for name in recent.TAIL_COLUMNS}
-        both = {name: np.concatenate([tail[name], new[name]]) for name in tail} or new
-        order = np.lexsort((both["id"], both["date_time"]))
-        is_whole = ~np.isnan(np.array([both[name] for name in _MEASURED], float)).any(axis=0)
-        newest = np.union1d(order[-count:], order[is_whole[order]][-1:])
-        tail = {name: values[newest].tolist() for name, values in both.items()}
-    state.update(tuple(tail.values()))
+    """What a pool remembers of the devices in ``frames``, whose rows it then takes in."""
+    arrivals = (frame[_REMEMBERED] for frame in frames)
+    rows = reduce(lambda held, new: pd.concat([_newest(count, held), new]), arrivals)
+    if state.exists:
+        known = pa.ipc.deserialize_pandas(state.get[0], use_threads=False)
+        yield pd.DataFrame([known[known["device_id"].isin(rows["device_id"])].to_dict("list")])
+        rows = pd.concat([known, rows])
+    packed = pa.ipc.serialize_pandas(_newest(count, rows), nthreads=1, preserve_index=False)
+    state.update((packed.to_pybytes(),))

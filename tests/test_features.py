@@ -1,5 +1,7 @@
 """Features, the ordered split, and the shortcuts that work from a device's newest rows."""
 
+import random
+from collections import defaultdict
 from datetime import datetime
 
 import pytest
@@ -7,9 +9,10 @@ import pytest
 from roadpulse import schemas
 from roadpulse.operators import features, recent
 from roadpulse.operators.frames import last_rows
+from roadpulse.operators.series import MIN_SLICE_ROWS
 from roadpulse.sources.fleet import read_table
 from tests.compare import assert_same_rows
-from tests.rows import frame, reading, values
+from tests.rows import frame, minute, reading, values
 
 RPM = ("id", "rpm_lag1", "rpm_lag2", "rpm_rolling_mean_5")
 
@@ -76,3 +79,33 @@ def test_tails_and_histories_give_the_same_features_as_windows(
     assert values(from_tails.where("NOT decided"), "device_id") == ["lost"]
     decided = expected.where("device_id <> 'lost'")
     assert_same_rows(features_of(from_tails.where("decided")), decided.collect())
+
+
+@pytest.mark.parametrize(("slice_rows", "batch_rows"), [(20_000, 7), (3, 10_000), (40, 2)])
+def test_history_on_arrival_equals_a_replay_row_by_row(spark, slice_rows, batch_rows):
+    session, chance = spark.newSession(), random.Random(0)
+    session.conf.set(MIN_SLICE_ROWS, str(slice_rows))
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows))
+    devices = chance.choices(["van", "Van", "", "bus"], [20, 4, 2, 1], k=400)
+    clock_errors = [0, 0, 0, 2, -3, -40]
+    rows = [
+        reading(n, device_id=device, date_time=minute(n // 2 + chance.choice(clock_errors)))
+        for n, device in enumerate(devices)
+    ]
+    rows[200] |= {"device_id": "van", "date_time": minute(160)}
+    rows = sorted(rows + rows[::9], key=lambda row: row["id"])
+    seen, expected = defaultdict(list), []
+    for row in rows:
+        earlier, place = seen[row["device_id"]], (row["date_time"], row["id"])
+        if all(place > other for other in earlier):
+            expected.append((row["id"], [id for _, id in sorted(earlier, reverse=True)[:5]]))
+        earlier.append(place)
+
+    chance.shuffle(rows)
+    found = recent.history_on_arrival(frame(session, rows, schemas.READINGS), ["id"])
+    assert sorted(map(tuple, found.select("reading.id", "history.id").collect())) == expected
+
+
+def test_history_on_arrival_sorts_the_rows_once(spark, capsys):
+    recent.history_on_arrival(series(spark, 1, 2, 3), ["id"]).explain()
+    assert capsys.readouterr().out.count("Sort [") == 1

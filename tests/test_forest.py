@@ -247,3 +247,29 @@ def test_one_histogram_serves_all_large_nodes_of_a_level(monkeypatch):
     last = rows.take(np.arange(2, 900, 3))._replace(place=np.zeros(300, int))
     assert parts[3] == growing.histogram(last, grid).tobytes()
     assert sorted(np.frombuffer(parts[1], fitting._SAMPLE)["label"]) == sorted(rows.label[1::3])
+
+
+def test_bootstrap_weights_are_the_poisson_counts_of_the_whole_hash():
+    draws = np.random.default_rng(0).integers(-(2**63), 2**63 - 1, 500_000)
+    mixed = draws.view(np.uint64) + np.uint64(3)
+    for multiplier in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
+        mixed = (mixed ^ mixed >> np.uint64(31)) * np.uint64(multiplier)
+    expected = sum(mixed / 2.0**64 > step for step in growing._POISSON_STEPS)
+    assert np.array_equal(growing.bootstrap_weights(draws, 3), expected)
+
+
+@pytest.mark.parametrize(
+    ("count", "bins", "label"), [(50_000, 64, 9000), (300_000, 256, 9000), (9, 256, 2**58)]
+)
+def test_a_histogram_leaves_out_rows_without_weight(count, bins, label):
+    chance, grid = np.random.default_rng(0), growing.Grid(5, bins)
+    rows = growing.Samples(
+        chance.integers(0, 2, count),
+        chance.integers(0, bins, (5, count), np.uint8),
+        np.arange(count, dtype=np.int64) % 3,
+        chance.integers(-label, label, count),
+    )
+    drawn = rows.take(np.flatnonzero(rows.weight))
+    cells = (drawn.place * 5 + np.arange(5)[:, None]) * bins + drawn.bins
+    expected = growing.add_up(cells, drawn.weight, drawn.weight * drawn.label)
+    assert np.array_equal(growing.histogram(rows, grid), expected)

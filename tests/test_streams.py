@@ -213,3 +213,30 @@ def test_a_dead_sensor_needs_no_history(spark, tmp_path, small_fleet, output, mo
         paths = (inbox, small_fleet, output, f"{tmp_path}/state")
         scoring.stream_status(spark, *paths, pace).awaitTermination()
     assert values(scoring.current_status(spark, output), "telemetry_id") == [19]
+
+
+def test_devices_share_state_keys_but_not_their_history(spark, tmp_path):
+    def readings_of(batch, devices):
+        return [
+            reading(2**60 + 10 * device + 3 * batch + n, device_id=f"van-{device}", rpm=None)
+            | {"date_time": minute(3 * batch + n)}
+            for device in devices
+            for n in range(3)
+        ]
+
+    def record(rows, batch):
+        recalled.append(values(rows.where("NOT arrived"), "id", "device_id", "date_time", "rpm"))
+
+    batches = [readings_of(0, range(600)), readings_of(1, [7, 700]), readings_of(2, range(600))]
+    inbox, pace = one_file_per_batch(tmp_path / "inbox", batches, schemas.READINGS)
+    recalled, stream = [], scoring._with_remembered(scoring.stream_readings(spark, inbox, pace), 2)
+    query = scoring.run_stateful_batches(stream, record, f"{tmp_path}/state", pace)
+    query.awaitTermination()
+
+    def newest(rows):
+        kept = (row for place, row in enumerate(rows) if place % 3)
+        return sorted((row["id"], row["device_id"], row["date_time"], None) for row in kept)
+
+    unchanged = readings_of(0, set(range(600)) - {7})
+    assert recalled == [[], newest(readings_of(0, [7])), newest(unchanged + readings_of(1, [7]))]
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] < 300
