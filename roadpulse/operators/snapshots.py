@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from roadpulse.functions.parsing import parse_satellite_time
 from roadpulse.functions.sql import listed, present, struct
 from roadpulse.operators.decoding import PLACE, parse_gnss, state_changes
-from roadpulse.operators.frames import derive, summarize
+from roadpulse.operators.frames import derive, in_tasks, summarize, task_count
 from roadpulse.operators.joins import look_up
 from roadpulse.operators.series import Series
 from roadpulse.schemas import BOOT, EVENT, EVENT_ORDER, POSITION, SENSORS
@@ -86,7 +86,7 @@ def tick_digests(log: DataFrame, interval_ms: int = SAVE_INTERVAL_MS) -> DataFra
     nor their order of arrival change them.
     """
     changes = derive(state_changes(log, [*EVENT, "kind"]), tick_ms=sampling_tick(interval_ms))
-    return _last_changes(changes, _TICK)
+    return _last_changes(changes, _TICK, task_count(log.sparkSession, log.count()))
 
 
 def merge_digests(digests: DataFrame) -> DataFrame:
@@ -170,7 +170,7 @@ def recover_record_times(log: DataFrame, interval_ms: int = SAVE_INTERVAL_MS) ->
     )
 
 
-def _last_changes(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _last_changes(changes: DataFrame, keys: Sequence[str], tasks: int = 0) -> DataFrame:
     """Per key, its ``last_uptime_ms`` and the last change to each part of the state.
 
     To keep a struct or a text per group, Spark sorts all of a task's input. Only position reports
@@ -194,7 +194,10 @@ def _last_changes(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     until = {"last_uptime_ms": "max(uptime_ms)"}
     measured = summarize(placed, [*keys, "high_ms", "high_seq"], **until, **last)
     texts = {part: _LAST_CHANGES[part] for part in _REPORTED_PARTS}
-    reported = summarize(changes.where("kind = 'gnss'"), keys, **until, **texts)
+    # With its source in the key, a flood of reports within one tick stays spread as it was read.
+    reports = derive(changes.where("kind = 'gnss'"), source="spark_partition_id()")
+    by_source = [*keys, "source"]
+    reported = summarize(in_tasks(reports, by_source, tasks), by_source, **until, **texts)
     both = measured.unionByName(reported, allowMissingColumns=True).repartition(*BOOT)
     return summarize(both, keys, **{c: f"max({c})" for c in (*until, *_STATE_PARTS)})
 

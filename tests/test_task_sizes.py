@@ -10,7 +10,7 @@ from roadpulse.operators.frames import MAX_TASK_ROWS
 from roadpulse.operators.joins import MAX_BROADCAST_ROWS
 from roadpulse.operators.series import MIN_SLICE_ROWS
 from roadpulse.plans import collecting
-from roadpulse.queries import boxes_sql
+from roadpulse.queries import boxes, boxes_sql
 from roadpulse.sources.fleet import read_table, table_path
 from roadpulse.sources.replay import Replay
 from tests import odd_fleet
@@ -149,3 +149,11 @@ def test_a_replay_is_cut_without_a_partitioned_write(spark, tmp_path, monkeypatc
     assert list(replay.releases()) == parts
     inbox = spark.read.schema(rows.schema).parquet(replay.inbox, recursiveFileLookup=True)
     assert sorted(row.seq for row in inbox.collect()) == list(seqs)
+
+
+def test_position_reports_are_not_sorted_in_the_tasks_that_read_them(log, fleet):
+    digests = snapshots.tick_digests(log)
+    assert not list(sorted_scans(digests))
+    assert max(shuffle_widths(digests)) >= EVENTS / TASK_ROWS
+    found = boxes.log_to_clean_readings(log.sparkSession, fleet)
+    assert assert_matches_sql(found, boxes_sql.LOG_TO_CLEAN_READINGS, fleet)
