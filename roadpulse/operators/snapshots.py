@@ -199,7 +199,8 @@ def _last_changes(changes: DataFrame, keys: Sequence[str], tasks: int = 0) -> Da
     by_source = [*keys, "source"]
     reported = summarize(in_tasks(reports, by_source, tasks), by_source, **until, **texts)
     both = measured.unionByName(reported, allowMissingColumns=True).repartition(*BOOT)
-    return summarize(both, keys, **{c: f"max({c})" for c in (*until, *_STATE_PARTS)})
+    latest = {column: f"max({column})" for column in (*until, *_STATE_PARTS)}
+    return summarize(in_tasks(both, BOOT, tasks), keys, **latest)
 
 
 def _state_columns(held: Callable[[str], str]) -> list[str]:

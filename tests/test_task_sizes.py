@@ -157,3 +157,7 @@ def test_position_reports_are_not_sorted_in_the_tasks_that_read_them(log, fleet)
     assert max(shuffle_widths(digests)) >= EVENTS / TASK_ROWS
     found = boxes.log_to_clean_readings(log.sparkSession, fleet)
     assert assert_matches_sql(found, boxes_sql.LOG_TO_CLEAN_READINGS, fleet)
+
+
+def test_minute_snapshots_take_tasks_by_the_size_of_the_log(log):
+    assert shuffle_widths(snapshots.periodic_snapshots(log))[0] >= EVENTS / TASK_ROWS
