@@ -63,7 +63,8 @@ def held_state_at(log: DataFrame, events: DataFrame, interval_ms: int) -> DataFr
     placed = derive(
         look_up(changes, marks, interval, "left"), is_after="struct(uptime_ms, seq) > mark"
     )
-    stretches = _last_changes(placed, [*interval, "is_after"])
+    tasks = task_count(log.sparkSession, log.count())
+    stretches = _last_changes(placed, [*interval, "is_after"], tasks)
     in_order = f"PARTITION BY {listed(BOOT)} ORDER BY period, is_after"
     held = derive(stretches, **{p: f"last({p}, true) OVER ({in_order})" for p in _STATE_PARTS})
     reached = held.where("NOT is_after").selectExpr(
@@ -170,7 +171,7 @@ def recover_record_times(log: DataFrame, interval_ms: int = SAVE_INTERVAL_MS) ->
     )
 
 
-def _last_changes(changes: DataFrame, keys: Sequence[str], tasks: int = 0) -> DataFrame:
+def _last_changes(changes: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
     """Per key, its ``last_uptime_ms`` and the last change to each part of the state.
 
     To keep a struct or a text per group, Spark sorts all of a task's input. Only position reports

@@ -161,3 +161,11 @@ def test_position_reports_are_not_sorted_in_the_tasks_that_read_them(log, fleet)
 
 def test_minute_snapshots_take_tasks_by_the_size_of_the_log(log):
     assert shuffle_widths(snapshots.periodic_snapshots(log))[0] >= EVENTS / TASK_ROWS
+
+
+@pytest.mark.parametrize("records", [snapshots.queue_records, save_timer.drifting_timer_records])
+def test_records_are_taken_without_a_sort_in_the_tasks_that_read_the_log(log, records):
+    log.sparkSession.conf.unset(MAX_BROADCAST_ROWS)
+    found = records(log)
+    assert not list(sorted_scans(found))
+    assert max(shuffle_widths(found)) >= EVENTS / TASK_ROWS
