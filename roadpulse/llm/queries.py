@@ -6,7 +6,7 @@ bulky outputs. Vocabulary files are read from ``tokenizer_dir``, by default ``$T
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.llm import bpe, jaccard, likelihood, mixing, neighbours, quality, repeats, sharding
@@ -17,6 +17,7 @@ from roadpulse.llm.pages import extraction
 
 MIX_RECIPE = mixing.Recipe(mixing.cyclic_weights((5, 2, 1)), budget=1.5, max_epochs=2)
 REPEAT_BYTES = 400
+REPEAT_WORDS = 50
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -95,14 +96,18 @@ def encode_documents(
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in passages of 400 bytes that occur elsewhere too."""
+    """How much of each document lies in passages of 400 bytes that occur elsewhere too.
+
+    The last column counts the words in repeated runs of 50 words, however few bytes they have.
+    """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return repeats.find_repeats(docs, REPEAT_BYTES).select(
+    return repeats.find_repeats(docs, REPEAT_BYTES, words=REPEAT_WORDS).select(
         "doc_id",
         F.length(utf8("text")).cast("long").alias("n_bytes"),
-        F.expr("aggregate(repeats, 0L, (total, r) -> total + r.stop - r.start) AS n_removed"),
+        _total_length("repeats").alias("n_removed"),
         F.size("repeats").cast("long").alias("n_spans"),
         F.sha2(repeats.bytes_outside(utf8("text"), F.col("repeats")), 256).alias("kept_sha256"),
+        _total_length("repeated_words").alias("n_repeated_words"),
     )
 
 
@@ -119,5 +124,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.judge_quality(docs, quality.fit_log_ratios(docs, trusted)).drop("text")
 
 
+def _total_length(spans: str) -> Column:
+    return F.expr(f"aggregate({spans}, 0L, (total, r) -> total + r.stop - r.start)")
+
+
 def _vocabulary(tokenizer_dir: str | None, name: str) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)

@@ -39,6 +39,7 @@ def find_repeats(
     width: int = 400,
     task_symbols: int = TASK_SYMBOLS,
     array_bytes: int = ARRAY_BYTES,
+    words: int | None = None,
 ) -> DataFrame:
     """Add ``repeats``, replacing a column of that name: byte spans ``[start, stop)`` of ``text``.
 
@@ -47,14 +48,26 @@ def find_repeats(
     no match crosses texts. A null or short text has no repeats, and repeated rows repeat each
     other. Only ``text`` is read, and no rows give no rows.
 
+    A long passage of short words may have fewer than ``width`` bytes. Given ``words``, the column
+    ``repeated_words`` is added in the same way: the spans, counted in words, that repeated runs of
+    so many words cover. Words are compared as in :func:`remove_repeated_words`.
+
     A task sorts about ``task_symbols`` suffixes at a time. Families larger than that share suffix
     arrays of about ``array_bytes``, built one after the other; that bounds the scratch space and
     the samples that choose key ranges. Neither changes the result.
     """
     if width < 1:
         raise ValueError("The width must be at least one byte")
+    if words is not None and words < 1:
+        raise ValueError("A passage must have at least one word")
     texts = docs.select(_text_key(), utf8("text").alias("bytes"))
-    return _with_repeats(docs, _repeats_by_text(texts, width, task_symbols, array_bytes))
+    by_text = _repeats_by_text(texts, width, task_symbols, array_bytes)
+    if words is not None:
+        in_words = _repeats_by_text(
+            _hashed_words(docs), words * _WORD_BYTES, task_symbols, array_bytes, unit=_WORD_BYTES
+        ).withColumnRenamed("repeats", "repeated_words")
+        by_text = store(by_text.join(in_words, "text_key", "full"), "repeats")
+    return _with_repeats(docs, by_text)
 
 
 def bytes_outside(data: Column, spans: Column) -> Column:
@@ -97,8 +110,7 @@ def remove_repeated_words(docs: DataFrame, words: int = 50) -> DataFrame:
     """
     if words < 1:
         raise ValueError("A passage must have at least one word")
-    texts = docs.select(_text_key(), "text").mapInArrow(_as_hashes, "text_key binary, bytes binary")
-    by_text = _repeats_by_text(texts, words * _WORD_BYTES, TASK_SYMBOLS, ARRAY_BYTES)
+    by_text = _repeats_by_text(_hashed_words(docs), words * _WORD_BYTES, TASK_SYMBOLS, ARRAY_BYTES)
     found = _with_repeats(docs.select(packed(docs), "text"), by_text)
 
     def outside(spaced: Column) -> Column:
@@ -114,6 +126,10 @@ def remove_repeated_words(docs: DataFrame, words: int = 50) -> DataFrame:
     return _with_rest(found, let(spaced_words, outside))
 
 
+def _hashed_words(docs: DataFrame) -> DataFrame:
+    return docs.select(_text_key(), "text").mapInArrow(_as_hashes, "text_key binary, bytes binary")
+
+
 def _as_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in bounded(batches, "text"):
         hashes, counts = word_hashes(batch["text"])
@@ -127,24 +143,32 @@ def _text_key() -> Column:
 
 
 def _repeats_by_text(
-    texts: DataFrame, width: int, task_symbols: int, array_bytes: int
+    texts: DataFrame, width: int, task_symbols: int, array_bytes: int, unit: int = 1
 ) -> DataFrame:
-    """For rows of ``text_key`` and ``bytes``: the ``repeats`` of each key that has any, stored."""
+    """For rows of ``text_key`` and ``bytes``: the ``repeats`` of each key that has any, stored.
+
+    Spans are counted in whole items of ``unit`` bytes.
+    """
     texts = texts.where(F.length("bytes") >= width).withColumn("text_hash", F.xxhash64("bytes"))
     with ExitStack() as tables:
         passages = _suspect_passages(texts, width, max(task_symbols // _PARTS_PER_TASK, 1), tables)
         inside = _repeats_in_passages(passages, width, task_symbols, array_bytes, tables)
         spans = passages.join(inside, "passage").selectExpr(
-            "text_key", "offset + start AS start", "offset + stop AS stop"
+            "text_key",
+            f"int((offset + start + {unit - 1}) div {unit}) AS start",
+            f"int((offset + stop) div {unit}) AS stop",
         )
+        spans = spans.where(f"stop - start >= {width // unit}")
         in_order = F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("repeats")
         return store(_merged(spans, ["text_key"]).groupBy("text_key").agg(in_order), "repeats")
 
 
 def _with_repeats(docs: DataFrame, by_text: DataFrame) -> DataFrame:
-    rows = docs.select(packed(docs, ["repeats"]), _text_key())
-    joined = rows.join(broadcast_if_small(by_text, "64 + 32 * size(repeats)"), "text_key", "left")
-    return joined.select("row.*", F.coalesce("repeats", F.expr(_NO_SPANS)).alias("repeats"))
+    spans = {name: f"coalesce({name}, {_NO_SPANS})" for name in by_text.drop("text_key").columns}
+    row_bytes = " + ".join(f"64 + 32 * size({found})" for found in spans.values())
+    rows = docs.select(packed(docs, spans), _text_key())
+    joined = rows.join(broadcast_if_small(by_text, row_bytes), "text_key", "left")
+    return joined.selectExpr("row.*", *(f"{found} AS {name}" for name, found in spans.items()))
 
 
 def _with_rest(found: DataFrame, rest: Column) -> DataFrame:

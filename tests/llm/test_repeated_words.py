@@ -1,9 +1,11 @@
 import re
 from collections import Counter
+from hashlib import sha256
 
 import pytest
 
-from roadpulse.llm.repeats import remove_repeated_words
+from roadpulse.llm.queries import repeated_passages
+from roadpulse.llm.repeats import find_repeats, remove_repeated_words
 from tests.llm.corpus import ODD_TEXTS, bag, documents, numbered, prose
 
 
@@ -48,3 +50,34 @@ def test_no_rows_give_no_rows(spark):
 def test_a_passage_needs_a_word(spark):
     with pytest.raises(ValueError, match="one word"):
         remove_repeated_words(documents(spark, []), 0)
+
+
+def test_the_report_counts_passages_of_many_words_but_few_bytes(spark, tmp_path):
+    tiny, almost = (" ".join(map(str, numbers)) for numbers in (range(51), range(100, 149)))
+    wide = " ".join(f"longwinded{number}" for number in range(60))
+    # Each row's id and text, what the byte rule keeps of it, and its repeated words.
+    cases = [
+        (1, f"first {tiny} last", f"first {tiny} last", 51),
+        (2, f"{tiny} end", f"{tiny} end", 51),
+        (3, f"before {almost}", f"before {almost}", 0),
+        (3, f"{almost} after", f"{almost} after", 0),
+        (4, None, "", 0),
+        *[(None, wide, "", 60)] * 2,
+    ]
+    documents(spark, [case[:2] for case in cases]).write.parquet(f"{tmp_path}/documents.parquet")
+
+    def report(doc_id, text, kept, words):
+        removed = len(text or "") - len(kept)
+        digest = sha256(kept.encode()).hexdigest()
+        return doc_id, len(text or ""), removed, int(removed > 0), digest, words
+
+    assert bag(repeated_passages(spark, str(tmp_path))) == bag(report(*case) for case in cases)
+
+
+def test_a_unique_word_between_two_frequent_passages_is_in_no_span(shuffling_spark):
+    rows = [(n, f"{prose(50, 1)} serial{n} {prose(55, 2)}") for n in range(20_000)]
+    docs = documents(shuffling_spark, rows, clashing=["repeated_words"])
+    found = find_repeats(docs, width=5000, words=50)
+    assert found.columns == ["doc_id", "text", "repeats", "repeated_words"]
+    spans = found.groupBy("repeats", "repeated_words").count().collect()
+    assert spans == [([], [(0, 50), (51, 106)], len(rows))]
